@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import midnight
-from cardwatch.operators.joins import absent_from, skew_join
+from cardwatch.operators.joins import absent_from, look_up
 from cardwatch.operators.lookback import rows_near
 from cardwatch.rules.cities import CITY_WINDOW, city_hits, conflicting_operations
 from cardwatch.rules.guessing import guessed_operations
@@ -65,7 +65,7 @@ def hits_from_damage(operations: DataFrame, history: DataFrame, day: date, windo
 
 def precision_and_recall(operations: DataFrame, hits: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each rule's `hits`, and those of 'any' rule, measured against the verdicts on stored operations."""
-    judged = skew_join(operations.select("trans_id"), verdicts, ["trans_id"])
+    judged = look_up(operations.select("trans_id"), verdicts, ["trans_id"])
     flags = {name: F.col("rule_name") == name for name in RULE_NAMES} | {"any": F.col("rule_name").isNotNull()}
     per_operation = (
         hits.select("trans_id", "rule_name")

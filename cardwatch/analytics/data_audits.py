@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.measures import amount_where, has_several
 from cardwatch.functions.text import trimmed
 from cardwatch.functions.times import day_of
-from cardwatch.operators.joins import absent_from, skew_join
+from cardwatch.operators.joins import look_up, skew_join
 from cardwatch.rules.places import is_live, with_cities
 
 
@@ -98,9 +98,10 @@ def unscreened_operations(operations: DataFrame, history: DataFrame, holders: Da
         .groupBy(*terminal_days.columns)
         .agg((F.count("city") == 0).alias("no_city"), has_several("city").alias("many_cities"))
     )
-    strangers = absent_from(dated, holders, ["card_num"]).select("day", "amt", F.lit(True).alias("no_holder"))
+    known_cards = holders.select("card_num").distinct()
+    strangers = look_up(dated, known_cards, ["card_num"], "left_anti", salt_by="trans_date")
     return (
-        located.unionByName(strangers, allowMissingColumns=True)
+        located.unionByName(strangers.select("day", "amt", F.lit(True).alias("no_holder")), allowMissingColumns=True)
         .groupBy("day")
         .agg(
             F.sum("ops").alias("ops"),

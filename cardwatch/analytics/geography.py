@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.measures import amount_where, rejected, succeeded
-from cardwatch.functions.times import day_of, time_block, whole_seconds
+from cardwatch.functions.times import day_of, time_block, seconds_between
 from cardwatch.operators.median import lower_median
 from cardwatch.operators.neighbours import with_neighbours
 from cardwatch.rules.places import is_live, with_cities, with_city
@@ -48,7 +48,7 @@ def transitions(operations: DataFrame, history: DataFrame) -> DataFrame:
             "card_num",
             F.col("previous.terminal_city").alias("from_city"),
             F.col("terminal_city").alias("to_city"),
-            whole_seconds(F.col("trans_date") - F.col("previous.trans_date")).alias("gap"),
+            seconds_between("previous.trans_date", "trans_date").alias("gap"),
         )
         .where(F.col("from_city") != F.col("to_city"))
     )

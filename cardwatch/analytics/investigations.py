@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.measures import amount_where, succeeded
 from cardwatch.functions.times import day_of
-from cardwatch.operators.joins import found_in, skew_join
+from cardwatch.operators.joins import found_in, look_up, skew_join
 from cardwatch.operators.neighbours import with_neighbours
 from cardwatch.rules.guessing import OPERATION_ORDER, minute
 from cardwatch.schemas import OPERATION
@@ -26,7 +26,7 @@ def hits_in_context(operations: DataFrame, hits: DataFrame) -> DataFrame:
     flagged = materialize(hits.select(*OPERATION.names))
     timed = operations.select(*OPERATION.names).where(F.col("trans_date").isNotNull())
     ordered = with_neighbours(
-        found_in(timed, flagged, ["card_num"]).distinct(),
+        found_in(timed, flagged, ["card_num"], salt_by="trans_date").distinct(),
         ["card_num"],
         OPERATION_ORDER,
         minute(),
@@ -47,7 +47,8 @@ def spend_after(operations: DataFrame, flagged_moments: DataFrame) -> DataFrame:
     """What went through each card after its first hit, in all and before the day was over."""
     first_hits = materialize(flagged_moments.groupBy("card_num").agg(F.min("trans_date").alias("first_hit_dt")))
     is_later = F.col("trans_date") > F.col("first_hit_dt")
-    later = skew_join(operations.select(*OPERATION.names).where(succeeded()), first_hits, ["card_num"], where=is_later)
+    successes = operations.select(*OPERATION.names).where(succeeded())
+    later = look_up(successes, first_hits, ["card_num"], where=is_later, salt_by="trans_date")
     same_day = day_of("trans_date") == day_of("first_hit_dt")
     return (
         later.distinct()
@@ -69,7 +70,7 @@ def activity_before_listing(listings: DataFrame, operations: DataFrame, holders:
     )
     cards = materialize(skew_join(holders.select("card_num", "passport_num").dropna(), first_listings, ["passport_num"]).distinct())
     card_days = (
-        found_in(operations.select(*OPERATION.names), cards, ["card_num"])
+        found_in(operations.select(*OPERATION.names), cards, ["card_num"], salt_by="trans_date")
         .distinct()
         .groupBy("card_num", day_of("trans_date").alias("day"))
         .agg(F.count("*").alias("ops"), amount_where(succeeded()).alias("amt"), F.max("trans_date").alias("last_op_dt"))
@@ -111,7 +112,7 @@ def points_of_compromise(
     onsets = frauds.groupBy("card_num").agg(F.min("trans_date").alias("onset"))
     lead_time = F.col("onset") - F.col("trans_date")
     return (
-        skew_join(timed.where(F.col("terminal").isNotNull()), onsets, ["card_num"], "left")
+        look_up(timed.where(F.col("terminal").isNotNull()), onsets, ["card_num"], "left", salt_by="trans_date")
         .groupBy("terminal", "card_num")
         .agg(F.bool_or((F.col("trans_date") < F.col("onset")) & (lead_time <= F.lit(exposure))).alias("exposed"))
         .groupBy("terminal")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.measures import amount_where, rejected, succeeded
 from cardwatch.functions.times import midnight
-from cardwatch.operators.joins import skew_join
+from cardwatch.operators.joins import look_up
 from cardwatch.operators.lookback import OWN, SLICE, TICK, Lookback
 from cardwatch.schemas import MONEY
 
@@ -66,7 +66,7 @@ def _last_hour(timed: DataFrame) -> DataFrame:
 def _latest_before_slice(timed: DataFrame, lookback: Lookback) -> DataFrame:
     """A row of no weight at the head of each slice, bearing the card's latest earlier time, however old."""
     slices = timed.groupBy("card_num", lookback.slice().alias(SLICE)).agg(F.max("trans_date").alias("trans_date"))
-    latest_before = F.lag("trans_date").over(Window.partitionBy("card_num").orderBy(SLICE))
+    latest_before = F.lag("trans_date").over(Window.partitionBy("card_num").orderBy("trans_date"))
     return slices.withColumns({"trans_date": latest_before, OWN: F.lit(False), TICK: F.lit(0)})
 
 
@@ -76,8 +76,8 @@ def attempts_before_successes(operations: DataFrame, day: date, window: timedelt
     Like the guessing rule, it covers the successes later than one window before `day`.
     """
     moment = ["card_num", "oper_type", "trans_date"]
-    attempts = operations.dropna(subset=moment).where(F.col("trans_date") > midnight(day) - F.lit(2 * window))
-    successes = attempts.where(succeeded() & (F.col("trans_date") > midnight(day) - F.lit(window)))
+    attempts = operations.dropna(subset=moment).where(F.col("trans_date") > midnight(day, minus=2 * window))
+    successes = attempts.where(succeeded() & (F.col("trans_date") > midnight(day, minus=window)))
     moments = attempts.groupBy(*moment).agg(
         F.count("*").alias("ops"),
         F.count_if(rejected()).alias("rejected"),
@@ -92,7 +92,7 @@ def attempts_before_successes(operations: DataFrame, day: date, window: timedelt
     # Most successes stand alone in their band, so only the others need joining back.
     crowded = band.gather(band.spread(moments).withColumns(measures)).where(F.col("band_ops") > 1)
     return (
-        skew_join(successes, crowded, moment, "left")
+        look_up(successes, crowded.select(*moment, *measures), moment, "left")
         .fillna({"band_ops": 1, "band_rejected": 0})
         .select("trans_id", "trans_date", "card_num", "oper_type", "amt", *measures)
     )

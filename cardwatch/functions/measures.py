@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 
 def succeeded() -> Column:
     """Whether the operation went through."""
-    return F.col("oper_result") == 1
+    return F.expr("oper_result = 1")
 
 
 def rejected() -> Column:
     """Whether the operation was refused."""
-    return F.col("oper_result") == 0
+    return F.expr("oper_result = 0")
 
 
 def amount_where(condition: Column) -> Column:

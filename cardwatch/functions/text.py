@@ -11,7 +11,7 @@ def null_if_empty(text: Column) -> Column:
 
 def trimmed(name: str) -> Column:
     """The column without outer spaces, null if nothing is left. Tabs and other blanks are content."""
-    return null_if_empty(F.trim(name))
+    return F.expr(f"nullif(trim({name}), '')")
 
 
 def full_name(*parts: str) -> Column:

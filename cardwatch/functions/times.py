@@ -1,30 +1,38 @@
 """Arithmetic on times without a zone. Nothing here depends on the session's time zone."""
 
-import math
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A midnight before every real time, so that elapsed times are never negative.
+ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+SECOND = timedelta(seconds=1)
 
-def midnight(day: date) -> Column:
-    """The first moment of `day`."""
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+def midnight(day: date, minus: timedelta = timedelta()) -> Column:
+    """The first moment of `day`, or the moment `minus` before it."""
+    return F.expr(f"TIMESTAMP_NTZ '{datetime(day.year, day.month, day.day) - minus}'")
 
 
 def day_of(time: str) -> Column:
     """The calendar day of a time."""
-    return F.col(time).cast("date")
+    return F.expr(f"CAST({time} AS DATE)")
+
+
+def seconds_between(earlier: str, later: str) -> Column:
+    """The whole seconds from one time to a later one, rounded down."""
+    return F.expr(f"CAST({later} - {earlier} AS BIGINT)")
 
 
-def whole_seconds(interval: Column) -> Column:
-    """The length of an interval in seconds, without the fraction."""
-    return interval.cast("long")
+def within(span: timedelta, earlier: str, later: str) -> Column:
+    """Whether at most `span` passes from one time to a later one."""
+    return F.expr(f"{later} - {earlier} <= INTERVAL {ticks_in(span)} MICROSECONDS")
 
 
 def ticks(time: str) -> Column:
-    """A time as microseconds since the year 1: an exact number for range frames."""
-    return ((F.col(time) - midnight(date.min)).cast("decimal(18,6)") * 1_000_000).cast("long")
+    """A time as a number of microseconds, for exact range frames."""
+    return F.expr(f"CAST(CAST({time} - {ORIGIN} AS DECIMAL(18, 6)) * 1000000 AS BIGINT)")
 
 
 def ticks_in(span: timedelta) -> int:
@@ -34,16 +42,15 @@ def ticks_in(span: timedelta) -> int:
 
 def time_block(time: str, width: timedelta) -> Column:
     """The number of the block that holds a time, for consecutive blocks starting from a midnight."""
-    return F.floor(whole_seconds(F.col(time) - midnight(date.min)) / _block_seconds(width))
+    return F.expr(f"({time} - {ORIGIN}) DIV {_block_interval(width)}")
 
 
 def block_start(block: Column, width: timedelta) -> Column:
     """The first moment of a block numbered by `time_block`."""
-    return midnight(date.min) + F.lit(timedelta(seconds=_block_seconds(width))) * block
+    return F.expr(ORIGIN) + F.expr(_block_interval(width)) * block
 
 
-def _block_seconds(width: timedelta) -> int:
-    fraction, seconds = math.modf(width.total_seconds())
-    if fraction or seconds < 1:
-        raise ValueError(f"a time window must be a positive number of whole seconds, not {width}")
-    return int(seconds)
+def _block_interval(width: timedelta) -> str:
+    if width < SECOND:
+        raise ValueError(f"a time window must last at least a second, not {width}")
+    return f"INTERVAL {ticks_in(width)} MICROSECONDS"

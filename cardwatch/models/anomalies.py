@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.measures import log_amount
-from cardwatch.functions.times import whole_seconds
-from cardwatch.operators.joins import skew_join
+from cardwatch.functions.times import seconds_between
+from cardwatch.operators.joins import look_up
 from cardwatch.operators.neighbours import with_neighbours
 from cardwatch.rules.guessing import OPERATION_ORDER, minute
 from cardwatch.rules.places import with_city
@@ -49,7 +49,7 @@ def anomaly_scores(operations: DataFrame, history: DataFrame) -> DataFrame:
     scores = {f"{reason}_score": F.coalesce(surprise, F.lit(0.0)) for reason, surprise in surprises.items()}
     largest = F.greatest(*[F.struct(F.col(f"{reason}_score").alias("score"), F.lit(reason).alias("reason")) for reason in surprises])
     return (
-        skew_join(observed, habits, ["card_num", "terminal_city"], nulls_match=True)
+        look_up(observed, habits, ["card_num", "terminal_city"], nulls_match=True, salt_by="trans_date")
         .withColumns(scores)
         .select(
             *OPERATION.names,
@@ -67,7 +67,7 @@ def _observations(operations: DataFrame, history: DataFrame) -> DataFrame:
     return with_neighbours(located, ["card_num"], OPERATION_ORDER, minute(), ["trans_date"], {"previous": -1}).select(
         *located.columns,
         log_amount().alias("size"),
-        F.log1p(whole_seconds(F.col("trans_date") - F.col("previous.trans_date"))).alias("pause"),
+        F.log1p(seconds_between("previous.trans_date", "trans_date")).alias("pause"),
         F.floor(F.hour("trans_date") * DAY_PARTS / 24).cast("int").alias("day_part"),
     )
 

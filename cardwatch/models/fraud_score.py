@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from cardwatch.functions.measures import at_night, log_amount, rejected
-from cardwatch.functions.times import midnight, whole_seconds
-from cardwatch.operators.joins import skew_join
+from cardwatch.functions.times import midnight, seconds_between
+from cardwatch.operators.joins import look_up
 from cardwatch.operators.neighbours import with_neighbours
 from cardwatch.rules.guessing import minute
 from cardwatch.schemas import LONG, OPERATION, TIME, TEXT, declare
@@ -27,7 +27,7 @@ MISSING = -99.0
 
 
 def _log_gap(neighbour: str) -> Column:
-    return F.log1p(whole_seconds(F.col("trans_date") - F.col(f"{neighbour}.trans_date")))
+    return F.log1p(seconds_between(f"{neighbour}.trans_date", "trans_date"))
 
 
 def _features() -> dict[str, Column]:
@@ -49,20 +49,30 @@ def _features() -> dict[str, Column]:
     }
 
 
-def describe_operations(operations: DataFrame, cutoff: date) -> DataFrame:
-    """One row per operation id, at its earliest time, with an array of `features`.
+def describe_operations(operations: DataFrame, verdicts: DataFrame, cutoff: date) -> DataFrame:
+    """The `features` and `verdict` of the judged operations before `cutoff`, and of all from then on.
 
-    They use the operation itself, the card's two operations before it, and the card's habits up to
-    `cutoff`. So nothing about an operation from the cutoff onwards depends on a later one.
+    An operation is an id at its earliest time. Its features come from itself, the card's two
+    operations before it, and the card's habits up to the cutoff. So nothing about an operation from
+    the cutoff onwards depends on a later one.
     """
+    is_past = F.col("trans_date") < midnight(cutoff)
     earliest = (
         operations.dropna(subset=["trans_id", "trans_date"])
         .groupBy("trans_id")
         .agg(F.min(F.struct(*OPERATION.names[1:])).alias("row"))
         .select("trans_id", "row.*")
+        .join(verdicts, "trans_id", "left")
+    )
+    offsets = {"previous": -1, "second_previous": -2}
+    fields = ["trans_date", "amt", "oper_result", "terminal"]
+    ordered = (
+        with_neighbours(earliest, ["card_num"], ["trans_date", "trans_id"], minute(), fields, offsets)
+        .withColumns({name: F.when(F.col("card_num").isNotNull(), F.col(name)) for name in offsets})
+        .where(~is_past | F.col("verdict").isNotNull())
     )
     habits = (
-        operations.where(F.col("trans_date") < midnight(cutoff))
+        operations.where(is_past)
         .groupBy("card_num")
         .agg(
             F.count("*").alias("usual_ops"),
@@ -71,12 +81,9 @@ def describe_operations(operations: DataFrame, cutoff: date) -> DataFrame:
             F.avg(rejected().cast("int")).alias("usual_reject_share"),
         )
     )
-    offsets = {"previous": -1, "second_previous": -2}
-    fields = ["trans_date", "amt", "oper_result", "terminal"]
-    ordered = with_neighbours(earliest, ["card_num"], ["trans_date", "trans_id"], minute(), fields, offsets)
-    ordered = ordered.withColumns({name: F.when(F.col("card_num").isNotNull(), F.col(name)) for name in offsets})
     values = [F.coalesce(value.cast("double"), F.lit(MISSING)) for value in _features().values()]
-    return skew_join(ordered, habits, ["card_num"], "left").select("trans_id", "trans_date", F.array(*values).alias("features"))
+    described = look_up(ordered, habits, ["card_num"], "left")
+    return described.select("trans_id", "trans_date", "verdict", F.array(*values).alias("features"))
 
 
 def train(examples: DataFrame, seed: int = 0) -> RandomForestClassificationModel:
@@ -117,8 +124,7 @@ def train_and_score(operations: DataFrame, verdicts: DataFrame, cutoff: date, fo
     The `model` and its `quality` on the held-out verdicts are saved in `folder`.
     """
     is_past = F.col("trans_date") < midnight(cutoff)
-    labelled = skew_join(describe_operations(operations, cutoff), verdicts, ["trans_id"], "left")
-    described = materialize(labelled.where(~is_past | F.col("verdict").isNotNull()))
+    described = materialize(describe_operations(operations, verdicts, cutoff))
     train(described.where(is_past)).save((folder / "model").path)
     scored = materialize(score(described.where(~is_past), folder / "model"))
     Table(folder / "quality", QUALITY).replace(quality(scored))

@@ -1,5 +1,7 @@
 """Grouping cards by how they are used, so that thresholds can be set per segment."""
 
+from functools import partial
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -31,11 +33,8 @@ def fit_segments(habits: DataFrame, segments: int, starts: int = 3) -> PipelineM
         stages=[VectorAssembler(inputCols=FEATURES, outputCol="raw"), StandardScaler(inputCol="raw", outputCol="scaled")]
     ).fit(habits)
     scaled = scaling.transform(habits).select("scaled")
-    clusterings = side_by_side(
-        habits.sparkSession,
-        lambda seed: KMeans(featuresCol="scaled", predictionCol="segment", k=segments, seed=seed, tol=0.01).fit(scaled),
-        range(starts),
-    )
+    attempts = [KMeans(featuresCol="scaled", predictionCol="segment", k=segments, seed=seed, tol=0.01) for seed in range(starts)]
+    clusterings = side_by_side(habits.sparkSession, *[partial(attempt.fit, scaled) for attempt in attempts])
     return PipelineModel([*scaling.stages, min(clusterings, key=lambda model: model.summary.trainingCost)])
 
 

@@ -1,11 +1,7 @@
 """Equi-joins that stay parallel on hot keys.
 
-Adaptive execution splits an oversized join partition only if both sides come straight from a
-shuffle and no later step relies on the join's partitioning. A side that was aggregated by the join
-key, or a later grouping by it, silently turns the split off and sends the hot key to one task.
-These joins add a hash of the key to the join condition. That changes no result, but gives the join
-a partitioning of its own, so the split always applies. They carry no broadcast hints: Spark
-broadcasts a side only after checking its size.
+None of them forces a broadcast: Spark broadcasts a side only when its size is under the session's
+`spark.sql.autoBroadcastJoinThreshold`, and shuffles otherwise.
 """
 
 from collections.abc import Sequence
@@ -13,6 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.sources.scratch import materialize
+
+# Keys with at least this share of the rows are salted. Milder skew is left to adaptive execution.
+HOT_SHARE = 0.01
+MIN_SALTS = 64
+
 
 def skew_join(
     left: DataFrame,
@@ -22,23 +24,72 @@ def skew_join(
     where: Column | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join on equal `keys` and `where`; the result has the left side's key columns only.
+    """Join on equal `keys` and `where`, in such a way that adaptive execution can split any hot key.
+
+    `how` is inner, left, left_semi or left_anti, and the side that may be hot goes on the left.
 
-    `how` is inner, left, left_semi or left_anti. Put the side that may be hot on the left.
+    Spark splits an oversized partition only if both sides come straight from a shuffle and no later
+    step relies on the join's partitioning. Aggregating by the key just before or after a plain join
+    silently turns that off. Comparing a hash of the keys as well changes no result, but gives the
+    join a partitioning of its own.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(a).eqNullSafe(F.col(b)) if nulls_match else F.col(a) == F.col(b) for a, b in renamed.items()]
-    conditions = [F.xxhash64(*keys) == F.xxhash64(*renamed.values()), *equal]
-    if where is not None:
-        conditions.append(where)
-    return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+    equals = "<=>" if nulls_match else "="
+    same_hash = f"xxhash64({', '.join(renamed)}) = xxhash64({', '.join(renamed.values())})"
+    matching = F.expr(" AND ".join([same_hash, *[f"{key} {equals} {other}" for key, other in renamed.items()]]))
+    joined = left.join(right.withColumnsRenamed(renamed), matching if where is None else matching & where, how)
+    return joined.drop(*renamed.values()) if how in ("inner", "left") else joined
 
 
-def found_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
-    """The rows whose `keys` occur in `others`."""
-    return skew_join(rows, others.select(*keys).distinct(), keys, "left_semi", nulls_match=nulls_match)
+def look_up(
+    rows: DataFrame,
+    details: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+    nulls_match: bool = False,
+    salt_by: str | None = None,
+) -> DataFrame:
+    """A `skew_join` of very many rows with fewer, computed `details`, shuffling the rows only if it must.
+
+    Spark overestimates computed data and starts to shuffle both sides before it learns better, so
+    the details are written out first. If they then prove too large to broadcast, the hot keys are
+    found in an extra scan of the rows and spread by the column `salt_by`. Leave that out if the rows
+    are costly to compute or the keys include a time already.
+    """
+    if not _fits_broadcast(rows) and not _fits_broadcast(details):
+        details = materialize(details)
+        if salt_by and not _fits_broadcast(details):
+            rows, details = _salted(rows, details, keys, salt_by)
+            return skew_join(rows, details, [*keys, "_salt"], how, where, nulls_match).drop("_salt")
+    return skew_join(rows, details, keys, how, where, nulls_match)
+
+
+def found_in(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], nulls_match: bool = False, salt_by: str | None = None
+) -> DataFrame:
+    """The rows whose `keys` occur in `others`, which are expected to be the fewer."""
+    return look_up(rows, others.select(*keys).distinct(), keys, "left_semi", nulls_match=nulls_match, salt_by=salt_by)
 
 
 def absent_from(rows: DataFrame, others: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """The rows whose `keys` do not occur in `others`."""
     return skew_join(rows, others.select(*keys).distinct(), keys, "left_anti", nulls_match=nulls_match)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """The planner's own size check, for which PySpark has no public accessor."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), 0)
+
+
+def _salted(rows: DataFrame, details: DataFrame, keys: Sequence[str], salt_by: str) -> tuple[DataFrame, DataFrame]:
+    """Deal each hot key's rows out over many salts, and copy its details to all of them."""
+    key_hash = F.xxhash64(*keys)
+    is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
+    salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    choices = F.when(is_hot, salts).otherwise(1)
+    return (
+        rows.withColumn("_salt", F.pmod(F.hash(salt_by), choices)),
+        details.withColumn("_salt", F.explode(F.sequence(F.lit(0), choices - 1))),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import ticks, ticks_in, time_block
-from cardwatch.operators.joins import skew_join
+from cardwatch.operators.joins import look_up
 
 SLICE, OWN, TICK = "_slice", "_own", "_tick"
 
@@ -26,9 +26,13 @@ class Lookback:
     def __init__(self, keys: Sequence[str], time: str, reach: timedelta, reaches: int = 4):
         self.keys, self.time, self.reach, self.width = list(keys), time, reach, reach * reaches
 
-    def slice(self) -> Column:
-        """The slice to which a row belongs."""
-        return time_block(self.time, self.width)
+    def slice(self, ahead: Column | int = 0) -> Column:
+        """The name of a row's own slice, or of one further `ahead`.
+
+        It is a hash, unique among the slices of one key. Sorting by it first is much faster than by
+        card numbers, which begin alike.
+        """
+        return F.xxhash64(*self.keys, time_block(self.time, self.width) + ahead)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Put each row in its own slice and, if it is within reach of the next, a copy there."""
@@ -37,7 +41,7 @@ class Lookback:
         return (
             rows.withColumn(TICK, ticks(self.time))
             .withColumn(OWN, F.explode(places))
-            .withColumn(SLICE, self.slice() + (~F.col(OWN)).cast("int"))
+            .withColumn(SLICE, self.slice(ahead=(~F.col(OWN)).cast("int")))
         )
 
     def gather(self, rows: DataFrame) -> DataFrame:
@@ -46,7 +50,7 @@ class Lookback:
 
     def ordered(self, *by: str) -> WindowSpec:
         """A slice in time order, optionally divided further."""
-        return Window.partitionBy(*self.keys, SLICE, *by).orderBy(TICK)
+        return Window.partitionBy(SLICE, *self.keys, *by).orderBy(TICK)
 
     def so_far(self, *by: str) -> WindowSpec:
         """The slice up to the row's time, simultaneous rows included."""
@@ -71,7 +75,7 @@ class Lookback:
         """
         if self.width != self.reach:
             raise ValueError("a trailing maximum needs slices that are one reach wide")
-        backwards = Window.partitionBy(*self.keys, SLICE).orderBy((F.col(TICK) % ticks_in(self.width)).desc())
+        backwards = Window.partitionBy(SLICE, *self.keys).orderBy((F.col(TICK) % ticks_in(self.width)).desc())
         return F.greatest(
             F.max(F.when(F.col(OWN), F.col(value))).over(self.so_far()),
             F.max(F.when(~F.col(OWN), F.col(value))).over(backwards),
@@ -96,4 +100,4 @@ def rows_near(
         .where(F.col("count") >= at_least)
         .drop("count")
     )
-    return skew_join(rows.withColumn("_block", block), marked_blocks, [*keys, "_block"], "left_semi").drop("_block")
+    return look_up(rows.withColumn("_block", block), marked_blocks, [*keys, "_block"], "left_semi").drop("_block")

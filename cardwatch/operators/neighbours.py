@@ -24,7 +24,7 @@ def with_neighbours(
     depth = max(abs(offset) for offset in offsets.values())
     value, present = F.struct(*fields), F.lit(True)
 
-    in_cell = Window.partitionBy(*keys, "_cell").orderBy(*order)
+    in_cell = Window.partitionBy("_cell", *keys).orderBy(*order)
     enclosed = F.lag(present, depth).over(in_cell) & F.lead(present, depth).over(in_cell)
     nearby = rows.withColumn("_cell", cell).withColumns(
         {
@@ -33,7 +33,8 @@ def with_neighbours(
         }
     )
 
-    across_cells = Window.partitionBy(*keys, "_enclosing_cell").orderBy(*order)
+    # The hash only speeds up the sort.
+    across_cells = Window.partitionBy(F.xxhash64(*keys, "_enclosing_cell"), *keys, "_enclosing_cell").orderBy(*order)
     return nearby.withColumns(
         {name: F.coalesce(name, F.lead(value, offset).over(across_cells)) for name, offset in offsets.items()}
     ).drop("_cell", "_enclosing_cell")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardwatch.analytics import feed_audits
 from cardwatch.plans.common import bare_warehouse, opened_warehouse
 from cardwatch.sources.extract import Extract
-from cardwatch.sources.feeds import FEEDS, TRANSACTIONS, Inbox, with_file_name
+from cardwatch.sources.feeds import FEEDS, TRANSACTIONS, Delivery, Inbox, with_file_name
 from cardwatch.sources.table import Table
 from cardwatch.warehouse.loads import stage_transactions, store_blacklist, store_transactions
 from cardwatch.warehouse.maintenance import deduplicate_transactions, merge_corrections
@@ -23,7 +23,7 @@ def load_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Append the unseen operations of all transaction files to the fact table, and return them."""
     extract = Extract(spark, data_dir)
     warehouse = opened_warehouse(extract, out_dir)
-    store_transactions(warehouse, extract["transaction_feed"])
+    store_transactions(warehouse, Delivery(extract["transaction_feed"]))
     return loaded_rows(warehouse.transactions)
 
 
@@ -31,14 +31,14 @@ def load_blacklist(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Append the unseen passports of all blacklist files to the blacklist, and return them."""
     extract = Extract(spark, data_dir)
     warehouse = opened_warehouse(extract, out_dir)
-    store_blacklist(warehouse, extract["blacklist_feed"])
+    store_blacklist(warehouse, Delivery(extract["blacklist_feed"]))
     return loaded_rows(warehouse.blacklist)
 
 
 def scan_transaction_files(inbox: Inbox, out_dir: str | None = None) -> DataFrame:
     """Type all transaction files of an inbox into the staging table, and return it with the file names."""
     raw = inbox.read(TRANSACTIONS, inbox.days(TRANSACTIONS))
-    staging = stage_transactions(bare_warehouse(raw.sparkSession, out_dir), raw)
+    staging = stage_transactions(bare_warehouse(raw.sparkSession, out_dir), Delivery(raw))
     named = with_file_name(staging.read(), TRANSACTIONS)
     return named.select(*named.drop("feed_date").columns, "feed_date")
 
@@ -46,7 +46,7 @@ def scan_transaction_files(inbox: Inbox, out_dir: str | None = None) -> DataFram
 def transaction_feed_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the transaction feed into a typed staging table and a quarantine; return the latter."""
     warehouse = bare_warehouse(spark, out_dir)
-    stage_transactions(warehouse, Extract(spark, data_dir)["transaction_feed"])
+    stage_transactions(warehouse, Delivery(Extract(spark, data_dir)["transaction_feed"]))
     return warehouse.quarantine(TRANSACTIONS).read().drop("file_name")
 
 
@@ -89,4 +89,4 @@ def fact_deduplication(spark: SparkSession, data_dir: str, out_dir: str | None =
 def transaction_corrections_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the transaction feed into the fact table; return each id's latest delivery and its effect."""
     extract = Extract(spark, data_dir)
-    return merge_corrections(opened_warehouse(extract, out_dir), extract["transaction_feed"])
+    return merge_corrections(opened_warehouse(extract, out_dir), Delivery(extract["transaction_feed"]))

@@ -11,6 +11,7 @@ from cardwatch.plans.common import REPORT_DAY, opened_warehouse
 from cardwatch.plans.loads import loaded_rows
 from cardwatch.rules.holders import read_holders
 from cardwatch.sources.extract import Extract
+from cardwatch.sources.feeds import Delivery
 from cardwatch.sources.scratch import materialize, output_folder
 from cardwatch.streaming import detectors
 from cardwatch.streaming.blacklist_match import BlacklistMatcher, both_feeds
@@ -33,7 +34,7 @@ def stream_load_transactions(spark: SparkSession, data_dir: str, out_dir: str |
     extract = Extract(spark, data_dir)
     warehouse = opened_warehouse(extract, out_dir)
     progress = warehouse.folder / "transaction_stream"
-    run_stream(extract.stream("transaction_feed"), progress, lambda files, _: store_transactions(warehouse, files))
+    run_stream(extract.stream("transaction_feed"), progress, lambda files, _: store_transactions(warehouse, Delivery(files)))
     return loaded_rows(warehouse.transactions)
 
 
@@ -42,7 +43,7 @@ def stream_terminal_history(spark: SparkSession, data_dir: str, out_dir: str | N
     extract = Extract(spark, data_dir)
     warehouse = opened_warehouse(extract, out_dir)
     progress = warehouse.folder / "terminal_stream"
-    run_stream(extract.stream("terminal_feed"), progress, lambda files, _: store_terminals(warehouse, files))
+    run_stream(extract.stream("terminal_feed"), progress, lambda files, _: store_terminals(warehouse, Delivery(files)))
     return warehouse.terminals.read()
 
 

@@ -9,17 +9,17 @@ from cardwatch.analytics.geography import fleet_by_day
 from cardwatch.plans.common import LOAD_DAY, MID_MONTH, REPORT_DAY, opened_warehouse
 from cardwatch.rules.places import in_service, with_terminal
 from cardwatch.sources.extract import Extract
-from cardwatch.sources.feeds import TERMINALS, FeedTables
+from cardwatch.sources.feeds import TERMINALS, Delivery, FeedTables
 from cardwatch.warehouse.loads import store_terminals
 from cardwatch.warehouse.maintenance import repair_terminals
-from cardwatch.warehouse.terminals import ATTRIBUTES, compare_cut, merge_cut_legacy
+from cardwatch.warehouse.terminals import compare_cut, merge_cuts_legacy
 
 
 def load_terminals(spark: SparkSession, data_dir: str, day: date = LOAD_DAY, out_dir: str | None = None) -> DataFrame:
     """Merge the full terminal list of `day` into the history, and return the whole history."""
     extract = Extract(spark, data_dir)
     warehouse = opened_warehouse(extract, out_dir)
-    store_terminals(warehouse, FeedTables(extract).read(TERMINALS, [day]))
+    store_terminals(warehouse, Delivery(FeedTables(extract).read(TERMINALS, [day])))
     return warehouse.terminals.read()
 
 
@@ -32,7 +32,7 @@ def load_terminals_legacy(spark: SparkSession, data_dir: str, day: date = LOAD_D
     """Merge the list of `day` as the old warehouse does, to reconcile a migration; return the whole history."""
     extract = Extract(spark, data_dir)
     warehouse = opened_warehouse(extract, out_dir)
-    store_terminals(warehouse, FeedTables(extract).read(TERMINALS, [day]), merge_cut_legacy)
+    store_terminals(warehouse, Delivery(FeedTables(extract).read(TERMINALS, [day])), merge_cuts_legacy)
     return warehouse.terminals.read()
 
 
@@ -40,7 +40,7 @@ def terminal_history_backfill(spark: SparkSession, data_dir: str, out_dir: str |
     """Merge all terminal lists that are not applied yet, oldest first, and return the whole history."""
     extract = Extract(spark, data_dir)
     warehouse = opened_warehouse(extract, out_dir)
-    store_terminals(warehouse, extract["terminal_feed"])
+    store_terminals(warehouse, Delivery(extract["terminal_feed"]))
     return warehouse.terminals.read()
 
 
@@ -48,7 +48,7 @@ def terminal_cut_diff(spark: SparkSession, data_dir: str, day: date = LOAD_DAY)
     """Preview what the list of `day` would add, change and delete, and what the load would overlook."""
     extract = Extract(spark, data_dir)
     cut = FeedTables(extract).read(TERMINALS, [day])
-    differences = compare_cut(extract["terminal_history"], cut, day).drop(*ATTRIBUTES)
+    differences = compare_cut(extract["terminal_history"], cut, day)
     return differences.limit(0) if cut.isEmpty() else differences
 
 

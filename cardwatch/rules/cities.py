@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.measures import has_several
-from cardwatch.functions.times import midnight, time_block, whole_seconds
-from cardwatch.operators.joins import found_in, skew_join
+from cardwatch.functions.times import midnight, time_block, seconds_between, within
+from cardwatch.operators.joins import found_in, look_up, skew_join
 from cardwatch.operators.lookback import Lookback, rows_near
-from cardwatch.rules.places import with_cities
+from cardwatch.rules.places import sightings, with_cities
 from cardwatch.schemas import OPERATION
 from cardwatch.sources.scratch import materialize
 
@@ -18,7 +18,7 @@ MOMENT = ["card_num", "trans_date"]
 
 
 def _taking_part(operations: DataFrame, day: date, window: timedelta) -> DataFrame:
-    return operations.where(F.col("card_num").isNotNull() & (F.col("trans_date") > midnight(day) - F.lit(window)))
+    return operations.where(F.col("card_num").isNotNull() & (F.col("trans_date") > midnight(day, minus=window)))
 
 
 def conflict_moments(operations: DataFrame, history: DataFrame, day: date, window: timedelta = CITY_WINDOW) -> DataFrame:
@@ -28,12 +28,12 @@ def conflict_moments(operations: DataFrame, history: DataFrame, day: date, windo
     ordered pass replaces comparing all pairs. `conflict_since` is where the shortest such stretch
     begins. Only operations later than one window before `day` take part.
     """
-    sightings = with_cities(_taking_part(operations, day, window), history).select(*MOMENT, "city").distinct()
+    seen = sightings(_taking_part(operations, day, window), history).select(*MOMENT, "city").distinct()
     recent = Lookback(["card_num"], "trans_date", window)
     in_order = recent.ordered()
     moved = F.lag("city").over(in_order) != F.col("city")
     tracked = (
-        recent.spread(sightings)
+        recent.spread(seen)
         .withColumns(
             {
                 "left_at": F.when(moved, F.lag("trans_date").over(in_order)),
@@ -42,7 +42,7 @@ def conflict_moments(operations: DataFrame, history: DataFrame, day: date, windo
         )
         .withColumn("conflict_since", F.max("left_at").over(recent.so_far()))
     )
-    in_conflict = F.col("trans_date") - F.col("conflict_since") <= F.lit(window)
+    in_conflict = within(window, "conflict_since", "trans_date")
     return recent.gather(tracked).where(in_conflict & ~F.col("repeats")).select(*MOMENT, "conflict_since")
 
 
@@ -51,7 +51,7 @@ def conflicting_operations(
 ) -> DataFrame:
     """The distinct operations that have a city at one of the `conflict_moments`, with `conflict_since`."""
     moments = conflict_moments(operations, history, day, window)
-    at_those_moments = skew_join(_taking_part(operations, day, window), moments, MOMENT)
+    at_those_moments = look_up(_taking_part(operations, day, window), moments, MOMENT)
     return with_cities(at_those_moments, history, how="left_semi").select(*OPERATION.names, "conflict_since").distinct()
 
 
@@ -76,7 +76,7 @@ def conflict_evidence(operations: DataFrame, history: DataFrame, day: date, wind
             "last_other_dt": F.max(F.when(F.col("count") > 0, F.col("trans_date"))).over(there.so_far()),
         }
     )
-    gap = whole_seconds(F.col("trans_date") - F.col("last_other_dt"))
+    gap = seconds_between("last_other_dt", "trans_date")
     return (
         there.gather(answered)
         .where(F.col("count") == 0)
@@ -117,7 +117,7 @@ def cross_card_hits(
     with_several_cards = wallets.groupBy("client").agg(has_several("card_num").alias("several")).where("several")
     owners = found_in(wallets, with_several_cards, ["client"]).distinct()
     located = materialize(
-        with_cities(skew_join(operations, owners, ["card_num"]), history).select(
+        with_cities(look_up(operations, owners, ["card_num"], salt_by="trans_date"), history).select(
             "client", "trans_id", *MOMENT, "terminal", "city"
         )
     )
@@ -128,5 +128,5 @@ def cross_card_hits(
     for sign, same in [(-1, ["card_num"]), (-1, ["city"]), (1, ["card_num", "city"])]:
         counted = counted.withColumn("rivals", F.col("rivals") + sign * recent.sum(F.lit(1), window, *same))
     conflicts = recent.gather(counted).where(F.col("rivals") > 0).select(*sighting)
-    hits = skew_join(located, conflicts, sighting, "left_semi")
+    hits = look_up(located, conflicts, sighting, "left_semi")
     return hits.select("client", "trans_id", "trans_date", "card_num", "terminal").distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import day_of, midnight
-from cardwatch.operators.joins import skew_join
+from cardwatch.operators.joins import look_up, skew_join
 from cardwatch.rules import labels
 
 
@@ -22,9 +22,15 @@ def document_hits(operations: DataFrame, holders: DataFrame, blacklist: DataFram
         .groupBy("passport_num")
         .agg(F.collect_set("entry_dt").alias("listed_days"))
     )
-    documents = skew_join(holders, listings, ["passport_num"], "left").select(
-        "card_num", F.col("passport_num").alias("passport"), "fio", "phone", "listed_days", "passport_valid_to", "valid_to"
+    recent = operations.where(F.col("trans_date") > midnight(day))
+    (last_day,) = recent.select(F.max("trans_date").cast("date")).first()
+    at_risk = (
+        skew_join(holders, listings, ["passport_num"], "left")
+        .where(F.col("listed_days").isNotNull() | (F.least("passport_valid_to", "valid_to") < last_day))
+        .withColumnRenamed("passport_num", "passport")
+        .select("card_num", "passport", "fio", "phone", "listed_days", "passport_valid_to", "valid_to")
     )
+
     used_on = day_of("trans_date")
     blocked = F.array_contains("listed_days", used_on)
     expired = used_on > F.col("passport_valid_to")
@@ -32,8 +38,7 @@ def document_hits(operations: DataFrame, holders: DataFrame, blacklist: DataFram
     event_type = (
         F.when(blocked, labels.BLOCKED_PASSPORT).when(expired, labels.EXPIRED_PASSPORT).otherwise(labels.ENDED_CONTRACT)
     )
-    recent = operations.where(F.col("trans_date") > midnight(day))
-    return skew_join(recent, documents, ["card_num"], where=blocked | expired | ended).select(
+    return look_up(recent, at_risk, ["card_num"], where=blocked | expired | ended, salt_by="trans_date").select(
         *operations.columns, "passport", "fio", "phone", event_type.alias("event_type")
     )
 
@@ -45,7 +50,7 @@ def hits_since_listing(operations: DataFrame, holders: DataFrame, blacklist: Dat
     days_listed = F.datediff(day_of("trans_date"), "listed_on")
     recent = operations.where(F.col("trans_date") > midnight(day))
     return (
-        skew_join(recent, listed_cards, ["card_num"], where=days_listed >= 0)
+        look_up(recent, listed_cards, ["card_num"], where=days_listed >= 0, salt_by="trans_date")
         .withColumnRenamed("passport_num", "passport")
         .select("trans_id", "trans_date", "card_num", "passport", "listed_on", days_listed.alias("days_listed"))
         .distinct()

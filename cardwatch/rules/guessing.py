@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.measures import rejected, succeeded
-from cardwatch.functions.times import midnight, time_block
+from cardwatch.functions.times import midnight, time_block, within
 from cardwatch.operators.lookback import OWN, SLICE, Lookback, rows_near
 from cardwatch.operators.neighbours import with_neighbours
 from cardwatch.schemas import OPERATION
@@ -59,12 +59,12 @@ def guessed_operations(
     first, *inner = before
     tests = [
         succeeded(),
-        F.col("trans_date") > midnight(day) - F.lit(window),
-        F.col("trans_date") - F.col(f"{first}.trans_date") <= F.lit(window),
+        F.col("trans_date") > midnight(day, minus=window),
+        within(window, f"{first}.trans_date", "trans_date"),
         *[_retried_lower(earlier, later) for earlier, later in pairwise([*before, "this"])],
         *[F.col(f"{attempt}.copies") == 1 for attempt in inner],
     ]
-    within_reach = operations.where(F.col("trans_date") > midnight(day) - F.lit(2 * window))
+    within_reach = operations.where(F.col("trans_date") > midnight(day, minus=2 * window))
     return (
         _attempts(within_reach, window, rejections, before)
         .where(reduce(and_, tests))
@@ -99,7 +99,7 @@ def long_chains(operations: DataFrame, window: timedelta = GUESSING_WINDOW, min_
         .spread(in_falling_runs)
         .withColumn("run", F.count_if("starts_run").over(Window.partitionBy(*SERIES, SLICE).orderBy(*OPERATION_ORDER)))
         .withColumn("success_dt", success_dt)
-        .where(F.col("success_dt") - F.col("trans_date") <= F.lit(window))
+        .where(within(window, "trans_date", "success_dt"))
         .groupBy(*run)
         .agg(
             F.max(F.when(succeeded(), F.col("trans_id"))).alias("trans_id"),

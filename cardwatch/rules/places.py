@@ -1,6 +1,6 @@
 """Where an operation took place, by the version of its terminal that was live on its day.
 
-A damaged history can give a terminal several live versions on one day. `with_cities` then yields
+A damaged history can give a terminal several live versions on one day. `sightings` then yields
 every city, as the fraud rule needs, while `with_city` settles on one, as the statistics need.
 """
 
@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import day_of
-from cardwatch.operators.joins import skew_join
+from cardwatch.operators.joins import look_up, skew_join
 from cardwatch.operators.timelines import covers, flatten_versions
 from cardwatch.schemas import TERMINAL_FILE
 
+VALIDITY = ["effective_from", "effective_to"]
+
 
 def is_live() -> Column:
     """Whether a version describes a terminal in service, not a tombstone."""
@@ -27,25 +29,37 @@ def in_service(history: DataFrame, day: date) -> DataFrame:
 
 def with_terminal(operations: DataFrame, history: DataFrame) -> DataFrame:
     """Pair each operation with every live version of its terminal; those without one drop out."""
-    return _join_on_day(operations, history.where(is_live())).drop("deleted_flg", "effective_to")
+    return _look_up_versions(operations, _live(history), "inner").drop("deleted_flg", "effective_to")
+
+
+def with_city(operations: DataFrame, history: DataFrame) -> DataFrame:
+    """Give each operation exactly one `terminal_city`: that of the latest version, null without any."""
+    stays = flatten_versions(_live(history), "terminal", ["terminal_city"])
+    return _look_up_versions(operations, stays, "left").drop(*VALIDITY)
 
 
-def with_cities(operations: DataFrame, history: DataFrame, time: str = "trans_date", how: str = "inner") -> DataFrame:
+def sightings(operations: DataFrame, history: DataFrame) -> DataFrame:
     """Pair each operation with each non-null `city` of its terminal. Overlaps may repeat a pair."""
-    stays = (
-        history.where(is_live() & F.col("terminal_city").isNotNull())
-        .groupBy("terminal_id", F.col("terminal_city").alias("city"), "effective_from")
-        .agg(F.max("effective_to").alias("effective_to"))
-    )
-    return _join_on_day(operations, stays, time, how).drop("effective_from", "effective_to")
+    return _look_up_versions(operations, _stays(history), "inner").drop(*VALIDITY)
 
 
-def with_city(operations: DataFrame, history: DataFrame) -> DataFrame:
-    """Give each operation exactly one `terminal_city`: that of the latest version, null without any."""
-    stays = flatten_versions(history.where(is_live()), "terminal_id", ["terminal_city"])
-    return _join_on_day(operations, stays, how="left").drop("effective_from", "effective_to")
+def with_cities(rows: DataFrame, history: DataFrame, time: str = "trans_date", how: str = "inner") -> DataFrame:
+    """As `sightings`, for computed rows with a `terminal`, such as hits or daily totals."""
+    return skew_join(rows, _stays(history), ["terminal"], how, where=covers(day_of(time))).drop(*VALIDITY)
+
+
+def _live(history: DataFrame) -> DataFrame:
+    return history.where(is_live()).withColumnRenamed("terminal_id", "terminal")
+
+
+def _stays(history: DataFrame) -> DataFrame:
+    return (
+        _live(history)
+        .where(F.col("terminal_city").isNotNull())
+        .groupBy("terminal", F.col("terminal_city").alias("city"), "effective_from")
+        .agg(F.max("effective_to").alias("effective_to"))
+    )
 
 
-def _join_on_day(operations: DataFrame, versions: DataFrame, time: str = "trans_date", how: str = "inner") -> DataFrame:
-    versions = versions.withColumnRenamed("terminal_id", "terminal")
-    return skew_join(operations, versions, ["terminal"], how, where=covers(day_of(time)))
+def _look_up_versions(operations: DataFrame, versions: DataFrame, how: str) -> DataFrame:
+    return look_up(operations, versions, ["terminal"], how, where=covers(day_of("trans_date")), salt_by="trans_date")

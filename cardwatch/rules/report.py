@@ -1,17 +1,20 @@
 """The fraud report: all rules together, with one winning stage per person and moment."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import skew_join
 from cardwatch.rules import labels
-from cardwatch.rules.cities import CITY_WINDOW, city_hits, conflict_moments
+from cardwatch.rules.cities import CITY_WINDOW, MOMENT, city_hits, conflict_moments
 from cardwatch.rules.documents import document_hits
 from cardwatch.rules.guessing import GUESSING_REJECTIONS, GUESSING_WINDOW, guessing_hits
 from cardwatch.schemas import ALERT, OPERATION
+from cardwatch.session import side_by_side
 
 # In order of precedence. The passport and contract alerts share the stage after these.
 STAGE_LABELS = [labels.AMOUNT_GUESSING, labels.DIFFERENT_CITIES]
@@ -61,41 +64,36 @@ class Screening:
 
     def hits(self) -> DataFrame:
         """The operations that each rule flags, with its `rule_name`. Rows may repeat."""
-        cities = city_hits(self.operations, self.terminals, self.day, self.settings.city_window)
-        guessing, cities, documents = [
-            found.select(*OPERATION.names, F.lit(name).alias("rule_name"))
-            for name, found in zip(RULE_NAMES, [self._guessing(), cities, self._documents()], strict=True)
-        ]
-        return guessing.union(cities).union(documents)
+        return _labelled(self._run_rules(city_hits), OPERATION.names, "rule_name", RULE_NAMES)
 
     def flagged_moments(self) -> DataFrame:
         """The `card_num` and `trans_date` of all `hits`, which are cheaper to find than their rows."""
-        return self._suspicious_moments().drop("event_type").union(self._documents().select("card_num", "trans_date"))
-
-    def _guessing(self) -> DataFrame:
-        return guessing_hits(self.operations, self.day, self.settings.guessing_window, self.settings.guessing_rejections)
-
-    def _documents(self) -> DataFrame:
-        return document_hits(self.operations, self.holders, self.blacklist, self.day)
-
-    def _suspicious_moments(self) -> DataFrame:
-        conflicts = conflict_moments(self.operations, self.terminals, self.day, self.settings.city_window)
-        guessing, cities = [
-            found.select("card_num", "trans_date", F.lit(label).alias("event_type"))
-            for label, found in zip(STAGE_LABELS, [self._guessing(), conflicts], strict=True)
-        ]
-        return guessing.union(cities)
+        return _labelled(self._run_rules(conflict_moments), MOMENT, "rule_name", RULE_NAMES)
+
+    def _run_rules(self, city_rule: Callable[..., DataFrame]) -> list[DataFrame]:
+        operations, day, settings = self.operations, self.day, self.settings
+        return side_by_side(
+            operations.sparkSession,
+            lambda: guessing_hits(operations, day, settings.guessing_window, settings.guessing_rejections),
+            lambda: city_rule(operations, self.terminals, day, settings.city_window),
+            lambda: document_hits(operations, self.holders, self.blacklist, day),
+        )
 
     def _candidates(self) -> DataFrame:
+        *by_card, documents = self._run_rules(conflict_moments)
         contacts = self.holders.select("card_num", F.col("passport_num").alias("passport"), "fio", "phone")
-        behaviour, documents = [
-            found.withColumnRenamed("trans_date", "event_dt").select(*ALERT.names)
-            for found in (skew_join(self._suspicious_moments(), contacts, ["card_num"]), self._documents())
-        ]
+        addressed = skew_join(_labelled(by_card, MOMENT, "event_type", STAGE_LABELS), contacts, ["card_num"])
+        alert = [F.col("trans_date").alias("event_dt"), *ALERT.names[1:]]
         place = F.array_position(F.lit(STAGE_LABELS), F.col("event_type"))
         return (
-            behaviour.union(documents)
+            addressed.select(*alert)
+            .union(documents.select(*alert))
             .distinct()
             .withColumn("stage", F.when(place > 0, place).otherwise(len(STAGE_LABELS) + 1).cast("int"))
             .withColumn("winning_stage", F.min("stage").over(Window.partitionBy(*ALERT_KEY)))
         )
+
+
+def _labelled(results: Sequence[DataFrame], columns: Sequence[str], name: str, values: Sequence[str]) -> DataFrame:
+    pairs = zip(results, values, strict=True)
+    return reduce(DataFrame.union, [rows.select(*columns, F.lit(value).alias(name)) for rows, value in pairs])

@@ -1,15 +1,18 @@
 """Creating a Spark session for the jobs, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Joins leave it to adaptive execution to split hot keys and to choose broadcasts by size.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With over 2,000 shuffle partitions Spark averages block sizes, which would hide a skewed one.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A daily run has more generated classes than the default cache holds, and a catch-up reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -20,13 +23,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side[Item, Result](
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run `job` for all items at once, so that small jobs fill the gaps of a large one.
+def side_by_side[Result](spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs at once, so that each fills the gaps of the others, and return their results.
 
     All jobs have ended when this returns or raises.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in running]

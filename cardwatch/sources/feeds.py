@@ -4,6 +4,7 @@ import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -67,6 +68,21 @@ TERMINALS = Feed("terminal_feed", "terminals_", ".xlsx")
 FEEDS = (TRANSACTIONS, BLACKLIST, TERMINALS)
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The raw `rows` of any number of whole files of one feed. A file without rows counts as missing."""
+
+    rows: DataFrame
+
+    @cached_property
+    def row_counts(self) -> dict[date, int]:
+        return dict(self.rows.groupBy("feed_date").count().collect())
+
+    @property
+    def days(self) -> list[date]:
+        return sorted(self.row_counts)
+
+
 class FeedSource(Protocol):
     def read(self, feed: Feed, days: Collection[date]) -> DataFrame:
         """The raw rows delivered for `days`, in the feed's schema. A missing file gives no rows."""
@@ -119,8 +135,3 @@ def file_stamp(day: str) -> Column:
 def with_file_name(rows: DataFrame, feed: Feed) -> DataFrame:
     """Add the name of the file that each row came in."""
     return rows.withColumn("file_name", F.concat(F.lit(feed.file_prefix), file_stamp("feed_date"), F.lit(feed.file_suffix)))
-
-
-def rows_per_file(rows: DataFrame) -> dict[date, int]:
-    """The number of rows of each business date present, in date order."""
-    return dict(sorted(rows.groupBy("feed_date").count().collect()))

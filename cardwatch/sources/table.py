@@ -83,8 +83,10 @@ class Table:
         """Write rows that readers don't see yet. They are discarded unless the block publishes them."""
         version = self.version()
         with self.folder.staging() as staging:
-            writer = self._with_day(rows.select(*self.schema.names)).write
-            (writer.partitionBy("day") if self.dated_by else writer).parquet((staging / "rows").path)
+            rows = self._with_day(rows.select(*self.schema.names))
+            # Without rebalancing, every task would write a tiny file for each day that it has a late row of.
+            writer = rows.hint("rebalance", "day").write.partitionBy("day") if self.dated_by else rows.write
+            writer.parquet((staging / "rows").path)
             yield Draft(self, staging, version)
 
     def _write(self, rows: DataFrame, labels: tuple[str, ...], replace: bool) -> None:

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrame
 from cardwatch.rules.report import DEFAULT_SETTINGS, RuleSettings
 from cardwatch.session import side_by_side
 from cardwatch.sources.export import export_alerts
-from cardwatch.sources.feeds import TRANSACTIONS, Feed, FeedSource
+from cardwatch.sources.feeds import TRANSACTIONS, FeedSource
 from cardwatch.sources.scratch import materialize
 from cardwatch.warehouse.ledger import Ledger
-from cardwatch.warehouse.loads import LOADS
+from cardwatch.warehouse.loads import LOADS, store_transactions
 from cardwatch.warehouse.mart import add_report
 from cardwatch.warehouse.store import Warehouse
 
@@ -52,10 +53,11 @@ class DailyJob:
         self.warehouse.create()
         with Ledger(self.warehouse).taking(self.source, [day]) as files:
             if stop_after == "transactions":
-                self._load({feed: rows for feed, rows in files.items() if feed is TRANSACTIONS})
+                store_transactions(self.warehouse, files[TRANSACTIONS])
                 raise RunStopped(f"{day}: stopped after the transactions")
-            self._load(files)
-            add_report(self.warehouse, self.holders, day, self.settings)
+            loads = [partial(load, self.warehouse, files[feed]) for feed, load in LOADS.items()]
+            side_by_side(self.warehouse.spark, *loads)
+            add_report(self.warehouse, self.holders, day, self.settings, copy_recent=True)
             if stop_after == "mart":
                 raise RunStopped(f"{day}: stopped after the mart")
             if export:
@@ -68,6 +70,3 @@ class DailyJob:
         for day in unfinished:
             job.run(day, export=day == unfinished[-1])
         return unfinished
-
-    def _load(self, files: dict[Feed, DataFrame]) -> None:
-        side_by_side(self.warehouse.spark, lambda feed: LOADS[feed](self.warehouse, files[feed]), files)

@@ -3,15 +3,14 @@
 import logging
 from collections.abc import Collection, Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.schemas import DAY, INT, LONG, TEXT, declare
 from cardwatch.session import side_by_side
-from cardwatch.sources.feeds import FEEDS, Feed, FeedSource, rows_per_file
+from cardwatch.sources.feeds import FEEDS, Delivery, Feed, FeedSource
 from cardwatch.sources.literals import literal_rows
 from cardwatch.warehouse.loads import pending_days
 from cardwatch.warehouse.store import Warehouse
@@ -21,12 +20,6 @@ log = logging.getLogger(__name__)
 LEDGER = declare(file_name=TEXT, feed_date=DAY, status=TEXT, row_count=LONG, taken_in_pass=INT)
 
 
-@dataclass(frozen=True)
-class _Delivery:
-    rows: DataFrame
-    row_counts: dict[date, int]
-
-
 class Ledger:
     """One row per expected file, so three per business date: bookkeeping that is safe to collect."""
 
@@ -44,7 +37,7 @@ class Ledger:
             pass
 
     @contextmanager
-    def taking(self, source: FeedSource, days: Collection[date]) -> Iterator[dict[Feed, DataFrame]]:
+    def taking(self, source: FeedSource, days: Collection[date]) -> Iterator[dict[Feed, Delivery]]:
         """One pass: stage the unprocessed files of `days` and hand their raw rows to the block.
 
         If the block succeeds, the staged rows become the archive, and only then are the files
@@ -57,10 +50,11 @@ class Ledger:
 
         with ExitStack() as archives:
 
-            def stage(feed: Feed) -> _Delivery:
+            def stage(feed: Feed) -> Delivery:
                 return archives.enter_context(self._archiving(source, feed, awaited[feed]))
 
-            deliveries = dict(zip(FEEDS, side_by_side(self.warehouse.spark, stage, FEEDS), strict=True))
+            staged = side_by_side(self.warehouse.spark, *[partial(stage, feed) for feed in FEEDS])
+            deliveries = dict(zip(FEEDS, staged, strict=True))
             for feed, delivery in deliveries.items():
                 for day in awaited[feed]:
                     name = feed.file_name(day)
@@ -69,12 +63,12 @@ class Ledger:
                     else:
                         log.warning("%s is missing; carrying on without it", name)
                         entries[name] = (name, day, "missing", 0, None)
-            yield {feed: delivery.rows for feed, delivery in deliveries.items() if delivery.row_counts}
+            yield deliveries
 
         self.table.replace(literal_rows(self.warehouse.spark, entries.values(), LEDGER))
 
     @contextmanager
-    def _archiving(self, source: FeedSource, feed: Feed, days: list[date]) -> Iterator[_Delivery]:
+    def _archiving(self, source: FeedSource, feed: Feed, days: list[date]) -> Iterator[Delivery]:
         archive = self.warehouse.archive(feed)
         unarchived = pending_days(archive, days)
         with archive.draft(source.read(feed, unarchived)) as draft:
@@ -82,7 +76,8 @@ class Ledger:
             # A pass that stopped between archiving and recording has left these in the archive.
             if archived := [day for day in days if day not in unarchived]:
                 rows = rows.union(archive.read().where(F.col("feed_date").isin(archived)))
-            delivery = _Delivery(rows, rows_per_file(rows))
+            delivery = Delivery(rows)
+            arrived = [day for day in delivery.days if day in unarchived]
             yield delivery
-            if arrived := [day for day in unarchived if day in delivery.row_counts]:
+            if arrived:
                 draft.publish(*map(str, arrived))

@@ -1,24 +1,25 @@
 """Loading raw feed rows into the warehouse.
 
-Each load takes the rows of any number of whole files. It labels its commit with their business
-dates and passes over dates that are labelled already, so it can be repeated or resumed freely:
-nothing is doubled, not even rows without a key. A date without rows changes nothing.
+Each load takes any number of whole files. It labels its commit with their business dates and passes
+over dates that are labelled already, so it can be repeated or resumed freely: nothing is doubled,
+not even rows without a key. A date without rows changes nothing.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.session import side_by_side
-from cardwatch.sources.feeds import BLACKLIST, TERMINALS, TRANSACTIONS, Feed, rows_per_file, with_file_name
-from cardwatch.sources.scratch import materialize
+from cardwatch.sources.feeds import BLACKLIST, TERMINALS, TRANSACTIONS, Delivery, Feed, with_file_name
 from cardwatch.sources.table import Table
-from cardwatch.warehouse.cleaning import JudgedFeed, judge_blacklist, judge_transactions
+from cardwatch.warehouse.cleaning import judge_blacklist, judge_transactions
 from cardwatch.warehouse.inserts import unseen
 from cardwatch.warehouse.store import Warehouse
-from cardwatch.warehouse.terminals import merge_cut
+from cardwatch.warehouse.terminals import merge_cuts
+
+JUDGES = {TRANSACTIONS: judge_transactions, BLACKLIST: judge_blacklist}
 
 
 class OutdatedCut(ValueError):
@@ -31,64 +32,50 @@ def pending_days(table: Table, days: Collection[date]) -> list[date]:
     return sorted(day for day in days if str(day) not in taken)
 
 
-def append_files(
-    table: Table, rows: DataFrame, days: Collection[date], keep: Callable[[DataFrame], DataFrame] | None = None
-) -> None:
-    """Append the rows of the files of `days` that the table lacks, or those of them that `keep` picks."""
+def append_files(table: Table, rows: DataFrame, days: Collection[date], unique_key: str | None = None) -> None:
+    """Append the rows of those files of `days` that the table lacks; with `unique_key`, only unseen ones."""
     if pending := pending_days(table, days):
         fresh = rows.where(F.col("feed_date").isin(pending))
-        table.append(keep(fresh) if keep else fresh, *map(str, pending))
-
+        table.append(unseen(fresh, table.read(), unique_key) if unique_key else fresh, *map(str, pending))
 
-def quarantine(warehouse: Warehouse, feed: Feed, bad_rows: DataFrame, days: Collection[date]) -> None:
-    """Set aside raw rows that have a `reason`, once per file."""
-    append_files(warehouse.quarantine(feed), with_file_name(bad_rows, feed), days)
 
-
-def _sort_out(
-    warehouse: Warehouse, feed: Feed, judged: JudgedFeed, table: Table, unique_key: str | None = None
-) -> None:
-    days = rows_per_file(judged.raw)
-    keep = unique_key and (lambda fresh: unseen(fresh, table.read(), unique_key))
-    writes = [
-        lambda: quarantine(warehouse, feed, judged.bad(), days),
-        lambda: append_files(table, judged.good(), days, keep),
-    ]
-    side_by_side(warehouse.spark, lambda write: write(), writes)
+def _sort_out(warehouse: Warehouse, feed: Feed, files: Delivery, table: Table, unique_key: str | None = None) -> None:
+    judged, days = JUDGES[feed](files.rows), files.days
+    side_by_side(
+        warehouse.spark,
+        lambda: append_files(warehouse.quarantine(feed), with_file_name(judged.bad(), feed), days),
+        lambda: append_files(table, judged.good(), days, unique_key),
+    )
 
 
-def stage_transactions(warehouse: Warehouse, raw: DataFrame) -> Table:
+def stage_transactions(warehouse: Warehouse, files: Delivery) -> Table:
     """Write all readable rows, typed, to the staging table, which is returned, and quarantine the rest."""
     staging = warehouse.side_table("staged_transactions", warehouse.transactions.schema)
-    _sort_out(warehouse, TRANSACTIONS, judge_transactions(raw), staging)
+    _sort_out(warehouse, TRANSACTIONS, files, staging)
     return staging
 
 
-def store_transactions(warehouse: Warehouse, raw: DataFrame) -> None:
+def store_transactions(warehouse: Warehouse, files: Delivery) -> None:
     """Append the operations whose ids are unseen, and quarantine unreadable rows."""
-    _sort_out(warehouse, TRANSACTIONS, judge_transactions(raw), warehouse.transactions, "trans_id")
+    _sort_out(warehouse, TRANSACTIONS, files, warehouse.transactions, "trans_id")
 
 
-def store_blacklist(warehouse: Warehouse, raw: DataFrame) -> None:
+def store_blacklist(warehouse: Warehouse, files: Delivery) -> None:
     """Append the passports that are unseen, and quarantine unreadable rows. A first entry stays for ever."""
-    _sort_out(warehouse, BLACKLIST, judge_blacklist(raw), warehouse.blacklist, "passport_num")
+    _sort_out(warehouse, BLACKLIST, files, warehouse.blacklist, "passport_num")
 
 
 def store_terminals(
-    warehouse: Warehouse, raw: DataFrame, merge: Callable[[DataFrame, DataFrame, date], DataFrame] = merge_cut
+    warehouse: Warehouse,
+    files: Delivery,
+    merge: Callable[[DataFrame, DataFrame, Sequence[date]], DataFrame] = merge_cuts,
 ) -> None:
     """Merge the full terminal lists in date order, and publish the resulting history in one commit."""
     table = warehouse.terminals
-    pending = pending_days(table, rows_per_file(raw))
-    if not pending:
-        return
-    if str(pending[0]) < (latest := max(table.labels(), default="")):
-        raise OutdatedCut(f"the terminal list of {pending[0]} is older than that of {latest}, which is applied")
-    history = table.read()
-    for day in pending:
-        merged = merge(history, raw.where(F.col("feed_date") == day), day)
-        history = merged if day == pending[-1] else materialize(merged)
-    table.replace(history, *map(str, pending))
+    if pending := pending_days(table, files.days):
+        if str(pending[0]) < (latest := max(table.labels(), default="")):
+            raise OutdatedCut(f"the terminal list of {pending[0]} is older than that of {latest}, which is applied")
+        table.replace(merge(table.read(), files.rows, pending), *map(str, pending))
 
 
 LOADS = {TRANSACTIONS: store_transactions, BLACKLIST: store_blacklist, TERMINALS: store_terminals}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import absent_from, found_in, skew_join
 from cardwatch.schemas import LONG, OPERATION, declare
-from cardwatch.sources.feeds import TRANSACTIONS, rows_per_file
+from cardwatch.sources.feeds import TRANSACTIONS, Delivery
 from cardwatch.sources.scratch import materialize
 from cardwatch.sources.table import Table
 from cardwatch.warehouse.cleaning import judge_corrections
@@ -53,14 +53,14 @@ def deduplicate_transactions(warehouse: Warehouse) -> DataFrame:
     return kept.drop("feed_date")
 
 
-def merge_corrections(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+def merge_corrections(warehouse: Warehouse, files: Delivery) -> DataFrame:
     """Let the latest delivery of each operation replace all its stored rows.
 
     Returns those deliveries with their `action`: 'inserted', 'updated' or 'unchanged'. Rows that are
     unreadable or have no id go to a quarantine table of their own.
     """
     table = warehouse.transactions
-    stored, judged = table.read(), judge_corrections(raw)
+    stored, judged = table.read(), judge_corrections(files.rows)
     latest = (
         judged.good()
         .groupBy("trans_id")
@@ -81,7 +81,7 @@ def merge_corrections(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     winners = materialize(skew_join(latest, held, ["trans_id"], "left").select(*table.schema.names, action.alias("action")))
 
     refused = judged.bad()
-    append_files(warehouse.side_table(f"quarantine/{TRANSACTIONS.name}_corrections", refused.schema), refused, rows_per_file(raw))
+    append_files(warehouse.side_table(f"quarantine/{TRANSACTIONS.name}_corrections", refused.schema), refused, files.days)
     outdated = winners.where(F.col("action") == "updated")
     incoming = winners.where(F.col("action") != "unchanged").drop("action")
     table.replace(absent_from(stored, outdated, ["trans_id"]).unionByName(incoming))

@@ -15,16 +15,21 @@ from cardwatch.sources.scratch import materialize
 from cardwatch.warehouse.store import Warehouse
 
 
-def add_report(warehouse: Warehouse, holders: DataFrame, day: date, settings: RuleSettings = DEFAULT_SETTINGS) -> None:
+def add_report(
+    warehouse: Warehouse, holders: DataFrame, day: date, settings: RuleSettings = DEFAULT_SETTINGS, copy_recent: bool = False
+) -> None:
     """Screen the warehouse from `day` onwards and append the alerts that the mart lacks.
 
     Alerts without a passport can't be recognised in the mart. So that a restart doesn't add them
     twice, the commit is labelled with the date and the versions of the tables that were screened.
+
+    `copy_recent` sets the screened operations aside first, so that the rules don't each search the
+    whole fact table. That pays when they are a small part of it, as in a daily run.
     """
     screened = warehouse.transactions, warehouse.terminals, warehouse.blacklist
     label = "_".join([str(day), *[f"v{table.version()}" for table in screened]])
     if label not in warehouse.mart.labels():
-        warehouse.mart.append(_unreported(warehouse, holders, day, settings), label)
+        warehouse.mart.append(_unreported(warehouse, holders, day, settings, copy_recent), label)
 
 
 def recover_alerts(warehouse: Warehouse, holders: DataFrame, since: date, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -32,14 +37,16 @@ def recover_alerts(warehouse: Warehouse, holders: DataFrame, since: date, settin
 
     Alerts without a passport are left out, as there is no telling whether they were missed.
     """
-    recovered = materialize(_unreported(warehouse, holders, since, settings).where(F.col("passport").isNotNull()))
+    recovered = materialize(_unreported(warehouse, holders, since, settings, copy_recent=True).where(F.col("passport").isNotNull()))
     warehouse.mart.append(recovered)
     return recovered
 
 
-def _unreported(warehouse: Warehouse, holders: DataFrame, day: date, settings: RuleSettings) -> DataFrame:
+def _unreported(warehouse: Warehouse, holders: DataFrame, day: date, settings: RuleSettings, copy_recent: bool) -> DataFrame:
     first_day = settings.first_day_needed(day)
-    operations = warehouse.transactions.read(days=F.col("day") >= first_day)
+    operations = warehouse.transactions.read(days=F.col("day") >= first_day).drop("feed_date")
+    if copy_recent:
+        operations = materialize(operations)
     screening = Screening(operations, warehouse.terminals.read(), warehouse.blacklist.read(), holders, day, settings)
     stored = warehouse.mart.read().where(F.col("event_dt") >= midnight(first_day))
     return absent_from(screening.alerts(), stored, ALERT_KEY)

@@ -1,15 +1,15 @@
 """Keeping the versioned terminal history in step with the daily full lists ("cuts").
 
 A cut names every terminal in service, so a terminal that it leaves out is deleted. These functions
-therefore must not be given the empty rows of a missing file; the loads see to that.
+must therefore be given only days that really have a file; the loads see to that.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.text import trimmed
@@ -22,102 +22,148 @@ from cardwatch.sources.scratch import materialize
 ID, *ATTRIBUTES = TERMINAL_FILE.names
 
 
-def _cleaned(raw_cut: DataFrame) -> DataFrame:
-    return raw_cut.select(*[trimmed(name).alias(name) for name in TERMINAL_FILE.names])
+def _cleaned(raw: DataFrame) -> DataFrame:
+    return raw.withColumns({name: trimmed(name) for name in TERMINAL_FILE.names})
 
 
-def _in_any_attribute(test: Callable[[str], Column]) -> Column:
-    return reduce(or_, map(test, ATTRIBUTES))
+def _listed(raw: DataFrame) -> DataFrame:
+    """One row per terminal and file, with its attributes as `cut`: the greatest, if it is listed twice."""
+    named = _cleaned(raw).where(F.col(ID).isNotNull())
+    return named.groupBy(ID, "feed_date").agg(F.max(F.struct(*ATTRIBUTES)).alias("cut"))
 
 
-def _opened(terminals: DataFrame, day: date, deleted: Column) -> DataFrame:
-    opening = {"deleted_flg": deleted.cast("int"), "effective_from": F.lit(day), "effective_to": F.lit(OPEN_END)}
-    return terminals.withColumns(opening).select(*TERMINAL_VERSION.names)
+def _conflict(one: Column, other: Column) -> Column:
+    """Whether two sets of attributes differ where both are filled. A null on one side is no change."""
+    return reduce(or_, [one[name] != other[name] for name in ATTRIBUTES])
 
 
-def compare_cut(history: DataFrame, raw_cut: DataFrame, day: date) -> DataFrame:
-    """One row per terminal in which the cut differs from the history as it stands on `day`.
+def _version(deleted: Column, first_day: Column, last_day: Column) -> Column:
+    return F.struct(deleted.cast("int").alias("deleted_flg"), first_day.alias("effective_from"), last_day.alias("effective_to"))
 
-    `change_type` is 'new', 'deleted', 'changed', or 'overlooked' where the only difference is a null
-    on one side, which the load does not count as a change. The row has the cut's attributes (the
-    greatest, if the id is listed twice) and a `*_differs` flag for each.
 
-    Both sides go through one aggregation instead of a join: some current version differs from the
-    cut exactly if the least or the greatest current value does.
+def merge_cuts(history: DataFrame, raw: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The history after applying the cuts of `days` in turn. Any number of days takes one pass.
+
+    On a day on which a terminal is new, changed or deleted, whatever covers that day ends the day
+    before, an open tombstone included, and a new version or a tombstone opens. Older versions stay
+    as they are, and merging the same cut again changes nothing.
     """
-    current, listed = ~F.col("listed"), F.col("listed")
-    sides = in_service(history, day).withColumn("listed", F.lit(False)).union(_cleaned(raw_cut).withColumn("listed", F.lit(True)))
-    held = [
-        F.struct(
-            F.min(F.when(current, F.col(name))).alias("least"),
-            F.max(F.when(current, F.col(name))).alias("greatest"),
-            F.bool_or(current & F.col(name).isNull()).alias("any_null"),
-        ).alias(f"held_{name}")
-        for name in ATTRIBUTES
-    ]
+    in_order = Window.partitionBy(ID).orderBy("day")
+    changes = _changes(history, raw, sorted(days)).withColumns(
+        {
+            "until": F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), F.lit(OPEN_END)),
+            "previous": F.lag(F.struct("day", "cut")).over(in_order),
+        }
+    )
+    is_deletion = F.col("day").isNotNull() & F.col("cut").isNull()
+    opened = _version(is_deletion, F.col("day"), F.col("until"))
+
+    # A stored version is closed by the first change that it covers. A deletion leaves a copy as tombstone.
+    first_covered = covers(F.col("day")) & ~F.coalesce(covers(F.col("previous.day")), F.lit(False))
+    kept = _version(F.col("deleted_flg"), F.col("effective_from"), F.coalesce(F.date_sub("day", 1), "effective_to"))
+    versions = F.when(is_deletion & is_live(), F.array(kept, opened)).otherwise(F.array(kept))
+    stored = skew_join(history, changes, [ID], "left", first_covered).select(*TERMINAL_FILE.names, F.inline(versions))
+
+    added = (
+        changes.select(ID, F.coalesce("cut", "previous.cut").alias("attributes"), opened.alias("version"))
+        .where(F.col("attributes").isNotNull())
+        .select(ID, "attributes.*", "version.*")
+    )
+    return stored.unionByName(added)
+
+
+def _changes(history: DataFrame, raw: DataFrame, days: list[date]) -> DataFrame:
+    """Each `day` on which a terminal changes, with its new attributes as `cut`, or null if it is deleted.
+
+    Whether a cut is a change depends on the changes before it, so each terminal's days are folded in
+    order. Its stored versions are reduced to the extreme attributes of each span of days first, as
+    some version conflicts with a cut exactly if an extreme does. The arrays that are folded are thus
+    bounded by the number of days, however many rows a terminal has.
+    """
+
+    def extreme(pick: Callable[[str], Column]) -> Column:
+        return F.struct(*[pick(name).alias(name) for name in ATTRIBUTES])
+
+    span = [F.greatest("effective_from", F.lit(days[0])).alias("first_day"), F.least("effective_to", F.lit(days[-1])).alias("last_day")]
+    held = (
+        history.where(is_live() & F.col(ID).isNotNull() & (F.col("effective_to") >= days[0]))
+        .groupBy(ID, *span)
+        .agg(F.explode(F.array(extreme(F.min), extreme(F.max))).alias("attributes"))
+        .select(ID, F.struct("first_day", "last_day", "attributes").alias("held"))
+    )
+    listed = _listed(raw.where(F.col("feed_date").isin(days))).select(ID, F.struct(F.col("feed_date").alias("day"), "cut").alias("listed"))
     terminals = (
-        sides.where(F.col(ID).isNotNull())
+        held.unionByName(listed, allowMissingColumns=True)
         .groupBy(ID)
-        .agg(F.max(F.when(listed, F.struct(*ATTRIBUTES))).alias("cut"), F.bool_or(current).alias("is_current"), *held)
+        .agg(F.collect_set("held").alias("held"), F.map_from_entries(F.collect_list("listed")).alias("cuts"))
     )
 
-    def conflicts(name: str) -> Column:
-        value = F.col(f"cut.{name}")
-        return F.coalesce((F.col(f"held_{name}.least") != value) | (F.col(f"held_{name}.greatest") != value), F.lit(False))
+    def apply_cut(changes: Column, day: Column) -> Column:
+        last, cut = F.try_element_at(changes, F.lit(-1)), F.try_element_at("cuts", day)
+        unclosed = F.filter("held", lambda v: day.between(v.first_day, v.last_day) & (last.isNull() | (v.first_day > last.day)))
+        current = F.array_compact(F.array_append(unclosed.attributes, last.cut))
+        comes_or_goes = cut.isNull() != (F.size(current) == 0)
+        is_change = comes_or_goes | F.exists(current, lambda attributes: _conflict(attributes, cut))
+        return F.when(is_change, F.array_append(changes, F.struct(day.alias("day"), cut.alias("cut")))).otherwise(changes)
 
-    def differs(name: str) -> Column:
-        emptied, filled = F.col(f"held_{name}.least").isNotNull(), F.col(f"held_{name}.any_null")
-        return conflicts(name) | F.when(F.col(f"cut.{name}").isNull(), emptied).otherwise(filled)
+    no_changes = F.array().cast(f"array<{listed.schema['listed'].dataType.simpleString()}>")
+    return terminals.select(ID, F.inline(F.aggregate(F.lit(days), no_changes, apply_cut)))
 
+
+def compare_cut(history: DataFrame, raw_cut: DataFrame, day: date) -> DataFrame:
+    """One row per terminal in which the cut differs from the history as it stands on `day`.
+
+    `change_type` is 'new', 'deleted', 'changed', or 'overlooked' where the only difference is a null
+    on one side, which the merge ignores. The last two say which attributes differ.
+    """
+    held = in_service(history, day).where(F.col(ID).isNotNull()).select(ID, F.struct(*ATTRIBUTES).alias("held"))
+    listed = _listed(raw_cut)
+    compared = skew_join(held, listed, [ID], "left").unionByName(listed, allowMissingColumns=True)
+
+    on_both_sides = F.col("held").isNotNull() & F.col("cut").isNotNull()
+    differs = {
+        f"{name.removeprefix('terminal_')}_differs": F.bool_or(F.when(on_both_sides, ~F.equal_null(f"held.{name}", f"cut.{name}")))
+        for name in ATTRIBUTES
+    }
     change_type = (
-        F.when(~F.col("is_current"), "new")
-        .when(F.col("cut").isNull(), "deleted")
-        .when(_in_any_attribute(conflicts), "changed")
-        .when(_in_any_attribute(differs), "overlooked")
+        F.when(F.count("held") == 0, "new")
+        .when(F.count("cut") == 0, "deleted")
+        .when(F.bool_or(_conflict(F.col("held"), F.col("cut"))), "changed")
+        .when(reduce(or_, differs.values()), "overlooked")
+    )
+    return (
+        compared.groupBy(ID)
+        .agg(change_type.alias("change_type"), *[test.alias(name) for name, test in differs.items()])
+        .where(F.col("change_type").isNotNull())
     )
-    on_both_sides = F.col("is_current") & F.col("cut").isNotNull()
-    flags = [F.when(on_both_sides, differs(name)).alias(f"{name.removeprefix('terminal_')}_differs") for name in ATTRIBUTES]
-    return terminals.select(ID, change_type.alias("change_type"), *flags, "cut.*").where(F.col("change_type").isNotNull())
-
 
-def merge_cut(history: DataFrame, raw_cut: DataFrame, day: date) -> DataFrame:
-    """The history after the cut of `day`.
 
-    For a new, changed or deleted terminal, whatever covers `day` ends the day before, an open
-    tombstone included. A new version or a tombstone opens in its place. Older versions stay as they
-    are, so the merge never creates an overlap, and merging the same cut again changes nothing.
-    """
-    changes = compare_cut(history, raw_cut, day).where(F.col("change_type") != "overlooked")
-    marked = skew_join(history, changes.select(ID, "change_type"), [ID], "left", where=covers(F.lit(day)))
-    last_day = F.when(F.col("change_type").isNull(), F.col("effective_to")).otherwise(day - timedelta(days=1))
-    kept = F.struct("deleted_flg", "effective_from", last_day.alias("effective_to"))
-    tombstone = F.struct(F.lit(1).alias("deleted_flg"), F.lit(day).alias("effective_from"), F.lit(OPEN_END).alias("effective_to"))
-    buried = (F.col("change_type") == "deleted") & is_live()
-    versions = F.when(buried, F.array(kept, tombstone)).otherwise(F.array(kept))
-    listed = _opened(changes.where(F.col("change_type") != "deleted"), day, deleted=F.lit(False))
-    return marked.select(*TERMINAL_FILE.names, F.inline(versions)).unionByName(listed)
-
-
-def merge_cut_legacy(history: DataFrame, raw_cut: DataFrame, day: date) -> DataFrame:
+def merge_cuts_legacy(history: DataFrame, raw: DataFrame, days: Sequence[date]) -> DataFrame:
     """The history as the old warehouse would leave it, for reconciling a migration only.
 
     Its faults are kept on purpose: all versions of a changed or deleted terminal are made to end the
     day before, even long-closed ones; repeated rows multiply; and rows without an id are added anew.
     """
-    cut, current = _cleaned(raw_cut), in_service(history, day)
-    held = current.groupBy(ID, F.struct(*ATTRIBUTES).alias("held")).agg(F.count("*").alias("copies"))
-    conflicting = skew_join(cut, held, [ID], where=_in_any_attribute(lambda name: F.col(name) != F.col(f"held.{name}")))
+    for day in sorted(days):
+        cut = _cleaned(raw.where(F.col("feed_date") == day))
+        changes = materialize(_legacy_changes(in_service(history, day), cut))
+        ending = changes.where(F.col("change_type") != "new").select(ID, F.lit(day - timedelta(days=1)).alias("ends"))
+        closed = skew_join(history, ending.distinct(), [ID], "left").withColumn("effective_to", F.coalesce("ends", "effective_to"))
+        opened = _version(F.col("change_type") == "deleted", F.lit(day), F.lit(OPEN_END))
+        history = closed.drop("ends").unionByName(changes.select(*TERMINAL_FILE.names, F.inline(F.array(opened))))
+    return history
+
+
+def _legacy_changes(current: DataFrame, cut: DataFrame) -> DataFrame:
+    held = current.groupBy(ID, F.struct(*ATTRIBUTES).alias("held")).count()
+    conflicting = skew_join(cut, held, [ID], where=_conflict(F.struct(*ATTRIBUTES), F.col("held")))
     kinds = {
         "new": absent_from(cut, current, [ID]),
-        "changed": conflicting.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))),
+        "changed": conflicting.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))),
         "deleted": absent_from(current, cut, [ID]),
     }
     labelled = [rows.select(*TERMINAL_FILE.names, F.lit(kind).alias("change_type")) for kind, rows in kinds.items()]
-    changes = materialize(reduce(DataFrame.union, labelled))
-
-    ending = changes.where(F.col("change_type") != "new").select(ID, F.lit(day - timedelta(days=1)).alias("last_day"))
-    closed = skew_join(history, ending.distinct(), [ID], "left").withColumn("effective_to", F.coalesce("last_day", "effective_to"))
-    return closed.select(*TERMINAL_VERSION.names).union(_opened(changes, day, deleted=F.col("change_type") == "deleted"))
+    return reduce(DataFrame.union, labelled)
 
 
 def repaired(history: DataFrame) -> DataFrame:
