@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.measures import log_amount
-from cardwatch.functions.times import seconds_between
-from cardwatch.operators.joins import look_up
+from cardwatch.functions.times import day_of, seconds_between
+from cardwatch.operators.joins import skew_join
 from cardwatch.operators.neighbours import with_neighbours
 from cardwatch.rules.guessing import OPERATION_ORDER, minute
 from cardwatch.rules.places import with_city
@@ -17,6 +17,7 @@ PRIOR_OPS = 5.0
 # The least variance of a logarithm, so that a perfectly regular card doesn't alarm at a trifle.
 MIN_VARIANCE = 0.05
 DAY_PARTS = 6
+OCCASION = ["card_num", "day", "terminal_city"]
 
 
 def anomaly_scores(operations: DataFrame, history: DataFrame) -> DataFrame:
@@ -26,30 +27,21 @@ def anomaly_scores(operations: DataFrame, history: DataFrame) -> DataFrame:
     something about twenty times less likely. It rises for a large amount, a rare time of day, a rare
     city, and a short pause since the previous operation. `main_reason` names the largest.
 
-    An operation is left out of the habits that it is compared with, so an outlier can't excuse itself.
+    An operation is compared with its card's other days only, so a burst of fraud can't pass itself
+    off as a habit.
     """
     observed = materialize(_observations(operations, history))
     overall = observed.agg(*_sums()).first().asDict()
-    by_city = observed.groupBy("card_num", "terminal_city").agg(*_sums())
-    # A card has one row per city here, however busy it is.
-    card, located_ops = Window.partitionBy("card_num"), F.when(F.col("terminal_city").isNotNull(), F.col("ops"))
-    habits = by_city.select(
-        "card_num",
-        "terminal_city",
-        located_ops.alias("city_ops"),
-        F.max(located_ops).over(card).alias("home_ops"),
-        *[F.sum(name).over(card).alias(name) for name in overall],
-    )
     surprises = {
         "amount": _tail_surprise("size", overall, direction=1),
         "hour": _hour_surprise(overall),
-        "city": F.log((F.col("home_ops") - 0.5) / (F.col("city_ops") - 0.5)),
+        "city": F.when(F.col("terminal_city").isNotNull(), F.log((F.col("located_ops") + 0.5) / (F.col("city_ops") + 0.5))),
         "pace": _tail_surprise("pause", overall, direction=-1),
     }
     scores = {f"{reason}_score": F.coalesce(surprise, F.lit(0.0)) for reason, surprise in surprises.items()}
     largest = F.greatest(*[F.struct(F.col(f"{reason}_score").alias("score"), F.lit(reason).alias("reason")) for reason in surprises])
     return (
-        look_up(observed, habits, ["card_num", "terminal_city"], nulls_match=True, salt_by="trans_date")
+        skew_join(observed, _habits_on_other_days(observed), OCCASION, nulls_match=True)
         .withColumns(scores)
         .select(
             *OPERATION.names,
@@ -66,6 +58,7 @@ def _observations(operations: DataFrame, history: DataFrame) -> DataFrame:
     located = with_city(timed, history).distinct()
     return with_neighbours(located, ["card_num"], OPERATION_ORDER, minute(), ["trans_date"], {"previous": -1}).select(
         *located.columns,
+        day_of("trans_date").alias("day"),
         log_amount().alias("size"),
         F.log1p(seconds_between("previous.trans_date", "trans_date")).alias("pause"),
         F.floor(F.hour("trans_date") * DAY_PARTS / 24).cast("int").alias("day_part"),
@@ -79,14 +72,26 @@ def _sums() -> list[Column]:
         for power in range(3)
     ]
     day_parts = [F.count_if(F.col("day_part") == part).alias(f"ops_in_part_{part}") for part in range(DAY_PARTS)]
-    return [F.count("*").alias("ops"), *moments, *day_parts]
+    return [F.count("*").alias("ops"), F.count("terminal_city").alias("located_ops"), *moments, *day_parts]
+
+
+def _habits_on_other_days(observed: DataFrame) -> DataFrame:
+    """A card has one row per day and city here, however busy it is."""
+    occasions = observed.groupBy(*OCCASION).agg(*_sums())
+    names = occasions.drop(*OCCASION).columns
+    card, in_city, on_day = [Window.partitionBy("card_num", *more) for more in ([], ["terminal_city"], ["day"])]
+    return (
+        occasions.withColumns({f"all_{name}": F.sum(name).over(card) for name in names})
+        .withColumn("city_ops", F.sum("ops").over(in_city) - F.col("ops"))
+        .select(*OCCASION, "city_ops", *[(F.col(f"all_{name}") - F.sum(name).over(on_day)).alias(name) for name in names])
+    )
 
 
 def _tail_surprise(value: str, overall: dict[str, float], direction: int) -> Column:
     """The surprise of a value that lies on the `direction` side of the card's mean, under Student's t."""
     per_operation = PRIOR_OPS / max(overall[f"{value}_power_0"], 1)
     weight, total, squares = [
-        F.col(f"{value}_power_{power}") - F.pow(value, power) + per_operation * overall[f"{value}_power_{power}"]
+        F.col(f"{value}_power_{power}") + per_operation * overall[f"{value}_power_{power}"]
         for power in range(3)
     ]
     mean = total / weight
@@ -98,9 +103,7 @@ def _tail_surprise(value: str, overall: dict[str, float], direction: int) -> Col
 def _hour_surprise(overall: dict[str, float]) -> Column:
     weights = F.array(
         *[
-            F.col(f"ops_in_part_{part}")
-            - (F.col("day_part") == part).cast("int")
-            + PRIOR_OPS * (overall[f"ops_in_part_{part}"] + 1) / (overall["ops"] + DAY_PARTS)
+            F.col(f"ops_in_part_{part}") + PRIOR_OPS * (overall[f"ops_in_part_{part}"] + 1) / (overall["ops"] + DAY_PARTS)
             for part in range(DAY_PARTS)
         ]
     )

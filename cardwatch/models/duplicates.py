@@ -37,7 +37,7 @@ MATCH_RULES = (
     MatchRule("passport_and_swapped_names", 0.95, ("passport", "sorted_name")),
     MatchRule("passport_and_given_names", 0.95, ("passport", "first_name", "patronymic")),
     MatchRule("passport_and_family_names", 0.90, ("passport", "last_name", "patronymic")),
-    MatchRule("phone_and_name", 0.90, ("phone", "short_name")),
+    MatchRule("phone_and_full_name", 0.90, ("phone", "sorted_name", "patronymic")),
     MatchRule("full_name", 0.80, ("sorted_name", "patronymic")),
     MatchRule("misspelt_last_name", 0.60, ("first_name", "patronymic"), alike="last_name"),
     MatchRule("misspelt_first_name", 0.60, ("last_name", "patronymic"), alike="first_name"),

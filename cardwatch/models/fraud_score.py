@@ -121,11 +121,12 @@ def quality(scored: DataFrame) -> DataFrame:
 def train_and_score(operations: DataFrame, verdicts: DataFrame, cutoff: date, folder: Location) -> DataFrame:
     """Learn from the verdicts on operations before `cutoff`, and score all operations from then on.
 
-    The `model` and its `quality` on the held-out verdicts are saved in `folder`.
+    The model is saved in `folder` beside earlier ones, and so is its `quality` on the held-out verdicts.
     """
     is_past = F.col("trans_date") < midnight(cutoff)
     described = materialize(describe_operations(operations, verdicts, cutoff))
-    train(described.where(is_past)).save((folder / "model").path)
-    scored = materialize(score(described.where(~is_past), folder / "model"))
+    model_path = folder.next_numbered("model-")
+    train(described.where(is_past)).save(model_path.path)
+    scored = materialize(score(described.where(~is_past), model_path))
     Table(folder / "quality", QUALITY).replace(quality(scored))
     return scored.select(*SCORE.names)

@@ -33,16 +33,17 @@ def fit_segments(habits: DataFrame, segments: int, starts: int = 3) -> PipelineM
         stages=[VectorAssembler(inputCols=FEATURES, outputCol="raw"), StandardScaler(inputCol="raw", outputCol="scaled")]
     ).fit(habits)
     scaled = scaling.transform(habits).select("scaled")
-    attempts = [KMeans(featuresCol="scaled", predictionCol="segment", k=segments, seed=seed, tol=0.01) for seed in range(starts)]
+    # Unlike the block solver, the row solver copes with fewer distinct cards than segments.
+    attempts = [KMeans(featuresCol="scaled", predictionCol="segment", k=segments, seed=seed, tol=0.01, solver="row") for seed in range(starts)]
     clusterings = side_by_side(habits.sparkSession, *[partial(attempt.fit, scaled) for attempt in attempts])
     return PipelineModel([*scaling.stages, min(clusterings, key=lambda model: model.summary.trainingCost)])
 
 
-def segment_cards(operations: DataFrame, model_path: Location, segments: int = 5) -> DataFrame:
-    """Each card's habits and `segment`. The scaling and the centres are saved at `model_path`."""
+def segment_cards(operations: DataFrame, folder: Location, segments: int = 5) -> DataFrame:
+    """Each card's habits and `segment`. The scaling and the centres are saved as a new model in `folder`."""
     habits = materialize(card_habits(operations))
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(0))
     model = fit_segments(habits, segments)
-    model.save(model_path.path)
+    model.save(folder.next_numbered("model-").path)
     return model.transform(habits).select(*habits.columns, "segment")

@@ -10,7 +10,7 @@ from cardwatch.plans.common import LOAD_DAY, MID_MONTH, REPORT_DAY, bare_warehou
 from cardwatch.rules.holders import read_holders
 from cardwatch.sources.export import export_alerts, read_export
 from cardwatch.sources.extract import Extract
-from cardwatch.sources.feeds import FeedTables
+from cardwatch.sources.feeds import FeedSource, FeedTables
 from cardwatch.sources.scratch import output_folder
 from cardwatch.warehouse.daily import DailyJob, RunStopped
 from cardwatch.warehouse.ledger import Ledger
@@ -20,14 +20,23 @@ from cardwatch.warehouse.schedule import REHEARSAL_DAYS, LoadPlan, planned_days
 from cardwatch.warehouse.store import Warehouse
 
 
-def _job(extract: Extract, warehouse: Warehouse) -> DailyJob:
-    return DailyJob(warehouse, FeedTables(extract), read_holders(extract))
+def _job(extract: Extract, warehouse: Warehouse, source: FeedSource | None = None) -> DailyJob:
+    return DailyJob(warehouse, source or FeedTables(extract), read_holders(extract))
 
 
-def daily_run(spark: SparkSession, data_dir: str, day: date | None = LOAD_DAY, out_dir: str | None = None) -> DataFrame:
-    """Load one business date (None for yesterday) into the stored warehouse, report, export; return the mart."""
+def daily_run(
+    spark: SparkSession,
+    data_dir: str,
+    day: date | None = LOAD_DAY,
+    out_dir: str | None = None,
+    source: FeedSource | None = None,
+) -> DataFrame:
+    """Load one business date into the stored warehouse, report fraud and export the mart; return the mart.
+
+    A `day` of None is yesterday. The feeds come from the extract's tables unless `source` names an inbox.
+    """
     extract = Extract(spark, data_dir)
-    job = _job(extract, opened_warehouse(extract, out_dir))
+    job = _job(extract, opened_warehouse(extract, out_dir), source)
     job.run(day)
     return job.warehouse.mart.read()
 

@@ -37,8 +37,7 @@ def load_blacklist(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def scan_transaction_files(inbox: Inbox, out_dir: str | None = None) -> DataFrame:
     """Type all transaction files of an inbox into the staging table, and return it with the file names."""
-    raw = inbox.read(TRANSACTIONS, inbox.days(TRANSACTIONS))
-    staging = stage_transactions(bare_warehouse(raw.sparkSession, out_dir), Delivery(raw))
+    staging = stage_transactions(bare_warehouse(inbox.folder.spark, out_dir), inbox.everything(TRANSACTIONS))
     named = with_file_name(staging.read(), TRANSACTIONS)
     return named.select(*named.drop("feed_date").columns, "feed_date")
 

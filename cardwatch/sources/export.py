@@ -28,7 +28,7 @@ def export_alerts(alerts: DataFrame, exports: Location) -> Location:
     Event time rises through each file and from one file name to the next. The other columns take
     part in the order so that exports are repeatable and one busy moment can span several tasks.
     """
-    target = exports / f"alerts-{len(exports.find('alerts-*')) + 1:06d}"
+    target = exports.next_numbered("alerts-")
     with exports.staging() as staging:
         writer = alerts.select(*MART.names).orderBy(*MART.names).write
         writer.options(maxRecordsPerFile=ROWS_PER_FILE, **EXPORT_OPTIONS).csv((staging / "rows").path)

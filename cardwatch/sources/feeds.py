@@ -15,6 +15,7 @@ from cardwatch.schemas import EXTRACT, TEXT, declare
 from cardwatch.sources.extract import Extract
 from cardwatch.sources.files import Location
 from cardwatch.sources.literals import no_rows
+from cardwatch.sources.scratch import materialize
 from cardwatch.sources.workbook import read_workbooks
 
 # The business date in a file's name, as Python and as Spark spell the format.
@@ -112,6 +113,10 @@ class Inbox:
         """The business dates for which the feed has a file."""
         return {day for name in self.folder.find(f"{feed.file_prefix}*") if (day := feed.day_in(name))}
 
+    def everything(self, feed: Feed) -> Delivery:
+        """All of the feed's files."""
+        return Delivery(self.read(feed, self.days(feed)))
+
     def read(self, feed: Feed, days: Collection[date]) -> DataFrame:
         spark = self.folder.spark
         paths = [(self.folder / feed.file_name(day)).path for day in sorted(self.days(feed).intersection(days))]
@@ -119,6 +124,8 @@ class Inbox:
             return no_rows(spark, feed.schema)
         if feed.file_suffix == ".xlsx":
             rows = read_workbooks(spark.read.format("binaryFile").load(paths), feed.fields, feed.time_columns)
+            # Decoding is slow, and a load reads its rows several times.
+            rows = materialize(rows)
         else:
             reader = spark.read.schema(declare(**dict.fromkeys(feed.fields, TEXT)))
             rows = reader.csv(paths, multiLine=self.line_breaks, **TEXT_FILE_OPTIONS)

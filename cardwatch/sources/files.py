@@ -45,6 +45,11 @@ class Location:
         found = self._system.globStatus((self / pattern)._hadoop_path) or []
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
+    def next_numbered(self, prefix: str) -> "Location":
+        """The first unused name in a series inside this folder, so that earlier members are kept."""
+        taken = [int(name.removeprefix(prefix)) for name in self.find(prefix + "[0-9]" * 6)]
+        return self / f"{prefix}{max(taken, default=0) + 1:06d}"
+
     def read_text(self) -> str:
         stream = self._system.open(self._hadoop_path)
         try:

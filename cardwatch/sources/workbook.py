@@ -6,6 +6,7 @@ distributes the workbooks; each task streams through the first sheet of its own.
 
 import io
 import posixpath
+import sys
 import zipfile
 from collections.abc import Collection, Iterator, Sequence
 from datetime import datetime, timedelta
@@ -13,12 +14,16 @@ from itertools import batched
 from xml.etree import ElementTree
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from cardwatch.schemas import TEXT, declare
 
 BATCH_ROWS = 10_000
 
+# The only Python that runs on executors. It travels with the task, so they needn't have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def read_workbooks(files: DataFrame, columns: Sequence[str], time_columns: Collection[str] = ()) -> DataFrame:
     """The data rows of `files`, as read by the `binaryFile` source, with the `path` of each.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import absent_from, found_in, skew_join
-from cardwatch.schemas import LONG, OPERATION, declare
+from cardwatch.schemas import LONG, OPERATION, TEXT, declare
 from cardwatch.sources.feeds import TRANSACTIONS, Delivery
 from cardwatch.sources.scratch import materialize
 from cardwatch.sources.table import Table
@@ -21,6 +21,11 @@ def removed_transactions(warehouse: Warehouse) -> Table:
     return warehouse.side_table("removed_transactions", declare(OPERATION, copies=LONG))
 
 
+def refused_corrections(warehouse: Warehouse) -> Table:
+    """The raw corrections that were unreadable or had no id, with the reason."""
+    return warehouse.side_table("quarantine/corrections", declare(TRANSACTIONS.schema, reason=TEXT))
+
+
 def deduplicate_transactions(warehouse: Warehouse) -> DataFrame:
     """Leave one row per operation in the fact table, and return them with the `copies` they stand for.
 
@@ -80,8 +85,7 @@ def merge_corrections(warehouse: Warehouse, files: Delivery) -> DataFrame:
     )
     winners = materialize(skew_join(latest, held, ["trans_id"], "left").select(*table.schema.names, action.alias("action")))
 
-    refused = judged.bad()
-    append_files(warehouse.side_table(f"quarantine/{TRANSACTIONS.name}_corrections", refused.schema), refused, files.days)
+    append_files(refused_corrections(warehouse), judged.bad(), files.days)
     outdated = winners.where(F.col("action") == "updated")
     incoming = winners.where(F.col("action") != "unchanged").drop("action")
     table.replace(absent_from(stored, outdated, ["trans_id"]).unionByName(incoming))
