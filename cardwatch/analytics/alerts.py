@@ -28,7 +28,11 @@ def daily_summary(alerts: DataFrame) -> DataFrame:
     return (
         per_person.withColumn("is_new", F.col("passport").isNotNull() & (F.col("day") == first_day))
         .groupBy("day", "event_type")
-        .agg(F.sum("count").alias("alerts"), F.count("passport").alias("passports"), F.count_if("is_new").alias("new_passports"))
+        .agg(
+            F.sum("count").alias("alerts"),
+            F.count("passport").alias("passports"),
+            F.count_if("is_new").alias("new_passports"),
+        )
         .withColumn("share_of_day", F.col("alerts") / F.sum("alerts").over(Window.partitionBy("day")))
     )
 

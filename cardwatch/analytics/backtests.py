@@ -20,18 +20,24 @@ from cardwatch.warehouse.terminals import repaired
 SWEEP_MINUTES = (5, 10, 20, 30, 60, 120)
 
 
-def window_sweep(operations: DataFrame, history: DataFrame, day: date, minutes: Sequence[int] = SWEEP_MINUTES) -> DataFrame:
+def window_sweep(
+    operations: DataFrame, history: DataFrame, day: date, minutes: Sequence[int] = SWEEP_MINUTES
+) -> DataFrame:
     """The hits and cards of both time-based rules at each window length.
 
     Each rule runs once, at the widest window. A hit tells how far back its evidence reaches, which
     decides whether it holds at the narrower ones too.
     """
     widest = timedelta(minutes=max(minutes))
-    guessing = _counts_by_window(guessed_operations(operations, day, widest), "guessing_since", "trans_date", day, minutes)
+    guessing = _counts_by_window(
+        guessed_operations(operations, day, widest), "guessing_since", "trans_date", day, minutes
+    )
     cities = _counts_by_window(
         conflicting_operations(operations, history, day, widest), "conflict_since", "conflict_since", day, minutes
     )
-    return guessing.select(F.lit("amount_guessing").alias("rule_name"), "*").union(cities.select(F.lit("different_cities"), "*"))
+    return guessing.select(
+        F.lit("amount_guessing").alias("rule_name"), "*"
+    ).union(cities.select(F.lit("different_cities"), "*"))
 
 
 def _counts_by_window(hits: DataFrame, since: str, bounded: str, day: date, minutes: Sequence[int]) -> DataFrame:
@@ -51,7 +57,9 @@ def _counts_by_window(hits: DataFrame, since: str, bounded: str, day: date, minu
     return hits.groupBy("card_num").agg(*per_card).agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
 
 
-def hits_from_damage(operations: DataFrame, history: DataFrame, day: date, window: timedelta = CITY_WINDOW) -> DataFrame:
+def hits_from_damage(
+    operations: DataFrame, history: DataFrame, day: date, window: timedelta = CITY_WINDOW
+) -> DataFrame:
     """The different-cities hits that a repaired history would not raise, with their number of `own_cities`.
 
     Repair only takes cities away, so the rule is evaluated again just around the present hits.
@@ -87,6 +95,8 @@ def precision_and_recall(operations: DataFrame, hits: DataFrame, verdicts: DataF
     return (
         per_operation.agg(F.array(*per_rule).alias("rules"), F.count_if(fraud).alias("frauds"))
         .select(F.inline("rules"), "frauds")
-        .withColumns({"hit_precision": F.try_divide("confirmed", "reviewed"), "hit_recall": F.try_divide("confirmed", "frauds")})
+        .withColumns(
+            {"hit_precision": F.try_divide("confirmed", "reviewed"), "hit_recall": F.try_divide("confirmed", "frauds")}
+        )
         .drop("frauds")
     )

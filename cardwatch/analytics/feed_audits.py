@@ -26,7 +26,10 @@ OVERLONG_ROW = declare(feed=TEXT, feed_date=DAY, overlong_columns=TEXT, row_json
 
 
 def _stored_lengths(feed: Feed) -> dict[str, Column]:
-    return {name: F.length(null_if_empty(F.col(name)) if feed is BLACKLIST else trimmed(name)) for name in LENGTH_LIMITS[feed]}
+    return {
+        name: F.length(null_if_empty(F.col(name)) if feed is BLACKLIST else trimmed(name))
+        for name in LENGTH_LIMITS[feed]
+    }
 
 
 def length_report(feed: Feed, raw: DataFrame) -> DataFrame:

@@ -18,14 +18,18 @@ from cardwatch.sources.scratch import materialize
 def turnover(operations: DataFrame, history: DataFrame) -> DataFrame:
     """Operations, rejections, cards and turnover by day, city and type; `depth` counts the levels grouped by."""
     levels = ["day", "terminal_city", "oper_type"]
-    per_card = (
-        with_city(operations, history)
-        .withColumn("day", day_of("trans_date"))
-        .groupBy(*levels, "card_num")
-        .agg(F.count("*").alias("ops"), F.count_if(rejected()).alias("rejected_ops"), amount_where(succeeded()).alias("amt"))
-    )
+    totals = [
+        F.count("*").alias("ops"),
+        F.count_if(rejected()).alias("rejected_ops"),
+        amount_where(succeeded()).alias("amt"),
+    ]
+    located = with_city(operations, history).withColumn("day", day_of("trans_date"))
+    per_card = located.groupBy(*levels, "card_num").agg(*totals)
+    # A row of no weight, so that there is a grand total even without operations.
+    nothing = operations.limit(0).agg(*totals)
     return (
-        per_card.rollup(*levels)
+        per_card.unionByName(nothing, allowMissingColumns=True)
+        .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
             F.sum("ops").alias("ops"),
@@ -33,6 +37,7 @@ def turnover(operations: DataFrame, history: DataFrame) -> DataFrame:
             F.count_distinct("card_num").alias("cards"),
             F.sum("amt").alias("success_amt"),
         )
+        .where("ops > 0 OR depth = 0")
         .select("depth", *levels, "ops", "rejected_ops", "cards", "success_amt")
     )
 
@@ -62,7 +67,10 @@ def transitions(operations: DataFrame, history: DataFrame) -> DataFrame:
 
 def riskiest_terminals(operations: DataFrame, hits: DataFrame, history: DataFrame, places: int) -> DataFrame:
     """The first `places` terminals of each city by their distinct `hits`, then by having fewer operations."""
-    marked = [rows.select(*OPERATION.names, F.lit(is_hit).alias("is_hit")) for rows, is_hit in [(operations, False), (hits, True)]]
+    marked = [
+        rows.select(*OPERATION.names, F.lit(is_hit).alias("is_hit"))
+        for rows, is_hit in [(operations, False), (hits, True)]
+    ]
     terminal_days = (
         DataFrame.union(*marked)
         .distinct()

@@ -63,12 +63,18 @@ def spend_after(operations: DataFrame, flagged_moments: DataFrame) -> DataFrame:
     )
 
 
-def activity_before_listing(listings: DataFrame, operations: DataFrame, holders: DataFrame, days: int = 30) -> DataFrame:
+def activity_before_listing(
+    listings: DataFrame, operations: DataFrame, holders: DataFrame, days: int = 30
+) -> DataFrame:
     """For each listed passport that holds cards, what those did in the `days` before its first listing."""
     first_listings = (
-        listings.dropna(subset=["passport_num", "entry_dt"]).groupBy("passport_num").agg(F.min("entry_dt").alias("entry_dt"))
+        listings.dropna(
+            subset=["passport_num", "entry_dt"]
+        ).groupBy("passport_num").agg(F.min("entry_dt").alias("entry_dt"))
+    )
+    cards = materialize(
+        skew_join(holders.select("card_num", "passport_num").dropna(), first_listings, ["passport_num"]).distinct()
     )
-    cards = materialize(skew_join(holders.select("card_num", "passport_num").dropna(), first_listings, ["passport_num"]).distinct())
     card_days = (
         found_in(operations.select(*OPERATION.names), cards, ["card_num"], salt_by="trans_date")
         .distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from cardwatch.functions.times import day_of
+from cardwatch.operators.frequent import MAX_SUMMARIES, frequent_values
 from cardwatch.rules.places import with_city
 from cardwatch.schemas import DAY, LONG, TEXT, declare
 
@@ -38,22 +39,12 @@ def amount_quantiles(operations: DataFrame, rank_error: float = 0.0005) -> DataF
     estimates = F.percentile_approx(F.col("amt").cast("double"), list(QUANTILES.values()), math.ceil(1 / rank_error))
     return (
         operations.where(F.col("amt").isNotNull())
+        .coalesce(MAX_SUMMARIES)
         .groupBy("oper_type", "oper_result")
         .agg(F.count("*").alias("ops"), *[estimates[place].alias(name) for place, name in enumerate(QUANTILES)])
     )
 
 
-def busiest_cards(operations: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """The cards with at least `min_share` of the operations, without grouping by all cards.
-
-    A frequent-items summary names at most 1 / `min_share` candidates and misses no such card. A
-    second scan counts just those, and all other cards as one.
-    """
-    cards = operations.select("card_num").dropna()
-    candidates = cards.freqItems(["card_num"], min_share).first()[0]
-    candidate = F.when(F.col("card_num").isin(candidates), F.col("card_num"))
-    counts = cards.groupBy(candidate.alias("card_num")).agg(F.count("*").alias("approx_ops"))
-    return (
-        counts.withColumn("total_ops", cards.select(F.count("*")).scalar())
-        .where(F.col("card_num").isNotNull() & (F.col("approx_ops") / F.col("total_ops") >= min_share))
-    )
+def busiest_cards(operations: DataFrame, min_share: float) -> DataFrame:
+    """All cards with at least `min_share` of the operations, and perhaps a few just below it."""
+    return frequent_values(operations, "card_num", min_share).toDF("card_num", "approx_ops", "total_ops")

@@ -18,7 +18,9 @@ def trailing_activity(operations: DataFrame) -> DataFrame:
     """One row per card and time, with counts over the last 20 minutes, hour and day, ends included."""
     timed = operations.dropna(subset=["card_num", "trans_date"])
     last_day = Lookback(["card_num"], "trans_date", DAY)
-    moments = last_day.spread(_last_hour(timed)).unionByName(_latest_before_slice(timed, last_day), allowMissingColumns=True)
+    moments = last_day.spread(_last_hour(timed)).unionByName(
+        _latest_before_slice(timed, last_day), allowMissingColumns=True
+    )
     measured = moments.withColumns(
         {
             "ops_24h": last_day.sum("ops", DAY),
@@ -36,7 +38,9 @@ def _last_hour(timed: DataFrame) -> DataFrame:
     predecessor within the hour, and leaves it an hour after a visit that has no successor that soon.
     """
     visits = timed.groupBy("card_num", "trans_date", "terminal").agg(
-        F.count("*").alias("ops"), F.count_if(rejected()).alias("rejected"), amount_where(succeeded()).alias("success_amt")
+        F.count("*").alias("ops"), F.count_if(rejected()).alias("rejected"), amount_where(succeeded()).alias(
+            "success_amt"
+        )
     )
     last_hour = Lookback(["card_num"], "trans_date", HOUR, reaches=3)
     at_terminal, time = last_hour.ordered("terminal"), F.col("trans_date")

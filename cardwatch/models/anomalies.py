@@ -35,11 +35,15 @@ def anomaly_scores(operations: DataFrame, history: DataFrame) -> DataFrame:
     surprises = {
         "amount": _tail_surprise("size", overall, direction=1),
         "hour": _hour_surprise(overall),
-        "city": F.when(F.col("terminal_city").isNotNull(), F.log((F.col("located_ops") + 0.5) / (F.col("city_ops") + 0.5))),
+        "city": F.when(
+            F.col("terminal_city").isNotNull(), F.log((F.col("located_ops") + 0.5) / (F.col("city_ops") + 0.5))
+        ),
         "pace": _tail_surprise("pause", overall, direction=-1),
     }
     scores = {f"{reason}_score": F.coalesce(surprise, F.lit(0.0)) for reason, surprise in surprises.items()}
-    largest = F.greatest(*[F.struct(F.col(f"{reason}_score").alias("score"), F.lit(reason).alias("reason")) for reason in surprises])
+    largest = F.greatest(
+        *[F.struct(F.col(f"{reason}_score").alias("score"), F.lit(reason).alias("reason")) for reason in surprises]
+    )
     return (
         skew_join(observed, _habits_on_other_days(observed), OCCASION, nulls_match=True)
         .withColumns(scores)
@@ -83,7 +87,9 @@ def _habits_on_other_days(observed: DataFrame) -> DataFrame:
     return (
         occasions.withColumns({f"all_{name}": F.sum(name).over(card) for name in names})
         .withColumn("city_ops", F.sum("ops").over(in_city) - F.col("ops"))
-        .select(*OCCASION, "city_ops", *[(F.col(f"all_{name}") - F.sum(name).over(on_day)).alias(name) for name in names])
+        .select(
+            *OCCASION, "city_ops", *[(F.col(f"all_{name}") - F.sum(name).over(on_day)).alias(name) for name in names]
+        )
     )
 
 
@@ -103,7 +109,9 @@ def _tail_surprise(value: str, overall: dict[str, float], direction: int) -> Col
 def _hour_surprise(overall: dict[str, float]) -> Column:
     weights = F.array(
         *[
-            F.col(f"ops_in_part_{part}") + PRIOR_OPS * (overall[f"ops_in_part_{part}"] + 1) / (overall["ops"] + DAY_PARTS)
+            F.col(f"ops_in_part_{part}") + PRIOR_OPS * (
+                overall[f"ops_in_part_{part}"] + 1
+            ) / (overall["ops"] + DAY_PARTS)
             for part in range(DAY_PARTS)
         ]
     )

@@ -57,13 +57,24 @@ def duplicate_clients(clients: DataFrame, blacklist: DataFrame, min_confidence:
     matches = materialize(_shared(_signatures(_records(clients), rules), "identifier"))
     best_match = matches.groupBy("client_id").agg(F.max(F.struct("confidence", "match_rule")).alias("best"))
     listed = blacklist.select("passport_num", F.lit(True).alias("listed")).distinct()
-    details = clients.select("client_id", full_name(*NAME_PARTS).alias("fio"), trimmed("passport_num").alias("passport_num"))
+    details = clients.select(
+        "client_id", full_name(*NAME_PARTS).alias("fio"), trimmed("passport_num").alias("passport_num")
+    )
     members = materialize(
         skew_join(skew_join(details, groups_sharing(matches), ["client_id"]), listed, ["passport_num"], "left")
         .groupBy("client_id", F.col("group_id").alias("person_id"), F.col("group_size").alias("registrations"))
         .agg(F.max(F.struct(F.col("listed").isNotNull().alias("blacklisted"), "passport_num", "fio")).alias("record"))
         .join(best_match, "client_id")
-        .select("client_id", "person_id", "registrations", "record.fio", "record.passport_num", "best.match_rule", "best.confidence", "record.blacklisted")
+        .select(
+            "client_id",
+            "person_id",
+            "registrations",
+            "record.fio",
+            "record.passport_num",
+            "best.match_rule",
+            "best.confidence",
+            "record.blacklisted",
+        )
     )
     people = members.groupBy("person_id").agg(F.bool_or("blacklisted").alias("any_listed"))
     evades = F.col("any_listed") & ~F.col("blacklisted")
@@ -73,7 +84,10 @@ def duplicate_clients(clients: DataFrame, blacklist: DataFrame, min_confidence:
 def _records(clients: DataFrame) -> DataFrame:
     """Client rows without what registrars vary freely: case, punctuation, spacing and the letter ё."""
     letters = {name: F.regexp_replace(F.translate(F.lower(name), "ё", "е"), r"\P{L}", "") for name in NAME_PARTS}
-    numbers = {"passport": F.regexp_replace(F.upper("passport_num"), r"[^\p{L}0-9]", ""), "phone": F.regexp_replace("phone", "[^0-9]", "")}
+    numbers = {
+        "passport": F.regexp_replace(F.upper("passport_num"), r"[^\p{L}0-9]", ""),
+        "phone": F.regexp_replace("phone", "[^0-9]", ""),
+    }
     last, first = F.col("last_name"), F.col("first_name")
     records = materialize(
         clients.select("client_id", *[null_if_empty(value).alias(name) for name, value in (letters | numbers).items()])
@@ -100,8 +114,12 @@ def _signatures(records: DataFrame, rules: list[MatchRule]) -> DataFrame:
         for rule in rules
     ]
     contested = _shared(records.select("client_id", F.inline(F.array(*blocks))).dropna(), "block")
-    variants = contested.withColumn("variant", F.explode(one_error_variants(F.col("spelling"))))
-    return variants.select("client_id", "match_rule", "confidence", F.concat_ws("|", "block", "variant").alias("identifier"))
+    variants = contested.repartition("client_id").withColumn(
+        "variant", F.explode(one_error_variants(F.col("spelling")))
+    )
+    return variants.select(
+        "client_id", "match_rule", "confidence", F.concat_ws("|", "block", "variant").alias("identifier")
+    )
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:

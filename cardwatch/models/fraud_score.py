@@ -1,5 +1,6 @@
 """A classifier that learns from the analysts' verdicts how likely an operation is to be fraud."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -14,13 +15,14 @@ from cardwatch.functions.times import midnight, seconds_between
 from cardwatch.operators.joins import look_up
 from cardwatch.operators.neighbours import with_neighbours
 from cardwatch.rules.guessing import minute
-from cardwatch.schemas import LONG, OPERATION, TIME, TEXT, declare
+from cardwatch.schemas import LONG, OPERATION, declare
 from cardwatch.sources.files import Location
 from cardwatch.sources.literals import literal_rows
 from cardwatch.sources.scratch import materialize
 from cardwatch.sources.table import Table
 
-SCORE = declare(trans_id=TEXT, trans_date=TIME, score=DoubleType())
+log = logging.getLogger(__name__)
+
 QUALITY = declare(frauds=LONG, genuine=LONG, area_under_roc=DoubleType())
 # Stands for a missing feature. It lies below every real value, so a tree can split it off.
 MISSING = -99.0
@@ -91,14 +93,15 @@ def train(examples: DataFrame, seed: int = 0) -> RandomForestClassificationModel
 
     The forest's random draws follow the rows' places, so these are fixed by the ids alone.
     """
-    if examples.isEmpty():
-        raise ValueError("there are no verdicts to learn from")
     partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = examples.repartition(partitions, "trans_id").sortWithinPartitions("trans_id")
     forest = RandomForestClassifier(labelCol="verdict", numTrees=40, maxDepth=7, minInstancesPerNode=3, seed=seed)
     both_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     return forest.fit(
-        placed.select(array_to_vector("features").alias("features"), F.col("verdict").cast("double").alias("verdict", metadata=both_classes))
+        placed.select(
+            array_to_vector("features").alias("features"),
+            F.col("verdict").cast("double").alias("verdict", metadata=both_classes),
+        )
     )
 
 
@@ -125,8 +128,11 @@ def train_and_score(operations: DataFrame, verdicts: DataFrame, cutoff: date, fo
     """
     is_past = F.col("trans_date") < midnight(cutoff)
     described = materialize(describe_operations(operations, verdicts, cutoff))
+    if described.where(is_past).isEmpty():
+        log.warning("there are no verdicts before %s to learn from; every score is 0.5", cutoff)
+        return described.select("trans_id", "trans_date", F.lit(0.5).alias("score"))
     model_path = folder.next_numbered("model-")
     train(described.where(is_past)).save(model_path.path)
     scored = materialize(score(described.where(~is_past), model_path))
     Table(folder / "quality", QUALITY).replace(quality(scored))
-    return scored.select(*SCORE.names)
+    return scored.drop("verdict")

@@ -23,18 +23,26 @@ def card_habits(operations: DataFrame) -> DataFrame:
     return (
         operations.dropna(subset=["card_num", "trans_date", "amt"])
         .groupBy("card_num")
-        .agg(F.avg(log_amount()).alias("log_amt"), *[(F.count_if(test) / F.count("*")).alias(name) for name, test in shares.items()])
+        .agg(
+            F.avg(log_amount()).alias("log_amt"),
+            *[(F.count_if(test) / F.count("*")).alias(name) for name, test in shares.items()],
+        )
     )
 
 
 def fit_segments(habits: DataFrame, segments: int, starts: int = 3) -> PipelineModel:
     """Scale the habits and cluster them. K-means can get stuck, so the best of several `starts` is kept."""
     scaling = Pipeline(
-        stages=[VectorAssembler(inputCols=FEATURES, outputCol="raw"), StandardScaler(inputCol="raw", outputCol="scaled")]
+        stages=[
+            VectorAssembler(inputCols=FEATURES, outputCol="raw"), StandardScaler(inputCol="raw", outputCol="scaled")
+        ]
     ).fit(habits)
     scaled = scaling.transform(habits).select("scaled")
     # Unlike the block solver, the row solver copes with fewer distinct cards than segments.
-    attempts = [KMeans(featuresCol="scaled", predictionCol="segment", k=segments, seed=seed, tol=0.01, solver="row") for seed in range(starts)]
+    attempts = [
+        KMeans(featuresCol="scaled", predictionCol="segment", k=segments, seed=seed, tol=0.01, solver="row")
+        for seed in range(starts)
+    ]
     clusterings = side_by_side(habits.sparkSession, *[partial(attempt.fit, scaled) for attempt in attempts])
     return PipelineModel([*scaling.stages, min(clusterings, key=lambda model: model.summary.trainingCost)])
 

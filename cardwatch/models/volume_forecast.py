@@ -81,11 +81,15 @@ def _city_profiles(past: DataFrame, common: CommonPattern) -> DataFrame:
     per_day = total / max(len(common.full_days), 1)
     days_seen = Counter(day % 7 for day in common.full_days)
     day_volumes = [
-        per_day * (ops_where(F.pmod(_day(), 7) == weekday) + PRIOR_OPS * factor) / (per_day * days_seen[weekday] + PRIOR_OPS)
+        per_day * (
+            ops_where(F.pmod(_day(), 7) == weekday) + PRIOR_OPS * factor
+        ) / (per_day * days_seen[weekday] + PRIOR_OPS)
         for weekday, factor in enumerate(common.weekday_factors)
     ]
     clock_shares = [
         (ops_where(F.pmod("hour", 24) == clock) + PRIOR_OPS * share) / (total + PRIOR_OPS)
         for clock, share in enumerate(common.clock_shares)
     ]
-    return past.groupBy("terminal_city").agg(F.array(*day_volumes).alias("day_volumes"), F.array(*clock_shares).alias("clock_shares"))
+    return past.groupBy("terminal_city").agg(
+        F.array(*day_volumes).alias("day_volumes"), F.array(*clock_shares).alias("clock_shares")
+    )

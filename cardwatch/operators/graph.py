@@ -98,7 +98,7 @@ def _chain_shortcuts(edges: DataFrame, stops: DataFrame) -> DataFrame:
         )
     )
     unfinished_before = None
-    # Walks round a closed ring never end. Once no more walks finish, only those are left.
+    # Walks along a closed ring never end. Once no more walks finish, only those are left.
     while (unfinished := walks.where(F.col("onward").isNotNull()).count()) not in (0, unfinished_before):
         unfinished_before = unfinished
         sequels = walks.select(

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.operators.frequent import frequent_values
 from cardwatch.sources.scratch import materialize
 
 # Keys with at least this share of the rows are salted. Milder skew is left to adaptive execution.
@@ -57,9 +58,9 @@ def look_up(
     found in an extra scan of the rows and spread by the column `salt_by`. Leave that out if the rows
     are costly to compute or the keys include a time already.
     """
-    if not _fits_broadcast(rows) and not _fits_broadcast(details):
+    if not fits_broadcast(rows) and not fits_broadcast(details):
         details = materialize(details)
-        if salt_by and not _fits_broadcast(details):
+        if salt_by and not fits_broadcast(details):
             rows, details = _salted(rows, details, keys, salt_by)
             return skew_join(rows, details, [*keys, "_salt"], how, where, nulls_match).drop("_salt")
     return skew_join(rows, details, keys, how, where, nulls_match)
@@ -77,7 +78,7 @@ def absent_from(rows: DataFrame, others: DataFrame, keys: Sequence[str], nulls_m
     return skew_join(rows, others.select(*keys).distinct(), keys, "left_anti", nulls_match=nulls_match)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """The planner's own size check, for which PySpark has no public accessor."""
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return estimate <= max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), 0)
@@ -86,9 +87,9 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 def _salted(rows: DataFrame, details: DataFrame, keys: Sequence[str], salt_by: str) -> tuple[DataFrame, DataFrame]:
     """Deal each hot key's rows out over many salts, and copy its details to all of them."""
     key_hash = F.xxhash64(*keys)
-    is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
+    hot = [found.item for found in frequent_values(rows.select(key_hash.alias("key")), "key", HOT_SHARE).collect()]
     salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    choices = F.when(is_hot, salts).otherwise(1)
+    choices = F.when(key_hash.isin(hot), salts).otherwise(1)
     return (
         rows.withColumn("_salt", F.pmod(F.hash(salt_by), choices)),
         details.withColumn("_salt", F.explode(F.sequence(F.lit(0), choices - 1))),

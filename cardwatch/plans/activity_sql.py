@@ -30,12 +30,14 @@ steps AS (
            date_sub('second', lag(trans_date) OVER card, trans_date) AS gap
     FROM sightings WINDOW card AS (PARTITION BY card_num ORDER BY trans_date, terminal_city))
 SELECT from_city, to_city, count(*) AS moves, count(DISTINCT card_num) AS cards,
-       count(*) FILTER (gap <= 3600) AS moves_within_hour, list(gap ORDER BY gap)[(count(*) + 1) // 2] AS median_gap_seconds
+       count(*) FILTER (gap <= 3600) AS moves_within_hour,
+       list(gap ORDER BY gap)[(count(*) + 1) // 2] AS median_gap_seconds
 FROM steps WHERE from_city <> to_city GROUP BY 1, 2
 """
 
 CITY_TURNOVER = f"""
-SELECT (3 - grouping(day) - grouping(terminal_city) - grouping(oper_type))::INTEGER AS depth, day, terminal_city, oper_type,
+SELECT (3 - grouping(day) - grouping(terminal_city) - grouping(oper_type))::INTEGER AS depth,
+       day, terminal_city, oper_type,
        count(*) AS ops, count(*) FILTER (oper_result = 0) AS rejected_ops, count(DISTINCT card_num) AS cards,
        coalesce(sum(amt) FILTER (oper_result = 1), 0) AS success_amt
 FROM (SELECT *, trans_date::DATE AS day FROM ({OPERATIONS_WITH_CITY})) GROUP BY ROLLUP (day, terminal_city, oper_type)
@@ -68,7 +70,8 @@ _RISK_ITERATIONS = ", ".join(
     f"""
     risk_{done + 1} AS (
         SELECT card_num, confirmed, 0.15 * confirmed + 0.85 * avg(terminal_risk) AS risk
-        FROM (SELECT *, avg(risk) OVER (PARTITION BY terminal) AS terminal_risk FROM links JOIN risk_{done} USING (card_num))
+        FROM (SELECT *, avg(risk) OVER (PARTITION BY terminal) AS terminal_risk
+              FROM links JOIN risk_{done} USING (card_num))
         GROUP BY 1, 2)
     """
     for done in range(10)

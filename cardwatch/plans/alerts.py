@@ -27,12 +27,16 @@ def client_alert_profile(spark: SparkSession, data_dir: str, day: date = REPORT_
     return alerts.person_profiles(screening(Extract(spark, data_dir), day).alerts())
 
 
-def alert_cases(spark: SparkSession, data_dir: str, day: date = REPORT_DAY, gap: timedelta = alerts.CASE_GAP) -> DataFrame:
+def alert_cases(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DAY, gap: timedelta = alerts.CASE_GAP
+) -> DataFrame:
     """Each person's alerts bundled into cases, so that a run of them is investigated once."""
     return alerts.cases(screening(Extract(spark, data_dir), day).alerts(), gap)
 
 
-def alert_review_sample(spark: SparkSession, data_dir: str, day: date = REPORT_DAY, size: int = 50, seed: int = 0) -> DataFrame:
+def alert_review_sample(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DAY, size: int = 50, seed: int = 0
+) -> DataFrame:
     """A repeatable random sample of each alert type for manual review."""
     return alerts.sample_per_type(materialize(screening(Extract(spark, data_dir), day).alerts()), size, seed)
 

@@ -4,18 +4,29 @@ from cardwatch.analytics.alerts import COUNT_COLUMNS
 from cardwatch.plans.common import LOAD_DAY
 from cardwatch.plans.daily_sql import FRAUD_REPORT
 from cardwatch.plans.loads_sql import APPENDED_LISTINGS
-from cardwatch.plans.rules_sql import CITY_HITS, CUSTOMER_VIEW, DOCUMENT_HITS, GUESSING_HITS, LIVE_VERSION, OPERATION_ORDER
+from cardwatch.plans.rules_sql import (
+    CITY_HITS,
+    CUSTOMER_VIEW,
+    DOCUMENT_HITS,
+    GUESSING_HITS,
+    LIVE_VERSION,
+    OPERATION_ORDER,
+)
 
-VERDICTS = "SELECT trans_id, arg_max(is_fraud, review_id) AS verdict FROM case_reviews WHERE is_fraud IN (0, 1) GROUP BY ALL"
+VERDICTS = """
+SELECT trans_id, arg_max(is_fraud, review_id) AS verdict FROM case_reviews WHERE is_fraud IN (0, 1) GROUP BY ALL
+"""
 FLAGGED_OPERATIONS = f"""
-({GUESSING_HITS}) UNION ({CITY_HITS}) UNION FROM fact_transactions SEMI JOIN ({DOCUMENT_HITS}) USING (card_num, trans_date)
+({GUESSING_HITS}) UNION ({CITY_HITS})
+UNION FROM fact_transactions SEMI JOIN ({DOCUMENT_HITS}) USING (card_num, trans_date)
 """
 
 DAILY_SUMMARY = f"""
 SELECT day, event_type, count(*) AS alerts, count(DISTINCT passport) AS passports,
        count(DISTINCT passport) FILTER (day = first_day) AS new_passports,
        count(*) / sum(count(*)) OVER (PARTITION BY day) AS share_of_day
-FROM (SELECT *, event_dt::DATE AS day, min(event_dt::DATE) OVER (PARTITION BY passport) AS first_day FROM ({FRAUD_REPORT}))
+FROM (SELECT *, event_dt::DATE AS day, min(event_dt::DATE) OVER (PARTITION BY passport) AS first_day
+      FROM ({FRAUD_REPORT}))
 GROUP BY day, event_type
 """
 
@@ -31,8 +42,8 @@ FROM ({FRAUD_REPORT}) WHERE passport IS NOT NULL GROUP BY passport
 
 ALERT_CASES = f"""
 WITH paused AS (
-    SELECT *, coalesce(event_dt > lag(event_dt) OVER (PARTITION BY passport ORDER BY event_dt) + INTERVAL 24 HOUR, true) AS opens
-    FROM ({FRAUD_REPORT}) WHERE passport IS NOT NULL)
+    SELECT *, coalesce(event_dt > lag(event_dt) OVER person + INTERVAL 24 HOUR, true) AS opens
+    FROM ({FRAUD_REPORT}) WHERE passport IS NOT NULL WINDOW person AS (PARTITION BY passport ORDER BY event_dt))
 SELECT passport, case_no, min(event_dt) AS opened_dt, max(event_dt) AS last_dt, count(*) AS alerts,
        count(DISTINCT event_type) AS event_types
 FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY passport ORDER BY event_dt) AS case_no FROM paused)
@@ -63,12 +74,14 @@ GROUP BY 1, 2
 RISKIEST_TERMINALS = f"""
 WITH located AS (
     SELECT DISTINCT f.*, h.terminal_city
-    FROM (SELECT *, false AS is_hit FROM fact_transactions UNION SELECT *, true FROM (({GUESSING_HITS}) UNION ({CITY_HITS}))) f
+    FROM (SELECT *, false AS is_hit FROM fact_transactions
+          UNION SELECT *, true FROM (({GUESSING_HITS}) UNION ({CITY_HITS}))) f
     JOIN terminal_history h ON {LIVE_VERSION} WHERE h.terminal_city IS NOT NULL),
 counted AS (
     SELECT terminal_city, terminal, count(*) FILTER (NOT is_hit) AS ops, count(*) FILTER (is_hit) AS hits
     FROM located GROUP BY ALL HAVING hits > 0)
-SELECT terminal_city, row_number() OVER (PARTITION BY terminal_city ORDER BY hits DESC, ops, terminal)::INTEGER AS place,
+SELECT terminal_city,
+       row_number() OVER (PARTITION BY terminal_city ORDER BY hits DESC, ops, terminal)::INTEGER AS place,
        terminal, ops, hits, hits / ops AS hit_rate
 FROM counted QUALIFY place <= 5
 """
@@ -90,13 +103,16 @@ WITH holders AS ({CUSTOMER_VIEW}),
 documents AS (
     SELECT card_num, client, 'passport' AS document, passport_valid_to AS last_valid_day FROM holders
     UNION SELECT card_num, client, 'contract', valid_to FROM holders)
-SELECT documents.*, (last_valid_day - DATE '{LOAD_DAY}')::INTEGER AS days_left, count(*) AS ops, max(trans_date) AS last_op_dt
+SELECT documents.*, (last_valid_day - DATE '{LOAD_DAY}')::INTEGER AS days_left,
+       count(*) AS ops, max(trans_date) AS last_op_dt
 FROM documents JOIN fact_transactions USING (card_num) WHERE days_left BETWEEN 0 AND 30 GROUP BY ALL
 """
 
 POINTS_OF_COMPROMISE = f"""
 WITH timed AS (FROM fact_transactions WHERE card_num IS NOT NULL AND trans_date IS NOT NULL),
-onsets AS (SELECT card_num, min(trans_date) AS onset FROM timed JOIN ({VERDICTS}) USING (trans_id) WHERE verdict = 1 GROUP BY ALL)
+onsets AS (
+    SELECT card_num, min(trans_date) AS onset
+    FROM timed JOIN ({VERDICTS}) USING (trans_id) WHERE verdict = 1 GROUP BY ALL)
 SELECT terminal, count(DISTINCT card_num) AS cards,
        count(DISTINCT card_num) FILTER (trans_date < onset AND trans_date >= onset - INTERVAL 168 HOUR) AS victims,
        victims / cards AS victim_share

@@ -22,7 +22,9 @@ LOAD_DAY = date(2021, 3, 1)
 def screening(extract: Extract, day: date) -> Screening:
     """The rules over the extract's stored tables."""
     return Screening(
-        extract["fact_transactions"], extract["terminal_history"], extract["passport_blacklist"], read_holders(extract), day
+        extract["fact_transactions"], extract["terminal_history"], extract[
+            "passport_blacklist"
+        ], read_holders(extract), day
     )
 
 

@@ -58,7 +58,9 @@ def daily_run_replay(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return job.warehouse.mart.read()
 
 
-def daily_run_restart(spark: SparkSession, data_dir: str, day: date = LOAD_DAY, out_dir: str | None = None) -> DataFrame:
+def daily_run_restart(
+    spark: SparkSession, data_dir: str, day: date = LOAD_DAY, out_dir: str | None = None
+) -> DataFrame:
     """A restart drill: break a run off twice, let a third finish, and return the warehouse's control totals.
 
     The three runs share nothing but the warehouse folder.
@@ -108,7 +110,9 @@ def suppressed_alerts(spark: SparkSession, data_dir: str, day: date = REPORT_DAY
 
 
 def feed_intake_ledger(
-    spark: SparkSession, data_dir: str, passes_until: Sequence[date] = (REHEARSAL_DAYS[-1], date.max), out_dir: str | None = None
+    spark: SparkSession, data_dir: str, passes_until: Sequence[date] = (
+        REHEARSAL_DAYS[-1], date.max
+    ), out_dir: str | None = None
 ) -> DataFrame:
     """Archive the planned files in passes, each up to its date; return the ledger of processed and missing ones."""
     extract, ledger = Extract(spark, data_dir), Ledger(bare_warehouse(spark, out_dir))

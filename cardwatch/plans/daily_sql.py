@@ -39,13 +39,19 @@ def _tables_after(runs: int) -> list[str]:
 
 def _daily_runs(days: Sequence[date], from_stored: bool = True) -> str:
     """A WITH clause that names each table after n runs `<table>_n`."""
-    steps = {name: f"FROM {stored} WHERE {from_stored}" for name, stored in zip(_tables_after(0), STORED_TABLES, strict=True)}
+    steps = {
+        name: f"FROM {stored} WHERE {from_stored}" for name, stored in zip(_tables_after(0), STORED_TABLES, strict=True)
+    }
     steps |= {"good_transactions": GOOD_TRANSACTIONS, "good_listings": GOOD_LISTINGS}
     for done, day in enumerate(days):
         facts, blacklist, history = _tables_after(done)
         loaded = [
-            _with_unseen(facts, f"SELECT * EXCLUDE (feed_date) FROM good_transactions WHERE feed_date = '{day}'", "trans_id"),
-            _with_unseen(blacklist, f"SELECT * EXCLUDE (feed_date) FROM good_listings WHERE feed_date = '{day}'", "passport_num"),
+            _with_unseen(
+                facts, f"SELECT * EXCLUDE (feed_date) FROM good_transactions WHERE feed_date = '{day}'", "trans_id"
+            ),
+            _with_unseen(
+                blacklist, f"SELECT * EXCLUDE (feed_date) FROM good_listings WHERE feed_date = '{day}'", "passport_num"
+            ),
             merged(day, history),
         ]
         steps |= zip(_tables_after(done + 1), loaded, strict=True)

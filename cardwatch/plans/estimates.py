@@ -46,16 +46,22 @@ def approx_seen_id_filter(spark: SparkSession, data_dir: str, out_dir: str | Non
     return probe_filter(delivered, "trans_id", saved.read(), "maybe_stored")
 
 
-def fraud_score_model(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_DAY, out_dir: str | None = None) -> DataFrame:
+def fraud_score_model(
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_DAY, out_dir: str | None = None
+) -> DataFrame:
     """Learn from the verdicts on operations before `cutoff`, and score every later operation."""
     extract = Extract(spark, data_dir)
     folder = output_folder(spark, out_dir) / "fraud_score"
     return train_and_score(extract["fact_transactions"], latest_verdicts(extract["case_reviews"]), cutoff, folder)
 
 
-def card_behaviour_segments(spark: SparkSession, data_dir: str, segments: int = 5, out_dir: str | None = None) -> DataFrame:
+def card_behaviour_segments(
+    spark: SparkSession, data_dir: str, segments: int = 5, out_dir: str | None = None
+) -> DataFrame:
     """Cards clustered by how they are used, so that alert thresholds can be set per segment."""
-    return segment_cards(Extract(spark, data_dir)["fact_transactions"], output_folder(spark, out_dir) / "segments", segments)
+    return segment_cards(
+        Extract(spark, data_dir)["fact_transactions"], output_folder(spark, out_dir) / "segments", segments
+    )
 
 
 def city_volume_forecast(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_DAY) -> DataFrame:

@@ -54,7 +54,8 @@ FEED_LENGTHS = " UNION ALL ".join(
 )
 
 LOAD_TOTALS = f"""
-WITH files AS (SELECT feed_date, count(*) AS read_rows, count(reason) AS bad_rows FROM ({JUDGED_TRANSACTIONS}) GROUP BY ALL)
+WITH files AS (
+    SELECT feed_date, count(*) AS read_rows, count(reason) AS bad_rows FROM ({JUDGED_TRANSACTIONS}) GROUP BY ALL)
 SELECT files.*, read_rows - bad_rows - count(a.feed_date) AS known_rows, count(a.feed_date) AS appended_rows,
        count(a.feed_date) - count(a.trans_id) AS null_id_rows, coalesce(sum(a.amt), 0) AS appended_amt
 FROM files LEFT JOIN ({APPENDED_TRANSACTIONS}) a ON a.feed_date = files.feed_date GROUP BY 1, 2, 3
@@ -107,7 +108,8 @@ WITH winners AS (
     QUALIFY row_number() OVER (PARTITION BY trans_id ORDER BY feed_date DESC, trans_date DESC, card_num DESC,
                                oper_type DESC, amt DESC, oper_result DESC, terminal DESC) = 1)
 SELECT w.*, CASE WHEN count(f.trans_id) = 0 THEN 'inserted'
-                 WHEN count(*) = 1 AND bool_and((f.trans_date, f.card_num, f.oper_type, f.amt, f.oper_result, f.terminal)
+                 WHEN count(*) = 1 AND bool_and(
+                     (f.trans_date, f.card_num, f.oper_type, f.amt, f.oper_result, f.terminal)
                      IS NOT DISTINCT FROM (w.trans_date, w.card_num, w.oper_type, w.amt, w.oper_result, w.terminal))
                  THEN 'unchanged' ELSE 'updated' END AS action
 FROM winners w LEFT JOIN fact_transactions f ON f.trans_id = w.trans_id GROUP BY ALL

@@ -21,7 +21,9 @@ def master_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def screening_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the operations that can't be screened because their holder or city is unknown."""
     extract = Extract(spark, data_dir)
-    return data_audits.unscreened_operations(extract["fact_transactions"], extract["terminal_history"], read_holders(extract))
+    return data_audits.unscreened_operations(
+        extract["fact_transactions"], extract["terminal_history"], read_holders(extract)
+    )
 
 
 def rule_window_sweep(

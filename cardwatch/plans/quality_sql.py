@@ -18,7 +18,8 @@ MASTER_DATA_ISSUES = """
 WITH cards AS (SELECT nullif(trim(card_num, ' '), '') AS card, account FROM bank_cards),
 passports AS (SELECT nullif(trim(passport_num, ' '), '') AS passport, client_id FROM bank_clients)
 SELECT 'card_without_account' AS issue, card AS key_value FROM cards ANTI JOIN bank_accounts USING (account)
-UNION SELECT 'card_on_many_accounts', card FROM cards WHERE card IS NOT NULL GROUP BY 2 HAVING count(DISTINCT account) > 1
+UNION SELECT 'card_on_many_accounts', card FROM cards WHERE card IS NOT NULL
+      GROUP BY 2 HAVING count(DISTINCT account) > 1
 UNION SELECT 'account_without_client', account FROM bank_accounts ANTI JOIN bank_clients ON client = client_id
 UNION SELECT 'conflicting_account', account FROM (SELECT DISTINCT * FROM bank_accounts) GROUP BY 2 HAVING count(*) > 1
 UNION SELECT 'conflicting_client', client_id FROM (SELECT DISTINCT * FROM bank_clients) GROUP BY 2 HAVING count(*) > 1

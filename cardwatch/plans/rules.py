@@ -32,13 +32,17 @@ def rule_blocked_since_entry(spark: SparkSession, data_dir: str, day: date = REP
     return hits_since_listing(extract["fact_transactions"], read_holders(extract), extract["passport_blacklist"], day)
 
 
-def rule_different_cities(spark: SparkSession, data_dir: str, day: date = REPORT_DAY, window: timedelta = CITY_WINDOW) -> DataFrame:
+def rule_different_cities(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DAY, window: timedelta = CITY_WINDOW
+) -> DataFrame:
     """Operations whose card was used in another city within the hour before."""
     extract = Extract(spark, data_dir)
     return city_hits(extract["fact_transactions"], extract["terminal_history"], day, window)
 
 
-def city_conflict_evidence(spark: SparkSession, data_dir: str, day: date = REPORT_DAY, window: timedelta = CITY_WINDOW) -> DataFrame:
+def city_conflict_evidence(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DAY, window: timedelta = CITY_WINDOW
+) -> DataFrame:
     """For each different-cities hit, where else the card was used and how shortly before."""
     extract = Extract(spark, data_dir)
     return conflict_evidence(extract["fact_transactions"], extract["terminal_history"], day, window)
@@ -50,7 +54,9 @@ def rule_cities_across_cards(spark: SparkSession, data_dir: str, window: timedel
     return cross_card_hits(extract["fact_transactions"], extract["terminal_history"], read_holders(extract), window)
 
 
-def rule_amount_guessing(spark: SparkSession, data_dir: str, day: date = REPORT_DAY, window: timedelta = GUESSING_WINDOW) -> DataFrame:
+def rule_amount_guessing(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DAY, window: timedelta = GUESSING_WINDOW
+) -> DataFrame:
     """Successes that follow two rejected attempts at falling amounts within 20 minutes."""
     return guessing_hits(Extract(spark, data_dir)["fact_transactions"], day, window)
 
@@ -60,6 +66,8 @@ def rule_long_guessing_chains(spark: SparkSession, data_dir: str, window: timede
     return long_chains(Extract(spark, data_dir)["fact_transactions"], window)
 
 
-def recent_attempt_counts(spark: SparkSession, data_dir: str, day: date = REPORT_DAY, window: timedelta = GUESSING_WINDOW) -> DataFrame:
+def recent_attempt_counts(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DAY, window: timedelta = GUESSING_WINDOW
+) -> DataFrame:
     """For each success, the attempts of the same card and type in the 20 minutes up to it."""
     return attempts_before_successes(Extract(spark, data_dir)["fact_transactions"], day, window)

@@ -6,9 +6,13 @@ from cardwatch.plans.common import REPORT_DAY
 from cardwatch.rules import labels
 
 OPERATION_COLUMNS = "trans_id, trans_date, card_num, oper_type, amt, oper_result, terminal"
-OPERATION_ORDER = "trans_date, trans_id NULLS FIRST, oper_type NULLS FIRST, amt NULLS FIRST, oper_result, terminal NULLS FIRST"
+OPERATION_ORDER = """
+trans_date, trans_id NULLS FIRST, oper_type NULLS FIRST, amt NULLS FIRST, oper_result, terminal NULLS FIRST
+"""
 # Joins an operation `f` to the versions `h` of its terminal that are live on its day.
-LIVE_VERSION = "f.terminal = h.terminal_id AND h.deleted_flg = 0 AND f.trans_date::DATE BETWEEN h.effective_from AND h.effective_to"
+LIVE_VERSION = """
+f.terminal = h.terminal_id AND h.deleted_flg = 0 AND f.trans_date::DATE BETWEEN h.effective_from AND h.effective_to
+"""
 
 CUSTOMER_VIEW = """
 SELECT nullif(trim(c.card_num, ' '), '') AS card_num,

@@ -34,7 +34,9 @@ def stream_load_transactions(spark: SparkSession, data_dir: str, out_dir: str |
     extract = Extract(spark, data_dir)
     warehouse = opened_warehouse(extract, out_dir)
     progress = warehouse.folder / "transaction_stream"
-    run_stream(extract.stream("transaction_feed"), progress, lambda files, _: store_transactions(warehouse, Delivery(files)))
+    run_stream(
+        extract.stream("transaction_feed"), progress, lambda files, _: store_transactions(warehouse, Delivery(files))
+    )
     return loaded_rows(warehouse.transactions)
 
 
@@ -47,20 +49,28 @@ def stream_terminal_history(spark: SparkSession, data_dir: str, out_dir: str | N
     return warehouse.terminals.read()
 
 
-def stream_passport_contract_alerts(spark: SparkSession, data_dir: str, day: date = REPORT_DAY, out_dir: str | None = None) -> DataFrame:
+def stream_passport_contract_alerts(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DAY, out_dir: str | None = None
+) -> DataFrame:
     """Raise passport and contract alerts as operations arrive, instead of once a day."""
     extract, folder = Extract(spark, data_dir), output_folder(spark, out_dir) / "document_stream"
-    detector = detectors.DocumentDetector(folder, materialize(read_holders(extract)), extract["passport_blacklist"], day)
+    detector = detectors.DocumentDetector(
+        folder, materialize(read_holders(extract)), extract["passport_blacklist"], day
+    )
     return follow(_operations(extract), detector)
 
 
-def stream_different_cities(spark: SparkSession, data_dir: str, day: date = REPORT_DAY, out_dir: str | None = None) -> DataFrame:
+def stream_different_cities(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DAY, out_dir: str | None = None
+) -> DataFrame:
     """Detect cards used in two cities within an hour, in whatever order the operations arrive."""
     extract, folder = Extract(spark, data_dir), output_folder(spark, out_dir) / "city_stream"
     return follow(_operations(extract), detectors.city_detector(folder, extract["terminal_history"], day))
 
 
-def stream_amount_guessing(spark: SparkSession, data_dir: str, day: date = REPORT_DAY, out_dir: str | None = None) -> DataFrame:
+def stream_amount_guessing(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DAY, out_dir: str | None = None
+) -> DataFrame:
     """Detect amount guessing in chains that may span batches, and withdraw those that a late row breaks."""
     folder = output_folder(spark, out_dir) / "guessing_stream"
     return follow(_operations(Extract(spark, data_dir)), detectors.guessing_detector(folder, day))

@@ -23,12 +23,16 @@ def load_terminals(spark: SparkSession, data_dir: str, day: date = LOAD_DAY, out
     return warehouse.terminals.read()
 
 
-def terminals_after_load(spark: SparkSession, data_dir: str, day: date = LOAD_DAY, out_dir: str | None = None) -> DataFrame:
+def terminals_after_load(
+    spark: SparkSession, data_dir: str, day: date = LOAD_DAY, out_dir: str | None = None
+) -> DataFrame:
     """Merge the full terminal list of `day`, and return the refreshed list of terminals in service."""
     return in_service(load_terminals(spark, data_dir, day, out_dir), day)
 
 
-def load_terminals_legacy(spark: SparkSession, data_dir: str, day: date = LOAD_DAY, out_dir: str | None = None) -> DataFrame:
+def load_terminals_legacy(
+    spark: SparkSession, data_dir: str, day: date = LOAD_DAY, out_dir: str | None = None
+) -> DataFrame:
     """Merge the list of `day` as the old warehouse does, to reconcile a migration; return the whole history."""
     extract = Extract(spark, data_dir)
     warehouse = opened_warehouse(extract, out_dir)

@@ -9,7 +9,9 @@ from cardwatch.plans.rules_sql import LIVE_VERSION
 LOAD_WEEK = [LOAD_DAY + timedelta(days=offset) for offset in range(7)]
 ATTRIBUTES = "terminal_type, terminal_city, terminal_address"
 # Whether a row `c` of a cut conflicts with a current version `h`.
-CONFLICTS = "(c.terminal_type <> h.terminal_type OR c.terminal_city <> h.terminal_city OR c.terminal_address <> h.terminal_address)"
+CONFLICTS = """
+(c.terminal_type <> h.terminal_type OR c.terminal_city <> h.terminal_city OR c.terminal_address <> h.terminal_address)
+"""
 
 
 def in_service(day: date, history: str = "terminal_history") -> str:
@@ -20,7 +22,9 @@ def in_service(day: date, history: str = "terminal_history") -> str:
 
 
 def _listed(day: date) -> str:
-    return f"SELECT nullif(trim(COLUMNS('terminal_.*'), ' '), '') AS '\\0' FROM terminal_feed WHERE feed_date = DATE '{day}'"
+    return f"""
+    SELECT nullif(trim(COLUMNS('terminal_.*'), ' '), '') AS '\\0' FROM terminal_feed WHERE feed_date = DATE '{day}'
+    """
 
 
 def _changes(day: date, history: str) -> str:
@@ -77,7 +81,8 @@ compared AS (
            bool_or(c.terminal_city IS DISTINCT FROM h.terminal_city) AS city_differs,
            bool_or(c.terminal_address IS DISTINCT FROM h.terminal_address) AS address_differs
     FROM cut c JOIN live h USING (terminal_id) GROUP BY ALL HAVING type_differs OR city_differs OR address_differs)
-SELECT * REPLACE (coalesce(change_type, 'overlooked') AS change_type) FROM changes FULL JOIN compared USING (terminal_id)
+SELECT * REPLACE (coalesce(change_type, 'overlooked') AS change_type)
+FROM changes FULL JOIN compared USING (terminal_id)
 """
 
 TRANSACTIONS_WITH_TERMINAL = f"""
@@ -89,7 +94,8 @@ _TURNING_DAYS = """
 versions AS (FROM terminal_history WHERE terminal_id IS NOT NULL AND effective_from <= effective_to),
 days AS (
     SELECT *, lead(day) OVER (PARTITION BY terminal_id ORDER BY day) - 1 AS last_day
-    FROM (SELECT terminal_id, effective_from AS day FROM versions UNION SELECT terminal_id, effective_to + 1 FROM versions))
+    FROM (SELECT terminal_id, effective_from AS day FROM versions
+          UNION SELECT terminal_id, effective_to + 1 FROM versions))
 """
 
 HISTORY_ISSUES = f"""

@@ -21,7 +21,9 @@ def _taking_part(operations: DataFrame, day: date, window: timedelta) -> DataFra
     return operations.where(F.col("card_num").isNotNull() & (F.col("trans_date") > midnight(day, minus=window)))
 
 
-def conflict_moments(operations: DataFrame, history: DataFrame, day: date, window: timedelta = CITY_WINDOW) -> DataFrame:
+def conflict_moments(
+    operations: DataFrame, history: DataFrame, day: date, window: timedelta = CITY_WINDOW
+) -> DataFrame:
     """One row per card and time at which the card has been in two cities within the last `window`.
 
     A stretch of time holds two cities exactly when two consecutive sightings in it differ, so one
@@ -60,7 +62,9 @@ def city_hits(operations: DataFrame, history: DataFrame, day: date, window: time
     return conflicting_operations(operations, history, day, window).drop("conflict_since")
 
 
-def conflict_evidence(operations: DataFrame, history: DataFrame, day: date, window: timedelta = CITY_WINDOW) -> DataFrame:
+def conflict_evidence(
+    operations: DataFrame, history: DataFrame, day: date, window: timedelta = CITY_WINDOW
+) -> DataFrame:
     """For each hit and each other city in its window: how often and how recently the card was there."""
     moments = conflict_moments(operations, history, day, window)
     involved = rows_near(_taking_part(operations, day, window), moments, ["card_num"], "trans_date", window)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.schemas import EXTRACT
+from cardwatch.sources.files import Location
 
 
 class Extract:
@@ -22,5 +23,7 @@ class Extract:
         reader = self.spark.readStream.schema(EXTRACT[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A plain path must be a folder; a glob pattern may also match a single file.
-        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        if Location(self.spark, self.path(name)).is_file():
+            # Spark streams a plain path only if it is a folder, but a pattern may match a single file.
+            return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        return reader.parquet(self.path(name))

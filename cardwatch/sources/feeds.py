@@ -131,7 +131,9 @@ class Inbox:
             rows = reader.csv(paths, multiLine=self.line_breaks, **TEXT_FILE_OPTIONS)
             rows = rows.withColumn("path", F.col("_metadata.file_path"))
         named = rf".*/{re.escape(feed.file_prefix)}([0-9]{{8}}){re.escape(feed.file_suffix)}"
-        return rows.select(*feed.fields, F.to_date(F.regexp_extract("path", named, 1), STAMP_PATTERN).alias("feed_date"))
+        return rows.select(
+            *feed.fields, F.to_date(F.regexp_extract("path", named, 1), STAMP_PATTERN).alias("feed_date")
+        )
 
 
 def file_stamp(day: str) -> Column:
@@ -141,4 +143,6 @@ def file_stamp(day: str) -> Column:
 
 def with_file_name(rows: DataFrame, feed: Feed) -> DataFrame:
     """Add the name of the file that each row came in."""
-    return rows.withColumn("file_name", F.concat(F.lit(feed.file_prefix), file_stamp("feed_date"), F.lit(feed.file_suffix)))
+    return rows.withColumn(
+        "file_name", F.concat(F.lit(feed.file_prefix), file_stamp("feed_date"), F.lit(feed.file_suffix))
+    )

@@ -3,7 +3,7 @@
 import logging
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -39,6 +39,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._system.getFileStatus(self._hadoop_path).isFile()
+
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob pattern, relative to it and sorted."""
         depth = pattern.count("/") + 1
@@ -73,24 +76,31 @@ class Location:
             raise OSError(f"could not publish {self.path} as {target.path}")
 
     @contextmanager
-    def staging(self) -> Iterator["Location"]:
-        """A new hidden folder inside this one, cleared when the block ends for whatever reason.
-
-        Only a killed process leaves its folder behind. Readers never see it, and later runs report
-        it rather than remove it, since they cannot tell it from the work of a run that is alive.
-        """
-        for name in self.find(f"{STAGING_PREFIX}*"):
-            log.warning("%s was left by another run; remove it once that run has ended", (self / name).path)
-        folder = self / f"{STAGING_PREFIX}{uuid.uuid4().hex}"
-        self._system.mkdirs(folder._hadoop_path)
+    def temporary(self, prefix: str) -> Iterator["Location"]:
+        """Make a folder with a unique name inside this one, and clear it when the block ends for any reason."""
+        folder = self._new_folder(prefix)
         try:
             yield folder
         finally:
             self._system.delete(folder._hadoop_path, True)
 
-    def session_folder(self, prefix: str) -> "Location":
-        """A new folder inside this one, cleared when the application exits."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(folder._hadoop_path)
+    def cleared_on_exit(self, prefix: str) -> "Location":
+        """Make a folder with a unique name inside this one, to be cleared when the application exits."""
+        folder = self._new_folder(prefix)
         self._system.deleteOnExit(folder._hadoop_path)
         return folder
+
+    def staging(self) -> AbstractContextManager["Location"]:
+        """A `temporary` folder that readers of this one don't see.
+
+        A run that stops or fails clears its own. Only a killed process leaves one behind, and later
+        runs report that rather than remove it, since they cannot tell it from a living run's work.
+        """
+        for name in self.find(f"{STAGING_PREFIX}*"):
+            log.warning("%s was left by another run; remove it once that run has ended", (self / name).path)
+        return self.temporary(STAGING_PREFIX)
+
+    def _new_folder(self, prefix: str) -> "Location":
+        folder = self / f"{prefix}{uuid.uuid4().hex}"
+        self._system.mkdirs(folder._hadoop_path)
+        return folder

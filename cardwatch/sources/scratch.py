@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.sources.files import Location
 
+SCRATCH_PREFIX = "cardwatch-scratch-"
+
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The session's checkpoint folder. Only a local session falls back to a temporary one."""
@@ -29,9 +36,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and read them back.
 
     Unlike a cache the table survives the loss of executors, and unlike a checkpoint it tells the
-    planner its true size and lets later steps read single columns.
+    planner its true size and lets later steps read single columns. It lasts until the enclosing
+    `scratch_scope` ends, or else until the application does.
     """
     spark = rows.sparkSession
-    table = shared_folder(spark).session_folder("cardwatch-scratch") / "rows"
+    table = (_scope.get() or shared_folder(spark).cleared_on_exit(SCRATCH_PREFIX)) / uuid.uuid4().hex
     rows.write.parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Clear the block's scratch tables when it ends, so that long-running jobs don't pile them up."""
+    with shared_folder(spark).temporary(SCRATCH_PREFIX) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)

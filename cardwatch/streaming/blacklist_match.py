@@ -51,7 +51,9 @@ class BlacklistMatcher:
         with self.blocked.draft(unseen) as draft:
             newly_blocked = draft.read()
             used_days, blocked_days = days_near(uses, "trans_date"), days_near(newly_blocked, "entry_dt")
-            found = _matches(uses, self.blocked.read(used_days)).union(_matches(self.uses.read(blocked_days), newly_blocked))
+            found = _matches(uses, self.blocked.read(used_days)).union(
+                _matches(self.uses.read(blocked_days), newly_blocked)
+            )
             append_distinct(self.matches, found, used_days | blocked_days, batch_id)
             draft.publish(label)
 

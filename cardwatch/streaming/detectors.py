@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from cardwatch.functions.measures import amount_where, rejected, succeeded
 from cardwatch.functions.times import block_start, time_block
-from cardwatch.operators.joins import found_in
+from cardwatch.operators.joins import look_up
 from cardwatch.operators.lookback import rows_near
 from cardwatch.operators.sessions import merge_sessions
 from cardwatch.rules.cities import CITY_WINDOW, city_hits
@@ -89,7 +89,11 @@ def rejection_bursts(operations: DataFrame, step: timedelta, min_rejections: int
     return (
         operations.withColumn("period", F.explode(F.array(block - 1, block)))
         .groupBy("terminal", "period")
-        .agg(F.count("*").alias("ops"), F.count_if(rejected()).alias("rejected_ops"), amount_where(rejected()).alias("rejected_amt"))
+        .agg(
+            F.count("*").alias("ops"),
+            F.count_if(rejected()).alias("rejected_ops"),
+            amount_where(rejected()).alias("rejected_amt"),
+        )
         .where(F.col("rejected_ops") >= min_rejections)
         .withColumn("period_start", block_start(F.col("period"), step))
         .select(*BURST.names)
@@ -114,8 +118,7 @@ class SessionTracker:
             rejected().cast("int").alias("rejected_ops"),
             F.coalesce(F.when(succeeded(), F.col("amt")), F.lit(0)).alias("success_amt"),
         )
-        (first_day,) = events.select((F.min("first_dt") - F.lit(self.gap)).cast("date")).first()
-        within_reach = found_in(self.sessions.read(F.col("day") >= first_day), events, ["card_num"])
+        within_reach = self._within_reach(events)
         totals = [F.sum(name).alias(name) for name in ("ops", "rejected_ops", "success_amt")]
         merged = merge_sessions(within_reach.unionByName(events), "card_num", self.gap, totals)
         self.sessions.revise(within_reach, merged.select(*SESSION.names), batch_id)
@@ -123,6 +126,14 @@ class SessionTracker:
     def result(self) -> DataFrame:
         return self.sessions.read()
 
+    def _within_reach(self, events: DataFrame) -> DataFrame:
+        """The stored sessions that the events could extend or fuse."""
+        since, until = F.min("first_dt") - F.lit(self.gap), F.max("last_dt") + F.lit(self.gap)
+        (first_day,) = events.select(since.cast("date")).first()
+        stretches = events.groupBy("card_num").agg(since.alias("since"), until.alias("until"))
+        touches = (F.col("last_dt") >= F.col("since")) & (F.col("first_dt") <= F.col("until"))
+        return look_up(self.sessions.read(F.col("day") >= first_day), stretches, ["card_num"], "left_semi", touches)
+
 
 class DocumentDetector:
     """Passport and contract alerts, each written once however often its operation arrives."""

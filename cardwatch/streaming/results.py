@@ -46,5 +46,7 @@ class RevisableResult:
         version = self.added.version()
         withdrawals = self.withdrawn.read(days, version).withColumnRenamed("revision", "withdrawn_in")
         afterwards = F.col("withdrawn_in") > F.col("revision")
-        current = skew_join(self.added.read(days, version), withdrawals, self.columns, "left_anti", afterwards, nulls_match=True)
+        current = skew_join(
+            self.added.read(days, version), withdrawals, self.columns, "left_anti", afterwards, nulls_match=True
+        )
         return current.drop("revision")

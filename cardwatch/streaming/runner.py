@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.times import day_of
 from cardwatch.sources.files import Location
+from cardwatch.sources.scratch import scratch_scope
 
 
 class Detector(Protocol):
@@ -36,8 +37,13 @@ def run_stream(
 
     It returns once the available input is processed or, given `every`, keeps polling at that pace.
     """
+
+    def take_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(folder.spark):
+            take_batch(batch, batch_id)
+
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    writer = source.writeStream.foreachBatch(take_batch).option("checkpointLocation", (folder / "progress").path)
+    writer = source.writeStream.foreachBatch(take_and_tidy).option("checkpointLocation", (folder / "progress").path)
     query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()

@@ -13,7 +13,7 @@ from cardwatch.rules.report import DEFAULT_SETTINGS, RuleSettings
 from cardwatch.session import side_by_side
 from cardwatch.sources.export import export_alerts
 from cardwatch.sources.feeds import TRANSACTIONS, FeedSource
-from cardwatch.sources.scratch import materialize
+from cardwatch.sources.scratch import materialize, scratch_scope
 from cardwatch.warehouse.ledger import Ledger
 from cardwatch.warehouse.loads import LOADS, store_transactions
 from cardwatch.warehouse.mart import add_report
@@ -51,7 +51,7 @@ class DailyJob:
         day = day or yesterday()
         log.info("running business date %s", day)
         self.warehouse.create()
-        with Ledger(self.warehouse).taking(self.source, [day]) as files:
+        with scratch_scope(self.warehouse.spark), Ledger(self.warehouse).taking(self.source, [day]) as files:
             if stop_after == "transactions":
                 store_transactions(self.warehouse, files[TRANSACTIONS])
                 raise RunStopped(f"{day}: stopped after the transactions")

@@ -3,37 +3,50 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.joins import found_in, skew_join
+from cardwatch.operators.bloom import build_filter, probe_filter
+from cardwatch.operators.joins import fits_broadcast, found_in, look_up
+from cardwatch.sources.scratch import materialize
 
 
 def mark_known(delivered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Add `known`: whether a row's key is stored or came in a file with an earlier `feed_date`.
 
     For known rows, `kept_from` is the date of that earlier file, or null if the key is stored.
-    Repeats inside one file and null keys are never known. Any number of files takes one pass.
-
-    Only the key column of the stored table is read, and it is cut down to the delivered keys first,
-    so it isn't shuffled at all while those are few enough to broadcast. The delivered rows then
-    meet only the keys that really are contested.
+    Repeats inside one file and null keys are never known. Any number of files takes one pass: keys
+    alone decide which of them are contested, and the delivered rows meet only those few.
     """
     claims = delivered.select(key, "feed_date").where(F.col(key).isNotNull())
-    stored_claims = found_in(stored.select(key), claims, [key])
     contested = (
-        claims.unionByName(stored_claims, allowMissingColumns=True)
+        claims.unionByName(_possibly_claimed(stored.select(key), claims, key), allowMissingColumns=True)
         .groupBy(key)
         .agg(
             F.bool_or(F.col("feed_date").isNull()).alias("stored"),
             F.min("feed_date").alias("first_file"),
             F.max("feed_date").alias("last_file"),
         )
-        .where(F.col("stored") | (F.col("first_file") < F.col("last_file")))
+        .where("first_file < last_file OR (stored AND first_file IS NOT NULL)")
     )
-    known = F.coalesce(F.col("stored") | (F.col("feed_date") > F.col("first_file")), F.lit(False))
-    return skew_join(delivered, contested, [key], "left").select(
-        *delivered.columns, known.alias("known"), F.when(~F.col("stored"), F.col("first_file")).alias("kept_from")
+    return look_up(delivered, contested, [key], "left").select(
+        *delivered.columns,
+        F.expr("coalesce(stored OR feed_date > first_file, false) AS known"),
+        F.expr("if(stored, NULL, first_file) AS kept_from"),
     )
 
 
 def unseen(delivered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The delivered rows that an insert-only load appends."""
     return mark_known(delivered, stored, key).where(~F.col("known")).select(*delivered.columns)
+
+
+def _possibly_claimed(stored_keys: DataFrame, claims: DataFrame, key: str) -> DataFrame:
+    """The stored keys less most of those that nobody delivered, so that a load needn't shuffle all history.
+
+    They are filtered where they are scanned: by the delivered keys while those can be broadcast, and
+    after that by a Bloom filter of them, which is many times smaller. Beyond that they all take part.
+    """
+    if fits_broadcast(claims):
+        return found_in(stored_keys, claims, [key])
+    summary = materialize(build_filter(claims, key))
+    if fits_broadcast(summary):
+        stored_keys = probe_filter(stored_keys, key, summary, "claimed").where("claimed").select(key)
+    return stored_keys.dropna()

@@ -5,6 +5,7 @@ over dates that are labelled already, so it can be repeated or resumed freely: n
 not even rows without a key. A date without rows changes nothing.
 """
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
@@ -19,6 +20,8 @@ from cardwatch.warehouse.inserts import unseen
 from cardwatch.warehouse.store import Warehouse
 from cardwatch.warehouse.terminals import merge_cuts
 
+log = logging.getLogger(__name__)
+
 JUDGES = {TRANSACTIONS: judge_transactions, BLACKLIST: judge_blacklist}
 
 
@@ -28,8 +31,10 @@ class OutdatedCut(ValueError):
 
 def pending_days(table: Table, days: Collection[date]) -> list[date]:
     """Those of `days` whose files the table has not taken yet, in order."""
-    taken = table.labels()
-    return sorted(day for day in days if str(day) not in taken)
+    labels = table.labels()
+    if taken := sorted(labels.intersection(map(str, days))):
+        log.info("%s has the files of %s already; passing over them", table.folder.path, ", ".join(taken))
+    return sorted(day for day in days if str(day) not in labels)
 
 
 def append_files(table: Table, rows: DataFrame, days: Collection[date], unique_key: str | None = None) -> None:

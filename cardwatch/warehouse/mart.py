@@ -16,7 +16,11 @@ from cardwatch.warehouse.store import Warehouse
 
 
 def add_report(
-    warehouse: Warehouse, holders: DataFrame, day: date, settings: RuleSettings = DEFAULT_SETTINGS, copy_recent: bool = False
+    warehouse: Warehouse,
+    holders: DataFrame,
+    day: date,
+    settings: RuleSettings = DEFAULT_SETTINGS,
+    copy_recent: bool = False,
 ) -> None:
     """Screen the warehouse from `day` onwards and append the alerts that the mart lacks.
 
@@ -32,17 +36,23 @@ def add_report(
         warehouse.mart.append(_unreported(warehouse, holders, day, settings, copy_recent), label)
 
 
-def recover_alerts(warehouse: Warehouse, holders: DataFrame, since: date, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+def recover_alerts(
+    warehouse: Warehouse, holders: DataFrame, since: date, settings: RuleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Append and return the alerts that the runs `since` a date missed through late rows or missing files.
 
     Alerts without a passport are left out, as there is no telling whether they were missed.
     """
-    recovered = materialize(_unreported(warehouse, holders, since, settings, copy_recent=True).where(F.col("passport").isNotNull()))
+    recovered = materialize(
+        _unreported(warehouse, holders, since, settings, copy_recent=True).where(F.col("passport").isNotNull())
+    )
     warehouse.mart.append(recovered)
     return recovered
 
 
-def _unreported(warehouse: Warehouse, holders: DataFrame, day: date, settings: RuleSettings, copy_recent: bool) -> DataFrame:
+def _unreported(
+    warehouse: Warehouse, holders: DataFrame, day: date, settings: RuleSettings, copy_recent: bool
+) -> DataFrame:
     first_day = settings.first_day_needed(day)
     operations = warehouse.transactions.read(days=F.col("day") >= first_day).drop("feed_date")
     if copy_recent:

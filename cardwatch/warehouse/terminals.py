@@ -38,7 +38,9 @@ def _conflict(one: Column, other: Column) -> Column:
 
 
 def _version(deleted: Column, first_day: Column, last_day: Column) -> Column:
-    return F.struct(deleted.cast("int").alias("deleted_flg"), first_day.alias("effective_from"), last_day.alias("effective_to"))
+    return F.struct(
+        deleted.cast("int").alias("deleted_flg"), first_day.alias("effective_from"), last_day.alias("effective_to")
+    )
 
 
 def merge_cuts(history: DataFrame, raw: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -84,14 +86,19 @@ def _changes(history: DataFrame, raw: DataFrame, days: list[date]) -> DataFrame:
     def extreme(pick: Callable[[str], Column]) -> Column:
         return F.struct(*[pick(name).alias(name) for name in ATTRIBUTES])
 
-    span = [F.greatest("effective_from", F.lit(days[0])).alias("first_day"), F.least("effective_to", F.lit(days[-1])).alias("last_day")]
+    span = [
+        F.greatest("effective_from", F.lit(days[0])).alias("first_day"),
+        F.least("effective_to", F.lit(days[-1])).alias("last_day"),
+    ]
     held = (
         history.where(is_live() & F.col(ID).isNotNull() & (F.col("effective_to") >= days[0]))
         .groupBy(ID, *span)
         .agg(F.explode(F.array(extreme(F.min), extreme(F.max))).alias("attributes"))
         .select(ID, F.struct("first_day", "last_day", "attributes").alias("held"))
     )
-    listed = _listed(raw.where(F.col("feed_date").isin(days))).select(ID, F.struct(F.col("feed_date").alias("day"), "cut").alias("listed"))
+    listed = _listed(raw.where(F.col("feed_date").isin(days))).select(
+        ID, F.struct(F.col("feed_date").alias("day"), "cut").alias("listed")
+    )
     terminals = (
         held.unionByName(listed, allowMissingColumns=True)
         .groupBy(ID)
@@ -100,11 +107,15 @@ def _changes(history: DataFrame, raw: DataFrame, days: list[date]) -> DataFrame:
 
     def apply_cut(changes: Column, day: Column) -> Column:
         last, cut = F.try_element_at(changes, F.lit(-1)), F.try_element_at("cuts", day)
-        unclosed = F.filter("held", lambda v: day.between(v.first_day, v.last_day) & (last.isNull() | (v.first_day > last.day)))
+        unclosed = F.filter(
+            "held", lambda v: day.between(v.first_day, v.last_day) & (last.isNull() | (v.first_day > last.day))
+        )
         current = F.array_compact(F.array_append(unclosed.attributes, last.cut))
         comes_or_goes = cut.isNull() != (F.size(current) == 0)
         is_change = comes_or_goes | F.exists(current, lambda attributes: _conflict(attributes, cut))
-        return F.when(is_change, F.array_append(changes, F.struct(day.alias("day"), cut.alias("cut")))).otherwise(changes)
+        return F.when(
+            is_change, F.array_append(changes, F.struct(day.alias("day"), cut.alias("cut")))
+        ).otherwise(changes)
 
     no_changes = F.array().cast(f"array<{listed.schema['listed'].dataType.simpleString()}>")
     return terminals.select(ID, F.inline(F.aggregate(F.lit(days), no_changes, apply_cut)))
@@ -122,7 +133,9 @@ def compare_cut(history: DataFrame, raw_cut: DataFrame, day: date) -> DataFrame:
 
     on_both_sides = F.col("held").isNotNull() & F.col("cut").isNotNull()
     differs = {
-        f"{name.removeprefix('terminal_')}_differs": F.bool_or(F.when(on_both_sides, ~F.equal_null(f"held.{name}", f"cut.{name}")))
+        f"{name.removeprefix('terminal_')}_differs": F.bool_or(
+            F.when(on_both_sides, ~F.equal_null(f"held.{name}", f"cut.{name}"))
+        )
         for name in ATTRIBUTES
     }
     change_type = (
@@ -148,7 +161,9 @@ def merge_cuts_legacy(history: DataFrame, raw: DataFrame, days: Sequence[date])
         cut = _cleaned(raw.where(F.col("feed_date") == day))
         changes = materialize(_legacy_changes(in_service(history, day), cut))
         ending = changes.where(F.col("change_type") != "new").select(ID, F.lit(day - timedelta(days=1)).alias("ends"))
-        closed = skew_join(history, ending.distinct(), [ID], "left").withColumn("effective_to", F.coalesce("ends", "effective_to"))
+        closed = skew_join(history, ending.distinct(), [ID], "left").withColumn(
+            "effective_to", F.coalesce("ends", "effective_to")
+        )
         opened = _version(F.col("change_type") == "deleted", F.lit(day), F.lit(OPEN_END))
         history = closed.drop("ends").unionByName(changes.select(*TERMINAL_FILE.names, F.inline(F.array(opened))))
     return history

@@ -92,7 +92,9 @@ def _clients(dice):
         names = [dice.dirty(f"{part}{client}") for part in ("Фамилия", "Имя", "Отчество")]
         passport = PASSPORTS[number % 6] if number < 10 else dice.choice(PASSPORTS)
         valid_to = dice.choice([None, None, dice.day()])
-        yield client, *names, None if client == "1" else dice.dirty(passport), valid_to, dice.dirty(f"+0 {dice.randrange(70)}")
+        yield client, *names, None if client == "1" else dice.dirty(passport), valid_to, dice.dirty(
+            f"+0 {dice.randrange(70)}"
+        )
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
@@ -113,9 +115,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             for day in [date(2021, 2, 28), *WEEK[:4], *WEEK[5:]]
             for passport, entry in zip(dice.choices(PASSPORTS[:9], k=9), dice.choices(WEEK[:3], k=9), strict=True)
         ],
-        "bank_cards": [(dice.choice([card, f" {card} "]), dice.dirty(f"A{dice.randrange(10)}")) for card in CARDS + CARDS[:4]],
+        "bank_cards": [
+            (dice.choice([card, f" {card} "]), dice.dirty(f"A{dice.randrange(10)}")) for card in CARDS + CARDS[:4]
+        ],
         "bank_accounts": [
-            (f"A{number % 9}", dice.choice([None, OPEN_END, dice.day()]), dice.dirty(str(number % 7))) for number in range(12)
+            (
+                f"A{number % 9}", dice.choice([None, OPEN_END, dice.day()]), dice.dirty(str(number % 7))
+            ) for number in range(12)
         ],
         "bank_clients": list(_clients(dice)),
     }

@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cardwatch.analytics.alerts import sample_per_type
+from cardwatch.analytics.sketches import busiest_cards
 from cardwatch.analytics.verdicts import latest_verdicts
 from cardwatch.models import fraud_score
 from cardwatch.models.anomalies import anomaly_scores
@@ -47,7 +48,9 @@ def rows_of(data_dir, sql):
 def area_under_roc(scores, data_dir):
     """The share of pairs of a fraud and a genuine operation in which the fraud scores higher."""
     verdicts = dict(rows_of(data_dir, VERDICTS))
-    judged = pd.DataFrame([(score, verdicts[key]) for key, score in scores if key and key in verdicts], columns=["score", "fraud"])
+    judged = pd.DataFrame(
+        [(score, verdicts[key]) for key, score in scores if key and key in verdicts], columns=["score", "fraud"]
+    )
     frauds, rank_sum = judged.fraud.sum(), judged.score.rank()[judged.fraud == 1].sum()
     return (rank_sum - frauds * (frauds + 1) / 2) / (frauds * (len(judged) - frauds))
 
@@ -55,7 +58,8 @@ def area_under_roc(scores, data_dir):
 def test_active_cards_are_close_to_the_exact_counts(spark, data_dir):
     exact = rows_of(
         data_dir,
-        f"""SELECT terminal_city, trans_date::DATE AS day, count(*), count(DISTINCT card_num) FROM ({OPERATIONS_WITH_CITY})
+        f"""SELECT terminal_city, trans_date::DATE AS day, count(*), count(DISTINCT card_num)
+            FROM ({OPERATIONS_WITH_CITY})
             WHERE terminal_city IS NOT NULL AND card_num IS NOT NULL GROUP BY terminal_city, ROLLUP (day)""",
     )
     found = {row[:3]: row.approx_cards for row in estimates.approx_active_cards(spark, data_dir).collect()}
@@ -63,7 +67,8 @@ def test_active_cards_are_close_to_the_exact_counts(spark, data_dir):
 
 
 def test_quantiles_are_close_to_their_ranks(spark, data_dir):
-    sql = "SELECT oper_type, oper_result, list(amt::DOUBLE ORDER BY amt) FROM fact_transactions WHERE amt NOTNULL GROUP BY ALL"
+    sql = """SELECT oper_type, oper_result, list(amt::DOUBLE ORDER BY amt)
+             FROM fact_transactions WHERE amt IS NOT NULL GROUP BY ALL"""
     groups = {row[:2]: row[2] for row in rows_of(data_dir, sql)}
     found = estimates.approx_amount_quantiles(spark, data_dir).collect()
     assert {row[:2]: row.ops for row in found} == {key: len(amounts) for key, amounts in groups.items()}
@@ -72,8 +77,8 @@ def test_quantiles_are_close_to_their_ranks(spark, data_dir):
         assert near[0] <= row[name] <= near[-1]
 
 
-@pytest.mark.parametrize("min_share", [0.001, 0.09])
-def test_no_busy_card_is_missed(spark, data_dir, min_share):
+@pytest.mark.parametrize("min_share", [0.001, 0.004])
+def test_busy_cards_are_exact_while_the_sketch_has_room_for_all_cards(spark, data_dir, min_share):
     exact = rows_of(
         data_dir,
         f"""SELECT card_num, count(*) AS ops, sum(count(*)) OVER () AS total FROM fact_transactions
@@ -83,6 +88,16 @@ def test_no_busy_card_is_missed(spark, data_dir, min_share):
     assert bag(estimates.approx_busiest_cards(spark, data_dir, min_share)) == bag(exact)
 
 
+@pytest.mark.parametrize("min_share", [0.001, 0.09])
+def test_no_busy_card_is_missed_among_far_more_cards_than_the_sketch_holds(spark, min_share):
+    total, busy = 1_000_000, round(1_000_000 * min_share)
+    card = f"CASE WHEN id < {busy} THEN 'early' WHEN id >= {total - busy // 2} THEN 'half as busy' ELSE string(id) END"
+    operations = spark.range(total, numPartitions=4).selectExpr(f"{card} AS card_num")
+    (found,) = busiest_cards(operations, min_share).collect()
+    assert (found.card_num, found.total_ops) == ("early", total)
+    assert busy <= found.approx_ops <= 1.3 * busy
+
+
 def test_the_id_filter_knows_every_stored_id(spark, data_dir):
     stored = {key for (key,) in rows_of(data_dir, "SELECT trans_id FROM fact_transactions")}
     delivered = rows_of(data_dir, "SELECT DISTINCT trim(trans_id, ' ') AS id FROM transaction_feed WHERE id <> ''")
@@ -161,7 +176,8 @@ def test_fewer_kinds_of_cards_than_segments_share_one(spark, folder, cards):
 
 
 def test_the_forecast_beats_repeating_last_week(spark, sample_dir):
-    hourly = f"SELECT terminal_city, date_trunc('hour', trans_date), count(*) FROM ({OPERATIONS_WITH_CITY}) GROUP BY ALL"
+    hourly = f"""SELECT terminal_city, date_trunc('hour', trans_date), count(*)
+                 FROM ({OPERATIONS_WITH_CITY}) GROUP BY ALL"""
     counts = defaultdict(int, {row[:2]: row[2] for row in rows_of(sample_dir, hourly) if row[0]})
     start = datetime.fromisoformat(str(HOLDOUT_DAY))
     cities, week = {city for city, hour in counts if hour < start}, [start + timedelta(hours=n) for n in range(168)]
@@ -184,7 +200,9 @@ def test_the_forecast_knows_nothing_of_its_week(awkward):
 
 def test_anomaly_scores_single_out_planted_oddities_and_name_the_reason(spark):
     dice = random.Random(0)
-    routine = [operation(f"2021-02-{day:02d} {hour:02d}:00", dice.randint(90, 110)) for day in range(1, 29) for hour in (9, 17)]
+    routine = [
+        operation(f"2021-02-{day:02d} {hour:02d}:00", dice.randint(90, 110)) for day in range(1, 29) for hour in (9, 17)
+    ]
     planted = [
         operation("2021-03-02 09:00", 90_000, trans_id="amount"),
         operation("2021-03-03 03:00", trans_id="hour"),

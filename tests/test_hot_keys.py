@@ -73,7 +73,9 @@ def test_operations_are_not_shuffled_to_meet_details_that_prove_small(spark, ske
     assert "Exchange hashpartitioning" not in plan
 
 
-@pytest.mark.parametrize("rule", [rules.rule_amount_guessing, rules.rule_different_cities, rules.rule_passport_contract])
+@pytest.mark.parametrize(
+    "rule", [rules.rule_amount_guessing, rules.rule_different_cities, rules.rule_passport_contract]
+)
 def test_a_rules_time_bound_reaches_every_scan_of_the_operations(spark, awkward_dir, capsys, rule):
     rule(spark, awkward_dir).explain("formatted")
     plan = capsys.readouterr().out

@@ -10,10 +10,11 @@ from cardwatch.sources.extract import Extract
 from cardwatch.sources.feeds import BLACKLIST, TRANSACTIONS, Delivery
 from cardwatch.warehouse import maintenance
 from cardwatch.warehouse.cleaning import judge_transactions
+from cardwatch.warehouse.inserts import unseen
 from cardwatch.warehouse.loads import OutdatedCut, store_blacklist, store_terminals, store_transactions
 from cardwatch.warehouse.store import Warehouse
 from cardwatch.warehouse.terminals import merge_cuts, merge_cuts_legacy
-from tests.support import DAY, at, bag, listed, march, operation, raw_operation, table, version, write_extract
+from tests.support import DAY, at, bag, listed, march, operation, raw_operation, settings, table, version, write_extract
 
 EVE = date(2021, 2, 28)
 
@@ -39,9 +40,13 @@ def test_amounts_are_read_strictly_and_rounded_away_from_zero(spark):
 
 
 def test_times_must_be_real_and_exactly_spelled(spark):
-    readable = {" 2020-02-29 23:59:59 ": at("2020-02-29 23:59:59"), "2021-03-14 02:30:00": at("2021-03-14 02:30"), "": None}
+    readable = {
+        " 2020-02-29 23:59:59 ": at("2020-02-29 23:59:59"), "2021-03-14 02:30:00": at("2021-03-14 02:30"), "": None
+    }
     # Made-up corruptions of a time.
-    unreadable = ["2021-02-29 10:00:00", "2021-03-01 24:00:00", "2021-03-01 10:00:60", "2021-3-1 10:00:00", "2021-03-01"]
+    unreadable = [
+        "2021-02-29 10:00:00", "2021-03-01 24:00:00", "2021-03-01 10:00:60", "2021-3-1 10:00:00", "2021-03-01"
+    ]
     unreadable += ["2021-03-01T10:00:00", "2021-03-01 10:00:00+03", "2021-03-01 10:00:00\n", "0000-01-01 00:00:00"]
     rows = [raw_operation(f"[{text}]", time=text) for text in [*readable, *unreadable]]
     judged = judge_transactions(table(spark, "transaction_feed", rows))
@@ -61,10 +66,21 @@ def test_the_first_good_delivery_of_an_id_stays_and_no_file_is_applied_twice(spa
     assert bag(warehouse.transactions.read().select("trans_id", "feed_date")) == bag(
         [("stored", None), ("twice", DAY), ("twice", DAY), (None, DAY), ("bad at first", march(2)), (None, march(2))]
     )
-    assert bag(warehouse.quarantine(TRANSACTIONS).read()) == bag([(*first[-1], "bad_amount", "transactions_01032021.txt")])
+    assert bag(warehouse.quarantine(TRANSACTIONS).read()) == bag(
+        [(*first[-1], "bad_amount", "transactions_01032021.txt")]
+    )
     assert warehouse.transactions.version() == 2
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "40k", "-1"], ids=["keys", "bloom filter", "nothing"])
+def test_known_keys_are_the_same_whatever_can_be_broadcast(spark, broadcast_limit):
+    stored = spark.range(100_000).selectExpr("string(nullif(id * 2, 0)) AS key")
+    delivered = spark.range(10_000).selectExpr("string(id) AS key", f"DATE '{DAY}' AS feed_date")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        appended = sorted(int(row.key) for row in unseen(delivered, stored, "key").collect())
+    assert appended == [0, *range(1, 10_000, 2)]
+
+
 def test_a_passports_first_listing_stays_and_is_not_trimmed(spark, warehouse_with):
     warehouse = warehouse_with(passport_blacklist=[("stored", EVE)])
     files = [("2021-03-01 00:00:00", "stored", DAY), ("2021-03-01 00:00:00", "new", DAY), ("01.03.2021", "bad", DAY)]
@@ -130,7 +146,9 @@ def test_a_repair_keeps_the_old_history_and_is_stable(warehouse_with):
     warehouse = warehouse_with(terminal_history=damaged)
     maintenance.repair_terminals(warehouse)
     maintenance.repair_terminals(warehouse)
-    assert [bag(warehouse.terminals.read(version=number)) for number in range(3)] == [bag(damaged), bag(sound), bag(sound)]
+    assert [
+        bag(warehouse.terminals.read(version=number)) for number in range(3)
+    ] == [bag(damaged), bag(sound), bag(sound)]
 
 
 def test_deduplication_accounts_for_every_row(awkward, folder):
@@ -138,7 +156,9 @@ def test_deduplication_accounts_for_every_row(awkward, folder):
     kept = maintenance.deduplicate_transactions(warehouse)
 
     published = bag(warehouse.transactions.read().drop("feed_date"))
-    removed = [row[:-1] for row in maintenance.removed_transactions(warehouse).read().collect() for _ in range(row.copies)]
+    removed = [
+        row[:-1] for row in maintenance.removed_transactions(warehouse).read().collect() for _ in range(row.copies)
+    ]
     assert published == bag(kept.drop("copies"))
     assert published + bag(removed) == bag(awkward["fact_transactions"])
 

@@ -39,7 +39,9 @@ def test_neighbours_equal_a_sort_of_the_whole_key(spark, rows):
     expected = []
     for key in "ab":
         places = dict(enumerate(sorted(place for owner, place in rows if owner == key)))
-        expected += [(key, place, *[places.get(n + shift) for shift in offsets.values()]) for n, place in places.items()]
+        expected += [
+            (key, place, *[places.get(n + shift) for shift in offsets.values()]) for n, place in places.items()
+        ]
     assert bag(found.select("key", "place", *[f"{name}.place" for name in offsets])) == bag(expected)
 
 
@@ -68,12 +70,16 @@ def test_a_lookback_refuses_what_its_slices_cannot_answer(spark):
 @given(rows_of(st.sampled_from("abcdef"), st.sampled_from(["x", "y", None]), st.integers(1, 20), st.integers(1, 20)))
 def test_flattened_versions_are_the_maximal_runs_of_daily_winners(spark, rows):
     schema = declare(key=TEXT, state=TEXT, effective_from=DAY, effective_to=DAY)
-    versions = literal_rows(spark, [(key, state, march(first), march(last)) for key, state, first, last in rows], schema)
+    versions = literal_rows(
+        spark, [(key, state, march(first), march(last)) for key, state, first, last in rows], schema
+    )
 
     runs = []
     for key in "abcdef":
         for day in range(1, 21):
-            if covering := [(first, state or "") for owner, state, first, last in rows if owner == key and first <= day <= last]:
+            if covering := [
+                (first, state or "") for owner, state, first, last in rows if owner == key and first <= day <= last
+            ]:
                 state = max(covering)[1] or None
                 continues = runs and runs[-1][:2] == (key, state) and runs[-1][3].day == day - 1
                 runs.append((key, state, runs.pop()[2] if continues else march(day), march(day)))

@@ -76,7 +76,9 @@ def holders_of(spark, people):
     return cardholders(
         table(spark, "bank_cards", [(name, name) for name, *_ in people]),
         table(spark, "bank_accounts", [(name, contract_end, name) for name, _, _, contract_end in people]),
-        table(spark, "bank_clients", [(name, name, "F", "P", passport, end, "+0") for name, passport, end, _ in people]),
+        table(
+            spark, "bank_clients", [(name, name, "F", "P", passport, end, "+0") for name, passport, end, _ in people]
+        ),
     )
 
 
@@ -113,7 +115,9 @@ def test_different_cities(conflicts, case):
 
 
 def test_other_operation_types_do_not_interrupt_a_chain(spark):
-    rows = [operation("10:00", 3, 0), operation("10:01", kind="WITHDRAW"), operation("10:02", 2, 0), operation("10:03", 1)]
+    rows = [
+        operation("10:00", 3, 0), operation("10:01", kind="WITHDRAW"), operation("10:02", 2, 0), operation("10:03", 1)
+    ]
     assert bag(guessing_hits(table(spark, "fact_transactions", rows), DAY)) == bag(rows[-1:])
 
 

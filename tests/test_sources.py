@@ -132,7 +132,14 @@ def test_an_export_is_ordered_through_its_files_and_loses_nothing(spark, folder,
     # Made-up names with everything that could break a text file.
     names = ["Фамилия Имя ", "  ", 'a;"b"', "two\nlines", "cr\r\nlf", "back\\slash\\", "#hash", "\ttab", '"']
     alerts = [
-        (at(f"10:{minute * 7 % 20:02d}:00.00000{minute % 3}"), None if minute % 5 else "0000 1", name, None, "type", DAY)
+        (
+            at(f"10:{minute * 7 % 20:02d}:00.00000{minute % 3}"),
+            None if minute % 5 else "0000 1",
+            name,
+            None,
+            "type",
+            DAY,
+        )
         for minute in range(20)
         for name in names
     ]

@@ -9,7 +9,18 @@ from cardwatch.plans import streams
 from cardwatch.sources.table import Draft
 from cardwatch.streaming import detectors
 from tests.awkward import awkward_tables
-from tests.support import DAY, assert_matches_sql, at, bag, operation, table, write_extract, write_part
+from tests.support import (
+    DAY,
+    assert_matches_sql,
+    at,
+    bag,
+    march,
+    operation,
+    raw_operation,
+    table,
+    write_extract,
+    write_part,
+)
 from tests.test_sql_agreement import STATEMENTS
 
 BATCHES = 3
@@ -58,6 +69,15 @@ def test_a_stream_ends_with_the_batch_result(spark, tmp_path, monkeypatch, strea
     assert assert_matches_sql(stream(spark, data_dir, out_dir=out_dir), data_dir, STATEMENTS[stream])
 
 
+def test_a_large_delivery_arrives_as_a_partition_folder_of_several_parts(spark, tmp_path):
+    write_part(tmp_path / "data" / "fact_transactions.parquet", "fact_transactions", [])
+    for day in (march(1), march(2)):
+        parts = table(spark, "transaction_feed", map(raw_operation, ["twice", "twice", None])).repartition(3)
+        parts.drop("feed_date").write.parquet(str(tmp_path / "data" / "transaction_feed.parquet" / f"feed_date={day}"))
+        loaded = streams.stream_load_transactions(spark, str(tmp_path / "data"), str(tmp_path / "out"))
+    assert bag(loaded.select("trans_id", "feed_date")) == bag([("twice", DAY)] * 2 + [(None, DAY), (None, march(2))])
+
+
 def test_late_rows_break_a_chain_and_complete_it_again(spark, folder):
     success = operation("00:05", 1)
     batches = [
