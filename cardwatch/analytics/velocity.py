@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.measures import amount_where, rejected, succeeded
-from cardwatch.functions.times import midnight
+from cardwatch.functions.times import midnight, ticks
 from cardwatch.operators.joins import look_up
 from cardwatch.operators.lookback import OWN, SLICE, TICK, Lookback
 from cardwatch.schemas import MONEY
@@ -69,7 +69,8 @@ def _last_hour(timed: DataFrame) -> DataFrame:
 
 def _latest_before_slice(timed: DataFrame, lookback: Lookback) -> DataFrame:
     """A row of no weight at the head of each slice, bearing the card's latest earlier time, however old."""
-    slices = timed.groupBy("card_num", lookback.slice().alias(SLICE)).agg(F.max("trans_date").alias("trans_date"))
+    own_slice = lookback.slice_at(ticks("trans_date"))
+    slices = timed.groupBy("card_num", own_slice.alias(SLICE)).agg(F.max("trans_date").alias("trans_date"))
     latest_before = F.lag("trans_date").over(Window.partitionBy("card_num").orderBy("trans_date"))
     return slices.withColumns({"trans_date": latest_before, OWN: F.lit(False), TICK: F.lit(0)})
 

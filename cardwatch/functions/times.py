@@ -32,7 +32,7 @@ def within(span: timedelta, earlier: str, later: str) -> Column:
 
 def ticks(time: str) -> Column:
     """A time as a number of microseconds, for exact range frames."""
-    return F.expr(f"CAST(CAST({time} - {ORIGIN} AS DECIMAL(18, 6)) * 1000000 AS BIGINT)")
+    return F.expr(f"({time} - {ORIGIN}) DIV INTERVAL 1 MICROSECOND")
 
 
 def ticks_in(span: timedelta) -> int:

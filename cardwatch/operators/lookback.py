@@ -26,13 +26,13 @@ class Lookback:
     def __init__(self, keys: Sequence[str], time: str, reach: timedelta, reaches: int = 4):
         self.keys, self.time, self.reach, self.width = list(keys), time, reach, reach * reaches
 
-    def slice(self, ahead: Column | int = 0) -> Column:
-        """The name of a row's own slice, or of one further `ahead`.
+    def slice_at(self, tick: Column) -> Column:
+        """The name of the key's slice that holds a time, given in `ticks`.
 
         It is a hash, unique among the slices of one key. Sorting by it first is much faster than by
         card numbers, which begin alike.
         """
-        return F.xxhash64(*self.keys, time_block(self.time, self.width) + ahead)
+        return F.xxhash64(*self.keys, tick - tick % ticks_in(self.width))
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Put each row in its own slice and, if it is within reach of the next, a copy there."""
@@ -41,7 +41,7 @@ class Lookback:
         return (
             rows.withColumn(TICK, ticks(self.time))
             .withColumn(OWN, F.explode(places))
-            .withColumn(SLICE, self.slice(ahead=(~F.col(OWN)).cast("int")))
+            .withColumn(SLICE, self.slice_at(F.col(TICK) + F.when(F.col(OWN), 0).otherwise(ticks_in(self.width))))
         )
 
     def gather(self, rows: DataFrame) -> DataFrame:
