@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.measures import amount_where
 from cardwatch.functions.text import null_if_empty, trimmed
 from cardwatch.functions.times import day_of
-from cardwatch.operators.joins import absent_from, found_in, skew_join
+from cardwatch.operators.joins import absent_from, found_in, look_up
 from cardwatch.schemas import DAY, OPERATION, TEXT, declare
 from cardwatch.sources.feeds import BLACKLIST, TERMINALS, TRANSACTIONS, Feed
 from cardwatch.sources.scratch import materialize
@@ -112,7 +112,7 @@ def blacklist_discontinuities(raw: DataFrame) -> DataFrame:
         .when(~F.col("in_previous") & (F.col("entry_dt") <= F.col("previous_file")), "backdated")
     )
     return (
-        skew_join(entries, comparisons, ["feed_date"])
+        look_up(entries, comparisons, ["feed_date"])
         .groupBy("this_file", "previous_file", F.col("passport_num").alias("passport"))
         .agg(
             F.bool_or(in_this).alias("in_this"),

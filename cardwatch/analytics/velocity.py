@@ -17,54 +17,42 @@ TWENTY_MINUTES, HOUR, DAY = timedelta(minutes=20), timedelta(hours=1), timedelta
 def trailing_activity(operations: DataFrame) -> DataFrame:
     """One row per card and time, with counts over the last 20 minutes, hour and day, ends included."""
     timed = operations.dropna(subset=["card_num", "trans_date"])
-    last_day = Lookback(["card_num"], "trans_date", DAY)
-    moments = last_day.spread(_last_hour(timed)).unionByName(
-        _latest_before_slice(timed, last_day), allowMissingColumns=True
-    )
-    measured = moments.withColumns(
-        {
-            "ops_24h": last_day.sum("ops", DAY),
-            "success_amt_24h": last_day.sum("success_amt", DAY).cast(MONEY),
-            "previous_dt": F.lag("trans_date").over(last_day.ordered()),
-        }
-    )
-    return last_day.gather(measured).drop("ops", "rejected", "success_amt")
+    recent = Lookback(["card_num"], "trans_date", DAY)
+    moments = _moments(timed, recent).unionByName(_latest_before_slice(timed, recent), allowMissingColumns=True)
+    terminals_gone = F.coalesce(F.sum("leaves").over(recent.older_than(HOUR)), F.lit(0))
+    measures = {
+        "ops_20m": recent.sum("ops", TWENTY_MINUTES),
+        "rejected_20m": recent.sum("rejected", TWENTY_MINUTES),
+        "terminals_1h": F.sum("enters").over(recent.so_far()) - terminals_gone,
+        "ops_24h": recent.sum("ops", DAY),
+        "success_amt_24h": recent.sum("success_amt", DAY).cast(MONEY),
+        "previous_dt": F.lag("trans_date").over(recent.ordered()),
+    }
+    return recent.gather(moments.withColumns(measures)).select("card_num", "trans_date", *measures)
 
 
-def _last_hour(timed: DataFrame) -> DataFrame:
-    """The moments of each card with their own totals and the measures that look back an hour at most.
+def _moments(timed: DataFrame, recent: Lookback) -> DataFrame:
+    """The totals of each card and time, spread over the slices.
 
-    Distinct terminals are counted without sets. A terminal enters the count with a visit that has no
-    predecessor within the hour, and leaves it an hour after a visit that has no successor that soon.
+    Distinct terminals are counted without sets. A terminal `enters` the count with a visit that has
+    no predecessor within the hour, and `leaves` it an hour after a visit with no successor that soon.
     """
+    totals = {"ops": F.count("*"), "rejected": F.count_if(rejected()), "success_amt": amount_where(succeeded())}
     visits = timed.groupBy("card_num", "trans_date", "terminal").agg(
-        F.count("*").alias("ops"), F.count_if(rejected()).alias("rejected"), amount_where(succeeded()).alias(
-            "success_amt"
-        )
+        *[total.alias(name) for name, total in totals.items()]
     )
-    last_hour = Lookback(["card_num"], "trans_date", HOUR, reaches=3)
-    at_terminal, time = last_hour.ordered("terminal"), F.col("trans_date")
+    at_terminal, time = recent.ordered("terminal"), F.col("trans_date")
     pauses = {"enters": time - F.lag(time).over(at_terminal), "leaves": F.lead(time).over(at_terminal) - time}
     turns = {
         name: (F.col("terminal").isNotNull() & F.coalesce(pause > F.lit(HOUR), F.lit(True))).cast("int")
         for name, pause in pauses.items()
     }
-    moments = (
-        last_hour.spread(visits)
-        .repartition("card_num", SLICE)
+    return (
+        recent.spread(visits)
         .withColumns(turns)
         .groupBy("card_num", SLICE, OWN, TICK, "trans_date")
-        .agg(*[F.sum(name).alias(name) for name in ("ops", "rejected", "success_amt", *turns)])
-    )
-    have_left = F.coalesce(F.sum("leaves").over(last_hour.older_than(HOUR)), F.lit(0))
-    measured = moments.withColumns(
-        {
-            "ops_20m": last_hour.sum("ops", TWENTY_MINUTES),
-            "rejected_20m": last_hour.sum("rejected", TWENTY_MINUTES),
-            "terminals_1h": F.sum("enters").over(last_hour.so_far()) - have_left,
-        }
+        .agg(*[F.sum(name).alias(name) for name in totals | turns])
     )
-    return last_hour.gather(measured).drop(*turns)
 
 
 def _latest_before_slice(timed: DataFrame, lookback: Lookback) -> DataFrame:

@@ -39,7 +39,9 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DailyJob:
     extract = Extract(spark, args.data)
     warehouse = Warehouse(Location(spark, args.warehouse)).create(opening=extract if args.take_over else None)
     source = Inbox(Location(spark, args.inbox), args.line_breaks) if args.inbox else FeedTables(extract)
-    settings = RuleSettings(args.guessing_minutes, args.guessing_rejections, args.city_minutes)
+    settings = RuleSettings(
+        args.guessing_minutes, args.guessing_rejections, args.city_minutes, args.stay_blocked, args.one_day_only
+    )
     return DailyJob(warehouse, source, read_holders(extract), settings)
 
 
@@ -110,6 +112,8 @@ def _job_options() -> argparse.ArgumentParser:
     options.add_argument("--guessing-minutes", type=_minutes, default=DEFAULT_SETTINGS.guessing_window)
     options.add_argument("--guessing-rejections", type=int, default=DEFAULT_SETTINGS.guessing_rejections)
     options.add_argument("--city-minutes", type=_minutes, default=DEFAULT_SETTINGS.city_window)
+    options.add_argument("--stay-blocked", action="store_true", help="alert on listed passports on later days too")
+    options.add_argument("--one-day-only", action="store_true", help="don't report on days after the business date")
     return options
 
 

@@ -57,7 +57,7 @@ def stream_passport_contract_alerts(
     detector = detectors.DocumentDetector(
         folder, materialize(read_holders(extract)), extract["passport_blacklist"], day
     )
-    return follow(_operations(extract), detector)
+    return follow(_operations(extract).select("card_num", "trans_date"), detector)
 
 
 def stream_different_cities(
@@ -85,7 +85,8 @@ def stream_terminal_rejections(spark: SparkSession, data_dir: str, out_dir: str
 def stream_card_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group each card's operations into sessions of activity; a late row may fuse two of them."""
     folder = output_folder(spark, out_dir) / "session_stream"
-    return follow(_operations(Extract(spark, data_dir)), detectors.SessionTracker(folder))
+    operations = _operations(Extract(spark, data_dir)).select("card_num", "trans_date", "amt", "oper_result")
+    return follow(operations, detectors.SessionTracker(folder))
 
 
 def stream_blacklist_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

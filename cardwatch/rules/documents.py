@@ -10,15 +10,19 @@ from cardwatch.operators.joins import look_up, skew_join
 from cardwatch.rules import labels
 
 
-def document_hits(operations: DataFrame, holders: DataFrame, blacklist: DataFrame, day: date) -> DataFrame:
+def document_hits(
+    operations: DataFrame, holders: DataFrame, blacklist: DataFrame, day: date, stay_blocked: bool = False
+) -> DataFrame:
     """The offending operations after the midnight of `day`, with `passport`, `fio`, `phone`, `event_type`.
 
-    A passport counts as blocked only on the day of its listing, and a document is good through its
-    last valid day. The first test that holds names the alert. Rows may repeat, so that callers can
-    deduplicate on just the columns they need.
+    A passport counts as blocked only on the day of its listing or, with `stay_blocked`, from then on.
+    A document is good through its last valid day. The first test that holds names the alert. Rows may
+    repeat, so that callers can deduplicate on just the columns they need.
+
+    The operations meet only the few holders who could fail a test by the last day screened.
     """
     listings = (
-        blacklist.where(F.col("entry_dt") >= day)
+        blacklist.where(F.col("entry_dt").isNotNull() if stay_blocked else F.col("entry_dt") >= day)
         .groupBy("passport_num")
         .agg(F.collect_set("entry_dt").alias("listed_days"))
     )
@@ -32,7 +36,7 @@ def document_hits(operations: DataFrame, holders: DataFrame, blacklist: DataFram
     )
 
     used_on = day_of("trans_date")
-    blocked = F.array_contains("listed_days", used_on)
+    blocked = F.array_min("listed_days") <= used_on if stay_blocked else F.array_contains("listed_days", used_on)
     expired = used_on > F.col("passport_valid_to")
     ended = used_on > F.col("valid_to")
     event_type = (

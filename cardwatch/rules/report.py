@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.functions.times import midnight
 from cardwatch.operators.joins import skew_join
 from cardwatch.rules import labels
 from cardwatch.rules.cities import CITY_WINDOW, MOMENT, city_hits, conflict_moments
@@ -25,11 +26,17 @@ ALERT_KEY = ["event_dt", "passport"]
 
 @dataclass(frozen=True)
 class RuleSettings:
-    """The thresholds of the time-based rules."""
+    """How strict the rules are.
+
+    `stay_blocked` keeps a passport blocked after the day of its listing. `one_day_only` ends a report
+    with its business date; otherwise a late re-run also reports the days that were loaded since.
+    """
 
     guessing_window: timedelta = GUESSING_WINDOW
     guessing_rejections: int = GUESSING_REJECTIONS
     city_window: timedelta = CITY_WINDOW
+    stay_blocked: bool = False
+    one_day_only: bool = False
 
     def first_day_needed(self, day: date) -> date:
         """The earliest day whose operations can affect the report for `day`."""
@@ -42,7 +49,7 @@ DEFAULT_SETTINGS = RuleSettings()
 
 @dataclass(frozen=True)
 class Screening:
-    """The rules applied to the operations from the business date `day` onwards, with no upper bound."""
+    """The rules applied to the operations from the business date `day` onwards."""
 
     operations: DataFrame
     terminals: DataFrame
@@ -72,11 +79,13 @@ class Screening:
 
     def _run_rules(self, city_rule: Callable[..., DataFrame]) -> list[DataFrame]:
         operations, day, settings = self.operations, self.day, self.settings
+        if settings.one_day_only:
+            operations = operations.where(F.col("trans_date") < midnight(day + timedelta(days=1)))
         return side_by_side(
             operations.sparkSession,
             lambda: guessing_hits(operations, day, settings.guessing_window, settings.guessing_rejections),
             lambda: city_rule(operations, self.terminals, day, settings.city_window),
-            lambda: document_hits(operations, self.holders, self.blacklist, day),
+            lambda: document_hits(operations, self.holders, self.blacklist, day, settings.stay_blocked),
         )
 
     def _candidates(self) -> DataFrame:

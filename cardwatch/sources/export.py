@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.operators.joins import skew_join
 from cardwatch.schemas import MART
 from cardwatch.sources.files import Location
 
@@ -46,8 +45,9 @@ def read_export(export: Location) -> DataFrame:
     lines = reader.csv(export.path).withColumns(
         {"file": F.col("_metadata.file_name"), "line": F.monotonically_increasing_id()}
     )
+    # This window has one row per file, not per alert.
     earlier_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = lines.groupBy("file").count().select("file", F.sum("count").over(earlier_files).alias("offset"))
     numbered = lines.withColumn("place", F.row_number().over(Window.partitionBy("file").orderBy("line")))
     alert_no = F.coalesce("offset", F.lit(0)) + F.col("place")
-    return skew_join(numbered, offsets, ["file"]).select(alert_no.alias("alert_no"), *MART.names)
+    return numbered.join(offsets, "file").select(alert_no.alias("alert_no"), *MART.names)

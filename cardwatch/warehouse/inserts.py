@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.operators.bloom import build_filter, probe_filter
-from cardwatch.operators.joins import fits_broadcast, found_in, look_up
+from cardwatch.operators.joins import fits_broadcast, look_up, skew_join
 from cardwatch.sources.scratch import materialize
 
 
@@ -45,7 +45,7 @@ def _possibly_claimed(stored_keys: DataFrame, claims: DataFrame, key: str) -> Da
     after that by a Bloom filter of them, which is many times smaller. Beyond that they all take part.
     """
     if fits_broadcast(claims):
-        return found_in(stored_keys, claims, [key])
+        return skew_join(stored_keys, claims, [key], "left_semi")
     summary = materialize(build_filter(claims, key))
     if fits_broadcast(summary):
         stored_keys = probe_filter(stored_keys, key, summary, "claimed").where("claimed").select(key)

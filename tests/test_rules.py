@@ -194,6 +194,26 @@ def test_the_earliest_stage_wins_across_cards_but_never_without_a_passport(spark
     )
 
 
+@pytest.mark.parametrize(
+    ("settings", "alerted_days"),
+    [
+        (RuleSettings(), [2]),
+        (RuleSettings(stay_blocked=True), [1, 2, 3]),
+        (RuleSettings(stay_blocked=True, one_day_only=True), [1]),
+    ],
+)
+def test_settings_lengthen_a_block_and_shorten_a_report(spark, settings, alerted_days):
+    screening = Screening(
+        table(spark, "fact_transactions", map(operation, ["23:59:59", "2021-03-02 00:00", "2021-03-03 12:00"])),
+        table(spark, "terminal_history", HISTORY),
+        table(spark, "passport_blacklist", [("listed", EVE), ("listed", march(2)), ("listed", None)]),
+        holders_of(spark, [("card", "listed", None, None)]),
+        DAY,
+        settings,
+    )
+    assert sorted(alert.event_dt.day for alert in screening.alerts().collect()) == alerted_days
+
+
 def test_wider_windows_reach_back_over_more_days():
     assert RuleSettings().first_day_needed(march(5)) == march(4)
     assert RuleSettings(guessing_window=timedelta(hours=13)).first_day_needed(march(5)) == march(3)
