@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.times import midnight
 from cardwatch.operators.joins import absent_from, look_up
 from cardwatch.operators.lookback import rows_near
+from cardwatch.operators.unions import labelled_union
 from cardwatch.rules.cities import CITY_WINDOW, city_hits, conflicting_operations
 from cardwatch.rules.guessing import guessed_operations
 from cardwatch.rules.places import with_cities
@@ -29,15 +30,13 @@ def window_sweep(
     decides whether it holds at the narrower ones too.
     """
     widest = timedelta(minutes=max(minutes))
-    guessing = _counts_by_window(
-        guessed_operations(operations, day, widest), "guessing_since", "trans_date", day, minutes
-    )
-    cities = _counts_by_window(
-        conflicting_operations(operations, history, day, widest), "conflict_since", "conflict_since", day, minutes
-    )
-    return guessing.select(
-        F.lit("amount_guessing").alias("rule_name"), "*"
-    ).union(cities.select(F.lit("different_cities"), "*"))
+    guessed = guessed_operations(operations, day, widest)
+    conflicting = conflicting_operations(operations, history, day, widest)
+    counts = {
+        "amount_guessing": _counts_by_window(guessed, "guessing_since", "trans_date", day, minutes),
+        "different_cities": _counts_by_window(conflicting, "conflict_since", "conflict_since", day, minutes),
+    }
+    return labelled_union(counts, "rule_name", ["window_minutes", "hits", "cards"])
 
 
 def _counts_by_window(hits: DataFrame, since: str, bounded: str, day: date, minutes: Sequence[int]) -> DataFrame:

@@ -10,6 +10,7 @@ from cardwatch.functions.measures import amount_where, rejected, succeeded
 from cardwatch.functions.times import day_of, time_block, seconds_between
 from cardwatch.operators.median import lower_median
 from cardwatch.operators.neighbours import with_neighbours
+from cardwatch.operators.unions import labelled_union
 from cardwatch.rules.places import is_live, with_cities, with_city
 from cardwatch.schemas import OPERATION
 from cardwatch.sources.scratch import materialize
@@ -67,15 +68,11 @@ def transitions(operations: DataFrame, history: DataFrame) -> DataFrame:
 
 def riskiest_terminals(operations: DataFrame, hits: DataFrame, history: DataFrame, places: int) -> DataFrame:
     """The first `places` terminals of each city by their distinct `hits`, then by having fewer operations."""
-    marked = [
-        rows.select(*OPERATION.names, F.lit(is_hit).alias("is_hit"))
-        for rows, is_hit in [(operations, False), (hits, True)]
-    ]
     terminal_days = (
-        DataFrame.union(*marked)
+        labelled_union({"ops": operations, "hits": hits}, "counted_as", OPERATION.names)
         .distinct()
         .groupBy("terminal", day_of("trans_date").alias("day"))
-        .agg(F.count_if(~F.col("is_hit")).alias("ops"), F.count_if("is_hit").alias("hits"))
+        .agg(*[F.count_if(F.col("counted_as") == name).alias(name) for name in ("ops", "hits")])
     )
     ranking = Window.partitionBy("terminal_city").orderBy(F.desc("hits"), "ops", "terminal")
     return (

@@ -68,9 +68,9 @@ def activity_before_listing(
 ) -> DataFrame:
     """For each listed passport that holds cards, what those did in the `days` before its first listing."""
     first_listings = (
-        listings.dropna(
-            subset=["passport_num", "entry_dt"]
-        ).groupBy("passport_num").agg(F.min("entry_dt").alias("entry_dt"))
+        listings.dropna(subset=["passport_num", "entry_dt"])
+        .groupBy("passport_num")
+        .agg(F.min("entry_dt").alias("entry_dt"))
     )
     cards = materialize(
         skew_join(holders.select("card_num", "passport_num").dropna(), first_listings, ["passport_num"]).distinct()

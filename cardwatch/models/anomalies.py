@@ -70,6 +70,7 @@ def _observations(operations: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _sums() -> list[Column]:
+    """Habits as plain sums, so that one day's can be taken out. Powers 0 to 2 give mean and variance."""
     moments = [
         F.coalesce(F.sum(F.pow(value, power)), F.lit(0.0)).alias(f"{value}_power_{power}")
         for value in ("size", "pause")
@@ -97,8 +98,7 @@ def _tail_surprise(value: str, overall: dict[str, float], direction: int) -> Col
     """The surprise of a value that lies on the `direction` side of the card's mean, under Student's t."""
     per_operation = PRIOR_OPS / max(overall[f"{value}_power_0"], 1)
     weight, total, squares = [
-        F.col(f"{value}_power_{power}") + per_operation * overall[f"{value}_power_{power}"]
-        for power in range(3)
+        F.col(f"{value}_power_{power}") + per_operation * overall[f"{value}_power_{power}"] for power in range(3)
     ]
     mean = total / weight
     variance = F.greatest(squares / weight - mean * mean, F.lit(MIN_VARIANCE))
@@ -107,12 +107,7 @@ def _tail_surprise(value: str, overall: dict[str, float], direction: int) -> Col
 
 
 def _hour_surprise(overall: dict[str, float]) -> Column:
-    weights = F.array(
-        *[
-            F.col(f"ops_in_part_{part}") + PRIOR_OPS * (
-                overall[f"ops_in_part_{part}"] + 1
-            ) / (overall["ops"] + DAY_PARTS)
-            for part in range(DAY_PARTS)
-        ]
-    )
+    parts = [f"ops_in_part_{part}" for part in range(DAY_PARTS)]
+    overall_shares = {name: (overall[name] + 1) / (overall["ops"] + DAY_PARTS) for name in parts}
+    weights = F.array(*[F.col(name) + PRIOR_OPS * share for name, share in overall_shares.items()])
     return F.log(F.array_max(weights) / F.get(weights, "day_part"))

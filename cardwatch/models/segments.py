@@ -32,11 +32,8 @@ def card_habits(operations: DataFrame) -> DataFrame:
 
 def fit_segments(habits: DataFrame, segments: int, starts: int = 3) -> PipelineModel:
     """Scale the habits and cluster them. K-means can get stuck, so the best of several `starts` is kept."""
-    scaling = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="raw"), StandardScaler(inputCol="raw", outputCol="scaled")
-        ]
-    ).fit(habits)
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw")
+    scaling = Pipeline(stages=[assembler, StandardScaler(inputCol="raw", outputCol="scaled")]).fit(habits)
     scaled = scaling.transform(habits).select("scaled")
     # Unlike the block solver, the row solver copes with fewer distinct cards than segments.
     attempts = [

@@ -80,12 +80,11 @@ def _city_profiles(past: DataFrame, common: CommonPattern) -> DataFrame:
     total = ops_where(F.lit(True))
     per_day = total / max(len(common.full_days), 1)
     days_seen = Counter(day % 7 for day in common.full_days)
-    day_volumes = [
-        per_day * (
-            ops_where(F.pmod(_day(), 7) == weekday) + PRIOR_OPS * factor
-        ) / (per_day * days_seen[weekday] + PRIOR_OPS)
+    weekday_factors = [
+        (ops_where(F.pmod(_day(), 7) == weekday) + PRIOR_OPS * factor) / (per_day * days_seen[weekday] + PRIOR_OPS)
         for weekday, factor in enumerate(common.weekday_factors)
     ]
+    day_volumes = [per_day * factor for factor in weekday_factors]
     clock_shares = [
         (ops_where(F.pmod("hour", 24) == clock) + PRIOR_OPS * share) / (total + PRIOR_OPS)
         for clock, share in enumerate(common.clock_shares)

@@ -3,13 +3,13 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import midnight
 from cardwatch.operators.joins import skew_join
+from cardwatch.operators.unions import labelled_union
 from cardwatch.rules import labels
 from cardwatch.rules.cities import CITY_WINDOW, MOMENT, city_hits, conflict_moments
 from cardwatch.rules.documents import document_hits
@@ -71,27 +71,29 @@ class Screening:
 
     def hits(self) -> DataFrame:
         """The operations that each rule flags, with its `rule_name`. Rows may repeat."""
-        return _labelled(self._run_rules(city_hits), OPERATION.names, "rule_name", RULE_NAMES)
+        return labelled_union(self._run_rules(city_hits), "rule_name", OPERATION.names)
 
     def flagged_moments(self) -> DataFrame:
         """The `card_num` and `trans_date` of all `hits`, which are cheaper to find than their rows."""
-        return _labelled(self._run_rules(conflict_moments), MOMENT, "rule_name", RULE_NAMES)
+        return labelled_union(self._run_rules(conflict_moments), "rule_name", MOMENT)
 
-    def _run_rules(self, city_rule: Callable[..., DataFrame]) -> list[DataFrame]:
+    def _run_rules(self, city_rule: Callable[..., DataFrame]) -> dict[str, DataFrame]:
         operations, day, settings = self.operations, self.day, self.settings
         if settings.one_day_only:
             operations = operations.where(F.col("trans_date") < midnight(day + timedelta(days=1)))
-        return side_by_side(
+        found = side_by_side(
             operations.sparkSession,
             lambda: guessing_hits(operations, day, settings.guessing_window, settings.guessing_rejections),
             lambda: city_rule(operations, self.terminals, day, settings.city_window),
             lambda: document_hits(operations, self.holders, self.blacklist, day, settings.stay_blocked),
         )
+        return dict(zip(RULE_NAMES, found, strict=True))
 
     def _candidates(self) -> DataFrame:
-        *by_card, documents = self._run_rules(conflict_moments)
+        guessing, cities, documents = self._run_rules(conflict_moments).values()
+        by_card = {labels.AMOUNT_GUESSING: guessing, labels.DIFFERENT_CITIES: cities}
         contacts = self.holders.select("card_num", F.col("passport_num").alias("passport"), "fio", "phone")
-        addressed = skew_join(_labelled(by_card, MOMENT, "event_type", STAGE_LABELS), contacts, ["card_num"])
+        addressed = skew_join(labelled_union(by_card, "event_type", MOMENT), contacts, ["card_num"])
         alert = [F.col("trans_date").alias("event_dt"), *ALERT.names[1:]]
         place = F.array_position(F.lit(STAGE_LABELS), F.col("event_type"))
         return (
@@ -101,8 +103,3 @@ class Screening:
             .withColumn("stage", F.when(place > 0, place).otherwise(len(STAGE_LABELS) + 1).cast("int"))
             .withColumn("winning_stage", F.min("stage").over(Window.partitionBy(*ALERT_KEY)))
         )
-
-
-def _labelled(results: Sequence[DataFrame], columns: Sequence[str], name: str, values: Sequence[str]) -> DataFrame:
-    pairs = zip(results, values, strict=True)
-    return reduce(DataFrame.union, [rows.select(*columns, F.lit(value).alias(name)) for rows, value in pairs])

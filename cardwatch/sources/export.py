@@ -17,7 +17,7 @@ EXPORT_OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
 
@@ -28,9 +28,10 @@ def export_alerts(alerts: DataFrame, exports: Location) -> Location:
     part in the order so that exports are repeatable and one busy moment can span several tasks.
     """
     target = exports.next_numbered("alerts-")
+    # As text, a time shows its fraction of a second only if it has one.
+    ordered = alerts.orderBy(*MART.names).select(F.col("event_dt").cast("string"), *MART.names[1:])
     with exports.staging() as staging:
-        writer = alerts.select(*MART.names).orderBy(*MART.names).write
-        writer.options(maxRecordsPerFile=ROWS_PER_FILE, **EXPORT_OPTIONS).csv((staging / "rows").path)
+        ordered.write.options(maxRecordsPerFile=ROWS_PER_FILE, **EXPORT_OPTIONS).csv((staging / "rows").path)
         (staging / "rows").publish_as(target)
     return target
 

@@ -16,6 +16,8 @@ def mark_known(delivered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     alone decide which of them are contested, and the delivered rows meet only those few.
     """
     claims = delivered.select(key, "feed_date").where(F.col(key).isNotNull())
+    if not fits_broadcast(claims):
+        claims = materialize(claims)
     contested = (
         claims.unionByName(_possibly_claimed(stored.select(key), claims, key), allowMissingColumns=True)
         .groupBy(key)

@@ -90,10 +90,10 @@ def merge_corrections(warehouse: Warehouse, files: Delivery) -> DataFrame:
     append_files(refused_corrections(warehouse), judged.bad(), files.days)
     outdated = winners.where(F.col("action") == "updated").select("trans_id")
     incoming = winners.where(F.col("action") != "unchanged").drop("action")
-    if outdated.isEmpty():
-        table.append(incoming)
-    else:
+    if not outdated.isEmpty():
         table.replace(look_up(stored, outdated, ["trans_id"], "left_anti").unionByName(incoming))
+    elif not incoming.isEmpty():
+        table.append(incoming)
     return winners
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.text import trimmed
 from cardwatch.operators.joins import absent_from, skew_join
 from cardwatch.operators.timelines import covers, flatten_versions
+from cardwatch.operators.unions import labelled_union
 from cardwatch.rules.places import in_service, is_live
 from cardwatch.schemas import OPEN_END, TERMINAL_FILE, TERMINAL_VERSION
 from cardwatch.sources.scratch import materialize
@@ -51,12 +52,11 @@ def merge_cuts(history: DataFrame, raw: DataFrame, days: Sequence[date]) -> Data
     as they are, and merging the same cut again changes nothing.
     """
     in_order = Window.partitionBy(ID).orderBy("day")
-    changes = _changes(history, raw, sorted(days)).withColumns(
-        {
-            "until": F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), F.lit(OPEN_END)),
-            "previous": F.lag(F.struct("day", "cut")).over(in_order),
-        }
-    )
+    neighbours = {
+        "until": F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), F.lit(OPEN_END)),
+        "previous": F.lag(F.struct("day", "cut")).over(in_order),
+    }
+    changes = materialize(_changes(history, raw, sorted(days)).withColumns(neighbours))
     is_deletion = F.col("day").isNotNull() & F.col("cut").isNull()
     opened = _version(is_deletion, F.col("day"), F.col("until"))
 
@@ -91,7 +91,8 @@ def _changes(history: DataFrame, raw: DataFrame, days: list[date]) -> DataFrame:
         F.least("effective_to", F.lit(days[-1])).alias("last_day"),
     ]
     held = (
-        history.where(is_live() & F.col(ID).isNotNull() & (F.col("effective_to") >= days[0]))
+        history.where(is_live() & F.col(ID).isNotNull())
+        .where((F.col("effective_from") <= days[-1]) & (F.col("effective_to") >= days[0]))
         .groupBy(ID, *span)
         .agg(F.explode(F.array(extreme(F.min), extreme(F.max))).alias("attributes"))
         .select(ID, F.struct("first_day", "last_day", "attributes").alias("held"))
@@ -113,9 +114,8 @@ def _changes(history: DataFrame, raw: DataFrame, days: list[date]) -> DataFrame:
         current = F.array_compact(F.array_append(unclosed.attributes, last.cut))
         comes_or_goes = cut.isNull() != (F.size(current) == 0)
         is_change = comes_or_goes | F.exists(current, lambda attributes: _conflict(attributes, cut))
-        return F.when(
-            is_change, F.array_append(changes, F.struct(day.alias("day"), cut.alias("cut")))
-        ).otherwise(changes)
+        change = F.struct(day.alias("day"), cut.alias("cut"))
+        return F.when(is_change, F.array_append(changes, change)).otherwise(changes)
 
     no_changes = F.array().cast(f"array<{listed.schema['listed'].dataType.simpleString()}>")
     return terminals.select(ID, F.inline(F.aggregate(F.lit(days), no_changes, apply_cut)))
@@ -177,8 +177,7 @@ def _legacy_changes(current: DataFrame, cut: DataFrame) -> DataFrame:
         "changed": conflicting.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))),
         "deleted": absent_from(current, cut, [ID]),
     }
-    labelled = [rows.select(*TERMINAL_FILE.names, F.lit(kind).alias("change_type")) for kind, rows in kinds.items()]
-    return reduce(DataFrame.union, labelled)
+    return labelled_union(kinds, "change_type", TERMINAL_FILE.names)
 
 
 def repaired(history: DataFrame) -> DataFrame:

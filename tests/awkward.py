@@ -119,9 +119,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             (dice.choice([card, f" {card} "]), dice.dirty(f"A{dice.randrange(10)}")) for card in CARDS + CARDS[:4]
         ],
         "bank_accounts": [
-            (
-                f"A{number % 9}", dice.choice([None, OPEN_END, dice.day()]), dice.dirty(str(number % 7))
-            ) for number in range(12)
+            (f"A{number % 9}", dice.choice([None, OPEN_END, dice.day()]), dice.dirty(str(number % 7)))
+            for number in range(12)
         ],
         "bank_clients": list(_clients(dice)),
     }

@@ -146,9 +146,8 @@ def test_a_repair_keeps_the_old_history_and_is_stable(warehouse_with):
     warehouse = warehouse_with(terminal_history=damaged)
     maintenance.repair_terminals(warehouse)
     maintenance.repair_terminals(warehouse)
-    assert [
-        bag(warehouse.terminals.read(version=number)) for number in range(3)
-    ] == [bag(damaged), bag(sound), bag(sound)]
+    versions = [bag(warehouse.terminals.read(version=number)) for number in range(3)]
+    assert versions == [bag(damaged), bag(sound), bag(sound)]
 
 
 def test_deduplication_accounts_for_every_row(awkward, folder):
