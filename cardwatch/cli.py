@@ -42,7 +42,7 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DailyJob:
     settings = RuleSettings(
         args.guessing_minutes, args.guessing_rejections, args.city_minutes, args.stay_blocked, args.one_day_only
     )
-    return DailyJob(warehouse, source, read_holders(extract), settings)
+    return DailyJob(warehouse, source, read_holders(extract), settings, args.legacy_terminals)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,6 +114,7 @@ def _job_options() -> argparse.ArgumentParser:
     options.add_argument("--city-minutes", type=_minutes, default=DEFAULT_SETTINGS.city_window)
     options.add_argument("--stay-blocked", action="store_true", help="alert on listed passports on later days too")
     options.add_argument("--one-day-only", action="store_true", help="don't report on days after the business date")
+    options.add_argument("--legacy-terminals", action="store_true", help="merge terminals as the old warehouse does")
     return options
 
 

@@ -93,4 +93,4 @@ def stream_blacklist_match(spark: SparkSession, data_dir: str, out_dir: str | No
     """Match arriving operations with arriving blacklist entries, so that a late listing still flags its day."""
     extract, folder = Extract(spark, data_dir), output_folder(spark, out_dir) / "blacklist_stream"
     arrivals = both_feeds(extract.stream("transaction_feed"), extract.stream("blacklist_feed"))
-    return follow(arrivals, BlacklistMatcher(folder, read_holders(extract)))
+    return follow(arrivals, BlacklistMatcher(folder, materialize(read_holders(extract))))

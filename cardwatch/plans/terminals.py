@@ -12,7 +12,7 @@ from cardwatch.sources.extract import Extract
 from cardwatch.sources.feeds import TERMINALS, Delivery, FeedTables
 from cardwatch.warehouse.loads import store_terminals
 from cardwatch.warehouse.maintenance import repair_terminals
-from cardwatch.warehouse.terminals import compare_cut, merge_cuts_legacy
+from cardwatch.warehouse.terminals import compare_cut
 
 
 def load_terminals(spark: SparkSession, data_dir: str, day: date = LOAD_DAY, out_dir: str | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def load_terminals_legacy(
     """Merge the list of `day` as the old warehouse does, to reconcile a migration; return the whole history."""
     extract = Extract(spark, data_dir)
     warehouse = opened_warehouse(extract, out_dir)
-    store_terminals(warehouse, Delivery(FeedTables(extract).read(TERMINALS, [day])), merge_cuts_legacy)
+    store_terminals(warehouse, Delivery(FeedTables(extract).read(TERMINALS, [day])), legacy=True)
     return warehouse.terminals.read()
 
 

@@ -1,5 +1,6 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 SCRATCH_PREFIX = "cardwatch-scratch-"
 
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
@@ -29,7 +32,11 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def output_folder(spark: SparkSession, path: str | None = None) -> Location:
     """Where a job keeps what it writes: `path`, or else a new folder in the shared one."""
-    return Location(spark, path) if path else shared_folder(spark) / f"cardwatch-output-{uuid.uuid4().hex}"
+    if path:
+        return Location(spark, path)
+    folder = shared_folder(spark) / f"cardwatch-output-{uuid.uuid4().hex}"
+    log.info("no output folder was named; writing to %s", folder.path)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

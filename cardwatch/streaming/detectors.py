@@ -129,10 +129,11 @@ class SessionTracker:
     def _within_reach(self, events: DataFrame) -> DataFrame:
         """The stored sessions that the events could extend or fuse."""
         since, until = F.min("first_dt") - F.lit(self.gap), F.max("last_dt") + F.lit(self.gap)
-        (first_day,) = events.select(since.cast("date")).first()
+        (first_day,) = events.select(F.unix_date(since.cast("date"))).first()
         stretches = events.groupBy("card_num").agg(since.alias("since"), until.alias("until"))
         touches = (F.col("last_dt") >= F.col("since")) & (F.col("first_dt") <= F.col("until"))
-        return look_up(self.sessions.read(F.col("day") >= first_day), stretches, ["card_num"], "left_semi", touches)
+        recent = self.sessions.read(F.unix_date("day") >= first_day)
+        return look_up(recent, stretches, ["card_num"], "left_semi", touches)
 
 
 class DocumentDetector:

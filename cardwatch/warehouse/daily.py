@@ -4,7 +4,6 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
-from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -12,10 +11,10 @@ from pyspark.sql import DataFrame
 from cardwatch.rules.report import DEFAULT_SETTINGS, RuleSettings
 from cardwatch.session import side_by_side
 from cardwatch.sources.export import export_alerts
-from cardwatch.sources.feeds import TRANSACTIONS, FeedSource
+from cardwatch.sources.feeds import BLACKLIST, TERMINALS, TRANSACTIONS, FeedSource
 from cardwatch.sources.scratch import materialize, scratch_scope
 from cardwatch.warehouse.ledger import Ledger
-from cardwatch.warehouse.loads import LOADS, store_transactions
+from cardwatch.warehouse.loads import store_blacklist, store_terminals, store_transactions
 from cardwatch.warehouse.mart import add_report
 from cardwatch.warehouse.store import Warehouse
 
@@ -43,6 +42,7 @@ class DailyJob:
     source: FeedSource
     holders: DataFrame
     settings: RuleSettings = DEFAULT_SETTINGS
+    legacy_terminals: bool = False
 
     def run(
         self, day: date | None = None, export: bool = True, stop_after: Literal["transactions", "mart"] | None = None
@@ -55,8 +55,12 @@ class DailyJob:
             if stop_after == "transactions":
                 store_transactions(self.warehouse, files[TRANSACTIONS])
                 raise RunStopped(f"{day}: stopped after the transactions")
-            loads = [partial(load, self.warehouse, files[feed]) for feed, load in LOADS.items()]
-            side_by_side(self.warehouse.spark, *loads)
+            side_by_side(
+                self.warehouse.spark,
+                lambda: store_transactions(self.warehouse, files[TRANSACTIONS]),
+                lambda: store_blacklist(self.warehouse, files[BLACKLIST]),
+                lambda: store_terminals(self.warehouse, files[TERMINALS], self.legacy_terminals),
+            )
             add_report(self.warehouse, self.holders, day, self.settings, copy_recent=True)
             if stop_after == "mart":
                 raise RunStopped(f"{day}: stopped after the mart")

@@ -6,19 +6,19 @@ not even rows without a key. A date without rows changes nothing.
 """
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.session import side_by_side
-from cardwatch.sources.feeds import BLACKLIST, TERMINALS, TRANSACTIONS, Delivery, Feed, with_file_name
+from cardwatch.sources.feeds import BLACKLIST, TRANSACTIONS, Delivery, Feed, with_file_name
 from cardwatch.sources.table import Table
 from cardwatch.warehouse.cleaning import judge_blacklist, judge_transactions
 from cardwatch.warehouse.inserts import unseen
 from cardwatch.warehouse.store import Warehouse
-from cardwatch.warehouse.terminals import merge_cuts
+from cardwatch.warehouse.terminals import merge_cuts, merge_cuts_legacy
 
 log = logging.getLogger(__name__)
 
@@ -70,17 +70,13 @@ def store_blacklist(warehouse: Warehouse, files: Delivery) -> None:
     _sort_out(warehouse, BLACKLIST, files, warehouse.blacklist, "passport_num")
 
 
-def store_terminals(
-    warehouse: Warehouse,
-    files: Delivery,
-    merge: Callable[[DataFrame, DataFrame, Sequence[date]], DataFrame] = merge_cuts,
-) -> None:
-    """Merge the full terminal lists in date order, and publish the resulting history in one commit."""
-    table = warehouse.terminals
+def store_terminals(warehouse: Warehouse, files: Delivery, legacy: bool = False) -> None:
+    """Merge the full terminal lists in date order, and publish the resulting history in one commit.
+
+    `legacy` reproduces the faults of the old warehouse, for running the two side by side in a migration.
+    """
+    table, merge = warehouse.terminals, merge_cuts_legacy if legacy else merge_cuts
     if pending := pending_days(table, files.days):
         if str(pending[0]) < (latest := max(table.labels(), default="")):
             raise OutdatedCut(f"the terminal list of {pending[0]} is older than that of {latest}, which is applied")
         table.replace(merge(table.read(), files.rows, pending), *map(str, pending))
-
-
-LOADS = {TRANSACTIONS: store_transactions, BLACKLIST: store_blacklist, TERMINALS: store_terminals}

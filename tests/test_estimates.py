@@ -151,6 +151,13 @@ def test_fraud_scores_know_nothing_of_the_future(spark, awkward, folder):
     assert Counter() < early_scores < bag(scores)
 
 
+@pytest.mark.parametrize(("known", "score"), [("false", 0.5), ("verdict = 0", 0.0)])
+def test_every_operation_gets_a_score_even_with_no_fraud_to_learn_from(awkward, folder, known, score):
+    verdicts = latest_verdicts(awkward["case_reviews"]).where(known)
+    scored = fraud_score.train_and_score(awkward["fact_transactions"], verdicts, HOLDOUT_DAY, folder)
+    assert {row.score for row in scored.collect()} == {score}
+
+
 def test_segments_explain_half_the_variance_and_are_saved(spark, sample_dir, tmp_path):
     segmented = estimates.card_behaviour_segments(spark, sample_dir, out_dir=str(tmp_path))
     habits = """SELECT card_num, avg(ln(1 + abs(amt))), avg(coalesce(oper_type IN ('WITHDRAW', 'DEPOSIT'), false)::INT),

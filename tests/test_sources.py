@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.schemas import LONG, MART, OPERATION, declare
+from cardwatch.session import side_by_side
 from cardwatch.sources import export
 from cardwatch.sources.feeds import BLACKLIST, TERMINALS, TRANSACTIONS, Inbox
+from cardwatch.sources.files import Location
 from cardwatch.sources.literals import literal_rows
-from cardwatch.sources.scratch import shared_folder
+from cardwatch.sources.scratch import materialize, scratch_scope, shared_folder
 from cardwatch.sources.table import Table
 from tests.support import DAY, at, bag, march, operation, settings, table, write_part
 
@@ -35,7 +37,7 @@ def test_commits_add_or_replace_and_old_versions_stay_readable(spark, folder):
     assert (numbers.version(), numbers.labels()) == (3, {"first", "second"})
 
 
-def test_a_failed_write_leaves_nothing_behind(spark, folder, tmp_path):
+def test_a_failed_write_leaves_nothing_behind(spark, folder):
     numbers = Table(folder, NUMBERS)
     failing = spark.range(0, 100, numPartitions=4).selectExpr("if(id = 99, raise_error('made to fail'), id) AS id")
     with pytest.raises(Exception, match="made to fail"):
@@ -79,6 +81,16 @@ def test_opening_rows_are_read_in_place_and_days_can_be_picked(spark, folder, tm
         Table(folder / "facts", NUMBERS).create()
 
 
+def test_a_scratch_scope_clears_its_own_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = side_by_side(spark, lambda: materialize(outside))
+        file = Location(spark, inside.inputFiles()[0])
+        assert file.exists()
+    assert not file.exists()
+    assert numbers_in(outside) == [0, 1, 2]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
