@@ -67,7 +67,7 @@ def hits_from_damage(
     surroundings = materialize(rows_near(operations, hits, ["card_num"], "trans_date", window))
     lasting = city_hits(surroundings, materialize(repaired(history)), day, window)
     vanishing = absent_from(hits, lasting, OPERATION.names, nulls_match=True)
-    return with_cities(vanishing, history).groupBy(*OPERATION.names).agg(F.count_distinct("city").alias("own_cities"))
+    return with_cities(vanishing, history).groupBy(*OPERATION.names).agg(F.count("city").alias("own_cities"))
 
 
 def precision_and_recall(operations: DataFrame, hits: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def unscreened_operations(operations: DataFrame, history: DataFrame, holders: Da
     located = (
         with_cities(terminal_days, history, time="day", how="left")
         .groupBy(*terminal_days.columns)
-        .agg((F.count("city") == 0).alias("no_city"), has_several("city").alias("many_cities"))
+        .agg(F.count("city").alias("cities"))
     )
     known_cards = holders.select("card_num").distinct()
     strangers = look_up(dated, known_cards, ["card_num"], "left_anti", salt_by="trans_date")
@@ -106,8 +106,8 @@ def unscreened_operations(operations: DataFrame, history: DataFrame, holders: Da
         .agg(
             F.sum("ops").alias("ops"),
             F.count_if("no_holder").alias("no_holder_ops"),
-            F.sum(F.when(F.col("no_city"), F.col("ops")).otherwise(0)).alias("no_city_ops"),
-            F.sum(F.when(F.col("many_cities"), F.col("ops")).otherwise(0)).alias("many_city_ops"),
+            F.sum(F.when(F.col("cities") == 0, F.col("ops")).otherwise(0)).alias("no_city_ops"),
+            F.sum(F.when(F.col("cities") > 1, F.col("ops")).otherwise(0)).alias("many_city_ops"),
             amount_where(F.col("no_holder")).alias("no_holder_amt"),
         )
     )

@@ -77,7 +77,6 @@ def riskiest_terminals(operations: DataFrame, hits: DataFrame, history: DataFram
     ranking = Window.partitionBy("terminal_city").orderBy(F.desc("hits"), "ops", "terminal")
     return (
         with_cities(terminal_days, history, time="day")
-        .distinct()
         .groupBy(F.col("city").alias("terminal_city"), "terminal")
         .agg(F.sum("ops").alias("ops"), F.sum("hits").alias("hits"))
         .where(F.col("hits") > 0)

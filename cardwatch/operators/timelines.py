@@ -1,4 +1,4 @@
-"""Turning overlapping versions of an entity into one unambiguous time line."""
+"""Turning the overlapping versions of an entity, `effective_from` to `effective_to`, into disjoint ones."""
 
 from collections.abc import Sequence
 
@@ -11,32 +11,82 @@ def covers(day: Column) -> Column:
     return day.between(F.col("effective_from"), F.col("effective_to"))
 
 
+def unbroken_spans(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's longest runs of covered days: versions that overlap or touch become one."""
+    start, end = F.col("effective_from"), F.col("effective_to")
+    by_start = Window.partitionBy(*keys).orderBy(start)
+    covered_to = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        versions.where(start <= end)
+        .groupBy(*keys, start)
+        .agg(F.max(end).alias("effective_to"))
+        .withColumn("after_gap", start > F.date_add(covered_to, 1))
+        .withColumn("run", F.count_if("after_gap").over(by_start))
+        .groupBy(*keys, "run")
+        .agg(F.min(start).alias("effective_from"), F.max(end).alias("effective_to"))
+        .drop("run")
+    )
+
+
 def flatten_versions(versions: DataFrame, key: str, state: Sequence[str]) -> DataFrame:
     """Disjoint versions per key, with equal neighbours merged and uncovered days left uncovered.
 
-    On each day the version that began last wins, and among those the greatest `state`. The winner
-    can change only where a version begins or ends, so only those days are examined. Versions with
-    equal dates are reduced first: a key's work depends on its distinct dates, not on its rows.
+    On each day the version that began last wins, and among those the greatest `state`.
     """
-    spans = (
-        versions.where(F.col(key).isNotNull() & (F.col("effective_from") <= F.col("effective_to")))
-        .groupBy(key, "effective_from", "effective_to")
-        .agg(F.max(F.struct(*state)).alias("state"))
-        .repartition(key)
-    )
-    ends = F.array("effective_from", F.date_add("effective_to", 1))
-    turning_days = spans.select(key, F.explode(ends).alias("day")).distinct()
-    in_force = (F.col(key) == F.col("_owner")) & covers(F.col("day"))
-    winners = (
-        turning_days.join(spans.withColumnRenamed(key, "_owner"), in_force, "left")
-        .groupBy(key, "day")
-        .agg(F.max(F.struct("effective_from", "state"))["state"].alias("state"))
-    )
+    sound = versions.where(F.col(key).isNotNull() & (F.col("effective_from") <= F.col("effective_to")))
+    claims = sound.withColumn("claim", F.struct("effective_from", F.struct(*state).alias("state")))
     by_day = Window.partitionBy(key).orderBy("day")
     return (
-        winners.withColumn("continues", F.col("state").eqNullSafe(F.lag("state").over(by_day)))
+        _greatest_claims(claims, key)
+        .select(key, "day", "claim.state")
+        .withColumn("continues", F.col("state").eqNullSafe(F.lag("state").over(by_day)))
         .where(~F.col("continues"))
         .withColumn("effective_to", F.date_sub(F.lead("day").over(by_day), 1))
         .where(F.col("state").isNotNull())
         .select(key, "state.*", F.col("day").alias("effective_from"), "effective_to")
     )
+
+
+def _greatest_claims(versions: DataFrame, key: str) -> DataFrame:
+    """The greatest `claim` in force, or null, on each `day` on which that can change.
+
+    Pairing days with versions would be quadratic in a long history, so this works like an interval
+    tree. Level n cuts the calendar into blocks of 2**n days. At the highest bit in which its start and
+    its end differ, a version covers the tail of an even block and the head of the next, odd one. A
+    running maximum, forwards through even blocks and backwards through odd ones, therefore carries a
+    claim from its two ends to all days between. A key has at most two rows per day and level.
+    """
+    start, end = F.col("effective_from"), F.date_add("effective_to", 1)
+    own_level = F.length(F.bin(_day_number(start).bitwiseXOR(_day_number(end)))) - 1
+    ends = (
+        versions.withColumn("day", F.explode(F.array(start, end)))
+        .groupBy(key, "day", own_level.alias("own_level"))
+        .agg(F.max("claim").alias("claim"))
+    )
+
+    # Each day takes part at every level that its key uses, but brings a claim only to that claim's own.
+    by_day = Window.partitionBy(key).orderBy("day")
+    whole_key = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    all_levels = F.collect_set("own_level").over(whole_key)
+    levels = F.when(F.lag("day").over(by_day) == F.col("day"), F.array("own_level")).otherwise(all_levels)
+    levelled = (
+        ends.withColumn("levels", levels)
+        .withColumn("level", F.explode("levels"))
+        .withColumn("claim", F.when(F.col("level") == F.col("own_level"), F.col("claim")))
+    )
+
+    number = _day_number(F.col("day"))
+    block = F.call_function("shiftright", number, F.col("level"))
+    forwards = block % 2 == 0
+    inwards = Window.partitionBy(key, "level", block).orderBy(F.when(forwards, number).otherwise(-number))
+    carried = F.max("claim").over(inwards.rangeBetween(Window.unboundedPreceding, -1))
+    return (
+        levelled.withColumn("claim", F.greatest(carried, F.when(forwards, F.col("claim"))))
+        .groupBy(key, "day")
+        .agg(F.max("claim").alias("claim"))
+    )
+
+
+def _day_number(day: Column) -> Column:
+    """Consecutive numbers for all days, none of them negative."""
+    return F.unix_date(day) + 2**31

@@ -39,7 +39,7 @@ def with_city(operations: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def sightings(operations: DataFrame, history: DataFrame) -> DataFrame:
-    """Pair each operation with each non-null `city` of its terminal. Overlaps may repeat a pair."""
+    """Pair each operation once with each non-null `city` of its terminal."""
     return _look_up_versions(operations, _stays(history), "inner").drop(*VALIDITY)
 
 
@@ -53,12 +53,8 @@ def _live(history: DataFrame) -> DataFrame:
 
 
 def _stays(history: DataFrame) -> DataFrame:
-    return (
-        _live(history)
-        .where(F.col("terminal_city").isNotNull())
-        .groupBy("terminal", F.col("terminal_city").alias("city"), "effective_from")
-        .agg(F.max("effective_to").alias("effective_to"))
-    )
+    located = _live(history).withColumnRenamed("terminal_city", "city").dropna(subset=["terminal", "city"])
+    return unbroken_spans(located, ["terminal", "city"])
 
 
 def _look_up_versions(operations: DataFrame, versions: DataFrame, how: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import look_up, skew_join
 from cardwatch.operators.lookback import Lookback
+from cardwatch.operators.timelines import flatten_versions
 from cardwatch.plans import rules
 from tests.support import settings
 
@@ -65,6 +66,26 @@ def test_a_lookback_spreads_a_hot_key_over_its_slices(spark, skewed):
         assert largest_share(counted) < 2 / 32
 
 
+def test_a_terminal_with_a_vast_tangled_history_is_flattened_without_pairing(spark, capsys):
+    versions = spark.range(20_000).selectExpr(
+        "'hot' AS terminal",
+        "id AS state",
+        "date_from_unix_date(pmod(hash(id), 3000) - 1500) AS effective_from",
+        "effective_from + pmod(hash(id, 1), if(id % 50 = 0, 3000, 3)) AS effective_to",
+    )
+    flattened = flatten_versions(versions, "terminal", ["state"])
+    assert "Join" not in final_plan(flattened, capsys)
+
+    def painted(rows):
+        return {
+            day: row.state
+            for row in rows.orderBy("effective_from", "state").collect()
+            for day in range(row.effective_from.toordinal(), row.effective_to.toordinal() + 1)
+        }
+
+    assert painted(flattened) == painted(versions)
+
+
 def test_operations_are_not_shuffled_to_meet_details_that_prove_small(spark, skewed, capsys):
     busy_cards = skewed.groupBy("card_num").count().where("count > 1000")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
