@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.times import day_of
 from cardwatch.operators.joins import look_up, skew_join
-from cardwatch.operators.timelines import covers, flatten_versions
+from cardwatch.operators.timelines import covers, flatten_versions, unbroken_spans
 from cardwatch.schemas import TERMINAL_FILE
 
 VALIDITY = ["effective_from", "effective_to"]
