@@ -27,7 +27,7 @@ def turnover(operations: DataFrame, history: DataFrame) -> DataFrame:
     located = with_city(operations, history).withColumn("day", day_of("trans_date"))
     per_card = located.groupBy(*levels, "card_num").agg(*totals)
     # A row of no weight, so that there is a grand total even without operations.
-    nothing = operations.limit(0).agg(*totals)
+    nothing = operations.where("false").agg(*totals)
     return (
         per_card.unionByName(nothing, allowMissingColumns=True)
         .rollup(*levels)

@@ -114,29 +114,31 @@ def _signatures(records: DataFrame, rules: list[MatchRule]) -> DataFrame:
         for rule in rules
     ]
     contested = _shared(records.select("client_id", F.inline(F.array(*blocks))).dropna(), "block")
-    variants = contested.repartition("client_id").withColumn(
-        "variant", F.explode(one_error_variants(F.col("spelling")))
-    )
-    return variants.select(
-        "client_id", "match_rule", "confidence", F.concat_ws("|", "block", "variant").alias("identifier")
-    )
+    identifier = F.concat_ws("|", "block", "variant").alias("identifier")
+    variants = with_variants(contested.repartition("client_id"), "spelling")
+    return variants.select("client_id", "match_rule", "confidence", identifier)
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
     return found_in(rows, rows.groupBy(key).agg(has_several("client_id").alias("shared")).where("shared"), [key])
 
 
-def one_error_variants(word: Column) -> Column:
-    """Patterns that two words share exactly if one changed, added or swapped letter separates them."""
-    length = F.length(word)
-
-    def around(place: Column, middle: Column, replaced: int) -> Column:
-        pattern = F.concat(F.left(word, place), middle, F.substr(word, place + 1 + replaced))
-        return F.when(place + replaced <= length, pattern)
+def with_variants(rows: DataFrame, word: str) -> DataFrame:
+    """One row per `variant` of a word. Two words share one exactly if at most one typing error separates them.
 
-    def at(place: Column) -> Column:
-        one, other = F.substr(word, place + 1, F.lit(1)), F.substr(word, place + 2, F.lit(1))
-        either_order = F.concat(F.lit("~"), F.least(one, other), F.greatest(one, other))
-        return F.array(around(place, F.lit("?"), 0), around(place, F.lit("?"), 1), around(place, either_order, 2))
-
-    return F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), length), at)))
+    An error is a changed letter, an added one, or two neighbours swapped.
+    """
+    place = F.col("place")
+    one, other = F.substr(word, place + 1, F.lit(1)), F.substr(word, place + 2, F.lit(1))
+    any_letter, either_order = F.lit("?"), F.concat(F.lit("~"), F.least(one, other), F.greatest(one, other))
+
+    def replacing(letters: int, stand_in: Column) -> Column:
+        pattern = F.concat(F.left(word, place), stand_in, F.substr(word, place + 1 + letters))
+        return F.when(place + letters <= F.length(word), pattern)
+
+    variants = F.array(replacing(0, any_letter), replacing(1, any_letter), replacing(2, either_order))
+    return (
+        rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(word))))
+        .select(*rows.columns, F.explode(variants).alias("variant"))
+        .where(F.col("variant").isNotNull())
+    )

@@ -77,7 +77,7 @@ def late_alert_recovery(spark: SparkSession, data_dir: str, out_dir: str | None
     extract = Extract(spark, data_dir)
     job, days = _job(extract, opened_warehouse(extract, out_dir)), planned_days(extract["load_plan"])
     job.catch_up(days)
-    return recover_alerts(job.warehouse, job.holders, days[0]) if days else job.warehouse.mart.read().limit(0)
+    return recover_alerts(job.warehouse, job.holders, days[0]) if days else job.warehouse.mart.read().where("false")
 
 
 def fraud_report(spark: SparkSession, data_dir: str, day: date = REPORT_DAY, out_dir: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from cardwatch.warehouse.maintenance import deduplicate_transactions, merge_corr
 
 def loaded_rows(table: Table) -> DataFrame:
     """The rows of a fact table that came from a feed file, not from its opening state."""
-    return table.read().where(F.col("feed_date").isNotNull())
+    return table.read(opening_rows=False).where(F.col("feed_date").isNotNull())
 
 
 def load_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

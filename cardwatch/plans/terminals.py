@@ -53,7 +53,7 @@ def terminal_cut_diff(spark: SparkSession, data_dir: str, day: date = LOAD_DAY)
     extract = Extract(spark, data_dir)
     cut = FeedTables(extract).read(TERMINALS, [day])
     differences = compare_cut(extract["terminal_history"], cut, day)
-    return differences.limit(0) if cut.isEmpty() else differences
+    return differences.where("false") if cut.isEmpty() else differences
 
 
 def terminals_as_of(spark: SparkSession, data_dir: str, day: date = MID_MONTH) -> DataFrame:

@@ -57,16 +57,17 @@ class Table:
         """The labels of all commits, replaced ones included."""
         return {path.split(LABEL_MARK, 1)[1] for path in self.folder.find(f"commit=*/{LABEL_MARK}*")}
 
-    def read(self, days: Column | None = None, version: int | None = None) -> DataFrame:
+    def read(self, days: Column | None = None, version: int | None = None, opening_rows: bool = True) -> DataFrame:
         """The rows now, or as they were after `version` commits. Later commits don't affect the result.
 
-        `days` is a condition on the column `day`; other partitions are not read.
+        `days` is a condition on the column `day`; other partitions are not read. Without
+        `opening_rows`, only what the commits wrote is read.
         """
         commits = self._commits()[:version]
         replacing = {path.split("/")[0] for path in self.folder.find(f"commit=*/{REPLACES_MARK}")}
         start = max(replacing.intersection(commits), default="")
         rows = self._scan(self.folder, [commit for commit in commits if commit >= start])
-        if not start and (path := self._definition().get("opening_rows")):
+        if opening_rows and not start and (path := self._definition().get("opening_rows")):
             rows = rows.unionByName(self._with_day(self.folder.spark.read.schema(self.schema).parquet(path)))
         return (rows if days is None else rows.where(days)).select(*self.schema.names)
 

@@ -30,32 +30,34 @@ def deduplicate_transactions(warehouse: Warehouse) -> DataFrame:
     """Leave one row per operation in the fact table, and return them with the `copies` they stand for.
 
     Of the rows with one id, the earliest stays, then the least in the other columns, nulls last.
-    Rows without an id are the same operation only if they are equal throughout.
+    Rows without an id are the same operation only if they are equal throughout. The ids alone tell
+    which rows have rivals, so only those few are grouped with all their columns.
     """
     table = warehouse.transactions
-    stored = table.read()
-    contents = table.schema.names[1:]
+    stored, contents = table.read(), table.schema.names[1:]
+    repeated = materialize(stored.groupBy("trans_id").count().where(F.col("count") > 1).select("trans_id"))
+    unique, rivals = [
+        look_up(stored, repeated, ["trans_id"], how, nulls_match=True) for how in ("left_anti", "left_semi")
+    ]
+    variants = materialize(rivals.groupBy(*table.schema.names).agg(F.count("*").alias("copies")))
+
     nulls_last = F.struct(*[part for name in contents for part in (F.col(name).isNull(), F.col(name))])
     content_if_no_id = F.when(F.col("trans_id").isNull(), F.struct(*OPERATION.names))
-    kept = materialize(
-        stored.groupBy("trans_id", content_if_no_id)
-        .agg(F.min(nulls_last).alias("row"), F.count("*").alias("copies"))
+    kept = (
+        variants.groupBy("trans_id", content_if_no_id)
+        .agg(F.min(nulls_last).alias("row"), F.sum("copies").alias("copies"))
         .select("trans_id", *[f"row.{name}" for name in contents], "copies")
     )
-
-    survivors = kept.where(F.col("copies") > 1)
-    contested = found_in(stored, survivors, ["trans_id"], nulls_match=True)
-    one_of_each = kept.where((F.col("copies") > 1) | F.col("trans_id").isNull())
     removed = (
-        contested.select(*OPERATION.names, F.lit(1).alias("copies"))
-        .union(one_of_each.select(*OPERATION.names, F.lit(-1)))
+        variants.union(kept.withColumn("copies", F.lit(-1)))
         .groupBy(*OPERATION.names)
         .agg(F.sum("copies").alias("copies"))
         .where(F.col("copies") > 0)
     )
     removed_transactions(warehouse).append(removed, f"from_version_{table.version()}")
-    table.replace(kept)
-    return kept.drop("feed_date")
+    table.replace(unique.union(kept.drop("copies")))
+    counted = look_up(table.read(), kept, OPERATION.names, "left", nulls_match=True)
+    return counted.select(*OPERATION.names, "copies").fillna({"copies": 1})
 
 
 def merge_corrections(warehouse: Warehouse, files: Delivery) -> DataFrame:

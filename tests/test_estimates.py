@@ -16,7 +16,7 @@ from cardwatch.analytics.sketches import busiest_cards
 from cardwatch.analytics.verdicts import latest_verdicts
 from cardwatch.models import fraud_score
 from cardwatch.models.anomalies import anomaly_scores
-from cardwatch.models.duplicates import duplicate_clients, one_error_variants
+from cardwatch.models.duplicates import duplicate_clients, with_variants
 from cardwatch.models.segments import FEATURES, segment_cards
 from cardwatch.models.volume_forecast import forecast_week
 from cardwatch.plans import estimates
@@ -234,8 +234,8 @@ def test_anomaly_scores_rank_verdicts_that_they_never_saw(spark, sample_dir):
 
 def test_words_share_a_variant_exactly_if_one_error_separates_them(spark):
     words = ["".join(letters) for length in range(5) for letters in product("абв", repeat=length)]
-    frame = literal_rows(spark, zip(words), declare(word=TEXT))
-    variants = {word: set(found) for word, found in frame.select("word", one_error_variants(F.col("word"))).collect()}
+    spelled = with_variants(literal_rows(spark, zip(words), declare(word=TEXT)), "word")
+    variants = {word: set(found) for word, found in spelled.groupBy("word").agg(F.collect_set("variant")).collect()}
     for word in words:
         splits = [(word[:place], word[place:]) for place in range(len(word) + 1)]
         edits = {left + letter + right[skip:] for left, right in splits for letter in ["", *"абв"] for skip in (0, 1)}

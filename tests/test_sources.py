@@ -76,6 +76,7 @@ def test_opening_rows_are_read_in_place_and_days_can_be_picked(spark, folder, tm
     reopened = Table(folder / "facts", OPERATION, "trans_date").create()
     reopened.append(table(spark, "fact_transactions", added))
     assert bag(reopened.read()) == bag(opening + added)
+    assert bag(reopened.read(opening_rows=False)) == bag(added)
     assert bag(reopened.read(F.col("day") == DAY)) == bag([opening[1], added[0]])
     with pytest.raises(ValueError, match="holds"):
         Table(folder / "facts", NUMBERS).create()
