@@ -118,6 +118,7 @@ def quality(scored: DataFrame) -> DataFrame:
     frauds, genuine = judged.select(F.count_if(F.col("verdict") == 1), F.count_if(F.col("verdict") == 0)).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="verdict")
     area = evaluator.evaluate(judged) if frauds and genuine else None
+    log.info("area under ROC on %d held-out frauds and %d genuine operations: %s", frauds, genuine, area)
     return literal_rows(scored.sparkSession, [(frauds, genuine, area)], QUALITY)
 
 

@@ -12,7 +12,7 @@ from cardwatch.sources.extract import Extract
 from cardwatch.sources.feeds import TERMINALS, Delivery, FeedTables
 from cardwatch.warehouse.loads import store_terminals
 from cardwatch.warehouse.maintenance import repair_terminals
-from cardwatch.warehouse.terminals import compare_cut
+from cardwatch.warehouse.terminals import churn_per_cut, compare_cut
 
 
 def load_terminals(spark: SparkSession, data_dir: str, day: date = LOAD_DAY, out_dir: str | None = None) -> DataFrame:
@@ -56,6 +56,13 @@ def terminal_cut_diff(spark: SparkSession, data_dir: str, day: date = LOAD_DAY)
     return differences.where("false") if cut.isEmpty() else differences
 
 
+def terminal_feed_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many terminals each waiting list would open and delete, to catch a truncated file before it is loaded."""
+    extract = Extract(spark, data_dir)
+    files = Delivery(extract["terminal_feed"])
+    return churn_per_cut(extract["terminal_history"], files.rows, files.days)
+
+
 def terminals_as_of(spark: SparkSession, data_dir: str, day: date = MID_MONTH) -> DataFrame:
     """The terminals in service on `day`, with the attributes that they had then."""
     return in_service(Extract(spark, data_dir)["terminal_history"], day)

@@ -56,10 +56,21 @@ MERGED_HISTORY = merged(LOAD_DAY)
 TERMINALS_AFTER_LOAD = in_service(LOAD_DAY, f"({MERGED_HISTORY})")
 TERMINALS_IN_SERVICE = in_service(MID_MONTH)
 
-BACKFILLED_HISTORY = (
-    "WITH history_0 AS (FROM terminal_history)"
-    + "".join(f", history_{n + 1} AS MATERIALIZED ({merged(day, f'history_{n}')})" for n, day in enumerate(LOAD_WEEK))
-    + f" FROM history_{len(LOAD_WEEK)}"
+_HISTORY_BY_DAY = "WITH history_0 AS (FROM terminal_history)" + "".join(
+    f", history_{done + 1} AS MATERIALIZED ({merged(day, f'history_{done}')})" for done, day in enumerate(LOAD_WEEK)
+)
+BACKFILLED_HISTORY = f"{_HISTORY_BY_DAY} FROM history_{len(LOAD_WEEK)}"
+
+CHURN_PER_CUT = _HISTORY_BY_DAY + " UNION ALL ".join(
+    f"""
+    FROM (WITH {_changes(day, f"history_{done}")}
+          SELECT DATE '{day}' AS feed_date, (SELECT count(*) FROM cut) AS listed,
+                 count(*) FILTER (change_type <> 'deleted') AS opened,
+                 count(*) FILTER (change_type = 'deleted') AS deleted
+          FROM changes HAVING EXISTS (FROM listed))
+    SELECT *, deleted / nullif(listed + deleted, 0) AS deleted_share
+    """
+    for done, day in enumerate(LOAD_WEEK)
 )
 
 LEGACY_MERGED_HISTORY = f"""

@@ -103,7 +103,8 @@ class Inbox:
     """A folder of daily files. A large delivery may be a folder of parts under the file's name.
 
     Text files are split between tasks. If quoted values may hold line breaks, set `line_breaks`;
-    each part is then read by one task.
+    each part is then read by one task. Fields bind by position: missing ones are null, and further
+    ones are ignored.
     """
 
     def __init__(self, folder: Location, line_breaks: bool = False):

@@ -151,6 +151,24 @@ def compare_cut(history: DataFrame, raw_cut: DataFrame, day: date) -> DataFrame:
     )
 
 
+def churn_per_cut(history: DataFrame, raw: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Per cut, the terminals `listed`, those of them `opened` anew or changed, and those `deleted`.
+
+    A truncated file looks like any other and silently blinds the city rule. It stands out here by its
+    `deleted_share` of all terminals listed or deleted.
+    """
+    outcomes = raw.select("feed_date", F.lit("file").alias("outcome")).distinct()
+    if days:
+        change = F.when(F.col("cut").isNull(), "deleted").otherwise("opened")
+        changes = _changes(history, raw, sorted(days)).select("day", change)
+        outcomes = outcomes.union(changes).union(_listed(raw).select("feed_date", F.lit("listed")))
+    return (
+        outcomes.groupBy("feed_date")
+        .agg(*[F.count_if(F.col("outcome") == name).alias(name) for name in ("listed", "opened", "deleted")])
+        .withColumn("deleted_share", F.try_divide("deleted", F.col("listed") + F.col("deleted")))
+    )
+
+
 def merge_cuts_legacy(history: DataFrame, raw: DataFrame, days: Sequence[date]) -> DataFrame:
     """The history as the old warehouse would leave it, for reconciling a migration only.
 
