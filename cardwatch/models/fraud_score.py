@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 QUALITY = declare(frauds=LONG, genuine=LONG, area_under_roc=DoubleType())
 # Stands for a missing feature. It lies below every real value, so a tree can split it off.
 MISSING = -99.0
+EXAMPLES_PER_TASK = 200_000
+MIN_TRAINING_TASKS = 8
 
 
 def _log_gap(neighbour: str) -> Column:
@@ -91,9 +93,9 @@ def describe_operations(operations: DataFrame, verdicts: DataFrame, cutoff: date
 def train(examples: DataFrame, seed: int = 0) -> RandomForestClassificationModel:
     """Fit a forest to described operations that have a `verdict`.
 
-    The forest's random draws follow the rows' places, so these are fixed by the ids alone.
+    The forest's random draws follow the rows' places, so these are fixed by the examples alone.
     """
-    partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(MIN_TRAINING_TASKS, examples.count() // EXAMPLES_PER_TASK)
     placed = examples.repartition(partitions, "trans_id").sortWithinPartitions("trans_id")
     forest = RandomForestClassifier(labelCol="verdict", numTrees=40, maxDepth=7, minInstancesPerNode=3, seed=seed)
     both_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}

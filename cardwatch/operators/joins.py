@@ -34,6 +34,8 @@ def skew_join(
     silently turns that off. Comparing a hash of the keys as well changes no result, but gives the
     join a partitioning of its own.
     """
+    if mismatched := [key for key in keys if left.schema[key].dataType != right.schema[key].dataType]:
+        raise TypeError(f"equal keys of different types hash differently; cast {', '.join(mismatched)} first")
     renamed = {key: f"_right_{key}" for key in keys}
     equals = "<=>" if nulls_match else "="
     same_hash = f"xxhash64({', '.join(renamed)}) = xxhash64({', '.join(renamed.values())})"

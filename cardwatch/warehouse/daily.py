@@ -1,7 +1,7 @@
 """The daily job: load a business date's feeds, report fraud, export the mart."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from typing import Literal
@@ -20,6 +20,8 @@ from cardwatch.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
+StopPoint = Literal["transactions", "mart"]
+
 
 class RunStopped(Exception):
     """The run was stopped on request before its files were marked processed."""
@@ -44,33 +46,41 @@ class DailyJob:
     settings: RuleSettings = DEFAULT_SETTINGS
     legacy_terminals: bool = False
 
-    def run(
-        self, day: date | None = None, export: bool = True, stop_after: Literal["transactions", "mart"] | None = None
-    ) -> None:
+    def run(self, day: date | None = None, stop_after: StopPoint | None = None) -> None:
         """Run one business date, yesterday by default. `stop_after` breaks off early, for restart drills."""
-        day = day or yesterday()
+        self._run(day or yesterday(), lambda: materialize(self.holders), export=True, stop_after=stop_after)
+
+    def catch_up(self, days: Iterable[date]) -> list[date]:
+        """Run the unfinished ones of `days` in order, and return them.
+
+        The runs share one copy of the cardholders, and only the last exports the mart.
+        """
+        unfinished = sorted(set(days) - Ledger(self.warehouse).recorded_days())
+        if unfinished:
+            with scratch_scope(self.warehouse.spark):
+                holders = materialize(self.holders)
+                for day in unfinished:
+                    self._run(day, lambda: holders, export=day == unfinished[-1])
+        return unfinished
+
+    def _run(
+        self, day: date, prepare_holders: Callable[[], DataFrame], export: bool, stop_after: StopPoint | None = None
+    ) -> None:
         log.info("running business date %s", day)
-        self.warehouse.create()
-        with scratch_scope(self.warehouse.spark), Ledger(self.warehouse).taking(self.source, [day]) as files:
+        warehouse = self.warehouse.create()
+        with scratch_scope(warehouse.spark), Ledger(warehouse).taking(self.source, [day]) as files:
             if stop_after == "transactions":
-                store_transactions(self.warehouse, files[TRANSACTIONS])
+                store_transactions(warehouse, files[TRANSACTIONS])
                 raise RunStopped(f"{day}: stopped after the transactions")
-            side_by_side(
-                self.warehouse.spark,
-                lambda: store_transactions(self.warehouse, files[TRANSACTIONS]),
-                lambda: store_blacklist(self.warehouse, files[BLACKLIST]),
-                lambda: store_terminals(self.warehouse, files[TERMINALS], self.legacy_terminals),
+            holders, *_ = side_by_side(
+                warehouse.spark,
+                prepare_holders,
+                lambda: store_transactions(warehouse, files[TRANSACTIONS]),
+                lambda: store_blacklist(warehouse, files[BLACKLIST]),
+                lambda: store_terminals(warehouse, files[TERMINALS], self.legacy_terminals),
             )
-            add_report(self.warehouse, self.holders, day, self.settings, copy_recent=True)
+            add_report(warehouse, holders, day, self.settings, copy_recent=True)
             if stop_after == "mart":
                 raise RunStopped(f"{day}: stopped after the mart")
             if export:
-                export_alerts(self.warehouse.mart.read(), self.warehouse.exports)
-
-    def catch_up(self, days: Iterable[date]) -> list[date]:
-        """Run the unfinished ones of `days` in order, and return them. Only the last exports the mart."""
-        unfinished = sorted(set(days) - Ledger(self.warehouse).recorded_days())
-        job = replace(self, holders=materialize(self.holders)) if len(unfinished) > 1 else self
-        for day in unfinished:
-            job.run(day, export=day == unfinished[-1])
-        return unfinished
+                export_alerts(warehouse.mart.read(), warehouse.exports)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators.bloom import build_filter, probe_filter
 from cardwatch.operators.graph import connected_components, nearest_sources
-from cardwatch.operators.joins import look_up
+from cardwatch.operators.joins import look_up, skew_join
 from cardwatch.operators.lookback import Lookback
 from cardwatch.operators.median import lower_median
 from cardwatch.operators.neighbours import with_neighbours
@@ -101,6 +101,11 @@ def test_salting_changes_no_result(spark, no_broadcast, how):
     assert bag(look_up(rows, details, ["key"], how, salt_by="n")) == bag(rows.join(details, "key", how))
 
 
+def test_keys_of_different_types_are_refused_rather_than_missed(spark):
+    with pytest.raises(TypeError, match="cast id"):
+        skew_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_a_bloom_filter_misses_nothing_and_seldom_errs(spark):
     ids = spark.range(40_000).select(F.col("id").cast("string").alias("text"), (F.col("id") < 20_000).alias("stored"))
     answers = probe_filter(ids, "text", build_filter(ids.where("stored"), "text"), "maybe")
