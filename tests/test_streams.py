@@ -1,13 +1,16 @@
 """The streams with rows in random order, over several batches, through a crash and restarts."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardwatch.plans import streams
+from cardwatch.sources.extract import Extract
 from cardwatch.sources.table import Draft
 from cardwatch.streaming import detectors
+from cardwatch.streaming.runner import run_stream
 from tests.awkward import awkward_tables
 from tests.support import (
     DAY,
@@ -78,6 +81,26 @@ def test_a_large_delivery_arrives_as_a_partition_folder_of_several_parts(spark,
     assert bag(loaded.select("trans_id", "feed_date")) == bag([("twice", DAY)] * 2 + [(None, DAY), (None, march(2))])
 
 
+def test_a_polling_stream_picks_up_files_that_arrive_while_it_runs(spark, folder, tmp_path):
+    def deliver(rows):
+        path = tmp_path / "fact_transactions.parquet" / f"{rows}.parquet"
+        write_part(path, "fact_transactions", [operation("10:00")] * rows)
+
+    sizes = []
+
+    def take_batch(batch, batch_id):
+        sizes.append(batch.count())
+        if batch_id:
+            raise RuntimeError("made to stop")
+        deliver(2)
+
+    deliver(1)
+    source = Extract(spark, tmp_path).stream("fact_transactions")
+    with pytest.raises(StreamingQueryException, match="made to stop"):
+        run_stream(source, folder, take_batch, every=timedelta(milliseconds=200))
+    assert sizes == [1, 2]
+
+
 def test_late_rows_break_a_chain_and_complete_it_again(spark, folder):
     success = operation("00:05", 1)
     batches = [
