@@ -53,13 +53,16 @@ class Location:
         taken = [int(name.removeprefix(prefix)) for name in self.find(prefix + "[0-9]" * 6)]
         return self / f"{prefix}{max(taken, default=0) + 1:06d}"
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._system.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def write_text(self, text: str = "") -> None:
         """Create a small file. An existing one is never overwritten."""
         stream = self._system.create(self._hadoop_path, False)

@@ -39,15 +39,19 @@ def output_folder(spark: SparkSession, path: str | None = None) -> Location:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and read them back.
+def scratch_table(spark: SparkSession) -> Location:
+    """An unused path that lasts until the enclosing `scratch_scope` ends, or else until the application does."""
+    return (_scope.get() or shared_folder(spark).cleared_on_exit(SCRATCH_PREFIX)) / uuid.uuid4().hex
+
+
+def materialize(rows: DataFrame, table: Location | None = None) -> DataFrame:
+    """Compute `rows` once into `table`, by default a new `scratch_table`, and read them back.
 
     Unlike a cache the table survives the loss of executors, and unlike a checkpoint it tells the
-    planner its true size and lets later steps read single columns. It lasts until the enclosing
-    `scratch_scope` ends, or else until the application does.
+    planner its true size and lets later steps read single columns.
     """
     spark = rows.sparkSession
-    table = (_scope.get() or shared_folder(spark).cleared_on_exit(SCRATCH_PREFIX)) / uuid.uuid4().hex
+    table = table or scratch_table(spark)
     rows.write.parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
 
