@@ -18,11 +18,11 @@ MAX_PART_CHARS = 1 << 20
 
 TURN = pa.struct([("role", pa.string()), ("text", pa.string())])
 CANONICAL = pa.schema(
-    {"conv_id": pa.int64(), "position": pa.int64(), "fingerprint": pa.string(), "layout": pa.string(), "turns": pa.list_(TURN)}
+    dict(conv_id=pa.int64(), position=pa.int64(), fingerprint=pa.string(), layout=pa.string(), turns=pa.list_(TURN))
 )
 SPAN = pa.struct([("start", pa.int64()), ("length", pa.int64())])
 FORMATTED = pa.schema(
-    {"conv_id": pa.int64(), "section": pa.int64(), "part": pa.int64(), "text": pa.string(), "loss_spans": pa.list_(SPAN)}
+    dict(conv_id=pa.int64(), section=pa.int64(), part=pa.int64(), text=pa.string(), loss_spans=pa.list_(SPAN))
 )
 
 

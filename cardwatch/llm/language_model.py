@@ -49,6 +49,8 @@ SLICES_PER_COUNT = 6
 MAX_BROADCAST_BYTES = 256 << 20
 
 PARTS = {"tokens": np.uint64, "counts": np.int64, "filter": np.uint64}
+PARTIAL_COUNTS = "shard long, single boolean, keys binary, counts binary"
+SHARD = "shard long, tokens binary, counts binary, filter binary, total long"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 # Takes whether the sorted distinct keys are of single tokens, and gives their counts if so, else their levels.
@@ -85,11 +87,8 @@ def train_language_model(documents: DataFrame, order: int = 2, backoff: float =
         raise ValueError("order must be at least 2")
     texts = keyed(documents).select("text")
     shards = max(MIN_SHARDS, math.ceil(_text_bytes(texts) * (order - 1) / SHARD_TEXT_BYTES))
-    counted = texts.mapInArrow(
-        lambda batches: _partial_counts(batches, order, shards), "shard long, single boolean, keys binary, counts binary"
-    )
-    schema = "shard long, tokens binary, counts binary, filter binary"
-    table = run_step(texts.sparkSession, lambda: counted.groupBy("shard").applyInArrow(_build_shard, f"{schema}, total long"))
+    counted = texts.mapInArrow(lambda batches: _partial_counts(batches, order, shards), PARTIAL_COUNTS)
+    table = run_step(texts.sparkSession, lambda: counted.groupBy("shard").applyInArrow(_build_shard, SHARD))
     train_tokens, token_bytes, size_bytes = table.agg(
         F.sum("total"), F.sum(F.length("tokens")), F.sum(sum(map(F.length, PARTS)))
     ).first()
@@ -206,7 +205,10 @@ def _score_by_broadcast(texts: DataFrame, model: LanguageModel) -> DataFrame:
     def look_up(single: bool, keys: np.ndarray) -> np.ndarray:
         return _answer(single, keys, _shard_of(keys, shards), shared.value)
 
-    return texts.mapInArrow(lambda batches: (_scores(part, smoothing, look_up) for part in text_slices(batches)), SCORES)
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_scores(part, smoothing, look_up) for part in text_slices(batches))
+
+    return texts.mapInArrow(score, SCORES)
 
 
 def _whole_model(model: LanguageModel) -> dict[str, tuple[np.ndarray, np.ndarray]]:

@@ -173,7 +173,7 @@ def _with_revision(rows: DataFrame, revision: Column, kept_in: Column) -> DataFr
 
 def _revise(texts: pa.Array, passages: pa.Array) -> pa.Array:
     spans, bounds = passages.flatten(), passages.offsets.to_numpy()
-    start, length, removed = (spans.field(name).to_numpy(zero_copy_only=False) for name in ("start", "length", "removed"))
+    start, length, removed = (np.asarray(spans.field(name)) for name in ("start", "length", "removed"))
     revised, repeated_words, removed_words = [], [], []
     for text, first, stop in zip(texts.to_pylist(), bounds[:-1], bounds[1:], strict=True):
         own = first + np.argsort(start[first:stop])

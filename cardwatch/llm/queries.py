@@ -44,9 +44,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document comes from the benchmark, and a digest of the items that it quotes."""
     report = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    digest = F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256)
     n_items = F.size("item_ids").cast("long").alias("n_items")
-    return report.select("doc_id", "n_words", "n_hit", n_items, F.sha2(items, 256).alias("items_sha256"), "contaminated")
+    return report.select("doc_id", "n_words", "n_hit", n_items, digest.alias("items_sha256"), "contaminated")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

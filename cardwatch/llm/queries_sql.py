@@ -2,7 +2,8 @@
 
 EXACT_COPIES = r"""
 WITH hashed AS (
-    SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256 FROM documents
+    SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256
+    FROM documents
 )
 SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size, doc_id = keep_id AS kept, text_sha256
 FROM hashed
@@ -28,7 +29,8 @@ stretches AS (
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS ids
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM stretches JOIN windows USING (passage))
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS place
+          FROM stretches JOIN windows USING (passage))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,

@@ -123,7 +123,8 @@ def branch(members: DataFrame) -> DataFrame:
     paths = paths.withColumn("node", F.xxhash64("node", "branch")).drop("branch")
     for _ in range(BRANCH_TOKENS):
         chosen = F.pmod("node", F.floor(F.length("sketch") / TOKEN_BYTES)).cast("int")
-        paths = paths.withColumn("node", F.xxhash64("node", F.substring("sketch", chosen * TOKEN_BYTES + 1, TOKEN_BYTES)))
+        token = F.substring("sketch", chosen * TOKEN_BYTES + 1, TOKEN_BYTES)
+        paths = paths.withColumn("node", F.xxhash64("node", token))
     return paths
 
 

@@ -70,11 +70,12 @@ def _loose_against_all(members: DataFrame, block_size: int) -> DataFrame:
     )
     own, blocks = F.col("own"), F.col("blocks")
     partners = F.sequence(F.lit(0), F.when(core, F.col("loose_blocks")).otherwise(blocks) - 1)
+    meetings = F.transform(partners, lambda other: F.least(own, other) * blocks + F.greatest(own, other))
     return (
         skew_join(members, sizes.where(F.col("loose_blocks") > 0), ["group"])
         .withColumn("blocks", F.col("loose_blocks") + F.col("core_blocks"))
         .withColumn("own", F.when(core, F.col("loose_blocks") + _draw("core_blocks")).otherwise(_draw("loose_blocks")))
-        .withColumn("places", F.transform(partners, lambda other: F.least(own, other) * blocks + F.greatest(own, other)))
+        .withColumn("places", meetings)
         .withColumn("pivot", F.lit(False))
     )
 

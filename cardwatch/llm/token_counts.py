@@ -16,12 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from cardwatch.llm.arrays import SLICE_BYTES, from_blobs, locate, offsets_of, ranges, segment_sums, text_slices, to_blobs
+from cardwatch.llm.arrays import from_blobs, locate, offsets_of, ranges, segment_sums, text_slices, to_blobs
 from cardwatch.llm.documents import keyed
 from cardwatch.llm.vocabularies import read_vocabulary
 
 # SentencePiece's mark for a space, and how far under the worst piece it scores an unknown character.
 SPACE_MARK, UNKNOWN_PENALTY = "▁", 10.0
+TEXT_BYTES_PER_TRIE = 8 << 20
 CODE_POINTS = 0x110000
 # The first code points that take two, three and four bytes in UTF-8.
 UTF8_STEPS = 0x80, 0x800, 0x10000
@@ -57,7 +58,7 @@ def count_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
 
     def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor, pieces = SentencePieceProcessor(model_proto=shared.value[0]), Pieces(**shared.value[1])
-        for texts in text_slices(batches, 4 * SLICE_BYTES):
+        for texts in text_slices(batches, TEXT_BYTES_PER_TRIE):
             pretokens, offsets = _pretokens(texts["text"], processor)
             encoded = pc.dictionary_encode(pretokens)
             tokens, scores = _segment(encoded.dictionary, pieces)
@@ -157,5 +158,6 @@ def _segment(pretokens: pa.Array, pieces: Pieces) -> tuple[np.ndarray, np.ndarra
         match_offsets = np.append(0, ends) + np.arange(len(nodes) + 1)
 
         done = offsets[unfinished] + depth + 1 == offsets[unfinished + 1]
-        terminal_counts[unfinished[done]], terminal_scores[unfinished[done]] = tokens[node_of[done]], score[node_of[done]]
+        terminal_counts[unfinished[done]] = tokens[node_of[done]]
+        terminal_scores[unfinished[done]] = score[node_of[done]]
         unfinished, node_of = unfinished[~done], node_of[~done]

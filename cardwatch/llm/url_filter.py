@@ -38,7 +38,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
     without a host or a valid verdict are ignored, and a null path fits all. Repeated rules and links count once,
     and repeated pages each get the same answer. Other columns are ignored, and any table may be empty.
     """
-    rules = rules.select(_lower(F.col("host")).alias("domain"), F.coalesce("path", F.lit("")).alias("prefix"), "verdict")
+    prefix = F.coalesce("path", F.lit("")).alias("prefix")
+    rules = rules.select(_lower(F.col("host")).alias("domain"), prefix, "verdict")
     rules = rules.where((F.col("domain") != "") & F.col("verdict").isin(ALLOW, BLOCK))
     edges = links.select(_address("source").alias("a"), _address("target").alias("b"))
     edges = edges.where((F.col("a") != "") & (F.col("b") != ""))

@@ -65,8 +65,8 @@ def widened(rows: Iterable[Sequence]) -> list[tuple]:
     return [(*row, *CLASHING) for row in rows]
 
 
-def sample_rows(folder: Path, table: str = "documents", columns: Sequence[str] = ("doc_id", "text")) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(folder / f"{table}.parquet", columns=list(columns)).to_pylist()]
+def sample_rows(folder: Path) -> list[tuple]:
+    return [(row["doc_id"], row["text"]) for row in pq.read_table(folder / "documents.parquet").to_pylist()]
 
 
 def words_of(text: str | None) -> list[str]:

@@ -33,7 +33,8 @@ def learned(parts):
 
 @pytest.mark.parametrize("name", SAME_EXCHANGE)
 def test_each_layout_gives_the_same_turns(name):
-    assert RecordReader(LAYOUTS).read(json.dumps(SAME_EXCHANGE[name]))[1:] == (name, [("user", "q"), ("assistant", "a")])
+    _, layout, turns = RecordReader(LAYOUTS).read(json.dumps(SAME_EXCHANGE[name]))
+    assert (layout, turns) == (name, [("user", "q"), ("assistant", "a")])
 
 
 def test_fingerprints_depend_on_paths_and_not_on_values_or_order():
@@ -87,7 +88,8 @@ def test_odd_conversations_read_back_and_only_answers_are_learned(spark):
 
 
 def test_a_huge_conversation_is_cut_into_bounded_parts_that_lose_nothing(spark):
-    parts = formatted(spark, [(1, turn, {"prompt": "q", "completion": f"a{turn}"}) for turn in range(3000)], max_part_chars=5000)
+    records = [(1, turn, {"prompt": "q", "completion": f"a{turn}"}) for turn in range(3000)]
+    parts = formatted(spark, records, max_part_chars=5000)
     assert {part.section for part in parts} == {0, 1, 2}
     assert max(len(part.text) for part in parts) < 5100
     assert learned(parts) == [f"a{turn}" for turn in range(3000)]

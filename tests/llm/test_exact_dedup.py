@@ -47,7 +47,7 @@ def test_an_empty_table_has_no_copies(spark):
 
 
 def test_all_repeats_and_few_others_pass_the_screen(spark):
-    values = spark.range(40_000).select(F.when(F.col("id") < 600, F.floor(F.sqrt("id"))).otherwise(F.col("id")).alias("v"))
+    values = spark.range(40_000).selectExpr("if(id < 600, floor(sqrt(id)), id) AS v")
     passing = screen_of_repeats(values, "v").passing(values)
     assert passing.where(F.col("v").between(1, 599)).count() == 599
     assert passing.count() < 600 + 0.02 * 40_000

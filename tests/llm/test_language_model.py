@@ -82,7 +82,8 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark):
 @pytest.mark.parametrize("max_broadcast_bytes", [0, -1])
 def test_a_model_of_no_documents_knows_nothing(spark, max_broadcast_bytes):
     model = train_language_model(documents(spark, []))
-    assert bag(score_documents(documents(spark, [(1, "a b")]), model, max_broadcast_bytes)) == bag([(1, 3, 0, 0.0, 0.0)])
+    scores = score_documents(documents(spark, [(1, "a b")]), model, max_broadcast_bytes)
+    assert bag(scores) == bag([(1, 3, 0, 0.0, 0.0)])
     assert score_documents(documents(spark, []), model, max_broadcast_bytes).isEmpty()
 
 

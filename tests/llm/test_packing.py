@@ -1,4 +1,5 @@
 import os
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -15,6 +16,8 @@ from cardwatch.llm.word_encoder import WordEncoder
 from tests.llm.corpus import ODD_ROWS, documents, prose, rows_of, sample_rows
 from tests.support import bag
 
+FRAGMENTS = st.sampled_from([*" \t\n\x0b\x0c\r\u00a0\u0301'sΣ1.", "<|endoftext|>"]) | st.text(max_size=3)
+
 
 def tokenizer(name=PACKING_VOCABULARY):
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
@@ -52,9 +55,9 @@ def gapless_fills(slots):
 @given(st.dictionaries(st.integers(1, 24), st.integers(1, 30)))
 def test_the_plan_fills_sequences_as_piece_by_piece_best_fit_does(histogram):
     slots = [
-        (run.first_sequence + slot // run.per_sequence, run.first_offset + slot % run.per_sequence * run.length, run.length)
-        for run in plan_slots(histogram, 24)
-        for slot in range(run.pieces)
+        (sequence + slot // per_sequence, offset + slot % per_sequence * length, length)
+        for length, _, pieces, per_sequence, sequence, offset in plan_slots(histogram, 24)
+        for slot in range(pieces)
     ]
     assert gapless_fills(slots) == best_fit_decreasing(Counter(histogram).elements(), 24)
 
@@ -69,7 +72,7 @@ def encoders():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([*" \t\n\x0b\x0c\r\u00a0\u0301'sΣ1.", "<|endoftext|>"]) | st.text(max_size=3)).map("".join)))
+@given(st.lists(st.lists(FRAGMENTS).map("".join)))
 def test_encoding_by_words_equals_encoding_whole_texts(encoders, texts):
     by_word, whole = encoders
     ids, offsets = by_word.encode(pa.array(texts, pa.string()))
@@ -94,7 +97,8 @@ def test_every_token_of_odd_documents_ends_up_in_one_sequence(spark, no_broadcas
 
 def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, data_root):
     found = packed_pieces(spark, data_root / "sf0.001").collect()
-    assert bag(row[:4] for row in found) == bag(row[:4] for row in plain_pieces(sample_rows(data_root / "sf0.001"), 4096))
+    expected = plain_pieces(sample_rows(data_root / "sf0.001"), 4096)
+    assert bag(row[:5] for row in found) == bag((*place, zlib.crc32(ids)) for *place, ids in expected)
     fills = gapless_fills((row.sequence_id, row.offset, row.length) for row in found)
     assert len(fills) <= sum(fills) / 4096 + 2
 

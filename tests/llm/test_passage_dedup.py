@@ -42,8 +42,8 @@ def revised(spark):
 
 
 def test_similar_paragraphs_stay_in_their_first_document_only(revised):
-    found = {row.doc_id: (row.text, row.n_repeated, row.n_removed, row.kept_in) for row in revised if row.n_repeated == 90}
-    assert found == {
+    concerned = [row for row in revised if row.n_repeated == 90]
+    assert {row.doc_id: (row.text, row.n_repeated, row.n_removed, row.kept_in) for row in concerned} == {
         1: (ROWS[0][1], 90, 0, []),
         2: ("before it\n\nafter it", 90, 90, [1]),
         3: ("", 90, 90, [1]),

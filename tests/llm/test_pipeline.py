@@ -45,7 +45,10 @@ def test_an_empty_corpus_runs_through_all_stages(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.exact_duplicates, queries_sql.EXACT_COPIES), (queries.benchmark_contamination, queries_sql.BENCHMARK_OVERLAP)],
+    [
+        (queries.exact_duplicates, queries_sql.EXACT_COPIES),
+        (queries.benchmark_contamination, queries_sql.BENCHMARK_OVERLAP),
+    ],
     ids=["copies", "contamination"],
 )
 def test_queries_agree_with_their_sql(spark, data_root, query, sql):

@@ -18,7 +18,8 @@ def test_held_out_documents_are_told_apart(spark, data_root):
     rated, held_out = ratings_from_labels(read_table(spark, data_root / "sf0.1", "labels")), F.col("doc_id") % 4 == 1
     model = train_quality_model(texts, rated.where(~held_out), grades=3)
     by_grade = grade_documents(texts.where(held_out), model).join(rated, "doc_id").groupBy("grade")
-    found = {grade: means for grade, *means in by_grade.agg(F.avg(F.col("kept").cast("int")), F.avg("expected_grade")).collect()}
+    averages = by_grade.agg(F.avg(F.col("kept").cast("int")), F.avg("expected_grade"))
+    found = {grade: means for grade, *means in averages.collect()}
     assert found[CLEAN][0] > 0.99 and found[JUNK][0] < 0.05 and found[TOXIC][0] < 0.05
     assert [found[grade][1] for grade in (TOXIC, JUNK, CLEAN)] == pytest.approx([0, 1, 2], abs=0.2)
 

@@ -21,7 +21,10 @@ def unigram_model(scores: dict[str, float], byte_fallback: bool, keep_spaces: bo
 
     pieces = [("<unk>", 0, UNKNOWN), *[(piece, score, NORMAL) for piece, score in scores.items()]]
     pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256) if byte_fallback]
-    entries = [field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind)) for text, score, kind in pieces]
+    entries = [
+        field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+        for text, score, kind in pieces
+    ]
     trainer, normaliser = bytes([0x18, 1, 0x98, 0x02, byte_fallback]), bytes([0x20, not keep_spaces])
     return b"".join(entries) + field(2, trainer) + field(3, normaliser)
 
@@ -33,7 +36,8 @@ def by_sentencepiece(model: bytes, rows):
 
 @pytest.mark.parametrize("byte_fallback", [True, False])
 def test_counts_are_those_of_sentencepiece_for_a_unigram_model(spark, tmp_path, byte_fallback):
-    scores = {"▁": -2.5, "▁▁": -3.25, "a": -2.25, "b": -2.75, "ab": -3.5, "aba": -9.5, "▁w": -1.5, "zz": -4.5, "xy": -6.5}
+    scores = {"▁": -2.5, "▁▁": -3.25, "a": -2.25, "b": -2.75, "ab": -3.5, "aba": -9.5}
+    scores |= {"▁w": -1.5, "zz": -4.5, "xy": -6.5}
     model = unigram_model(scores, byte_fallback, keep_spaces=byte_fallback)
     (tmp_path / "small.model").write_bytes(model)
     rows = [*ODD_ROWS, (1, "ab aba abab   ababa b▁a "), (2, "x xy xyx xxyy é😀a")]
@@ -46,7 +50,8 @@ def test_ranked_pieces_count_as_their_unigram_model_does_and_nearly_as_their_mer
     rows, counts = sample_rows(data_root / "sf0.001"), token_counts(spark, data_root / "sf0.001")
     found = bag(counts.select("doc_id", "n_tokens"))
     assert found == by_sentencepiece(unigram_model(piece_scores(merging), byte_fallback=True, keep_spaces=True), rows)
-    assert sum(tokens for _, tokens in found) == pytest.approx(sum(len(merging.encode(text)) for _, text in rows), rel=0.05)
+    merged_tokens = sum(len(merging.encode(text)) for _, text in rows)
+    assert sum(tokens for _, tokens in found) == pytest.approx(merged_tokens, rel=0.05)
     assert "Exchange" not in plan_of(counts)
 
 

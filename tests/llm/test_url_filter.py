@@ -70,6 +70,7 @@ def test_links_are_read_from_the_head_only(spark):
         "",
         None,
     ]
-    found = page_links(with_clashes(rows_of(spark, [*[(url, page) for page in pages], (None, tag)], "url string, html string")))
+    rows = [*[(url, page) for page in pages], (None, tag)]
+    found = page_links(with_clashes(rows_of(spark, rows, "url string, html string")))
     targets = ["https://site.example/c?x=1&y=2", "https://other.example/", "https://site.example/a/d"]
     assert bag(found) == bag((url, target) for target in targets)
