@@ -17,6 +17,7 @@ from cardwatch.operators.joins import skew_join
 from cardwatch.sources.scratch import materialize
 
 KEY = ["doc_id", "text_hash"]
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def whole_text() -> Column:
@@ -32,6 +33,16 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.select(*key_columns(), whole_text())
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, after limiting the session's Arrow batches to 4 MB unless it has a limit of its own.
+
+    Spark's default is 64 MB, and each task holds several copies of a batch outside the executor's heap.
+    """
+    if rows.sparkSession.conf.get(BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(BATCH_LIMIT, BATCH_BYTES)
+    return rows
+
+
 def join_notes(documents: DataFrame, notes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Join notes on a minority of the documents to them by `KEY`, without shuffling the other texts.
 

@@ -38,7 +38,7 @@ from cardwatch.llm.arrays import (
     to_blobs,
 )
 from cardwatch.llm.count_filter import COUNT_OF_LEVEL, build_filter, probe_filters
-from cardwatch.llm.documents import KEY, keyed
+from cardwatch.llm.documents import KEY, in_small_batches, keyed
 from cardwatch.llm.steps import run_step
 from cardwatch.llm.words import word_hashes
 
@@ -85,7 +85,7 @@ def train_language_model(documents: DataFrame, order: int = 2, backoff: float =
     """
     if order < 2:
         raise ValueError("order must be at least 2")
-    texts = keyed(documents).select("text")
+    texts = in_small_batches(keyed(documents)).select("text")
     shards = max(MIN_SHARDS, math.ceil(_text_bytes(texts) * (order - 1) / SHARD_TEXT_BYTES))
     counted = texts.mapInArrow(lambda batches: _partial_counts(batches, order, shards), PARTIAL_COUNTS)
     table = run_step(texts.sparkSession, lambda: counted.groupBy("shard").applyInArrow(_build_shard, SHARD))
@@ -105,7 +105,7 @@ def score_documents(
     ignored, and an empty table gives no rows. Under a model that knows no token, all scores are 0.
     """
     score = _score_by_broadcast if model.size_bytes <= max_broadcast_bytes else _score_by_shuffle
-    return score(keyed(documents), model)
+    return score(in_small_batches(keyed(documents)), model)
 
 
 def _text_bytes(texts: DataFrame) -> int:

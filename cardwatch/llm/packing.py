@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.llm.arrays import SLICE_BYTES, offsets_of, owners, text_slices, to_blobs
-from cardwatch.llm.documents import keyed
+from cardwatch.llm.arrays import offsets_of, owners, text_slices, to_blobs
+from cardwatch.llm.documents import in_small_batches, keyed
 from cardwatch.llm.vocabularies import read_vocabulary
 from cardwatch.llm.word_encoder import ID, WordEncoder
 from cardwatch.schemas import LONG, declare
@@ -51,7 +51,7 @@ def cut_into_pieces(documents: DataFrame, vocabulary: str, end_id: int, capacity
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(definition.value)
-        for texts in text_slices(batches, 2 * SLICE_BYTES):
+        for texts in text_slices(batches):
             ids, offsets = encoder.encode(texts["text"])
             lengths = np.diff(offsets) + 1
             first_pieces = offsets_of(-(-lengths // capacity))
@@ -68,7 +68,8 @@ def cut_into_pieces(documents: DataFrame, vocabulary: str, end_id: int, capacity
                 }
             )
 
-    return keyed(documents).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = in_small_batches(keyed(documents))
+    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

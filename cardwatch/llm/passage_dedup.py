@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.arrays import owners, ranges, text_slices
-from cardwatch.llm.documents import KEY, join_notes, keyed
+from cardwatch.llm.documents import KEY, in_small_batches, join_notes, keyed
 from cardwatch.llm.screens import screen_of_values
 from cardwatch.llm.set_join import TOKEN_BYTES, Similarity, cluster_spans
 from cardwatch.llm.shingle_sets import Spans
@@ -80,7 +80,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = DEFAULT_R
     one text or in repeated rows. Texts that lose nothing, null and empty ones among them, are returned
     unchanged, and a text may become empty. An empty table gives no rows.
     """
-    plain, noted = join_notes(documents, _repeated_passages(documents, rule))
+    plain, noted = join_notes(documents, _repeated_passages(in_small_batches(documents), rule))
     passages = F.coalesce("passages", F.array())
     keepers = F.transform(F.filter(passages, lambda passage: passage.removed), lambda passage: passage.keep_id)
     untouched = F.struct("row.text", F.lit(0), F.lit(0)).cast(REVISION)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.arrays import hashed, mix, owners, text_slices
-from cardwatch.llm.documents import keyed, whole_text
+from cardwatch.llm.documents import in_small_batches, keyed, whole_text
 from cardwatch.llm.ordinal import fit_cumulative_logit, sigmoid
 from cardwatch.llm.words import split_words
 from cardwatch.sources.scratch import materialize, scratch_scope
@@ -103,12 +103,13 @@ def _graded(documents: DataFrame, model: QualityModel, min_grade: int | None, mi
             parts = pa.array(above.sum(axis=1)), pa.array(above[:, min_grade - 1])
             yield pa.StructArray.from_arrays(parts, ["expected_grade", "tail_probability"])
 
-    rows = documents.select(F.struct("*").alias("row"), F.arrow_udf(grade, GRADING)(whole_text()).alias("grading"))
+    grading = F.arrow_udf(grade, GRADING)(whole_text())
+    rows = in_small_batches(documents).select(F.struct("*").alias("row"), grading.alias("grading"))
     return rows.withColumn("kept", F.col("grading.tail_probability") >= min_probability)
 
 
 def _examples(documents: DataFrame, ratings: DataFrame, grades: int, limit: int) -> DataFrame:
-    texts = keyed(documents)
+    texts = in_small_batches(keyed(documents))
     rated = (
         ratings.where(F.col("grade").between(0, grades - 1))
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))

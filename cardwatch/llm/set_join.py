@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.arrays import from_blobs, segment_sums, text_slices, to_blobs
-from cardwatch.llm.documents import KEY, keyed
+from cardwatch.llm.documents import KEY, in_small_batches, keyed
 from cardwatch.llm.screens import screen_of_values
 from cardwatch.llm.set_links import confirmed_links
 from cardwatch.llm.shingle_sets import TOKEN, Spans, label_by_sketches, min_hashes, shingle_sets
@@ -95,7 +95,7 @@ def cluster_spans(
     `first_nodes` takes the distinct sets with their `sketch`, and gives each one row per `node` that it is in.
     Spans without words all have one cluster, which no other span has.
     """
-    texts = keyed(documents)
+    texts = in_small_batches(keyed(documents))
     spans = materialize(texts.mapInArrow(lambda batches: _sketched(batches, cut, similarity), SKETCHED))
 
     def suspects() -> DataFrame:

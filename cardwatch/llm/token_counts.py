@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from cardwatch.llm.arrays import from_blobs, locate, offsets_of, ranges, segment_sums, text_slices, to_blobs
-from cardwatch.llm.documents import keyed
+from cardwatch.llm.documents import in_small_batches, keyed
 from cardwatch.llm.vocabularies import read_vocabulary
 
 # SentencePiece's mark for a space, and how far under the worst piece it scores an unknown character.
@@ -72,7 +72,8 @@ def count_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
                 }
             )
 
-    return keyed(documents).mapInArrow(counts, "doc_id long, n_pretokens long, n_tokens long, log_probability double")
+    texts = in_small_batches(keyed(documents))
+    return texts.mapInArrow(counts, "doc_id long, n_pretokens long, n_tokens long, log_probability double")
 
 
 def piece_scores(processor: SentencePieceProcessor) -> dict[str, float]:

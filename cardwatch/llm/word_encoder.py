@@ -1,7 +1,6 @@
 """Token ids from the tokenizers library, at a fraction of the cost where words can be encoded one by one."""
 
-import json
-from itertools import batched, chain, repeat
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ from cardwatch.llm.arrays import offsets_of, ranges
 from cardwatch.llm.words import split_words
 
 ID = np.dtype("<u4")
-MAX_KNOWN_WORDS = 800_000
+MAX_KNOWN_WORDS = 2_000_000
 WORDS_PER_CALL = 256
 # White space of every ASCII kind, between and around the kinds of words that tokenizers tell apart.
 PROBE = " of the  New York,\t1 2\n\n. . it 's\x0b\x0c\r é ́ 中 文 "
@@ -28,7 +27,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        added = [token["content"] for token in json.loads(definition)["added_tokens"]]
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = all(
             self._ids([text])[0] == list(chain.from_iterable(self._ids(text.split()))) for text in [PROBE, *added]
         )
@@ -43,7 +42,7 @@ class WordEncoder:
             return np.fromiter(chain.from_iterable(ids), ID), offsets_of([len(own) for own in ids])
         words, offsets = split_words(texts)
         encoded = pc.dictionary_encode(words)
-        entries = self._entries(encoded.dictionary.to_numpy(zero_copy_only=False))[encoded.indices.to_numpy()]
+        entries = self._entries(encoded.dictionary.cast(pa.large_string()))[encoded.indices.to_numpy()]
         lengths = self.lengths[entries]
         return self.ids[ranges(offsets_of(self.lengths)[entries], lengths)], offsets_of(lengths)[offsets]
 
@@ -51,20 +50,21 @@ class WordEncoder:
         return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.large_string())
         self.ids, self.lengths = np.empty(0, ID), np.empty(0, np.int64)
 
-    def _entries(self, words: np.ndarray) -> np.ndarray:
+    def _entries(self, words: pa.Array) -> np.ndarray:
         """The number under which each of the distinct words is remembered. New ones are encoded now."""
         if len(self.known) > MAX_KNOWN_WORDS:
             self._forget()
-        entries = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self.known) + np.arange(len(new))
-        self.known.update(zip(words[new], entries[new].tolist(), strict=True))
+        entries, places = np.full(len(words), -1), pc.index_in(self.known, value_set=words)
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self.known) + np.arange(len(new))
+        self.known = pa.concat_arrays([self.known, new])
 
         # A call per word is slow, so many words share one, each closed by a line break that has an id of its own.
-        lines = ("\n".join(some) + "\n" for some in batched(words[new], WORDS_PER_CALL))
+        lines = ("\n".join(some) + "\n" for some in batched(new.to_pylist(), WORDS_PER_CALL))
         ids = np.fromiter(chain.from_iterable(self._ids([line])[0] for line in lines), ID)
         closing = ids == self.tokenizer.token_to_id("\n")
         self.ids = np.append(self.ids, ids[~closing])
