@@ -157,7 +157,7 @@ def _with_company(level: DataFrame, sketches: DataFrame) -> DataFrame:
     """The members of nodes of two or more. Most sets are alone, so sketches join them only afterwards."""
     level = level.select("node", "set_id")
     nodes = level.groupBy("node").agg(F.count("*").alias("members"), F.min("set_id").alias("group"))
-    return skew_join(level, nodes.where(F.col("members") > 1), ["node"]).join(sketches, "set_id")
+    return skew_join(skew_join(level, nodes.where(F.col("members") > 1), ["node"]), sketches, ["set_id"])
 
 
 def _gathered(members: DataFrame) -> DataFrame:
