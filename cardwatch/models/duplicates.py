@@ -17,6 +17,12 @@ from cardwatch.operators.joins import found_in, skew_join
 from cardwatch.sources.scratch import materialize
 
 NAME_PARTS = ["last_name", "first_name", "patronymic"]
+# Matches of at least this confidence make two clients one person.
+STRONG = 0.8
+# A phone of more clients than this, or with one digit seven times in a row, is an office's or a filler.
+MAX_PHONE_HOLDERS, FILLER_PHONE = 10, r"(\d)\1{6}|^.{0,6}$"
+# A full name is rare if, by the frequencies of its parts, chance gives it fewer namesakes than this.
+RARE_NAMESAKES = 0.001
 
 
 @dataclass(frozen=True)
@@ -38,7 +44,9 @@ MATCH_RULES = (
     MatchRule("passport_and_given_names", 0.95, ("passport", "first_name", "patronymic")),
     MatchRule("passport_and_family_names", 0.90, ("passport", "last_name", "patronymic")),
     MatchRule("phone_and_full_name", 0.90, ("phone", "sorted_name", "patronymic")),
-    MatchRule("full_name", 0.80, ("sorted_name", "patronymic")),
+    MatchRule("phone_and_misspelt_name", 0.85, ("phone", "first_name", "patronymic"), alike="last_name"),
+    MatchRule("rare_full_name", 0.80, ("rare_name",)),
+    MatchRule("full_name", 0.70, ("sorted_name", "patronymic")),
     MatchRule("misspelt_last_name", 0.60, ("first_name", "patronymic"), alike="last_name"),
     MatchRule("misspelt_first_name", 0.60, ("last_name", "patronymic"), alike="first_name"),
     MatchRule("misspelt_patronymic", 0.60, ("short_name",), alike="patronymic"),
@@ -47,32 +55,42 @@ MATCH_RULES = (
 
 
 def duplicate_clients(clients: DataFrame, blacklist: DataFrame, min_confidence: float = 0.0) -> DataFrame:
-    """One row per client who appears to be the same person as another.
+    """One row per client who is, or may be, the same person as another.
 
-    `person_id` is the least client id of the person and `registrations` their number of clients.
-    `match_rule` and `confidence` describe the client's best match. `evades_blacklist` marks a client
-    whose own passports are clean although one of the person's other passports is listed.
+    Only strong matches make clients one person: a name together with a passport or a private phone, or
+    a rare full name. `person_id` is the person's least client id and `registrations` their number of
+    clients. A client with only a like name stays a person of their own, listed for an analyst.
+    `match_rule`, `confidence` and `matched_client` describe the client's best match. `evades_blacklist`
+    marks a client whose own passports are clean although one of the person's other passports is listed.
     """
     rules = [rule for rule in MATCH_RULES if rule.confidence >= min_confidence]
-    matches = materialize(_shared(_signatures(_records(clients), rules), "identifier"))
-    best_match = matches.groupBy("client_id").agg(F.max(F.struct("confidence", "match_rule")).alias("best"))
+    signatures = _signatures(_records(clients), rules)
+    ends = signatures.groupBy("identifier").agg(F.min("client_id").alias("first"), F.max("client_id").alias("last"))
+    matches = materialize(skew_join(signatures, ends.where(F.col("first") != F.col("last")), ["identifier"]))
+    other = F.when(F.col("client_id") == F.col("first"), F.col("last")).otherwise(F.col("first"))
+    best = F.max(F.struct("confidence", "match_rule", other.alias("matched_client")))
+    best_match = matches.groupBy("client_id").agg(best.alias("best"))
+
     listed = blacklist.select("passport_num", F.lit(True).alias("listed")).distinct()
     details = clients.select(
         "client_id", full_name(*NAME_PARTS).alias("fio"), trimmed("passport_num").alias("passport_num")
     )
-    members = materialize(
-        skew_join(skew_join(details, groups_sharing(matches), ["client_id"]), listed, ["passport_num"], "left")
-        .groupBy("client_id", F.col("group_id").alias("person_id"), F.col("group_size").alias("registrations"))
+    matched = (
+        skew_join(skew_join(details, best_match, ["client_id"]), listed, ["passport_num"], "left")
+        .groupBy("client_id", "best")
         .agg(F.max(F.struct(F.col("listed").isNotNull().alias("blacklisted"), "passport_num", "fio")).alias("record"))
-        .join(best_match, "client_id")
-        .select(
+    )
+    same_person = groups_sharing(matches.where(F.col("confidence") >= STRONG))
+    members = materialize(
+        skew_join(matched, same_person, ["client_id"], "left").select(
             "client_id",
-            "person_id",
-            "registrations",
+            F.coalesce("group_id", "client_id").alias("person_id"),
+            F.coalesce("group_size", F.lit(1)).alias("registrations"),
             "record.fio",
             "record.passport_num",
             "best.match_rule",
             "best.confidence",
+            "best.matched_client",
             "record.blacklisted",
         )
     )
@@ -95,6 +113,7 @@ def _records(clients: DataFrame) -> DataFrame:
         .withColumn("short_name", F.concat(last, F.lit(" "), first))
         .withColumn("sorted_name", F.least("short_name", F.concat(first, F.lit(" "), last)))
     )
+    records = materialize(_with_rarity(records))
     # A record without a patronymic is attributed only if its name occurs with no more than one.
     ambiguity = records.groupBy("short_name").agg(has_several("patronymic").alias("ambiguous"))
     return skew_join(records, ambiguity.where("ambiguous"), ["short_name"], "left").withColumn(
@@ -102,6 +121,19 @@ def _records(clients: DataFrame) -> DataFrame:
     )
 
 
+def _with_rarity(records: DataFrame) -> DataFrame:
+    """Keep only the phones that point to a person, and add `rare_name` where the full name does so."""
+    counted, total = records, max(records.count(), 1)
+    for name in [*NAME_PARTS, "phone"]:
+        counted = skew_join(counted, records.groupBy(name).agg(F.count("*").alias(f"same_{name}")), [name], "left")
+    last, first, patronymic = (F.col(f"same_{name}") / total for name in NAME_PARTS)
+    is_rare = total * last * first * patronymic < RARE_NAMESAKES
+    is_private = (F.col("same_phone") <= MAX_PHONE_HOLDERS) & ~F.col("phone").rlike(FILLER_PHONE)
+    return counted.withColumn("phone", F.when(is_private, F.col("phone"))).select(
+        *records.columns, F.when(is_rare, F.concat("short_name", F.lit(" "), "patronymic")).alias("rare_name")
+    )
+
+
 def _signatures(records: DataFrame, rules: list[MatchRule]) -> DataFrame:
     """Spelling variants are made only in blocks that hold several clients, which are few."""
     blocks = [

@@ -3,7 +3,6 @@
 from collections import Counter
 from dataclasses import dataclass
 from datetime import date, timedelta
-from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +14,24 @@ from cardwatch.sources.scratch import materialize
 HOUR, WEEK_HOURS = timedelta(hours=1), 168
 # How many operations' worth of weight the pattern of all cities has in each city's own pattern.
 PRIOR_OPS = 500.0
-# A day with less than this share of a typical day's operations is a gap in the data, not a quiet day.
+# A day with less than this share of a typical day's operations is recorded only in part, and counts as that part.
 FULL_DAY_SHARE = 0.2
+# A day so long before the cutoff has a quarter of the weight of the latest. No day's weight is ever zero.
+FADING_DAYS = 56
+
+
+def _weight(day: int | Column) -> float | Column:
+    return 1 / (1 - day / FADING_DAYS) ** 2
 
 
 @dataclass(frozen=True)
 class CommonPattern:
-    """The rhythm of all cities together. Days count from the cutoff, and so do weekdays."""
+    """The rhythm of all cities together. Days count from the cutoff, and so do weekdays.
+
+    `days_seen` is the weighted number of recorded days of each weekday.
+    """
 
-    full_days: list[int]
+    days_seen: list[float]
     weekday_factors: list[float]
     clock_shares: list[float]
 
@@ -32,22 +40,25 @@ class CommonPattern:
         daily, by_clock = Counter(), Counter()
         for hour, ops in hourly_totals.items():
             daily[hour // 24] += ops
-            by_clock[hour % 24] += ops
+            by_clock[hour % 24] += ops * _weight(hour // 24)
         typical = sum(ops * ops for ops in daily.values()) / max(daily.total(), 1)
-        full = {day: ops for day, ops in daily.items() if ops >= FULL_DAY_SHARE * typical}
-        by_weekday = [[ops for day, ops in full.items() if day % 7 == weekday] for weekday in range(7)]
+        seen, volumes = [0.0] * 7, [0.0] * 7
+        for day, ops in sorted(daily.items()):
+            seen[day % 7] += _weight(day) * (1 if ops >= FULL_DAY_SHARE * typical else ops / typical)
+            volumes[day % 7] += _weight(day) * ops
+        per_day = sum(volumes) / (sum(seen) or 1)
         return cls(
-            full_days=sorted(full),
-            weekday_factors=[fmean(totals) / fmean(full.values()) if totals else 1.0 for totals in by_weekday],
+            days_seen=seen,
+            weekday_factors=[ops / days / per_day if days else 1.0 for ops, days in zip(volumes, seen, strict=True)],
             clock_shares=[(by_clock[clock] + 1) / (by_clock.total() + 24) for clock in range(24)],
         )
 
 
-def forecast_week(operations: DataFrame, history: DataFrame, cutoff: date, training_weeks: int = 4) -> DataFrame:
+def forecast_week(operations: DataFrame, history: DataFrame, cutoff: date) -> DataFrame:
     """Expected and actual operations in each hour of the week from `cutoff`, for all cities seen before it.
 
     The forecast is a city's volume on the weekday times its share for the hour of the day. Both lean
-    on the pattern of all cities as far as the city's own data are thin.
+    on the pattern of all cities as far as the city's own data are thin. All history counts, older days less.
     """
     first_hour = (cutoff - date.min).days * 24
     counts = materialize(
@@ -56,10 +67,10 @@ def forecast_week(operations: DataFrame, history: DataFrame, cutoff: date, train
         .groupBy("terminal_city", (time_block("trans_date", HOUR) - first_hour).alias("hour"))
         .agg(F.count("*").alias("ops"))
     )
-    training = counts.where(F.col("hour").between(-training_weeks * WEEK_HOURS, -1))
+    training = counts.where(F.col("hour") < 0)
     common = CommonPattern.of(dict(training.groupBy("hour").agg(F.sum("ops")).collect()))
 
-    profiles = _city_profiles(counts.where(F.col("hour") < 0), common)
+    profiles = _city_profiles(training, common)
     week = profiles.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))))
     return week.join(counts, ["terminal_city", "hour"], "left").select(
         "terminal_city",
@@ -75,11 +86,11 @@ def _day() -> Column:
 
 def _city_profiles(past: DataFrame, common: CommonPattern) -> DataFrame:
     def ops_where(condition: Column) -> Column:
-        return F.sum(F.when(_day().isin(common.full_days) & condition, F.col("ops")).otherwise(0))
+        return F.sum(F.when(condition, F.col("ops") * _weight(_day())).otherwise(0))
 
     total = ops_where(F.lit(True))
-    per_day = total / max(len(common.full_days), 1)
-    days_seen = Counter(day % 7 for day in common.full_days)
+    days_seen = common.days_seen
+    per_day = total / (sum(days_seen) or 1)
     weekday_factors = [
         (ops_where(F.pmod(_day(), 7) == weekday) + PRIOR_OPS * factor) / (per_day * days_seen[weekday] + PRIOR_OPS)
         for weekday, factor in enumerate(common.weekday_factors)

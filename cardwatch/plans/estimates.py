@@ -13,6 +13,7 @@ from cardwatch.models.fraud_score import train_and_score
 from cardwatch.models.segments import segment_cards
 from cardwatch.models.volume_forecast import forecast_week
 from cardwatch.operators.bloom import BLOOM_FILTER, build_filter, probe_filter
+from cardwatch.operators.joins import found_in
 from cardwatch.plans.common import HOLDOUT_DAY
 from cardwatch.sources.extract import Extract
 from cardwatch.sources.scratch import output_folder
@@ -80,3 +81,11 @@ def client_duplicate_matching(spark: SparkSession, data_dir: str, min_confidence
     """People registered twice under other spellings or a new passport, and who evades the blacklist so."""
     extract = Extract(spark, data_dir)
     return duplicate_clients(extract["bank_clients"], extract["passport_blacklist"], min_confidence)
+
+
+def new_client_screening(spark: SparkSession, data_dir: str, min_confidence: float = 0.0) -> DataFrame:
+    """New registrations of people who are clients already, and who of them evades the blacklist so."""
+    extract = Extract(spark, data_dir)
+    new = extract["new_clients"].drop("registration_id")
+    matches = duplicate_clients(extract["bank_clients"].union(new), extract["passport_blacklist"], min_confidence)
+    return found_in(matches, new, ["client_id"])

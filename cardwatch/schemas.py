@@ -35,6 +35,15 @@ TERMINAL_VERSION = declare(TERMINAL_FILE, deleted_flg=INT, effective_from=DAY, e
 ALERT = declare(event_dt=TIME, passport=TEXT, fio=TEXT, phone=TEXT, event_type=TEXT)
 MART = declare(ALERT, report_dt=DAY)
 LOAD_PLAN = declare(id=LONG, date_op=DAY)
+CLIENT = declare(
+    client_id=TEXT,
+    last_name=TEXT,
+    first_name=TEXT,
+    patronymic=TEXT,
+    passport_num=TEXT,
+    passport_valid_to=DAY,
+    phone=TEXT,
+)
 
 # The tables of a bank extract, by name.
 EXTRACT = {
@@ -46,15 +55,8 @@ EXTRACT = {
     "terminal_history": TERMINAL_VERSION,
     "bank_cards": declare(card_num=TEXT, account=TEXT),
     "bank_accounts": declare(account=TEXT, valid_to=DAY, client=TEXT),
-    "bank_clients": declare(
-        client_id=TEXT,
-        last_name=TEXT,
-        first_name=TEXT,
-        patronymic=TEXT,
-        passport_num=TEXT,
-        passport_valid_to=DAY,
-        phone=TEXT,
-    ),
+    "bank_clients": CLIENT,
+    "new_clients": declare(declare(registration_id=LONG), CLIENT),
     "case_reviews": declare(review_id=LONG, trans_id=TEXT, is_fraud=INT, reviewed_on=DAY),
     "load_plan": LOAD_PLAN,
 }

@@ -205,6 +205,14 @@ def test_the_forecast_knows_nothing_of_its_week(awkward):
     assert all(0 <= expected < math.inf for *_, expected in whole)
 
 
+def test_the_forecast_remembers_a_city_that_has_long_been_quiet(spark):
+    rows = [operation(f"2021-01-{day:02d} 10:00") for day in range(1, 21)]
+    rows += [operation("2021-02-20 10:00", terminal="south")] * 500
+    history = table(spark, "terminal_history", [version("north", "North"), version("south", "South")])
+    forecast = forecast_week(table(spark, "fact_transactions", rows), history, HOLDOUT_DAY)
+    assert forecast.where("terminal_city = 'North' AND expected_ops > 0").count() == 168
+
+
 def test_anomaly_scores_single_out_planted_oddities_and_name_the_reason(spark):
     dice = random.Random(0)
     routine = [
@@ -262,11 +270,32 @@ def test_duplicate_clients_are_found_and_namesakes_kept_apart(spark):
         ("h1", None, None, None, None),
         ("i1", "", " ", None, None),
     ]
-    clients = table(spark, "bank_clients", [(*person, None, "+0 000") for person in people])
+    clients = table(spark, "bank_clients", [(*person, None, f"+0 12345{ord(person[0][0])}") for person in people])
     blacklist = table(spark, "passport_blacklist", [("0000 000001", DAY), (None, DAY)])
 
     found = duplicate_clients(clients, blacklist).collect()
-    assert sorted((row.client_id, row.person_id) for row in found) == [(key, f"{key[0]}1") for key, *_ in people[:8]]
+    joined = sorted((row.client_id, row.person_id) for row in found if row.registrations > 1)
+    assert joined == [(key, f"{key[0]}1") for key, *_ in people[:8] if key != "c2"]
+    assert [(row.client_id, row.matched_client) for row in found if row.registrations == 1] == [("c2", "c1")]
     assert {row.client_id for row in found if row.evades_blacklist} == {"a2", "a3"}
     sure = duplicate_clients(clients, blacklist, min_confidence=0.95)
     assert {row.client_id for row in sure.collect()} == {"a2", "a3", "b1", "b2"}
+
+
+def test_common_names_join_no_strangers_and_planted_duplicates_are_found(spark):
+    # Made-up people who share very few names, each surname one letter from the next; many have a filler phone.
+    dice, surnames = random.Random(0), ["Котов", "Зотов", "Зобов", "Зубов", "Дубов", "Иванов"]
+    names = [(dice.choice(surnames), dice.choice(["Олег", "Иван"]), "Петрович") for _ in range(600)]
+    names[0] = ("Редкий", "Аполлинарий", "Евграфович")
+    people = [
+        (f"{n:03d}", *name, f"passport {n}", None, f"+0 123 45{n:03d}" if n % 3 else "+7 000 000-00-00")
+        for n, name in enumerate(names)
+    ]
+    returning = [people[0], *people[1:90:3]]
+    again = [(f"{key} again", *name, f"new {key}", None, phone) for key, *name, _, _, phone in returning]
+    blacklist = table(spark, "passport_blacklist", [(person[4], DAY) for person in returning])
+
+    found = duplicate_clients(table(spark, "bank_clients", people + again), blacklist).collect()
+    joined = {(row.client_id, row.person_id) for row in found if row.client_id != row.person_id}
+    assert joined == {(f"{key} again", key) for key, *_ in returning}
+    assert {row.client_id for row in found if row.evades_blacklist} == {key for key, *_ in again}
