@@ -17,7 +17,7 @@ TWENTY_MINUTES, HOUR, DAY = timedelta(minutes=20), timedelta(hours=1), timedelta
 def trailing_activity(operations: DataFrame) -> DataFrame:
     """One row per card and time, with counts over the last 20 minutes, hour and day, ends included."""
     timed = operations.dropna(subset=["card_num", "trans_date"])
-    recent = Lookback(["card_num"], "trans_date", DAY)
+    recent = Lookback(["card_num"], "trans_date", DAY, reaches=2)
     moments = _moments(timed, recent).unionByName(_latest_before_slice(timed, recent), allowMissingColumns=True)
     terminals_gone = F.coalesce(F.sum("leaves").over(recent.older_than(HOUR)), F.lit(0))
     measures = {

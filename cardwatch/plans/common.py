@@ -21,11 +21,8 @@ LOAD_DAY = date(2021, 3, 1)
 
 def screening(extract: Extract, day: date) -> Screening:
     """The rules over the extract's stored tables."""
-    return Screening(
-        extract["fact_transactions"], extract["terminal_history"], extract[
-            "passport_blacklist"
-        ], read_holders(extract), day
-    )
+    stored = [extract[name] for name in ("fact_transactions", "terminal_history", "passport_blacklist")]
+    return Screening(*stored, read_holders(extract), day)
 
 
 def bare_warehouse(spark: SparkSession, out_dir: str | None) -> Warehouse:

@@ -10,12 +10,12 @@ from cardwatch.plans.common import LOAD_DAY, MID_MONTH, REPORT_DAY, bare_warehou
 from cardwatch.rules.holders import read_holders
 from cardwatch.sources.export import export_alerts, read_export
 from cardwatch.sources.extract import Extract
-from cardwatch.sources.feeds import FeedSource, FeedTables
-from cardwatch.sources.scratch import output_folder
+from cardwatch.sources.feeds import Delivery, FeedSource, FeedTables
+from cardwatch.sources.scratch import materialize, output_folder
 from cardwatch.warehouse.daily import DailyJob, RunStopped
 from cardwatch.warehouse.ledger import Ledger
-from cardwatch.warehouse.maintenance import control_totals
-from cardwatch.warehouse.mart import add_report, recover_alerts
+from cardwatch.warehouse.maintenance import control_totals, merge_corrections, repair_terminals
+from cardwatch.warehouse.mart import add_report, recover_alerts, restate_report
 from cardwatch.warehouse.schedule import REHEARSAL_DAYS, LoadPlan, planned_days
 from cardwatch.warehouse.store import Warehouse
 
@@ -104,15 +104,29 @@ def mart_export(spark: SparkSession, data_dir: str, day: date = REPORT_DAY, out_
     return read_export(export_alerts(warehouse.mart.read(), warehouse.exports))
 
 
+def mart_restatement(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DAY, out_dir: str | None = None
+) -> DataFrame:
+    """Report, correct the operations and repair the terminals, then restate the report; return what changed."""
+    extract = Extract(spark, data_dir)
+    warehouse, holders = opened_warehouse(extract, out_dir), materialize(read_holders(extract))
+    if not warehouse.mart.version():
+        add_report(warehouse, holders, day)
+    merge_corrections(warehouse, Delivery(extract["transaction_feed"]))
+    repair_terminals(warehouse)
+    return restate_report(warehouse, holders, day)
+
+
 def suppressed_alerts(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """The alerts that stage precedence keeps out of the mart, and the rule that won instead."""
     return screening(Extract(spark, data_dir), day).suppressed()
 
 
 def feed_intake_ledger(
-    spark: SparkSession, data_dir: str, passes_until: Sequence[date] = (
-        REHEARSAL_DAYS[-1], date.max
-    ), out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    passes_until: Sequence[date] = (REHEARSAL_DAYS[-1], date.max),
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Archive the planned files in passes, each up to its date; return the ledger of processed and missing ones."""
     extract, ledger = Extract(spark, data_dir), Ledger(bare_warehouse(spark, out_dir))

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from datetime import date
 
 from cardwatch.plans.common import LOAD_DAY, MID_MONTH, REPORT_DAY
-from cardwatch.plans.loads_sql import GOOD_LISTINGS, GOOD_TRANSACTIONS
+from cardwatch.plans.loads_sql import GOOD_LISTINGS, GOOD_TRANSACTIONS, MERGED_CORRECTIONS
 from cardwatch.plans.rules_sql import CUSTOMER_VIEW, city_hits, document_hits, guessing_hits
-from cardwatch.plans.terminals_sql import LOAD_WEEK, merged
+from cardwatch.plans.terminals_sql import LOAD_WEEK, REPAIRED_HISTORY, merged
 from cardwatch.rules import labels
 from cardwatch.sources.feeds import FEEDS
 from cardwatch.warehouse.schedule import REHEARSAL_DAYS
@@ -67,6 +67,17 @@ def _with_unseen(table: str, rows: str, key: str) -> str:
 FRAUD_REPORT = report(REPORT_DAY)
 ACCUMULATED_MART = f"WITH mart AS ({report(MID_MONTH)}) {_with_unseen('mart', FRAUD_REPORT, 'event_dt, passport')}"
 
+RESTATED_MART = f"""
+WITH corrections AS MATERIALIZED (SELECT * EXCLUDE (feed_date, action) FROM ({MERGED_CORRECTIONS})),
+corrected AS MATERIALIZED ({_with_unseen("corrections", "FROM fact_transactions", "trans_id")}),
+repaired AS MATERIALIZED ({REPAIRED_HISTORY}),
+stated AS MATERIALIZED ({FRAUD_REPORT}),
+restated AS MATERIALIZED ({report(REPORT_DAY, ("corrected", "passport_blacklist", "repaired"))})
+SELECT *, 'kept' AS status FROM (FROM stated INTERSECT FROM restated)
+UNION ALL SELECT *, 'withdrawn' FROM (FROM stated EXCEPT FROM restated)
+UNION ALL SELECT *, 'added' FROM (FROM restated EXCEPT FROM stated)
+"""
+
 SUPPRESSED_ALERTS = f"""
 WITH candidates AS ({_candidates(REPORT_DAY, STORED_TABLES)})
 SELECT event_dt, passport, c.event_type, arg_min(e.event_type, e.stage) AS winning_type

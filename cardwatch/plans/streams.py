@@ -15,7 +15,7 @@ from cardwatch.sources.feeds import Delivery
 from cardwatch.sources.scratch import materialize, output_folder
 from cardwatch.streaming import detectors
 from cardwatch.streaming.blacklist_match import BlacklistMatcher, both_feeds
-from cardwatch.streaming.runner import follow, run_stream
+from cardwatch.streaming.runner import batch_label, follow, run_stream
 from cardwatch.warehouse.loads import store_terminals, store_transactions
 
 # A backlog of operations is worked off in batches of this many files, each committed on its own.
@@ -29,23 +29,32 @@ def _operations(extract: Extract) -> DataFrame:
 def stream_load_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load transaction files as they arrive, each unseen operation once; return the appended rows.
 
-    A business date must arrive whole: as one file, or as a folder that is renamed into place.
+    A business date may come in several parts. A later part is loaded like a later file.
     """
     extract = Extract(spark, data_dir)
     warehouse = opened_warehouse(extract, out_dir)
     progress = warehouse.folder / "transaction_stream"
     run_stream(
-        extract.stream("transaction_feed"), progress, lambda files, _: store_transactions(warehouse, Delivery(files))
+        extract.stream("transaction_feed"),
+        progress,
+        lambda files, batch_id: store_transactions(warehouse, Delivery(files, batch_label(batch_id))),
     )
     return loaded_rows(warehouse.transactions)
 
 
 def stream_terminal_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge full terminal lists as they arrive, whole and in date order; return the history."""
+    """Merge full terminal lists as they arrive, whole and in date order; return the history.
+
+    Further rows of a date that is merged stop the stream with an error: its list was not whole.
+    """
     extract = Extract(spark, data_dir)
     warehouse = opened_warehouse(extract, out_dir)
     progress = warehouse.folder / "terminal_stream"
-    run_stream(extract.stream("terminal_feed"), progress, lambda files, _: store_terminals(warehouse, Delivery(files)))
+    run_stream(
+        extract.stream("terminal_feed"),
+        progress,
+        lambda files, batch_id: store_terminals(warehouse, Delivery(files, batch_label(batch_id))),
+    )
     return warehouse.terminals.read()
 
 
@@ -65,7 +74,7 @@ def stream_different_cities(
 ) -> DataFrame:
     """Detect cards used in two cities within an hour, in whatever order the operations arrive."""
     extract, folder = Extract(spark, data_dir), output_folder(spark, out_dir) / "city_stream"
-    return follow(_operations(extract), detectors.city_detector(folder, extract["terminal_history"], day))
+    return follow(_operations(extract), detectors.CityDetector(folder, extract["terminal_history"], day))
 
 
 def stream_amount_guessing(

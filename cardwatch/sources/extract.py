@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwatch.schemas import EXTRACT
 from cardwatch.sources.files import Location
 
+# Spark's streams skip files that are a week older than the newest, as a late delivery may well be.
+ANY_FILE_AGE = "100000d"
+
 
 class Extract:
     """Reads the tables of an extract with their declared schemas."""
@@ -20,7 +23,7 @@ class Extract:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, present and future."""
-        reader = self.spark.readStream.schema(EXTRACT[name])
+        reader = self.spark.readStream.schema(EXTRACT[name]).option("maxFileAge", ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if Location(self.spark, self.path(name)).is_file():

@@ -22,6 +22,8 @@ from cardwatch.sources.workbook import read_workbooks
 STAMP_FORMAT = "%d%m%Y"
 STAMP_PATTERN = "ddMMyyyy"
 
+MISCOUNTED = "wrong number of fields: "
+
 # The dialect of the transaction files.
 TEXT_FILE_OPTIONS = {
     "sep": ";",
@@ -71,9 +73,23 @@ FEEDS = (TRANSACTIONS, BLACKLIST, TERMINALS)
 
 @dataclass(frozen=True)
 class Delivery:
-    """The raw `rows` of any number of whole files of one feed. A file without rows counts as missing."""
+    """The raw `rows` of any number of files of one feed. A file without rows counts as missing.
+
+    Without a `part`, these are the one and only files of their dates. With one, they are that part of them.
+    """
 
     rows: DataFrame
+    part: str | None = None
+
+    def label(self, day: date) -> str:
+        """The mark of a table that has taken this delivery's file of `day`."""
+        return f"{day}.{self.part}" if self.part else str(day)
+
+    @cached_property
+    def digest(self) -> str:
+        """The same for the same rows in any order, and otherwise all but certainly different."""
+        row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)")
+        return "{}_{}".format(*self.rows.agg(F.count("*"), F.sum(row_hash)).first())
 
     @cached_property
     def row_counts(self) -> dict[date, int]:
@@ -103,8 +119,8 @@ class Inbox:
     """A folder of daily files. A large delivery may be a folder of parts under the file's name.
 
     Text files are split between tasks. If quoted values may hold line breaks, set `line_breaks`;
-    each part is then read by one task. Fields bind by position: missing ones are null, and further
-    ones are ignored.
+    each part is then read by one task. Fields bind by position: a text line with too many or too
+    few is passed on whole in `trans_date`, behind `MISCOUNTED`, so that the load quarantines it.
     """
 
     def __init__(self, folder: Location, line_breaks: bool = False):
@@ -128,14 +144,20 @@ class Inbox:
             # Decoding is slow, and a load reads its rows several times.
             rows = materialize(rows)
         else:
-            reader = spark.read.schema(declare(**dict.fromkeys(feed.fields, TEXT)))
-            rows = reader.csv(paths, multiLine=self.line_breaks, **TEXT_FILE_OPTIONS)
-            rows = rows.withColumn("path", F.col("_metadata.file_path"))
+            rows = self._read_text(feed, paths)
         named = rf".*/{re.escape(feed.file_prefix)}([0-9]{{8}}){re.escape(feed.file_suffix)}"
         return rows.select(
             *feed.fields, F.to_date(F.regexp_extract("path", named, 1), STAMP_PATTERN).alias("feed_date")
         )
 
+    def _read_text(self, feed: Feed, paths: list[str]) -> DataFrame:
+        reader = self.folder.spark.read.schema(declare(**dict.fromkeys([*feed.fields, "line"], TEXT)))
+        rows = reader.csv(paths, multiLine=self.line_breaks, columnNameOfCorruptRecord="line", **TEXT_FILE_OPTIONS)
+        # Spark counts a line's fields only when it parses all of them.
+        rows = materialize(rows.withColumn("path", F.col("_metadata.file_path")))
+        sound = {name: F.when(F.col("line").isNull(), F.col(name)) for name in feed.fields}
+        return rows.withColumns(sound | {"trans_date": F.coalesce(F.concat(F.lit(MISCOUNTED), "line"), "trans_date")})
+
 
 def file_stamp(day: str) -> Column:
     """A business date as it is written in file names."""

@@ -2,30 +2,42 @@
 
 Every write goes to a hidden staging folder and is then renamed to `commit=<number>` inside the
 table's folder. Published files never change. A commit either adds to the earlier ones or replaces
-them, and it carries labels that say which inputs it accounts for. The labels become visible in the
+them, or some of their days, and it carries labels that say which inputs it accounts for. The labels become visible in the
 same rename as the rows, so a job that is run again can tell exactly what is left to do.
 
 A table has one writer at a time and needs a file system with atomic renames.
 """
 
 import json
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardwatch.functions.times import day_of
-from cardwatch.schemas import DAY, declare
+from cardwatch.schemas import DAY, LONG, declare
 from cardwatch.sources.files import Location
 from cardwatch.sources.literals import no_rows
 
 DEFINITION_FILE = "_table.json"
 REPLACES_MARK = "_replaces"
+REPLACES_DAY_MARK = "_replaces_day."
 LABEL_MARK = "_label."
 
 
+def on_days(days: Collection[str]) -> Column:
+    """The condition for the partitions that `Table.days_of` names."""
+    return _day_name().isin(sorted(days))
+
+
+def _day_name() -> Column:
+    return F.coalesce(F.col("day").cast("string"), F.lit("none"))
+
+
 class Table:
     """A table in `folder`, optionally partitioned by the `day` of its column `dated_by`."""
 
@@ -68,9 +80,20 @@ class Table:
         start = max(replacing.intersection(commits), default="")
         rows = self._scan(self.folder, [commit for commit in commits if commit >= start])
         if opening_rows and not start and (path := self._definition().get("opening_rows")):
-            rows = rows.unionByName(self._with_day(self.folder.spark.read.schema(self.schema).parquet(path)))
+            opening = self._with_day(self.folder.spark.read.schema(self.schema).parquet(path))
+            rows = rows.unionByName(opening.withColumn("commit", F.lit(0).cast("long")))
+        for number, replaced in self._replaced_days(commits).items():
+            rows = rows.where((F.col("commit") >= number) | ~on_days(replaced))
         return (rows if days is None else rows.where(days)).select(*self.schema.names)
 
+    def written_between(self, earlier: int, later: int) -> DataFrame:
+        """The rows of the commits that led from one version to another."""
+        return self._scan(self.folder, self._commits()[earlier:later]).select(*self.schema.names)
+
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions that the rows belong in."""
+        return [name for (name,) in self._with_day(rows).select(_day_name()).distinct().collect()]
+
     def append(self, rows: DataFrame, *labels: str) -> None:
         """Add rows, unless earlier commits already carry all the labels."""
         self._write(rows, labels, replace=False)
@@ -79,6 +102,11 @@ class Table:
         """Replace the content, unless earlier commits already carry all the labels."""
         self._write(rows, labels, replace=True)
 
+    def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
+        """Drop all rows of some partitions and add `rows`, of any days, in one commit. Other files stay in use."""
+        with self.draft(rows) as draft:
+            draft.publish(replaced_days=days)
+
     @contextmanager
     def draft(self, rows: DataFrame) -> Iterator["Draft"]:
         """Write rows that readers don't see yet. They are discarded unless the block publishes them."""
@@ -103,11 +131,19 @@ class Table:
     def _commits(self) -> list[str]:
         return self.folder.find("commit=*")
 
+    def _replaced_days(self, commits: list[str]) -> dict[int, list[str]]:
+        replaced = defaultdict(list)
+        for path in self.folder.find(f"commit=*/{REPLACES_DAY_MARK}*") if self.dated_by else []:
+            commit, mark = path.split("/")
+            if commit in commits:
+                replaced[int(commit.removeprefix("commit="))].append(mark.removeprefix(REPLACES_DAY_MARK))
+        return replaced
+
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("day", day_of(self.dated_by)) if self.dated_by else rows
 
     def _scan(self, base: Location, folders: list[str]) -> DataFrame:
-        stored = declare(self.schema, day=DAY) if self.dated_by else self.schema
+        stored = declare(declare(self.schema, day=DAY) if self.dated_by else self.schema, commit=LONG)
         if not folders:
             return no_rows(base.spark, stored)
         reader = base.spark.read.schema(stored).option("basePath", base.path)
@@ -125,9 +161,10 @@ class Draft:
     def read(self) -> DataFrame:
         return self.table._scan(self.staging / "rows", [""]).select(*self.table.schema.names)
 
-    def publish(self, *labels: str, replace: bool = False) -> None:
+    def publish(self, *labels: str, replace: bool = False, replaced_days: Collection[str] = ()) -> None:
         """Make the rows and their labels the table's next commit."""
         rows = self.staging / "rows"
-        for mark in [LABEL_MARK + label for label in labels] + [REPLACES_MARK] * replace:
+        marks = [LABEL_MARK + label for label in labels] + [REPLACES_DAY_MARK + day for day in replaced_days]
+        for mark in marks + [REPLACES_MARK] * replace:
             (rows / mark).write_text()
         rows.publish_as(self.table.folder / f"commit={self.follows_version + 1:09d}")

@@ -6,6 +6,7 @@ computation on all rows seen so far.
 
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from cardwatch.streaming.results import RevisableResult, append_distinct
 from cardwatch.streaming.runner import batch_label, days_near
 
 BURST = declare(terminal=TEXT, period_start=TIME, ops=LONG, rejected_ops=LONG, rejected_amt=MONEY)
+STEP_TOTAL = declare(terminal=TEXT, trans_date=TIME, ops=LONG, rejected_ops=LONG, rejected_amt=MONEY)
 SESSION = declare(card_num=TEXT, first_dt=TIME, last_dt=TIME, ops=LONG, rejected_ops=LONG, success_amt=MONEY)
 BURST_STEP = timedelta(minutes=10)
 SESSION_GAP = timedelta(minutes=20)
@@ -36,7 +38,8 @@ class NearbyDetector:
 
     A batch fetches the remembered operations around its own and runs `detect` on them twice, without
     and with the batch. The difference is the revision. Findings at the rim of the fetched stretch may
-    be wrong for lack of context, but the batch can't reach them, so they cancel out.
+    be wrong for lack of context, but the batch can't reach them, so they cancel out. With
+    `summarise`, totals of the schema `remembered` take the place of the operations.
     """
 
     def __init__(
@@ -47,15 +50,17 @@ class NearbyDetector:
         reach: timedelta,
         schema: StructType = OPERATION,
         dated_by: str = "trans_date",
+        remembered: StructType = OPERATION,
+        summarise: Callable[[DataFrame], DataFrame] = lambda operations: operations,
     ):
-        self.folder, self.detect, self.keys, self.reach = folder, detect, keys, reach
-        self.seen = Table(folder / "seen", OPERATION, dated_by="trans_date")
+        self.folder, self.detect, self.keys, self.reach, self.summarise = folder, detect, keys, reach, summarise
+        self.seen = Table(folder / "seen", remembered, dated_by="trans_date")
         self.findings = RevisableResult(folder / "findings", schema, dated_by)
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_label(batch_id) in self.seen.labels():
             return
-        with self.seen.draft(batch.dropna(subset=[*self.keys, "trans_date"])) as draft:
+        with self.seen.draft(self.summarise(batch.dropna(subset=[*self.keys, "trans_date"]))) as draft:
             arrived = draft.read()
             remembered = self.seen.read(days_near(arrived, "trans_date", self.reach))
             earlier = rows_near(remembered, arrived, self.keys, "trans_date", self.reach)
@@ -71,29 +76,55 @@ def guessing_detector(folder: Location, day: date, window: timedelta = GUESSING_
     return NearbyDetector(folder, lambda rows: guessing_hits(rows, day, window), SERIES, window)
 
 
-def city_detector(folder: Location, history: DataFrame, day: date, window: timedelta = CITY_WINDOW) -> NearbyDetector:
-    """Different cities. A late row may turn an operation that arrived earlier into a hit."""
-    return NearbyDetector(folder, lambda rows: city_hits(rows, history, day, window), ["card_num"], window)
+class CityDetector:
+    """Different cities. A late row may turn an earlier operation into a hit, but never undoes one.
+
+    So the rule runs once per batch, on its operations and the remembered ones around them.
+    """
+
+    def __init__(self, folder: Location, history: DataFrame, day: date, window: timedelta = CITY_WINDOW):
+        self.folder, self.history, self.day, self.window = folder, history, day, window
+        self.seen = Table(folder / "seen", OPERATION, dated_by="trans_date")
+        self.hits = Table(folder / "hits", OPERATION, dated_by="trans_date")
+
+    def take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_label(batch_id) in self.seen.labels():
+            return
+        with self.seen.draft(batch.dropna(subset=["card_num", "trans_date"])) as draft:
+            arrived = draft.read()
+            days = days_near(arrived, "trans_date", self.window)
+            earlier = rows_near(self.seen.read(days), arrived, ["card_num"], "trans_date", self.window)
+            found = city_hits(earlier.union(arrived), self.history, self.day, self.window)
+            append_distinct(self.hits, found, days, batch_id)
+            draft.publish(batch_label(batch_id))
+
+    def result(self) -> DataFrame:
+        return self.hits.read()
 
 
 def burst_detector(folder: Location, step: timedelta = BURST_STEP, min_rejections: int = 3) -> NearbyDetector:
-    """Bursts of rejections at one terminal."""
-    return NearbyDetector(
-        folder, lambda rows: rejection_bursts(rows, step, min_rejections), ["terminal"], 2 * step, BURST, "period_start"
+    """Bursts of rejections at one terminal. Only totals per terminal and `step` are remembered."""
+    detect = partial(rejection_bursts, step=step, min_rejections=min_rejections)
+    summarise = partial(step_totals, step=step)
+    return NearbyDetector(folder, detect, ["terminal"], step, BURST, "period_start", STEP_TOTAL, summarise)
+
+
+def step_totals(operations: DataFrame, step: timedelta) -> DataFrame:
+    """The totals of each terminal in the `step` that begins at `trans_date`. Those of several batches add up."""
+    return operations.groupBy("terminal", block_start(time_block("trans_date", step), step).alias("trans_date")).agg(
+        F.count("*").alias("ops"),
+        F.count_if(rejected()).alias("rejected_ops"),
+        amount_where(rejected()).alias("rejected_amt"),
     )
 
 
-def rejection_bursts(operations: DataFrame, step: timedelta, min_rejections: int) -> DataFrame:
-    """The periods with at least `min_rejections` at a terminal. One starts every `step` and lasts two."""
+def rejection_bursts(totals: DataFrame, step: timedelta, min_rejections: int) -> DataFrame:
+    """From `step_totals`, the periods with at least `min_rejections`. One starts every `step` and lasts two."""
     block = time_block("trans_date", step)
     return (
-        operations.withColumn("period", F.explode(F.array(block - 1, block)))
+        totals.withColumn("period", F.explode(F.array(block - 1, block)))
         .groupBy("terminal", "period")
-        .agg(
-            F.count("*").alias("ops"),
-            F.count_if(rejected()).alias("rejected_ops"),
-            amount_where(rejected()).alias("rejected_amt"),
-        )
+        .agg(*[F.sum(name).alias(name) for name in ("ops", "rejected_ops", "rejected_amt")])
         .where(F.col("rejected_ops") >= min_rejections)
         .withColumn("period_start", block_start(F.col("period"), step))
         .select(*BURST.names)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from cardwatch.operators.joins import absent_from, skew_join
 from cardwatch.schemas import LONG, declare
 from cardwatch.sources.files import Location
+from cardwatch.sources.scratch import materialize
 from cardwatch.sources.table import Table
 from cardwatch.streaming.runner import batch_label
 
@@ -35,11 +36,12 @@ class RevisableResult:
         return batch_label(batch_id) in self.added.labels()
 
     def revise(self, before: DataFrame, after: DataFrame, batch_id: int) -> None:
-        """Withdraw the rows that are only in `before`, and add those that are only in `after`."""
+        """Withdraw the rows that are only in `before`, and add those that are only in `after`. Neither repeats a row."""
         revision = F.lit(self.added.version() + 1).cast("long")
-        for table, rows, others in [(self.withdrawn, before, after), (self.added, after, before)]:
-            changed = absent_from(rows, others, self.columns, nulls_match=True)
-            table.append(changed.withColumn("revision", revision), batch_label(batch_id))
+        signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+        changes = materialize(signed.groupBy(*self.columns).agg(F.sum("sign").alias("sign")).where("sign <> 0"))
+        for table, own in [(self.withdrawn, "sign < 0"), (self.added, "sign > 0")]:
+            table.append(changes.where(own).withColumn("revision", revision), batch_label(batch_id))
 
     def read(self, days: Column | None = None) -> DataFrame:
         """The current rows, optionally of some `days` only."""

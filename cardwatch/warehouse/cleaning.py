@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.parsing import parse_amount, parse_day, parse_time, without_clock
 from cardwatch.functions.text import null_if_empty, trimmed
 from cardwatch.schemas import BLACKLIST_FILE, TRANSACTION_FILE
+from cardwatch.sources.feeds import MISCOUNTED
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,8 @@ def judge_transactions(raw: DataFrame) -> JudgedFeed:
         "terminal": text["terminal"],
     }
     bad_time, bad_amount = [_unreadable(text[name], typed[name]) for name in ("trans_date", "amt")]
-    reason = F.when(bad_time, F.when(bad_amount, "bad_time_and_amount").otherwise("bad_time"))
+    reason = F.when(F.col("trans_date").startswith(MISCOUNTED), "bad_field_count")
+    reason = reason.when(bad_time, F.when(bad_amount, "bad_time_and_amount").otherwise("bad_time"))
     return JudgedFeed(raw, TRANSACTION_FILE.names, typed, reason.when(bad_amount, "bad_amount"))
 
 

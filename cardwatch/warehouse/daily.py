@@ -14,7 +14,7 @@ from cardwatch.sources.export import export_alerts
 from cardwatch.sources.feeds import BLACKLIST, TERMINALS, TRANSACTIONS, FeedSource
 from cardwatch.sources.scratch import materialize, scratch_scope
 from cardwatch.warehouse.ledger import Ledger
-from cardwatch.warehouse.loads import store_blacklist, store_terminals, store_transactions
+from cardwatch.warehouse.loads import OutdatedCut, store_blacklist, store_terminals, store_transactions
 from cardwatch.warehouse.mart import add_report
 from cardwatch.warehouse.store import Warehouse
 
@@ -37,7 +37,8 @@ class DailyJob:
 
     Every step publishes atomically and knows from the warehouse whether it has run. After a failure
     at any point, running the date again completes it without losing or doubling a row. Running a
-    finished date again takes the files that have arrived since.
+    finished date again takes the files that have arrived since, and the unseen operations of a
+    transaction file that was sent again. A terminal list that a newer one has overtaken is refused.
     """
 
     warehouse: Warehouse
@@ -48,39 +49,48 @@ class DailyJob:
 
     def run(self, day: date | None = None, stop_after: StopPoint | None = None) -> None:
         """Run one business date, yesterday by default. `stop_after` breaks off early, for restart drills."""
-        self._run(day or yesterday(), lambda: materialize(self.holders), export=True, stop_after=stop_after)
+        self._run(day or yesterday(), lambda: materialize(self.holders), stop_after)
 
     def catch_up(self, days: Iterable[date]) -> list[date]:
         """Run the unfinished ones of `days` in order, and return them.
 
-        The runs share one copy of the cardholders, and only the last exports the mart.
+        The runs share one copy of the cardholders.
         """
-        unfinished = sorted(set(days) - Ledger(self.warehouse).recorded_days())
+        unfinished = sorted(set(days) - Ledger(self.warehouse).finished_days())
         if unfinished:
             with scratch_scope(self.warehouse.spark):
                 holders = materialize(self.holders)
                 for day in unfinished:
-                    self._run(day, lambda: holders, export=day == unfinished[-1])
+                    self._run(day, lambda: holders)
         return unfinished
 
-    def _run(
-        self, day: date, prepare_holders: Callable[[], DataFrame], export: bool, stop_after: StopPoint | None = None
-    ) -> None:
+    def _run(self, day: date, prepare_holders: Callable[[], DataFrame], stop_after: StopPoint | None = None) -> None:
+        def reached(point: StopPoint) -> None:
+            if point == stop_after:
+                raise RunStopped(f"{day}: stopped after the {point}")
+
+        def load_transactions() -> None:
+            for files in [intake.files[TRANSACTIONS], *intake.resent]:
+                store_transactions(warehouse, files)
+            reached("transactions")
+
+        def load_terminals() -> None:
+            try:
+                store_terminals(warehouse, intake.files[TERMINALS], self.legacy_terminals)
+            except OutdatedCut as refusal:
+                log.warning("%s; carrying on without it", refusal)
+                intake.refused.add(TERMINALS)
+
         log.info("running business date %s", day)
         warehouse = self.warehouse.create()
-        with scratch_scope(warehouse.spark), Ledger(warehouse).taking(self.source, [day]) as files:
-            if stop_after == "transactions":
-                store_transactions(warehouse, files[TRANSACTIONS])
-                raise RunStopped(f"{day}: stopped after the transactions")
+        with scratch_scope(warehouse.spark), Ledger(warehouse).running(self.source, day) as intake:
             holders, *_ = side_by_side(
                 warehouse.spark,
                 prepare_holders,
-                lambda: store_transactions(warehouse, files[TRANSACTIONS]),
-                lambda: store_blacklist(warehouse, files[BLACKLIST]),
-                lambda: store_terminals(warehouse, files[TERMINALS], self.legacy_terminals),
+                load_transactions,
+                lambda: store_blacklist(warehouse, intake.files[BLACKLIST]),
+                load_terminals,
             )
             add_report(warehouse, holders, day, self.settings, copy_recent=True)
-            if stop_after == "mart":
-                raise RunStopped(f"{day}: stopped after the mart")
-            if export:
-                export_alerts(warehouse.mart.read(), warehouse.exports)
+            reached("mart")
+            export_alerts(warehouse.mart.read(), warehouse.exports)

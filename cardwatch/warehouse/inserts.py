@@ -7,6 +7,9 @@ from cardwatch.operators.bloom import build_filter, probe_filter
 from cardwatch.operators.joins import fits_broadcast, look_up, skew_join
 from cardwatch.sources.scratch import materialize
 
+# The Bloom filter of so many keys has 150 MB of bits, which is as much as is worth broadcasting.
+MAX_FILTERED_KEYS = 100_000_000
+
 
 def mark_known(delivered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Add `known`: whether a row's key is stored or came in a file with an earlier `feed_date`.
@@ -48,7 +51,7 @@ def _possibly_claimed(stored_keys: DataFrame, claims: DataFrame, key: str) -> Da
     """
     if fits_broadcast(claims):
         return skew_join(stored_keys, claims, [key], "left_semi")
-    summary = materialize(build_filter(claims, key))
-    if fits_broadcast(summary):
+    if claims.count() <= MAX_FILTERED_KEYS:
+        summary = F.broadcast(materialize(build_filter(claims, key)))
         stored_keys = probe_filter(stored_keys, key, summary, "claimed").where("claimed").select(key)
     return stored_keys.dropna()

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection, Iterator
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
@@ -10,70 +11,99 @@ from pyspark.sql import functions as F
 
 from cardwatch.schemas import DAY, INT, LONG, TEXT, declare
 from cardwatch.session import side_by_side
-from cardwatch.sources.feeds import FEEDS, Delivery, Feed, FeedSource
+from cardwatch.sources.feeds import FEEDS, TRANSACTIONS, Delivery, Feed, FeedSource
 from cardwatch.sources.literals import literal_rows
-from cardwatch.warehouse.loads import pending_days
 from cardwatch.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
 LEDGER = declare(file_name=TEXT, feed_date=DAY, status=TEXT, row_count=LONG, taken_in_pass=INT)
+FINISHED = "finished_"
+
+
+@dataclass
+class Intake:
+    """The raw rows of one pass: each feed's `files`, and transaction files that were `resent` with other content.
+
+    Whoever loads them adds to `refused` the feeds whose files can't be applied.
+    """
+
+    files: dict[Feed, Delivery]
+    resent: list[Delivery] = field(default_factory=list)
+    refused: set[Feed] = field(default_factory=set)
 
 
 class Ledger:
-    """One row per expected file, so three per business date: bookkeeping that is safe to collect."""
+    """One row per expected file, so three per business date: bookkeeping that is safe to collect.
+
+    A processed file is in the archive. Only a finished date is known to be loaded and reported as well.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.table = warehouse.side_table("ledger", LEDGER)
 
-    def recorded_days(self) -> set[date]:
-        """The business dates of all passes that ran to their end."""
-        return {entry.feed_date for entry in self.table.read().collect()}
+    def finished_days(self) -> set[date]:
+        """The business dates whose daily run has come to its end."""
+        marks = [label for label in self.table.labels() if label.startswith(FINISHED)]
+        return {date.fromisoformat(mark.removeprefix(FINISHED)) for mark in marks}
 
     def take(self, source: FeedSource, days: Collection[date]) -> None:
-        """Archive and record the unprocessed files of `days`, without loading them."""
-        with self.taking(source, days):
+        """Archive and record the unprocessed files of `days`. A later daily run loads them from the archive."""
+        with self._taking(source, days):
             pass
 
     @contextmanager
-    def taking(self, source: FeedSource, days: Collection[date]) -> Iterator[dict[Feed, Delivery]]:
-        """One pass: stage the unprocessed files of `days` and hand their raw rows to the block.
+    def running(self, source: FeedSource, day: date) -> Iterator[Intake]:
+        """Hand all files of `day` to a daily run, and mark the date as finished if that succeeds."""
+        seen_before = str(day) in self.warehouse.archive(TRANSACTIONS).labels()
+        with self._taking(source, [day], f"{FINISHED}{day}") as intake, ExitStack() as archives:
+            if seen_before:
+                intake.resent = archives.enter_context(self._resending(source, day, intake.files[TRANSACTIONS]))
+            yield intake
+
+    @contextmanager
+    def _taking(self, source: FeedSource, days: Collection[date], *labels: str) -> Iterator[Intake]:
+        """One pass: stage the unarchived files of `days`, and hand these and the archived ones to the block.
 
         If the block succeeds, the staged rows become the archive, and only then are the files
         recorded. If it fails, the staged rows are cleared and the files stay unprocessed.
         """
         entries = {entry.file_name: entry for entry in self.table.read().collect()}
-        processed = {name for name, entry in entries.items() if entry.status == "processed"}
-        awaited = {feed: [day for day in days if feed.file_name(day) not in processed] for feed in FEEDS}
+        processed = {name for name, entry in entries.items() if entry.status != "missing"}
         pass_number = self.table.version() + 1
 
         with ExitStack() as archives:
 
             def stage(feed: Feed) -> Delivery:
-                return archives.enter_context(self._archiving(source, feed, awaited[feed]))
+                return archives.enter_context(self._archiving(source, feed, days))
 
             staged = side_by_side(self.warehouse.spark, *[partial(stage, feed) for feed in FEEDS])
-            deliveries = dict(zip(FEEDS, staged, strict=True))
-            for feed, delivery in deliveries.items():
-                for day in awaited[feed]:
+            intake = Intake(dict(zip(FEEDS, staged, strict=True)))
+            for feed, delivery in intake.files.items():
+                for day in days:
                     name = feed.file_name(day)
-                    if day in delivery.row_counts:
-                        entries[name] = (name, day, "processed", delivery.row_counts[day], pass_number)
-                    else:
+                    if day not in delivery.row_counts:
                         log.warning("%s is missing; carrying on without it", name)
                         entries[name] = (name, day, "missing", 0, None)
-            yield deliveries
+                    elif name not in processed:
+                        entries[name] = (name, day, "processed", delivery.row_counts[day], pass_number)
+            yield intake
+            for name in [feed.file_name(day) for feed in intake.refused for day in intake.files[feed].days]:
+                entries[name] = (*entries[name][:2], "refused", *entries[name][3:])
+            for day, rows in [counted for delivery in intake.resent for counted in delivery.row_counts.items()]:
+                name = TRANSACTIONS.file_name(day)
+                entries[name] = (name, day, "processed", rows, pass_number)
 
-        self.table.replace(literal_rows(self.warehouse.spark, entries.values(), LEDGER))
+        self.table.replace(literal_rows(self.warehouse.spark, entries.values(), LEDGER), f"pass_{pass_number}", *labels)
 
     @contextmanager
-    def _archiving(self, source: FeedSource, feed: Feed, days: list[date]) -> Iterator[Delivery]:
+    def _archiving(self, source: FeedSource, feed: Feed, days: Collection[date]) -> Iterator[Delivery]:
         archive = self.warehouse.archive(feed)
-        unarchived = pending_days(archive, days)
+        labels = archive.labels()
+        unarchived = [day for day in days if str(day) not in labels]
         with archive.draft(source.read(feed, unarchived)) as draft:
             rows = draft.read()
-            # A pass that stopped between archiving and recording has left these in the archive.
             if archived := [day for day in days if day not in unarchived]:
                 rows = rows.union(archive.read().where(F.col("feed_date").isin(archived)))
             delivery = Delivery(rows)
@@ -81,3 +111,14 @@ class Ledger:
             yield delivery
             if arrived:
                 draft.publish(*map(str, arrived))
+
+    @contextmanager
+    def _resending(self, source: FeedSource, day: date, archived: Delivery) -> Iterator[list[Delivery]]:
+        """The date's transaction file as a further part, if its content is not what has been taken already."""
+        archive = self.warehouse.archive(TRANSACTIONS)
+        with archive.draft(source.read(TRANSACTIONS, [day])) as draft:
+            present = Delivery(draft.read(), part=Delivery(draft.read()).digest)
+            is_new = present.days and present.part != archived.digest and present.label(day) not in archive.labels()
+            yield [present] if is_new else []
+            if is_new:
+                draft.publish(present.label(day))

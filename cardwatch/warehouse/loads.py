@@ -1,7 +1,7 @@
 """Loading raw feed rows into the warehouse.
 
-Each load takes any number of whole files. It labels its commit with their business dates and passes
-over dates that are labelled already, so it can be repeated or resumed freely: nothing is doubled,
+Each load takes any number of files. It labels its commit with their business dates and parts, and passes
+over those that are labelled already, so it can be repeated or resumed freely: nothing is doubled,
 not even rows without a key. A date without rows changes nothing.
 """
 
@@ -26,30 +26,36 @@ JUDGES = {TRANSACTIONS: judge_transactions, BLACKLIST: judge_blacklist}
 
 
 class OutdatedCut(ValueError):
-    """A terminal list is older than one already applied; merging it would corrupt the history."""
+    """A terminal list is no newer than one already applied; merging it would corrupt the history."""
 
 
-def pending_days(table: Table, days: Collection[date]) -> list[date]:
-    """Those of `days` whose files the table has not taken yet, in order."""
+def pending_days(table: Table, files: Delivery) -> list[date]:
+    """The dates of those files that the table has not taken yet, in order."""
     labels = table.labels()
-    if taken := sorted(labels.intersection(map(str, days))):
+    if taken := sorted(labels.intersection(map(files.label, files.days))):
         log.info("%s has the files of %s already; passing over them", table.folder.path, ", ".join(taken))
-    return sorted(day for day in days if str(day) not in labels)
+    return [day for day in files.days if files.label(day) not in labels]
 
 
-def append_files(table: Table, rows: DataFrame, days: Collection[date], unique_key: str | None = None) -> None:
-    """Append the rows of those files of `days` that the table lacks; with `unique_key`, only unseen ones."""
-    if pending := pending_days(table, days):
+def _labels(files: Delivery, days: Collection[date]) -> set[str]:
+    return {*map(str, days), *map(files.label, days)}
+
+
+def append_files(table: Table, rows: DataFrame, files: Delivery, unique_key: str | None = None) -> None:
+    """Append the rows of those `files` that the table lacks; with `unique_key`, only unseen ones."""
+    if pending := pending_days(table, files):
         fresh = rows.where(F.col("feed_date").isin(pending))
-        table.append(unseen(fresh, table.read(), unique_key) if unique_key else fresh, *map(str, pending))
+        table.append(unseen(fresh, table.read(), unique_key) if unique_key else fresh, *_labels(files, pending))
 
 
 def _sort_out(warehouse: Warehouse, feed: Feed, files: Delivery, table: Table, unique_key: str | None = None) -> None:
-    judged, days = JUDGES[feed](files.rows), files.days
+    if not files.days:
+        return
+    judged = JUDGES[feed](files.rows)
     side_by_side(
         warehouse.spark,
-        lambda: append_files(warehouse.quarantine(feed), with_file_name(judged.bad(), feed), days),
-        lambda: append_files(table, judged.good(), days, unique_key),
+        lambda: append_files(warehouse.quarantine(feed), with_file_name(judged.bad(), feed), files),
+        lambda: append_files(table, judged.good(), files, unique_key),
     )
 
 
@@ -76,7 +82,7 @@ def store_terminals(warehouse: Warehouse, files: Delivery, legacy: bool = False)
     `legacy` reproduces the faults of the old warehouse, for running the two side by side in a migration.
     """
     table, merge = warehouse.terminals, merge_cuts_legacy if legacy else merge_cuts
-    if pending := pending_days(table, files.days):
-        if str(pending[0]) < (latest := max(table.labels(), default="")):
-            raise OutdatedCut(f"the terminal list of {pending[0]} is older than that of {latest}, which is applied")
-        table.replace(merge(table.read(), files.rows, pending), *map(str, pending))
+    if pending := pending_days(table, files):
+        if str(pending[0]) <= (latest := max(table.labels(), default="").split(".")[0]):
+            raise OutdatedCut(f"the terminal list of {pending[0]} is no newer than the applied one of {latest}")
+        table.replace(merge(table.read(), files.rows, pending), *_labels(files, pending))

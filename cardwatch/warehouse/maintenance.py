@@ -9,7 +9,7 @@ from cardwatch.operators.joins import found_in, look_up, skew_join
 from cardwatch.schemas import LONG, OPERATION, TEXT, declare
 from cardwatch.sources.feeds import TRANSACTIONS, Delivery
 from cardwatch.sources.scratch import materialize
-from cardwatch.sources.table import Table
+from cardwatch.sources.table import Table, on_days
 from cardwatch.warehouse.cleaning import judge_corrections
 from cardwatch.warehouse.loads import append_files
 from cardwatch.warehouse.store import Warehouse
@@ -56,15 +56,14 @@ def deduplicate_transactions(warehouse: Warehouse) -> DataFrame:
     )
     removed_transactions(warehouse).append(removed, f"from_version_{table.version()}")
     table.replace(unique.union(kept.drop("copies")))
-    counted = look_up(table.read(), kept, OPERATION.names, "left", nulls_match=True)
-    return counted.select(*OPERATION.names, "copies").fillna({"copies": 1})
+    return unique.withColumn("copies", F.lit(1)).union(kept).select(*OPERATION.names, "copies")
 
 
 def merge_corrections(warehouse: Warehouse, files: Delivery) -> DataFrame:
     """Let the latest delivery of each operation replace all its stored rows.
 
     Returns those deliveries with their `action`: 'inserted', 'updated' or 'unchanged'. Rows that are
-    unreadable or have no id go to a quarantine table of their own.
+    unreadable or have no id go to a quarantine table of their own. Only days that lose a row are rewritten.
     """
     table = warehouse.transactions
     stored, judged = table.read(), judge_corrections(files.rows)
@@ -75,11 +74,8 @@ def merge_corrections(warehouse: Warehouse, files: Delivery) -> DataFrame:
         .select("trans_id", "latest.*")
     )
     row = F.struct(*OPERATION.names)
-    held = (
-        found_in(stored, judged.good(), ["trans_id"])
-        .groupBy("trans_id")
-        .agg(F.count("*").alias("held_rows"), F.max(row).alias("held"))
-    )
+    concerned = materialize(found_in(stored, judged.good(), ["trans_id"]))
+    held = concerned.groupBy("trans_id").agg(F.count("*").alias("held_rows"), F.max(row).alias("held"))
     action = (
         F.when(F.col("held_rows").isNull(), "inserted")
         .when((F.col("held_rows") == 1) & (F.col("held") == row), "unchanged")
@@ -89,11 +85,12 @@ def merge_corrections(warehouse: Warehouse, files: Delivery) -> DataFrame:
         skew_join(latest, held, ["trans_id"], "left").select(*table.schema.names, action.alias("action"))
     )
 
-    append_files(refused_corrections(warehouse), judged.bad(), files.days)
+    append_files(refused_corrections(warehouse), judged.bad(), files)
     outdated = winners.where(F.col("action") == "updated").select("trans_id")
     incoming = winners.where(F.col("action") != "unchanged").drop("action")
-    if not outdated.isEmpty():
-        table.replace(look_up(stored, outdated, ["trans_id"], "left_anti").unionByName(incoming))
+    if days := table.days_of(found_in(concerned, outdated, ["trans_id"])):
+        remaining = look_up(table.read(on_days(days)), outdated, ["trans_id"], "left_anti")
+        table.replace_days(remaining.unionByName(incoming), days)
     elif not incoming.isEmpty():
         table.append(incoming)
     return winners

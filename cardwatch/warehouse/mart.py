@@ -1,6 +1,6 @@
 """Adding fraud reports to the accumulating alert mart.
 
-An alert is in the mart if its moment and passport are, whatever its type. Stored alerts never change.
+An alert is in the mart if its moment and passport are, whatever its type. Only a restatement changes stored ones.
 """
 
 from datetime import date
@@ -8,10 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.times import midnight
 from cardwatch.operators.joins import absent_from
 from cardwatch.rules.report import ALERT_KEY, DEFAULT_SETTINGS, RuleSettings, Screening
+from cardwatch.schemas import MART
 from cardwatch.sources.scratch import materialize
+from cardwatch.sources.table import Table
 from cardwatch.warehouse.store import Warehouse
 
 
@@ -50,13 +51,42 @@ def recover_alerts(
     return recovered
 
 
+def withdrawn_alerts(warehouse: Warehouse) -> Table:
+    """The alerts that restatements took out of the mart."""
+    return warehouse.side_table("withdrawn_alerts", MART)
+
+
+def restate_report(
+    warehouse: Warehouse, holders: DataFrame, day: date, settings: RuleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Replace the alerts reported for `day` by what the tables give now, as after corrections or a repair.
+
+    Returns the distinct alerts of both reports with their `status`: 'kept', 'withdrawn' or 'added'. The
+    mart changes in one commit. Alerts of other reports stay, and are not reported a second time.
+    """
+    mart, is_own = warehouse.mart, F.col("report_dt") == day
+    old, others = mart.read().where(is_own), mart.read().where(~is_own)
+    new = absent_from(_report(warehouse, holders, day, settings, copy_recent=False), others, ALERT_KEY)
+    status = F.when(F.min("status") == F.max("status"), F.min("status")).otherwise("kept")
+    both = old.withColumn("status", F.lit("withdrawn")).union(new.withColumn("status", F.lit("added")))
+    compared = materialize(both.groupBy(*MART.names).agg(status.alias("status")))
+    withdrawn_alerts(warehouse).append(compared.where("status = 'withdrawn'"), f"from_version_{mart.version()}")
+    mart.replace(others.union(compared.where("status <> 'withdrawn'").drop("status")))
+    return compared
+
+
 def _unreported(
     warehouse: Warehouse, holders: DataFrame, day: date, settings: RuleSettings, copy_recent: bool
 ) -> DataFrame:
-    first_day = settings.first_day_needed(day)
-    operations = warehouse.transactions.read(days=F.col("day") >= first_day).drop("feed_date")
+    stored = warehouse.mart.read(days=F.col("day") >= settings.first_day_needed(day))
+    return absent_from(_report(warehouse, holders, day, settings, copy_recent), stored, ALERT_KEY)
+
+
+def _report(
+    warehouse: Warehouse, holders: DataFrame, day: date, settings: RuleSettings, copy_recent: bool
+) -> DataFrame:
+    operations = warehouse.transactions.read(days=F.col("day") >= settings.first_day_needed(day)).drop("feed_date")
     if copy_recent:
         operations = materialize(operations)
     screening = Screening(operations, warehouse.terminals.read(), warehouse.blacklist.read(), holders, day, settings)
-    stored = warehouse.mart.read().where(F.col("event_dt") >= midnight(first_day))
-    return absent_from(screening.alerts(), stored, ALERT_KEY)
+    return screening.alerts()

@@ -20,7 +20,7 @@ class Warehouse:
         self.transactions = Table(folder / "transactions", declare(OPERATION, feed_date=DAY), dated_by="trans_date")
         self.blacklist = Table(folder / "blacklist", declare(LISTING, feed_date=DAY))
         self.terminals = Table(folder / "terminals", TERMINAL_VERSION)
-        self.mart = Table(folder / "mart", MART)
+        self.mart = Table(folder / "mart", MART, dated_by="event_dt")
         self.exports = folder / "exports"
 
     def create(self, opening: Extract | None = None) -> "Warehouse":

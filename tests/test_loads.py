@@ -8,7 +8,7 @@ import pytest
 from cardwatch.schemas import OPEN_END
 from cardwatch.sources.extract import Extract
 from cardwatch.sources.feeds import BLACKLIST, TRANSACTIONS, Delivery
-from cardwatch.warehouse import maintenance
+from cardwatch.warehouse import inserts, maintenance
 from cardwatch.warehouse.cleaning import judge_transactions
 from cardwatch.warehouse.inserts import unseen
 from cardwatch.warehouse.loads import OutdatedCut, store_blacklist, store_terminals, store_transactions
@@ -72,8 +72,11 @@ def test_the_first_good_delivery_of_an_id_stays_and_no_file_is_applied_twice(spa
     assert warehouse.transactions.version() == 2
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10m", "40k", "-1"], ids=["keys", "bloom filter", "nothing"])
-def test_known_keys_are_the_same_whatever_can_be_broadcast(spark, broadcast_limit):
+@pytest.mark.parametrize(
+    ("broadcast_limit", "filtered_keys"), [("10m", 0), ("-1", 10_000), ("-1", 0)], ids=["keys", "filter", "nothing"]
+)
+def test_known_keys_are_the_same_whatever_can_be_broadcast(spark, monkeypatch, broadcast_limit, filtered_keys):
+    monkeypatch.setattr(inserts, "MAX_FILTERED_KEYS", filtered_keys)
     stored = spark.range(100_000).selectExpr("string(nullif(id * 2, 0)) AS key")
     delivered = spark.range(10_000).selectExpr("string(id) AS key", f"DATE '{DAY}' AS feed_date")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
@@ -174,3 +177,22 @@ def test_corrections_replace_all_rows_of_their_id_and_can_be_merged_again(spark,
         stored = warehouse.transactions.read().drop("feed_date")
         assert bag(stored) == bag([*untouched, operation("10:00", 2, trans_id="corrected")])
     assert [row.reason for row in maintenance.refused_corrections(warehouse).read().collect()] == ["no_id"]
+
+
+def test_a_correction_rewrites_only_the_days_that_lose_a_row(spark, warehouse_with):
+    elsewhere, beside = operation("2021-02-01 08:00"), operation("2021-02-02 08:00")
+    wrong = [operation(time, trans_id="corrected") for time in ("2021-02-02 09:00", None)]
+    warehouse = warehouse_with(fact_transactions=[elsewhere, beside, *wrong])
+    for amount, rewritten in ((1, [beside]), (2, [])):
+        rows = table(spark, "transaction_feed", [raw_operation("corrected", amt=str(amount))])
+        maintenance.merge_corrections(warehouse, Delivery(rows))
+        corrected, facts = operation("10:00", amount, trans_id="corrected"), warehouse.transactions
+        assert bag(facts.written_between(amount - 1, amount).drop("feed_date")) == bag([corrected, *rewritten])
+        assert bag(facts.read().drop("feed_date")) == bag([corrected, elsewhere, beside])
+
+
+def test_stored_keys_are_filtered_before_any_shuffle(spark, no_broadcast):
+    stored, claims = (spark.range(rows).selectExpr("string(id) AS key") for rows in (100_000, 1000))
+    remaining = inserts._possibly_claimed(stored, claims, "key")
+    assert "hashpartitioning" not in remaining._jdf.queryExecution().executedPlan().toString()
+    assert 1000 <= remaining.count() < 2000

@@ -1,6 +1,8 @@
 """The streams with rows in random order, over several batches, through a crash and restarts."""
 
+import os
 import random
+import time
 from datetime import timedelta
 
 import pytest
@@ -17,6 +19,7 @@ from tests.support import (
     assert_matches_sql,
     at,
     bag,
+    listed,
     march,
     operation,
     raw_operation,
@@ -62,7 +65,10 @@ def test_a_stream_ends_with_the_batch_result(spark, tmp_path, monkeypatch, strea
 
     for batch in range(BATCHES):
         for name, parts in arrivals.items():
-            write_part(tmp_path / "data" / f"{name}.parquet" / f"batch-{batch}.parquet", name, parts[batch])
+            path = tmp_path / "data" / f"{name}.parquet" / f"batch-{batch}.parquet"
+            write_part(path, name, parts[batch])
+            if batch == BATCHES - 1:
+                os.utime(path, (time.time() - timedelta(days=30).total_seconds(),) * 2)
         if batch == 1:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to crash"):
                 patch.setattr(Draft, "publish", publish_and_crash)
@@ -81,6 +87,23 @@ def test_a_large_delivery_arrives_as_a_partition_folder_of_several_parts(spark,
     assert bag(loaded.select("trans_id", "feed_date")) == bag([("twice", DAY)] * 2 + [(None, DAY), (None, march(2))])
 
 
+def test_a_second_part_of_a_date_adds_its_unseen_operations(spark, tmp_path):
+    data_dir = write_extract(tmp_path / "data", {})
+    for part, ids in enumerate([["first", None], ["first", "second", None]]):
+        path = tmp_path / "data" / "transaction_feed.parquet" / f"{part}.parquet"
+        write_part(path, "transaction_feed", map(raw_operation, ids))
+        loaded = streams.stream_load_transactions(spark, data_dir, str(tmp_path / "out"))
+    assert bag(loaded.select("trans_id")) == bag(zip(["first", "second", None, None]))
+
+
+def test_a_second_part_of_a_terminal_list_stops_the_stream(spark, tmp_path):
+    data_dir = write_extract(tmp_path / "data", {"terminal_feed": [listed("north", "North")]})
+    streams.stream_terminal_history(spark, data_dir, str(tmp_path / "out"))
+    write_part(tmp_path / "data" / "terminal_feed.parquet" / "rest.parquet", "terminal_feed", [listed("south", "S")])
+    with pytest.raises(StreamingQueryException, match="no newer than"):
+        streams.stream_terminal_history(spark, data_dir, str(tmp_path / "out"))
+
+
 def test_a_polling_stream_picks_up_files_that_arrive_while_it_runs(spark, folder, tmp_path):
     def deliver(rows):
         path = tmp_path / "fact_transactions.parquet" / f"{rows}.parquet"
