@@ -1,5 +1,7 @@
 """NumPy and Arrow helpers for the work inside a task."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -8,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 # The 64-bit golden ratio, and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -74,10 +76,19 @@ def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarr
     return np.frombuffer(blobs.buffers()[2], dtype, offsets[-1], first_byte), offsets
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would keep the peak of every earlier task."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices of about `size` bytes of `text`, which bounds working memory."""
+    release_memory()
     for batch in batches:
         begins = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         cuts = np.flatnonzero(np.diff(begins // size, prepend=-1))
         for start, stop in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, stop - start)
+    release_memory()

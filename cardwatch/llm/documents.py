@@ -17,7 +17,12 @@ from cardwatch.operators.joins import skew_join
 from cardwatch.sources.scratch import materialize
 
 KEY = ["doc_id", "text_hash"]
-BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+# Spark's defaults suit narrow rows. With whole texts they take hundreds of megabytes per task, largely off the heap.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 
 
 def whole_text() -> Column:
@@ -34,12 +39,10 @@ def keyed(documents: DataFrame) -> DataFrame:
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
-    """The same rows, after limiting the session's Arrow batches to 4 MB unless it has a limit of its own.
-
-    Spark's default is 64 MB, and each task holds several copies of a batch outside the executor's heap.
-    """
-    if rows.sparkSession.conf.get(BATCH_LIMIT, None) is None:
-        rows.sparkSession.conf.set(BATCH_LIMIT, BATCH_BYTES)
+    """The same rows, after giving their session those of the `SMALL_BATCHES` settings that it hasn't set itself."""
+    for setting, value in SMALL_BATCHES.items():
+        if rows.sparkSession.conf.get(setting, None) is None:
+            rows.sparkSession.conf.set(setting, value)
     return rows
 
 

@@ -45,7 +45,7 @@ from cardwatch.llm.words import word_hashes
 END_MARK = np.uint64(1)
 PSEUDO_COUNT = 0.1
 SHARD_TEXT_BYTES, MIN_SHARDS = 4 << 20, 64
-SLICES_PER_COUNT = 6
+SLICES_PER_COUNT = 24
 MAX_BROADCAST_BYTES = 256 << 20
 
 PARTS = {"tokens": np.uint64, "counts": np.int64, "filter": np.uint64}
@@ -250,7 +250,7 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
         return pa.table(_scores(chunk.combine_chunks().to_batches()[0], smoothing, look_up))
 
-    chunk_count = _text_bytes(texts) // (4 * SLICE_BYTES) + 1
+    chunk_count = _text_bytes(texts) // (16 * SLICE_BYTES) + 1
     chunks = texts.withColumn("chunk", F.pmod(F.xxhash64(*KEY), F.lit(chunk_count))).groupBy("chunk")
     asked = chunks.applyInArrow(ask, "shard long, single boolean, keys binary, chunk long")
     at_shards = asked.groupBy("shard").cogroup(model.table.groupBy("shard"))
