@@ -4,13 +4,14 @@ Both run until the answer is exact. Every iteration is written to the shared scr
 lost executor costs at most one iteration, and hubs are only ever aggregated or joined.
 """
 
+import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import absent_from, skew_join
-from cardwatch.sources.scratch import materialize
+from cardwatch.sources.scratch import materialize, scratch_table
 
 
 def _both_ways(edges: DataFrame, *carried: str) -> DataFrame:
@@ -54,46 +55,83 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each `node` that can reach one of `sources`: the `distance` and the least `source` that near.
 
-    Edges have a positive `length`. Plain chains are crossed in one step, so the number of
-    iterations depends on the junctions along a path and only logarithmically on its length.
+    Edges have a positive `length`. Chains and side branches are peeled off first and answered last,
+    which takes only logarithmically many iterations. The search itself crosses what is left, one
+    junction per iteration, and writes nothing but the routes that it has improved.
     """
-    at_source = F.lit(0).cast("long").alias("distance"), F.col("node").alias("source")
-    best = materialize(sources.select("node", *at_source, F.lit(True).alias("improved")).distinct())
-    shortcuts = _chain_shortcuts(edges, stops=best)
-    while not best.where("improved").isEmpty():
-        frontier = best.where("improved").withColumnRenamed("node", "target")
-        offers = skew_join(shortcuts, frontier, ["target"]).select(
-            "node", (F.col("distance") + F.col("length")).alias("distance"), "source", "improved"
-        )
-        best = materialize(
-            best.withColumn("improved", F.lit(False))
-            .unionByName(offers)
-            .groupBy("node")
-            .agg(F.min(F.struct("distance", "source", "improved")).alias("offer"))
-            .select("node", "offer.*")
-        )
-    return best.drop("improved")
+    spark = edges.sparkSession
+    folder, parts = scratch_table(spark), count()
+    starts = sources.select("node", _route(F.lit(0).cast("long"), F.col("node"))).distinct()
+
+    def record(routes: DataFrame) -> DataFrame:
+        return materialize(routes, folder / str(next(parts)))
+
+    def recorded() -> DataFrame:
+        return spark.read.schema(starts.schema).parquet(folder.path, recursiveFileLookup=True)
+
+    frontier = record(starts)
+    core, layers = _peel(edges, stops=frontier)
+    while not frontier.isEmpty():
+        known, no_better = recorded().withColumnRenamed("route", "known"), F.col("known") <= F.col("route")
+        frontier = record(skew_join(_extend(frontier, core), known, ["node"], "left_anti", no_better))
+    for layer in reversed(layers):
+        record(_extend(recorded(), layer))
+    return _shortest(recorded()).select("node", "route.*")
+
+
+def _route(distance: Column, source: Column) -> Column:
+    return F.struct(distance.alias("distance"), source.alias("source")).alias("route")
+
+
+def _shortest(routes: DataFrame) -> DataFrame:
+    return routes.groupBy("node").agg(F.min("route").alias("route"))
+
+
+def _extend(routes: DataFrame, shortcuts: DataFrame) -> DataFrame:
+    """The best route of each node that has a shortcut to where one of `routes` begins."""
+    joined = skew_join(shortcuts, routes.withColumnRenamed("node", "target"), ["target"])
+    return _shortest(joined.select("node", _route(F.col("route.distance") + F.col("length"), F.col("route.source"))))
+
+
+def _peel(edges: DataFrame, stops: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The shortcuts within the graph's core, and layers of shortcuts that lead inwards, the outermost first.
+
+    Without its side branches a junction becomes part of a chain, so each layer uncovers the next. A
+    tree loses half of its leaves per layer. What shrinks more slowly than that is left in the core.
+    """
+    layers, still_allowed = [], math.inf
+    while still_allowed:
+        shortcuts = _chain_shortcuts(edges, stops)
+        layer, core = shortcuts.where("minor"), shortcuts.where(~F.col("minor"))
+        if peeled := layer.count():
+            layers.append(layer)
+        still_allowed = min(still_allowed - 1, peeled.bit_length())
+        edges = core.withColumnsRenamed({"node": "a", "target": "b"})
+    return core, layers
 
 
 def _chain_shortcuts(edges: DataFrame, stops: DataFrame) -> DataFrame:
-    """Extend every step from a `node` to the `target` where its chain ends: a junction, a leaf or a stop.
+    """Extend every step from a `node` to the `target` where its chain ends, a junction or a stop.
 
-    A walk that is still inside a chain names the node it would visit next in `onward`. Joining it
-    to the walk that starts with that very step doubles its length.
+    All other nodes are `minor`, and steps towards a dead end are left out. A walk that is still inside
+    a chain names the node it would visit next in `onward`. Joining it to the walk that starts with
+    that very step doubles its length.
     """
     steps = _both_ways(_simple(edges, "length").groupBy("a", "b").agg(F.min("length").alias("length")), "length")
-    passages = (
-        steps.groupBy("node")
-        .agg(F.count("*").alias("degree"), F.min("neighbour").alias("one"), F.max("neighbour").alias("other"))
-        .where(F.col("degree") == 2)
+    nodes = steps.groupBy("node").agg(
+        F.count("*").alias("degree"), F.min("neighbour").alias("one"), F.max("neighbour").alias("other")
     )
-    passages = absent_from(passages, stops, ["node"]).withColumnRenamed("node", "neighbour")
+    minor = absent_from(nodes.where(F.col("degree") <= 2), stops, ["node"])
+    steps = skew_join(steps, minor.select("node", F.lit(True).alias("minor")), ["node"], "left")
+    far_side = F.when(F.col("one") == F.col("node"), F.col("other")).otherwise(F.col("one"))
     walks = materialize(
-        skew_join(steps, passages, ["neighbour"], "left").select(
+        skew_join(steps, minor.withColumnRenamed("node", "neighbour"), ["neighbour"], "left").select(
             "node",
             "neighbour",
+            F.col("minor").isNotNull().alias("minor"),
             F.col("neighbour").alias("target"),
-            F.when(F.col("one") == F.col("node"), F.col("other")).otherwise(F.col("one")).alias("onward"),
+            F.when(F.col("degree") == 2, far_side).alias("onward"),
+            F.col("degree").eqNullSafe(1).alias("dead_end"),
             F.col("length").cast("long"),
         )
     )
@@ -104,15 +142,17 @@ def _chain_shortcuts(edges: DataFrame, stops: DataFrame) -> DataFrame:
         sequels = walks.select(
             F.col("node").alias("target"),
             F.col("neighbour").alias("onward"),
-            F.struct("target", "onward", "length").alias("sequel"),
+            F.struct("target", "onward", "dead_end", "length").alias("sequel"),
         )
         walks = materialize(
             skew_join(walks, sequels, ["target", "onward"], "left").select(
                 "node",
                 "neighbour",
+                "minor",
                 F.coalesce("sequel.target", "target").alias("target"),
                 F.col("sequel.onward").alias("onward"),
+                F.coalesce("sequel.dead_end", "dead_end").alias("dead_end"),
                 (F.col("length") + F.coalesce("sequel.length", F.lit(0))).alias("length"),
             )
         )
-    return walks.where(F.col("onward").isNull()).select("node", "target", "length")
+    return walks.where(F.col("onward").isNull() & ~F.col("dead_end")).select("node", "minor", "target", "length")

@@ -4,12 +4,14 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from statistics import median_low
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cardwatch.operators import graph
 from cardwatch.operators.bloom import build_filter, probe_filter
 from cardwatch.operators.graph import connected_components, nearest_sources
 from cardwatch.operators.joins import look_up, skew_join
@@ -153,3 +155,24 @@ def test_every_reachable_node_finds_its_nearest_source(spark, edges):
     sources = [3, 41, 1005, 1009, 2004, 3001, 3002, 9999]
     found = nearest_sources(literal_rows(spark, edges, EDGE), literal_rows(spark, zip(sources), declare(node=LONG)))
     assert bag(found) == bag((node, *best) for node, best in relaxed(edges, sources).items())
+
+
+SPINE = [(n, n + 1) for n in range(300)]
+LONG_GRAPHS = {
+    "side_branches": SPINE + [(n, 1000 + n) for n in range(300)] + [(1000 + n // 2, 2000 + n) for n in range(300)],
+    "detours": SPINE + [(n + end, 1000 + n) for n in range(300) for end in (0, 1)],
+    "fan": SPINE[1:] + [(0, n) for n in range(1, 301)],
+}
+
+
+@pytest.mark.parametrize("shape", LONG_GRAPHS)
+def test_a_long_path_needs_no_iteration_per_junction(spark, shape):
+    edges = [(a, b, 1 + (a + b) % 3) for a, b in LONG_GRAPHS[shape]]
+
+    def within_budget(*arguments, write=graph.materialize):
+        assert writes.call_count <= 25
+        return write(*arguments)
+
+    with patch.object(graph, "materialize", side_effect=within_budget) as writes:
+        found = nearest_sources(literal_rows(spark, edges, EDGE), literal_rows(spark, [(0,)], declare(node=LONG)))
+    assert bag(found) == bag((node, *best) for node, best in relaxed(edges, [0]).items())
