@@ -6,6 +6,7 @@ similarity and closes the links into clusters, and each cluster stays in its fir
 A quotation in the middle of a paragraph, or one that runs over several short ones, makes no whole
 paragraphs alike. So every stretch of a paragraph's minimum length also gets a band of one row,
 wherever it begins: its least shingle picks most of the stretch as a span, and equal spans are a cluster.
+The stretches that collide there are then compared whole, which finds the ends of a repeat to the word.
 """
 
 import re
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.arrays import owners, ranges, text_slices
+from cardwatch.llm.arrays import owners, ranges, text_slices, to_blobs
 from cardwatch.llm.documents import KEY, in_small_batches, join_notes, keyed
 from cardwatch.llm.screens import screen_of_values
 from cardwatch.llm.set_join import TOKEN_BYTES, Similarity, cluster_spans
@@ -30,14 +31,15 @@ from cardwatch.sources.scratch import materialize
 
 WORD = re.compile(r"([^\x20\x09-\x0D]+)")
 REVISION = "struct<text: string, n_repeated: long, n_removed: long>"
+HASH_BYTES = 8
 
 
 @dataclass(frozen=True)
 class PassageRule:
     """Lines of at least `min_words` are paragraphs, and every verbatim repeat of that length is found too.
 
-    `slack` trades precision for cost in the verbatim repeats: about one word in `slack` is shuffled, up to
-    `slack` words at either end of a repeat may stay, and repeats of at least `span_words` may be found too.
+    The search for verbatim repeats shuffles about one word in `slack`. A larger one gives the same result,
+    but its shorter spans collide more often.
     """
 
     min_words: int = 50
@@ -100,27 +102,68 @@ def _repeated_passages(documents: DataFrame, rule: PassageRule) -> DataFrame:
         return sketches.withColumn("node", F.explode(F.array(*keys)))
 
     def similar_paragraphs() -> DataFrame:
-        return _shared(cluster_spans(documents, lambda texts: _paragraphs(texts, rule), banded, rule.similarity))
-
-    def equal_spans() -> DataFrame:
-        schema = "doc_id long, text_hash long, start long, length long, cluster long"
-        return _shared(keyed(documents).mapInArrow(lambda batches: _floating_spans(batches, rule), schema))
+        spans = materialize(cluster_spans(documents, lambda texts: _paragraphs(texts, rule), banded, rule.similarity))
+        clusters = _shared_clusters(spans)
+        suspects = screen_of_values(clusters, "cluster").passing(spans)
+        return skew_join(suspects, clusters, ["cluster"]).select(*KEY, "start", "length", "keep_id")
 
     spark = documents.sparkSession
-    spans = run_step(spark, equal_spans).union(run_step(spark, similar_paragraphs))
+    verbatim = run_step(spark, lambda: _verbatim_repeats(keyed(documents), rule))
+    spans = verbatim.union(run_step(spark, similar_paragraphs))
     removed = ~F.col("doc_id").eqNullSafe(F.col("keep_id"))
     passage = F.struct("start", "length", "keep_id", removed.alias("removed"))
     return spans.groupBy(*KEY).agg(F.collect_set(passage).alias("passages"))
 
 
-def _shared(spans: DataFrame) -> DataFrame:
-    """The spans whose `cluster` reaches into several documents, with the `keep_id` of the first."""
-    spans = materialize(spans)
+def _holders() -> list[Column]:
     rank = F.coalesce("doc_id", F.lit(np.iinfo(np.int64).max))
-    clusters = spans.groupBy("cluster").agg(F.min(rank).alias("keep_id"), F.max(rank).alias("last_id"))
-    clusters = materialize(clusters.where(F.col("keep_id") < F.col("last_id")).drop("last_id"))
-    suspects = screen_of_values(clusters, "cluster").passing(spans)
-    return skew_join(suspects, clusters, ["cluster"]).select(*KEY, "start", "length", "keep_id")
+    return [F.min(rank).alias("keep_id"), F.max(rank).alias("last_id")]
+
+
+def _shared_clusters(spans: DataFrame) -> DataFrame:
+    """Each `cluster` that reaches into several documents, with the `keep_id` of the first."""
+    return materialize(spans.groupBy("cluster").agg(*_holders()).where("keep_id < last_id").drop("last_id"))
+
+
+def _verbatim_repeats(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Passages that cover exactly the stretches that several documents have, with the `keep_id` of the first.
+
+    Spans that were picked by the same stretches are one `variant`, however many copies there are. Inside
+    a repeat a cluster has a single variant, so only the stretches around its ends are shuffled one by one.
+    """
+    spans = run_step(texts.sparkSession, lambda: _colliding_spans(texts, rule))
+    variants = materialize(spans.groupBy("cluster", "variant", "stretches").agg(*_holders()))
+    forks = variants.groupBy("cluster").count().where("count > 1")
+    alone = _each_stretch(skew_join(variants, forks, ["cluster"], "left_anti"), rule)
+    rivals = _each_stretch(skew_join(variants, forks, ["cluster"], "left_semi"), rule)
+    holders = rivals.groupBy("stretch").agg(F.min("keep_id").alias("keep_id"), F.max("last_id").alias("last_id"))
+    extents = (
+        alone.unionByName(skew_join(rivals.drop("keep_id", "last_id"), holders, ["stretch"]))
+        .where("keep_id < last_id")
+        .groupBy("variant", "keep_id")
+        .agg(F.max("lead").alias("lead"), (F.max("lead") - F.min("lead") + rule.min_words).alias("length"))
+    )
+    start = (F.col("start") - F.col("lead")).alias("start")
+    return skew_join(spans, materialize(extents), ["variant"]).select(*KEY, start, "length", "keep_id")
+
+
+def _colliding_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The spans that may be in several documents. Only their texts are read again for their `stretches`."""
+    spans = materialize(_floating_spans(texts, rule).drop("start"))
+    shared = screen_of_values(_shared_clusters(spans), "cluster")
+    sources = screen_of_values(shared.passing(spans), "text_hash").passing(texts)
+    described = _floating_spans(sources, rule, with_stretches=True)
+    return shared.passing(described).withColumn("variant", F.xxhash64("stretches"))
+
+
+def _each_stretch(variants: DataFrame, rule: PassageRule) -> DataFrame:
+    """One row per `stretch` of each variant, with the `lead` by which it begins before the span."""
+    return (
+        variants.withColumn("lead", F.explode(F.lit(list(range(rule.slack)))))
+        .withColumn("stretch", F.substring("stretches", F.col("lead") * HASH_BYTES + 1, HASH_BYTES))
+        .where(F.col("stretch") != F.lit(bytes(HASH_BYTES)))
+        .select("variant", "lead", "stretch", "keep_id", "last_id")
+    )
 
 
 def _paragraphs(texts: pa.Array, rule: PassageRule) -> Spans:
@@ -131,26 +174,35 @@ def _paragraphs(texts: pa.Array, rule: PassageRule) -> Spans:
     return Spans(words, starts[first_lines], owners(first_lines)[long], starts[:-1][long], lengths[long])
 
 
-def _floating_spans(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+def _floating_spans(documents: DataFrame, rule: PassageRule, with_stretches: bool = False) -> DataFrame:
     """The span of each stretch depends on its words alone, and neighbouring stretches mostly pick the same.
 
     It is their mod-minimizer (Groot Koerkamp and Pibiri, 2024): the place of the least shingle, modulo `slack`.
+    `stretches` holds, for each lead, the hash of the stretch that picked the span from there, or else zero.
     """
-    width = rule.similarity.shingle_words
-    for texts in text_slices(batches):
-        words, offsets = word_hashes(texts["text"])
-        stretches = ranges(offsets[:-1], np.maximum(np.diff(offsets) - rule.window_shingles - width + 2, 0))
-        least = _sliding_argmin(shingle_hashes(words, width), rule.window_shingles)[stretches]
-        starts = np.flatnonzero(np.bincount(stretches + (least - stretches) % rule.slack))
-        row = np.searchsorted(offsets, starts, "right") - 1
-        yield pa.record_batch(
-            {
+
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in text_slices(batches):
+            words, offsets = word_hashes(texts["text"])
+            stretches = ranges(offsets[:-1], np.maximum(np.diff(offsets) - rule.min_words + 1, 0))
+            least = _sliding_argmin(shingle_hashes(words, rule.similarity.shingle_words), rule.window_shingles)
+            leads = (least[stretches] - stretches) % rule.slack
+            starts = np.flatnonzero(np.bincount(stretches + leads))
+            row = np.searchsorted(offsets, starts, "right") - 1
+            spans = {
                 **{name: texts[name].take(row) for name in KEY},
                 "start": starts - offsets[row],
-                "length": np.full(len(starts), rule.span_words),
                 "cluster": shingle_hashes(words, rule.span_words, starts).view(np.int64),
             }
-        )
+            if with_stretches:
+                hashes = np.zeros((len(starts), rule.slack), np.uint64)
+                picked = np.searchsorted(starts, stretches + leads)
+                hashes[picked, leads] = shingle_hashes(words, rule.min_words)[stretches]
+                spans["stretches"] = to_blobs(hashes, np.arange(len(starts) + 1) * rule.slack)
+            yield pa.record_batch(spans)
+
+    schema = "doc_id long, text_hash long, start long, cluster long"
+    return documents.mapInArrow(pick, f"{schema}, stretches binary" if with_stretches else schema)
 
 
 def _sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:

@@ -1,9 +1,10 @@
+import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.llm.passage_dedup import DEFAULT_RULE, remove_repeated_passages, tune_bands
+from cardwatch.llm.passage_dedup import DEFAULT_RULE, PassageRule, remove_repeated_passages, tune_bands
 from cardwatch.llm.queries import repeated_passages
 from tests.llm.corpus import (
     CLASHING,
@@ -55,12 +56,42 @@ def test_a_quotation_is_cut_wherever_it_stands_and_nothing_around_it(revised):
     by_id = {row.doc_id: row for row in revised}
     assert by_id[100].n_removed == 0 and QUOTE in by_id[100].text
     for number in range(101, 161):
-        assert DEFAULT_RULE.span_words <= by_id[number].n_removed <= 50 and by_id[number].kept_in == [100]
+        assert by_id[number].n_removed == 50 and by_id[number].kept_in == [100]
     for number in range(101, 160):
         assert by_id[number].text.startswith(prose(number, number))
         assert by_id[number].text.endswith(prose(1000 + number, 80))
 
 
+@pytest.mark.parametrize("slack", [9, 20])
+def test_overlapping_excerpts_are_cut_to_the_word(spark, slack):
+    dice, source = random.Random(slack), prose(7, 900).lower().split()
+    texts, holders = {}, defaultdict(set)
+    for doc_id in range(40):
+        words = texts[doc_id] = [f"opening{doc_id}"] * dice.randrange(3)
+        for start in dice.sample(range(800), 2):
+            words += source[start : start + dice.choice([41, 49, 50, 51, 58, 100])]
+        for start in range(len(words) - 49):
+            holders[tuple(words[start : start + 50])].add(doc_id)
+
+    expected = []
+    for doc_id, words in texts.items():
+        repeated, removed, keepers = set(), set(), set()
+        for start in range(len(words) - 49):
+            ids = holders[tuple(words[start : start + 50])]
+            if len(ids) > 1:
+                repeated.update(range(start, start + 50))
+            if min(ids) < doc_id:
+                removed.update(range(start, start + 50))
+                keepers.add(min(ids))
+        left = "\n".join(word for place, word in enumerate(words) if place not in removed)
+        expected.append((doc_id, left, len(repeated), len(removed), sorted(keepers)))
+
+    rows = documents(spark, [(doc_id, "\n".join(words)) for doc_id, words in texts.items()])
+    found = remove_repeated_passages(rows, PassageRule(slack=slack))
+    assert sorted(found.select("doc_id", "text", "n_repeated", "n_removed", "kept_in").collect()) == expected
+    assert any(len(keepers) > 1 for *_, keepers in expected)
+
+
 def test_all_other_rows_come_back_unchanged(revised):
     clean = [(row.doc_id, row.text) for row in revised if not row.n_repeated]
     assert bag(clean) == bag([*ROWS[4:9], *ODD_ROWS])
@@ -98,4 +129,4 @@ def test_the_sample_loses_all_long_repeats_and_no_short_ones(spark, data_root):
     ids, sets = zip(*[(doc_id, shingles_of(words)) for doc_id, words in lines if len(words) >= 50], strict=True)
     similar = later_holders(zip(components(sets), ids, strict=True))
     shortened = {row.doc_id for row in repeated_passages(spark, data_root / "sf0.01").where("n_removed > 0").collect()}
-    assert similar and similar | verbatim(50) <= shortened <= similar | verbatim(DEFAULT_RULE.span_words)
+    assert similar and shortened == similar | verbatim(50)
