@@ -11,7 +11,12 @@ from cardwatch.rules import labels
 
 
 def document_hits(
-    operations: DataFrame, holders: DataFrame, blacklist: DataFrame, day: date, stay_blocked: bool = False
+    operations: DataFrame,
+    holders: DataFrame,
+    blacklist: DataFrame,
+    day: date,
+    stay_blocked: bool = False,
+    last_day: date | None = None,
 ) -> DataFrame:
     """The offending operations after the midnight of `day`, with `passport`, `fio`, `phone`, `event_type`.
 
@@ -19,7 +24,8 @@ def document_hits(
     A document is good through its last valid day. The first test that holds names the alert. Rows may
     repeat, so that callers can deduplicate on just the columns they need.
 
-    The operations meet only the few holders who could fail a test by the last day screened.
+    The operations meet only the few holders who could fail a test by the `last_day` that has any.
+    A caller who knows that day saves the scan that would find it.
     """
     listings = (
         blacklist.where(F.col("entry_dt").isNotNull() if stay_blocked else F.col("entry_dt") >= day)
@@ -27,7 +33,8 @@ def document_hits(
         .agg(F.collect_set("entry_dt").alias("listed_days"))
     )
     recent = operations.where(F.col("trans_date") > midnight(day))
-    (last_day,) = recent.select(F.max("trans_date").cast("date")).first()
+    if last_day is None:
+        (last_day,) = recent.select(F.max("trans_date").cast("date")).first()
     at_risk = (
         skew_join(holders, listings, ["passport_num"], "left")
         .where(F.col("listed_days").isNotNull() | (F.least("passport_valid_to", "valid_to") < last_day))

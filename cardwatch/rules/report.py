@@ -79,13 +79,14 @@ class Screening:
 
     def _run_rules(self, city_rule: Callable[..., DataFrame]) -> dict[str, DataFrame]:
         operations, day, settings = self.operations, self.day, self.settings
-        if settings.one_day_only:
-            operations = operations.where(F.col("trans_date") < midnight(day + timedelta(days=1)))
+        last_day = day if settings.one_day_only else None
+        if last_day:
+            operations = operations.where(F.col("trans_date") < midnight(last_day + timedelta(days=1)))
         found = side_by_side(
             operations.sparkSession,
             lambda: guessing_hits(operations, day, settings.guessing_window, settings.guessing_rejections),
             lambda: city_rule(operations, self.terminals, day, settings.city_window),
-            lambda: document_hits(operations, self.holders, self.blacklist, day, settings.stay_blocked),
+            lambda: document_hits(operations, self.holders, self.blacklist, day, settings.stay_blocked, last_day),
         )
         return dict(zip(RULE_NAMES, found, strict=True))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardwatch.functions.measures import amount_where, rejected, succeeded
-from cardwatch.functions.times import block_start, time_block
+from cardwatch.functions.times import block_start, day_of, time_block
 from cardwatch.operators.joins import look_up
 from cardwatch.operators.lookback import rows_near
 from cardwatch.operators.sessions import merge_sessions
@@ -22,7 +22,7 @@ from cardwatch.rules.documents import document_hits
 from cardwatch.rules.guessing import GUESSING_WINDOW, SERIES, guessing_hits
 from cardwatch.schemas import ALERT, LONG, MONEY, OPERATION, TEXT, TIME, declare
 from cardwatch.sources.files import Location
-from cardwatch.sources.table import Table
+from cardwatch.sources.table import Table, on_days
 from cardwatch.streaming.results import RevisableResult, append_distinct
 from cardwatch.streaming.runner import batch_label, days_near
 
@@ -175,8 +175,10 @@ class DocumentDetector:
         self.alerts = Table(folder / "alerts", ALERT, dated_by="event_dt")
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        found = document_hits(batch, self.holders, self.blacklist, self.day).withColumnRenamed("trans_date", "event_dt")
-        append_distinct(self.alerts, found, days_near(batch, "trans_date"), batch_id)
+        days = [day for (day,) in batch.select(day_of("trans_date")).dropna().distinct().collect()]
+        found = document_hits(batch, self.holders, self.blacklist, self.day, last_day=max(days, default=self.day))
+        alerts = found.withColumnRenamed("trans_date", "event_dt")
+        append_distinct(self.alerts, alerts, on_days([str(day) for day in days]), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
