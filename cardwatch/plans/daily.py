@@ -90,7 +90,7 @@ def mart_accumulate(
 ) -> DataFrame:
     """Add the reports of `days` to the mart in the order given, each without what is there already."""
     extract = Extract(spark, data_dir)
-    warehouse, holders = opened_warehouse(extract, out_dir), read_holders(extract)
+    warehouse, holders = opened_warehouse(extract, out_dir), materialize(read_holders(extract))
     for day in days:
         add_report(warehouse, holders, day)
     return warehouse.mart.read()
@@ -100,7 +100,7 @@ def mart_export(spark: SparkSession, data_dir: str, day: date = REPORT_DAY, out_
     """Report, export the whole mart as text in event time order, and return the export as read back."""
     extract = Extract(spark, data_dir)
     warehouse = opened_warehouse(extract, out_dir)
-    add_report(warehouse, read_holders(extract), day)
+    add_report(warehouse, materialize(read_holders(extract)), day)
     return read_export(export_alerts(warehouse.mart.read(), warehouse.exports))
 
 
