@@ -2,8 +2,8 @@
 
 Every write goes to a hidden staging folder and is then renamed to `commit=<number>` inside the
 table's folder. Published files never change. A commit either adds to the earlier ones or replaces
-them, or some of their days, and it carries labels that say which inputs it accounts for. The labels become visible in the
-same rename as the rows, so a job that is run again can tell exactly what is left to do.
+them, or some of their days, and it carries labels that say which inputs it accounts for. The labels
+become visible in the same rename as the rows, so a job that is run again can tell exactly what is left to do.
 
 A table has one writer at a time and needs a file system with atomic renames.
 """
@@ -94,6 +94,10 @@ class Table:
         """The names of the partitions that the rows belong in."""
         return [name for (name,) in self._with_day(rows).select(_day_name()).distinct().collect()]
 
+    def within(self, rows: DataFrame, days: Collection[str]) -> DataFrame:
+        """Those of the rows that belong in the partitions with these names."""
+        return self._with_day(rows).where(on_days(days)).select(*rows.columns)
+
     def append(self, rows: DataFrame, *labels: str) -> None:
         """Add rows, unless earlier commits already carry all the labels."""
         self._write(rows, labels, replace=False)

@@ -6,23 +6,25 @@ from pyspark.sql import functions as F
 from cardwatch.operators.bloom import build_filter, probe_filter
 from cardwatch.operators.joins import fits_broadcast, look_up, skew_join
 from cardwatch.sources.scratch import materialize
+from cardwatch.warehouse.key_index import KeyIndex
 
 # The Bloom filter of so many keys has 150 MB of bits, which is as much as is worth broadcasting.
 MAX_FILTERED_KEYS = 100_000_000
 
 
-def mark_known(delivered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def mark_known(delivered: DataFrame, stored: DataFrame, key: str, index: KeyIndex | None = None) -> DataFrame:
     """Add `known`: whether a row's key is stored or came in a file with an earlier `feed_date`.
 
     For known rows, `kept_from` is the date of that earlier file, or null if the key is stored.
     Repeats inside one file and null keys are never known. Any number of files takes one pass: keys
     alone decide which of them are contested, and the delivered rows meet only those few.
+    An `index` of the stored keys changes no result; it spares the largest deliveries a shuffle of all history.
     """
     claims = delivered.select(key, "feed_date").where(F.col(key).isNotNull())
     if not fits_broadcast(claims):
         claims = materialize(claims)
     contested = (
-        claims.unionByName(_possibly_claimed(stored.select(key), claims, key), allowMissingColumns=True)
+        claims.unionByName(_possibly_claimed(stored.select(key), claims, key, index), allowMissingColumns=True)
         .groupBy(key)
         .agg(
             F.bool_or(F.col("feed_date").isNull()).alias("stored"),
@@ -38,20 +40,23 @@ def mark_known(delivered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     )
 
 
-def unseen(delivered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def unseen(delivered: DataFrame, stored: DataFrame, key: str, index: KeyIndex | None = None) -> DataFrame:
     """The delivered rows that an insert-only load appends."""
-    return mark_known(delivered, stored, key).where(~F.col("known")).select(*delivered.columns)
+    return mark_known(delivered, stored, key, index).where(~F.col("known")).select(*delivered.columns)
 
 
-def _possibly_claimed(stored_keys: DataFrame, claims: DataFrame, key: str) -> DataFrame:
+def _possibly_claimed(stored_keys: DataFrame, claims: DataFrame, key: str, index: KeyIndex | None = None) -> DataFrame:
     """The stored keys less most of those that nobody delivered, so that a load needn't shuffle all history.
 
     They are filtered where they are scanned: by the delivered keys while those can be broadcast, and
-    after that by a Bloom filter of them, which is many times smaller. Beyond that they all take part.
+    after that by a Bloom filter of them, which is many times smaller. Beyond that the delivered keys travel
+    to the buckets of the `index`. Only without one do all stored keys take part.
     """
     if fits_broadcast(claims):
         return skew_join(stored_keys, claims, [key], "left_semi")
     if claims.count() <= MAX_FILTERED_KEYS:
         summary = F.broadcast(materialize(build_filter(claims, key)))
         stored_keys = probe_filter(stored_keys, key, summary, "claimed").where("claimed").select(key)
+    elif index:
+        stored_keys = index.stored_among(claims)
     return stored_keys.dropna()

@@ -17,6 +17,7 @@ from cardwatch.sources.feeds import BLACKLIST, TRANSACTIONS, Delivery, Feed, wit
 from cardwatch.sources.table import Table
 from cardwatch.warehouse.cleaning import judge_blacklist, judge_transactions
 from cardwatch.warehouse.inserts import unseen
+from cardwatch.warehouse.key_index import KeyIndex
 from cardwatch.warehouse.store import Warehouse
 from cardwatch.warehouse.terminals import merge_cuts, merge_cuts_legacy
 
@@ -45,7 +46,9 @@ def append_files(table: Table, rows: DataFrame, files: Delivery, unique_key: str
     """Append the rows of those `files` that the table lacks; with `unique_key`, only unseen ones."""
     if pending := pending_days(table, files):
         fresh = rows.where(F.col("feed_date").isin(pending))
-        table.append(unseen(fresh, table.read(), unique_key) if unique_key else fresh, *_labels(files, pending))
+        if unique_key:
+            fresh = unseen(fresh, table.read(), unique_key, KeyIndex(table, unique_key))
+        table.append(fresh, *_labels(files, pending))
 
 
 def _sort_out(warehouse: Warehouse, feed: Feed, files: Delivery, table: Table, unique_key: str | None = None) -> None:

@@ -31,14 +31,13 @@ def deduplicate_transactions(warehouse: Warehouse) -> DataFrame:
 
     Of the rows with one id, the earliest stays, then the least in the other columns, nulls last.
     Rows without an id are the same operation only if they are equal throughout. The ids alone tell
-    which rows have rivals, so only those few are grouped with all their columns.
+    which rows have rivals, so only those few are grouped with all their columns, and only
+    the days that lose a row are rewritten.
     """
     table = warehouse.transactions
     stored, contents = table.read(), table.schema.names[1:]
     repeated = materialize(stored.groupBy("trans_id").count().where(F.col("count") > 1).select("trans_id"))
-    unique, rivals = [
-        look_up(stored, repeated, ["trans_id"], how, nulls_match=True) for how in ("left_anti", "left_semi")
-    ]
+    rivals = look_up(stored, repeated, ["trans_id"], "left_semi", nulls_match=True)
     variants = materialize(rivals.groupBy(*table.schema.names).agg(F.count("*").alias("copies")))
 
     nulls_last = F.struct(*[part for name in contents for part in (F.col(name).isNull(), F.col(name))])
@@ -48,15 +47,20 @@ def deduplicate_transactions(warehouse: Warehouse) -> DataFrame:
         .agg(F.min(nulls_last).alias("row"), F.sum("copies").alias("copies"))
         .select("trans_id", *[f"row.{name}" for name in contents], "copies")
     )
-    removed = (
+    removed = materialize(
         variants.union(kept.withColumn("copies", F.lit(-1)))
         .groupBy(*OPERATION.names)
         .agg(F.sum("copies").alias("copies"))
         .where(F.col("copies") > 0)
     )
+
+    def unique(rows: DataFrame) -> DataFrame:
+        return look_up(rows, repeated, ["trans_id"], "left_anti", nulls_match=True)
+
     removed_transactions(warehouse).append(removed, f"from_version_{table.version()}")
-    table.replace(unique.union(kept.drop("copies")))
-    return unique.withColumn("copies", F.lit(1)).union(kept).select(*OPERATION.names, "copies")
+    if days := table.days_of(removed):
+        table.replace_days(unique(table.read(on_days(days))).union(table.within(kept.drop("copies"), days)), days)
+    return unique(stored).withColumn("copies", F.lit(1)).union(kept).select(*OPERATION.names, "copies")
 
 
 def merge_corrections(warehouse: Warehouse, files: Delivery) -> DataFrame:

@@ -8,9 +8,11 @@ import pytest
 from cardwatch.schemas import OPEN_END
 from cardwatch.sources.extract import Extract
 from cardwatch.sources.feeds import BLACKLIST, TRANSACTIONS, Delivery
-from cardwatch.warehouse import inserts, maintenance
+from cardwatch.sources.table import Table
+from cardwatch.warehouse import inserts, key_index, maintenance
 from cardwatch.warehouse.cleaning import judge_transactions
 from cardwatch.warehouse.inserts import unseen
+from cardwatch.warehouse.key_index import KeyIndex
 from cardwatch.warehouse.loads import OutdatedCut, store_blacklist, store_terminals, store_transactions
 from cardwatch.warehouse.store import Warehouse
 from cardwatch.warehouse.terminals import merge_cuts, merge_cuts_legacy
@@ -165,6 +167,19 @@ def test_deduplication_accounts_for_every_row(awkward, folder):
     assert published + bag(removed) == bag(awkward["fact_transactions"])
 
 
+def test_deduplication_rewrites_only_the_days_that_lose_a_row(warehouse_with):
+    first, again = (operation(time, trans_id="twice") for time in ("2021-02-01 08:00", "2021-02-02 08:00"))
+    beside, undated = operation("2021-02-02 09:00"), operation(None)
+    warehouse = warehouse_with(fact_transactions=[first, again, beside, undated, undated])
+    for _ in range(2):
+        maintenance.deduplicate_transactions(warehouse)
+
+    facts = warehouse.transactions
+    assert facts.version() == 1
+    assert bag(facts.written_between(0, 1).drop("feed_date")) == bag([beside, undated])
+    assert bag(facts.read().drop("feed_date")) == bag([first, beside, undated])
+
+
 def test_corrections_replace_all_rows_of_their_id_and_can_be_merged_again(spark, warehouse_with):
     untouched = [operation("08:00", trans_id="other"), (None, *operation("08:00")[1:])]
     wrong = [operation(time, trans_id="corrected") for time in ("2021-01-01 09:00", "09:00")]
@@ -196,3 +211,31 @@ def test_stored_keys_are_filtered_before_any_shuffle(spark, no_broadcast):
     remaining = inserts._possibly_claimed(stored, claims, "key")
     assert "hashpartitioning" not in remaining._jdf.queryExecution().executedPlan().toString()
     assert 1000 <= remaining.count() < 2000
+
+
+def test_the_largest_loads_find_stored_ids_in_an_index_that_keeps_up(spark, warehouse_with, no_broadcast, monkeypatch):
+    monkeypatch.setattr(inserts, "MAX_FILTERED_KEYS", 0)
+    warehouse = warehouse_with(fact_transactions=[operation("08:00", trans_id="old")])
+    for day, ids in ((march(1), ["old", "first"]), (march(2), ["old", "first", "second"])):
+        rows = table(spark, "transaction_feed", [raw_operation(trans_id, day) for trans_id in ids])
+        store_transactions(warehouse, Delivery(rows))
+
+    facts = warehouse.transactions
+    loaded = [("old", None), ("first", march(1)), ("second", march(2))]
+    assert bag(facts.read().select("trans_id", "feed_date")) == bag(loaded)
+    indexed = spark.read.parquet((facts.folder / "index_of_trans_id").path)
+    assert bag(indexed.select("trans_id", "version")) == bag([("old", 0), ("first", 1)])
+
+
+def test_an_index_is_joined_without_a_shuffle_and_widens_with_the_deliveries(spark, folder, no_broadcast, monkeypatch):
+    monkeypatch.setattr(key_index, "KEYS_PER_BUCKET", 100)
+    stored = spark.range(5000).selectExpr("string(nullif(id * 2, 0)) AS key")
+    keys = Table(folder / "it's a table", stored.schema).create()
+    keys.append(stored)
+    for size in (10, 1000):
+        found = KeyIndex(keys, "key").stored_among(spark.range(size).selectExpr("string(id) AS key"))
+        assert sorted(int(row.key) for row in found.collect()) == list(range(2, size, 2))
+        above_scan, scan = found._jdf.queryExecution().executedPlan().toString().split("FileScan", 1)
+        assert "Exchange" not in above_scan and "Bucketed: true" in scan
+    assert keys.folder.find("index_of_key/*") == ["index_of_key/buckets=22", "index_of_key/buckets=8"]
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
