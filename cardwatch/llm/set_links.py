@@ -4,7 +4,8 @@ A task compares one block of full sets exhaustively and returns a spanning fores
 fewer links than members. A large group is cut into blocks that all get the same few pivots. In
 each block, the component with most of the pivots is its core. Any two cores share a pivot, so they
 are connected, and a group of a billion near copies is settled in linear time. Only the members
-outside the cores must still meet all others of their group, block by block.
+outside the cores must still search their group, block by block. Where they are many, `set_bounds`
+first rules out those that can gain no link.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,12 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.arrays import from_blobs, owners, segment_sums
+from cardwatch.llm.set_bounds import narrow_search
 from cardwatch.llm.shingle_sets import label_by_sets
 from cardwatch.operators.joins import skew_join
 from cardwatch.sources.scratch import materialize
 
 PIVOTS = 16
 BLOCK_SHINGLES = 500_000
+# Sending a group to so many blocks of searching members costs less than counting its shingles.
+FEW_BLOCKS = 4
 
 LABELLED = "group long, blocks long, set_id long, size long, root long, core boolean"
 
@@ -32,10 +36,19 @@ def confirmed_links(groups: DataFrame, sets: DataFrame, percent: int, block_size
     `groups` has `group`, `set_id` and `size`, and `sets` the `shingles` of each `set_id`.
     """
     labelled = materialize(_compare(_blocks_with_pivots(groups, block_size), sets, percent))
-    divided = labelled.where(F.col("blocks") > 1)
-    if not divided.where(~F.col("core")).isEmpty():
-        members = divided.groupBy("group", "set_id", "size").agg(F.max("core").alias("core"))
-        labelled = labelled.union(_compare(_loose_against_all(members, block_size), sets, percent))
+    links, divided = _forest(labelled), labelled.where(F.col("blocks") > 1)
+    if divided.where(~F.col("core")).isEmpty():
+        return links
+
+    members = divided.groupBy("group", "set_id", "size").agg((~F.max("core")).alias("searching"))
+    costly = members.where("searching").groupBy("group").count().where(F.col("count") > FEW_BLOCKS * block_size)
+    if not costly.isEmpty():
+        narrowed = narrow_search(skew_join(members, costly, ["group"], "left_semi"), sets, links, percent)
+        members = materialize(skew_join(members, costly, ["group"], "left_anti").unionByName(narrowed))
+    return links.union(_forest(_compare(_searching_against_all(members, block_size), sets, percent)))
+
+
+def _forest(labelled: DataFrame) -> DataFrame:
     return labelled.where(F.col("set_id") != F.col("root")).select(F.col("set_id").alias("a"), F.col("root").alias("b"))
 
 
@@ -62,19 +75,19 @@ def _blocks_with_pivots(groups: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _loose_against_all(members: DataFrame, block_size: int) -> DataFrame:
-    """Number the blocks of loose members first, and give each pair of blocks with a loose one a place to meet."""
-    core = F.col("core")
+def _searching_against_all(members: DataFrame, block_size: int) -> DataFrame:
+    """Number the blocks of searching members first, and give each pair of blocks with such a one a place to meet."""
+    searching = F.col("searching")
     sizes = members.groupBy("group").agg(
-        _blocks_needed(block_size, ~core).alias("loose_blocks"), _blocks_needed(block_size, core).alias("core_blocks")
+        _blocks_needed(block_size, searching).alias("active"), _blocks_needed(block_size, ~searching).alias("passive")
     )
     own, blocks = F.col("own"), F.col("blocks")
-    partners = F.sequence(F.lit(0), F.when(core, F.col("loose_blocks")).otherwise(blocks) - 1)
+    partners = F.sequence(F.lit(0), F.when(searching, blocks).otherwise(F.col("active")) - 1)
     meetings = F.transform(partners, lambda other: F.least(own, other) * blocks + F.greatest(own, other))
     return (
-        skew_join(members, sizes.where(F.col("loose_blocks") > 0), ["group"])
-        .withColumn("blocks", F.col("loose_blocks") + F.col("core_blocks"))
-        .withColumn("own", F.when(core, F.col("loose_blocks") + _draw("core_blocks")).otherwise(_draw("loose_blocks")))
+        skew_join(members, sizes.where(F.col("active") > 0), ["group"])
+        .withColumn("blocks", F.col("active") + F.col("passive"))
+        .withColumn("own", F.when(searching, _draw("active")).otherwise(F.col("active") + _draw("passive")))
         .withColumn("places", meetings)
         .withColumn("pivot", F.lit(False))
     )

@@ -4,10 +4,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from cardwatch.llm import set_links
 from cardwatch.llm.arrays import offsets_of
 from cardwatch.llm.near_dedup import drop_near_copies, find_near_copies
 from cardwatch.llm.queries import near_duplicates
+from cardwatch.llm.set_bounds import narrow_search
 from cardwatch.llm.set_join import Similarity
 from cardwatch.llm.set_links import confirmed_links
 from cardwatch.llm.shingle_sets import label_by_sets, merge_labels
@@ -38,6 +41,13 @@ def plainly(rows):
     ]
 
 
+def one_group(spark, sets):
+    sizes = [(0, number, len(members)) for number, members in enumerate(sets)]
+    blobs = [(number, np.array(sorted(members)).tobytes()) for number, members in enumerate(sets)]
+    group = rows_of(spark, sizes, "group long, set_id long, size long")
+    return group, rows_of(spark, blobs, "set_id long, shingles binary")
+
+
 def test_components_equal_all_pairs_on_the_sample(spark, data_root):
     assert bag(near_duplicates(spark, data_root / "sf0.01")) == bag(plainly(sample_rows(data_root / "sf0.01")))
 
@@ -70,6 +80,29 @@ def test_a_large_group_of_near_copies_gives_about_one_link_per_member(spark):
     assert not merge_labels(np.arange(3000), *links.T).any()
 
 
+def test_pages_of_one_template_are_settled_without_meeting_each_other(spark, monkeypatch):
+    template = frozenset(range(90))
+    sets = [template | set(range(100 * page, 100 * page + 16 + page % 20)) for page in range(1, 601)]
+    sets += [sets[19] | {-1}, template]
+    sent, compare = [], set_links._compare
+
+    def counting(members, *others):
+        sent.append(members.agg(F.sum(F.size("places"))).first()[0])
+        return compare(members, *others)
+
+    monkeypatch.setattr(set_links, "_compare", counting)
+    links = np.array(confirmed_links(*one_group(spark, sets), 75, 32).collect())
+    assert merge_labels(np.arange(len(sets)), *links.T).tolist() == components(sets)
+    assert sent[-1] < 2 * len(sets)
+
+
+def test_the_bound_keeps_both_ends_of_a_link_just_at_the_threshold(spark):
+    pages = [{*range(90), *range(-100 * page - own, -100 * page)} for page, own in enumerate([15, 15, 16, 40])]
+    group, sets = one_group(spark, pages)
+    narrowed = narrow_search(group.withColumn("searching", F.lit(True)), sets, rows_of(spark, [], "a long, b long"), 75)
+    assert bag(narrowed) == bag([(0, 0, 105, True), (0, 1, 105, True)])
+
+
 def test_one_row_of_each_component_stays_and_so_do_all_empty_texts(spark):
     text = prose(1, 200)
     staying = [(1, text), (5, None), (6, ""), (None, prose(2, 200))]
