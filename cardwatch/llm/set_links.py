@@ -24,8 +24,8 @@ from cardwatch.sources.scratch import materialize
 
 PIVOTS = 16
 BLOCK_SHINGLES = 500_000
-# Sending a group to so many blocks of searching members costs less than counting its shingles.
-FEW_BLOCKS = 4
+# Sending a group to so many blocks of searching members costs about as much as narrowing the search.
+FEW_BLOCKS = 24
 
 LABELLED = "group long, blocks long, set_id long, size long, root long, core boolean"
 

@@ -64,7 +64,9 @@ def test_pairs_just_at_the_threshold_are_linked_and_those_just_under_are_not(spa
     assert (1, 100, 0, False, 2) in found and (3, 100, 3, True, 1) in found
 
 
-def test_crowded_nodes_and_large_groups_lose_no_link(spark, no_broadcast):
+@pytest.mark.parametrize("few_blocks", [set_links.FEW_BLOCKS, 0], ids=["searched whole", "narrowed"])
+def test_crowded_nodes_and_large_groups_lose_no_link(spark, no_broadcast, monkeypatch, few_blocks):
+    monkeypatch.setattr(set_links, "FEW_BLOCKS", few_blocks)
     template, passage = prose(1, 150), prose(2, 60)
     texts = [altered(template, 1 + seed % 5, seed) for seed in range(200)] + [altered(template, 1, 0)] * 100
     texts += [f"{prose(100 + seed // 2, 5 + seed // 2 % 70 + seed % 2)} {passage}" for seed in range(300)]
@@ -82,7 +84,7 @@ def test_a_large_group_of_near_copies_gives_about_one_link_per_member(spark):
 
 def test_pages_of_one_template_are_settled_without_meeting_each_other(spark, monkeypatch):
     template = frozenset(range(90))
-    sets = [template | set(range(100 * page, 100 * page + 16 + page % 20)) for page in range(1, 601)]
+    sets = [template | set(range(100 * page, 100 * page + 16 + page % 20)) for page in range(1, 1001)]
     sets += [sets[19] | {-1}, template]
     sent, compare = [], set_links._compare
 
