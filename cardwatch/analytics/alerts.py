@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import day_of
-from cardwatch.operators.joins import skew_join
+from cardwatch.operators.joins import MIN_SALTS, skew_join
 from cardwatch.operators.sessions import merge_sessions
 from cardwatch.rules import labels
 
@@ -79,9 +79,15 @@ def sample_per_type(alerts: DataFrame, size: int, seed: int) -> DataFrame:
     """A uniform sample of `size` alerts of each type, with the type's `population`.
 
     Alerts are ranked by a seeded hash of their content, so the draw doesn't depend on row order or
-    retries. Spark keeps only the best `size` of each type per task before it shuffles.
+    retries. The best `size` are first drawn in many heats per type, so no task ranks all alerts of a type.
     """
     ticket = F.xxhash64(F.lit(seed), F.to_json(F.struct(*alerts.columns)))
-    place = F.row_number().over(Window.partitionBy("event_type").orderBy(ticket, *alerts.columns))
-    drawn = alerts.withColumn("place", place).where(F.col("place") <= size).drop("place")
+    heats = max(MIN_SALTS, int(alerts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def best(rows: DataFrame, *groups: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy("ticket", *alerts.columns))
+        return rows.withColumn("place", place).where(F.col("place") <= size)
+
+    entered = alerts.withColumn("ticket", ticket).withColumn("heat", F.pmod("ticket", F.lit(heats)))
+    drawn = best(best(entered, "event_type", "heat"), "event_type").select(*alerts.columns)
     return skew_join(drawn, alerts.groupBy("event_type").agg(F.count("*").alias("population")), ["event_type"])
