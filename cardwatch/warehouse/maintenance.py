@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.joins import found_in, look_up, skew_join
+from cardwatch.operators.joins import found_in, look_up
 from cardwatch.schemas import LONG, OPERATION, TEXT, declare
 from cardwatch.sources.feeds import TRANSACTIONS, Delivery
 from cardwatch.sources.scratch import materialize
@@ -85,9 +85,7 @@ def merge_corrections(warehouse: Warehouse, files: Delivery) -> DataFrame:
         .when((F.col("held_rows") == 1) & (F.col("held") == row), "unchanged")
         .otherwise("updated")
     )
-    winners = materialize(
-        skew_join(latest, held, ["trans_id"], "left").select(*table.schema.names, action.alias("action"))
-    )
+    winners = materialize(latest.join(held, "trans_id", "left").select(*table.schema.names, action.alias("action")))
 
     append_files(refused_corrections(warehouse), judged.bad(), files)
     outdated = winners.where(F.col("action") == "updated").select("trans_id")
