@@ -1,10 +1,12 @@
 """Removing passages that repeat across documents, by MinHash banding of paragraphs.
 
 Paragraphs whose sketches agree in a whole band are suspects. `set_join` verifies their exact Jaccard
-similarity and closes the links into clusters, and each cluster stays in its first document only.
+similarity and closes the links into clusters, however short the paragraphs are. Runs of adjacent
+paragraphs match if they have the same clusters in the same order. A run of a passage's minimum length
+stays in its first document only, while a short line that repeats on its own stays everywhere.
 
-A quotation in the middle of a paragraph, or one that runs over several short ones, makes no whole
-paragraphs alike. So every stretch of a paragraph's minimum length also gets a band of one row,
+A quotation in the middle of a paragraph, or one that is broken into other lines, makes no whole
+paragraphs alike. So every stretch of a passage's minimum length also gets a band of one row,
 wherever it begins: its least shingle picks most of the stretch as a span, and equal spans are a cluster.
 The stretches that collide there are then compared whole, which finds the ends of a repeat to the word.
 """
@@ -19,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.arrays import owners, ranges, text_slices, to_blobs
+from cardwatch.llm.arrays import GOLDEN, mix, owners, ranges, text_slices, to_blobs
 from cardwatch.llm.documents import KEY, in_small_batches, join_notes, keyed
 from cardwatch.llm.screens import screen_of_values
 from cardwatch.llm.set_join import TOKEN_BYTES, Similarity, cluster_spans
@@ -31,12 +33,13 @@ from cardwatch.sources.scratch import materialize
 
 WORD = re.compile(r"([^\x20\x09-\x0D]+)")
 REVISION = "struct<text: string, n_repeated: long, n_removed: long>"
+SPANS = "doc_id long, text_hash long, start long, length long, cluster long"
 HASH_BYTES = 8
 
 
 @dataclass(frozen=True)
 class PassageRule:
-    """Lines of at least `min_words` are paragraphs, and every verbatim repeat of that length is found too.
+    """A passage has at least `min_words`: a run of similar paragraphs, which are lines, or any verbatim repeat.
 
     The search for verbatim repeats shuffles about one word in `slack`. A larger one gives the same result,
     but its shorter spans collide more often.
@@ -99,13 +102,15 @@ def _repeated_passages(documents: DataFrame, rule: PassageRule) -> DataFrame:
     def banded(sketches: DataFrame) -> DataFrame:
         width = rows * TOKEN_BYTES
         keys = [F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width)) for band in range(bands)]
-        return sketches.withColumn("node", F.explode(F.array(*keys)))
+        members = sketches.withColumn("node", F.explode(F.array(*keys)))
+        return screen_of_values(members.groupBy("node").count().where("count > 1"), "node").passing(members)
 
     def similar_paragraphs() -> DataFrame:
-        spans = materialize(cluster_spans(documents, lambda texts: _paragraphs(texts, rule), banded, rule.similarity))
-        clusters = _shared_clusters(spans)
+        spans = materialize(cluster_spans(documents, _paragraphs, banded, rule.similarity))
+        clusters = _shared_clusters(spans, F.min("length").alias("shortest"))
         suspects = screen_of_values(clusters, "cluster").passing(spans)
-        return skew_join(suspects, clusters, ["cluster"]).select(*KEY, "start", "length", "keep_id")
+        runs = materialize(_paragraph_runs(skew_join(suspects, clusters, ["cluster"]), rule))
+        return skew_join(runs, _shared_clusters(runs), ["cluster"]).select(*KEY, "start", "length", "keep_id")
 
     spark = documents.sparkSession
     verbatim = run_step(spark, lambda: _verbatim_repeats(keyed(documents), rule))
@@ -120,9 +125,9 @@ def _holders() -> list[Column]:
     return [F.min(rank).alias("keep_id"), F.max(rank).alias("last_id")]
 
 
-def _shared_clusters(spans: DataFrame) -> DataFrame:
-    """Each `cluster` that reaches into several documents, with the `keep_id` of the first."""
-    return materialize(spans.groupBy("cluster").agg(*_holders()).where("keep_id < last_id").drop("last_id"))
+def _shared_clusters(spans: DataFrame, *measures: Column) -> DataFrame:
+    """Each `cluster` that reaches into several documents, with the `keep_id` of the first and any `measures`."""
+    return materialize(spans.groupBy("cluster").agg(*_holders(), *measures).where("keep_id < last_id").drop("last_id"))
 
 
 def _verbatim_repeats(texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -166,12 +171,47 @@ def _each_stretch(variants: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _paragraphs(texts: pa.Array, rule: PassageRule) -> Spans:
+def _paragraphs(texts: pa.Array) -> Spans:
     lines = pc.split_pattern(texts, "\n")
     words, starts = word_hashes(lines.flatten())
     first_lines, lengths = lines.offsets.to_numpy(), np.diff(starts)
-    long = lengths >= rule.min_words
-    return Spans(words, starts[first_lines], owners(first_lines)[long], starts[:-1][long], lengths[long])
+    filled = lengths > 0
+    return Spans(words, starts[first_lines], owners(first_lines)[filled], starts[:-1][filled], lengths[filled])
+
+
+def _paragraph_runs(paragraphs: DataFrame, rule: PassageRule) -> DataFrame:
+    """Runs of adjacent `paragraphs` with at least `min_words`. A run's `cluster` is the hash of theirs, in order.
+
+    A run is left out if it is long enough without its first paragraph and without its last, since those two
+    shorter runs cover it. That is judged by each cluster's `shortest` member, so that all documents leave out
+    the same runs even where words were added or dropped.
+    """
+
+    def grow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines, row = batch["lines"].flatten(), owners(batch["lines"].offsets.to_numpy())
+            start, length, cluster, shortest = (lines.field(name).to_numpy() for name in fields)
+            end = start + length
+            has_next = np.append((row[1:] == row[:-1]) & (start[1:] == end[:-1]), False)
+            first = last = np.arange(len(lines))
+            hashes, fewest = np.zeros(len(lines), np.uint64), np.zeros(len(lines), np.int64)
+            while len(first):
+                hashes, fewest = mix(hashes * GOLDEN + cluster[last].view(np.uint64)), fewest + shortest[last]
+                words = end[last] - start[first]
+                covered = fewest - np.maximum(shortest[first], shortest[last]) >= rule.min_words
+                runs = {
+                    **{name: batch[name].take(row[first]) for name in KEY},
+                    "start": start[first],
+                    "length": words,
+                    "cluster": hashes.view(np.int64),
+                }
+                yield pa.record_batch(runs).filter((words >= rule.min_words) & ~covered)
+                growing = has_next[last] & (fewest - shortest[first] < rule.min_words)
+                first, last, hashes, fewest = first[growing], last[growing] + 1, hashes[growing], fewest[growing]
+
+    fields = "start", "length", "cluster", "shortest"
+    in_order = F.sort_array(F.collect_set(F.struct(*fields)))
+    return paragraphs.groupBy(*KEY).agg(in_order.alias("lines")).mapInArrow(grow, SPANS)
 
 
 def _floating_spans(documents: DataFrame, rule: PassageRule, with_stretches: bool = False) -> DataFrame:

@@ -92,6 +92,38 @@ def test_overlapping_excerpts_are_cut_to_the_word(spark, slack):
     assert any(len(keepers) > 1 for *_, keepers in expected)
 
 
+def test_an_edited_passage_of_short_paragraphs_is_cut_and_lone_lines_stay(spark):
+    # Made-up paragraphs. Each is edited at its end, so that no 50 words in a row are repeated.
+    lines = [prose(seed, 24) for seed in range(20, 24)]
+    edited = [f"{line.rpartition(' ')[0]} other" for line in lines]
+    rows = [
+        (1, "\n".join(lines)),
+        (2, "\n\n".join(["before it", *edited, "after it"])),
+        (3, "\n".join([*lines[:2], "a line of its own", *lines[2:]])),
+        (4, "\n".join(reversed(lines))),
+    ]
+    found = remove_repeated_passages(documents(spark, [*rows, rows[1]]))
+    assert sorted(found.select("doc_id", "text", "n_repeated", "n_removed", "kept_in").collect()) == [
+        (*rows[0], 96, 0, []),
+        *[(2, "before it\n\nafter it", 96, 96, [1])] * 2,
+        (*rows[2], 0, 0, []),
+        (*rows[3], 0, 0, []),
+    ]
+
+
+def test_runs_are_cut_whole_although_their_paragraphs_differ_in_length(spark):
+    # Made-up paragraphs. With one more word in each, the copies reach 50 words a paragraph earlier.
+    passages = [[24, 24, 24], [12, 49, 12], [60, 12], [25, 25], [24, 25]]
+    rows, expected = [], []
+    for number, lengths in enumerate(passages):
+        lines = [prose(10 * number + place, length) for place, length in enumerate(lengths)]
+        rows += [(number, "\n".join(lines)), (100 + number, "\n".join(f"{line} more" for line in lines))]
+        kept, cut = (sum(lengths), sum(lengths) + len(lines)) if sum(lengths) >= 50 else (0, 0)
+        expected += [(number, kept, 0), (100 + number, cut, cut)]
+    found = remove_repeated_passages(documents(spark, rows))
+    assert bag(found.select("doc_id", "n_repeated", "n_removed")) == bag(expected)
+
+
 def test_all_other_rows_come_back_unchanged(revised):
     clean = [(row.doc_id, row.text) for row in revised if not row.n_repeated]
     assert bag(clean) == bag([*ROWS[4:9], *ODD_ROWS])
