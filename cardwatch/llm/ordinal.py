@@ -1,12 +1,20 @@
-"""Fitting a cumulative-logit model to a small matrix, by Newton's method."""
+"""Fitting a cumulative-logit model by Newton's method, whose steps are found by conjugate gradients.
+
+That takes only products of the features with vectors, so they may be sparse and of any width.
+"""
+
+from collections.abc import Callable
 
 import numpy as np
 
+from cardwatch.llm.sparse import SparseRows
+
 MAX_STEPS = 50
 TOLERANCE = 1e-3
 # Keeps the thresholds finite where the grades separate perfectly.
 THRESHOLD_PENALTY = 1e-3
-CHUNK_ROWS = 2048
+# A step is solved for until this share of the gradient is left. The next step takes care of that.
+STEP_RESIDUAL = 0.1
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -14,7 +22,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def fit_cumulative_logit(
-    features: np.ndarray, observed: np.ndarray, grades: int, penalty: float
+    features: np.ndarray | SparseRows, observed: np.ndarray, grades: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and ascending thresholds that best explain the `observed` grades, with a ridge `penalty`.
 
@@ -25,7 +33,7 @@ def fit_cumulative_logit(
     return weights, np.array([-np.inf, *thresholds, np.inf])[np.searchsorted(seen, np.arange(grades - 1), "right")]
 
 
-def _fit(features: np.ndarray, ranks: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def _fit(features: np.ndarray | SparseRows, ranks: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """The likelihood of an example is sigmoid(upper) * sigmoid(-lower) * (1 - exp(lower - upper)).
 
     Here `upper` and `lower` are its grade's thresholds minus its score. The logarithm is concave.
@@ -36,7 +44,7 @@ def _fit(features: np.ndarray, ranks: np.ndarray, penalty: float) -> tuple[np.nd
 
     def margins(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         bounds = np.array([-np.inf, *parameters[width:], np.inf])
-        scores = features @ parameters[:width].astype(features.dtype)
+        scores = features @ parameters[:width]
         return bounds[ranks + 1] - scores, bounds[ranks] - scores
 
     def loss(parameters: np.ndarray) -> float:
@@ -50,17 +58,21 @@ def _fit(features: np.ndarray, ranks: np.ndarray, penalty: float) -> tuple[np.nd
         upper, lower = margins(parameters)
         over, under, squeeze = sigmoid(-upper), sigmoid(lower), np.exp(lower - upper) / -np.expm1(lower - upper)
         gaps = is_upper - is_lower
-        gradient, hessian = ridge * parameters, np.diag(ridge)
-        gradient[width:] -= squeeze @ gaps
-        hessian[width:, width:] += (gaps.T * squeeze * (1 + squeeze)) @ gaps
-        for start in range(0, len(ranks), CHUNK_ROWS):
-            rows = slice(start, start + CHUNK_ROWS)
-            for sign, mass, threshold in ((-1, over[rows], is_upper[rows]), (1, under[rows], is_lower[rows])):
-                design, mass = np.hstack([-features[rows], threshold])[mass > 0], mass[mass > 0]
-                gradient += sign * mass @ design
-                design *= np.sqrt(mass * (1 - mass))[:, None]
-                hessian += design.T @ design
-        step = np.linalg.solve(hessian, gradient)
+
+        def by_parameter(at_upper: np.ndarray, at_lower: np.ndarray, at_gap: np.ndarray) -> np.ndarray:
+            by_threshold = at_upper @ is_upper + at_lower @ is_lower + at_gap @ gaps
+            return np.concatenate([-(at_upper + at_lower) @ features, by_threshold])
+
+        def hessian_times(change: np.ndarray) -> np.ndarray:
+            scores, bounds = features @ change[:width], change[width:]
+            return ridge * change + by_parameter(
+                over * (1 - over) * (is_upper @ bounds - scores),
+                under * (1 - under) * (is_lower @ bounds - scores),
+                squeeze * (1 + squeeze) * (gaps @ bounds),
+            )
+
+        gradient = ridge * parameters + by_parameter(-over, under, -squeeze)
+        step = _solve(hessian_times, gradient)
         return step, gradient @ step
 
     below = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
@@ -74,3 +86,16 @@ def _fit(features: np.ndarray, ranks: np.ndarray, penalty: float) -> tuple[np.nd
             break
         parameters -= step
     return parameters[:width], parameters[width:]
+
+
+def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """The vector that `times`, a positive definite map, takes to `target`, within `STEP_RESIDUAL`."""
+    solution, residual, direction = np.zeros_like(target), target, target
+    left = whole = np.square(target).sum()
+    while left > STEP_RESIDUAL**2 * whole:
+        image = times(direction)
+        stride = left / (direction * image).sum()
+        solution, residual = solution + stride * direction, residual - stride * image
+        before, left = left, np.square(residual).sum()
+        direction = residual + left / before * direction
+    return solution

@@ -7,8 +7,10 @@ text's words, word beginnings, last characters and immediate repetitions.
 
 import logging
 import string
+import tempfile
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.arrays import hashed, mix, owners, text_slices
+from cardwatch.llm.arrays import hashed, mix, offsets_of, owners, text_slices, to_blobs
 from cardwatch.llm.documents import in_small_batches, keyed, whole_text
 from cardwatch.llm.ordinal import fit_cumulative_logit, sigmoid
+from cardwatch.llm.sparse import CELL, SparseRows
 from cardwatch.llm.words import split_words
 from cardwatch.sources.scratch import materialize, scratch_scope
 
@@ -49,14 +52,13 @@ def train_quality_model(
     ratings: DataFrame,
     grades: int,
     max_examples: int = 20_000,
-    buckets_per_grade: int = 200,
     penalty: float = 1.0,
 ) -> QualityModel:
     """Fit the model to `ratings` (`doc_id`, `grade` from 0 to `grades` - 1, higher is better).
 
-    At most `max_examples` rated documents are used, drawn by a hash of their id. Spark picks the
-    `buckets_per_grade` buckets that point most clearly to each grade, so the matrix that is fitted has at most
-    `max_examples` x `grades` x `buckets_per_grade` cells, however long the texts are.
+    At most `max_examples` rated documents are used, drawn by a hash of their id. Every bucket that points clearly
+    to a grade gets a weight, however many there are. Their values in the examples are kept as a sparse matrix in
+    a temporary file, so that long texts take disk space rather than memory.
 
     Ratings with a null id or no valid grade are ignored, and of several for one id the lowest counts. Of
     several texts under one id, the least is used. Without any example the model gives every text the top grade.
@@ -66,9 +68,11 @@ def train_quality_model(
         if examples.isEmpty():
             log.warning("no document is rated, so the quality model accepts everything")
             return QualityModel(np.empty(0, np.int64), np.empty(0), np.full(grades - 1, -np.inf))
-        buckets = _telling_buckets(examples, grades, buckets_per_grade)
-        features, observed = _design_matrix(examples, buckets)
-    return QualityModel(buckets, *fit_cumulative_logit(features, observed, grades, penalty))
+        buckets, scales = _telling_buckets(examples, grades)
+        with tempfile.TemporaryFile() as file:
+            features, observed = _design_matrix(examples, buckets, scales, file)
+            weights, thresholds = fit_cumulative_logit(features, observed, grades, penalty)
+    return QualityModel(buckets, weights * scales, thresholds)
 
 
 def grade_documents(
@@ -120,8 +124,12 @@ def _examples(documents: DataFrame, ratings: DataFrame, grades: int, limit: int)
     return texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
 
 
-def _telling_buckets(examples: DataFrame, grades: int, per_grade: int) -> np.ndarray:
-    """The buckets whose values correlate most with each grade, by the score test."""
+def _telling_buckets(examples: DataFrame, grades: int) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets whose values correlate with some grade, by the score test, and the scale of each in the fit.
+
+    The scales are inverse document frequencies, which keep the many common words from drowning the rare ones.
+    They leave the sum of all squared values as it is.
+    """
 
     def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches):
@@ -143,25 +151,37 @@ def _telling_buckets(examples: DataFrame, grades: int, per_grade: int) -> np.nda
     )
     counts = examples.agg(*[F.count_if(F.col("grade") == grade) for grade in range(grades)]).first()
     overall, size = sum(map(F.col, names)), sum(counts)
-    chosen = set()
+    telling = F.lit(False)
     for name, share in zip(names, np.divide(counts, size).tolist(), strict=True):
         variance = share * (1 - share) * (F.col("squares") - overall**2 / size)
         evidence = F.when(variance > 1e-9, (F.col(name) - share * overall) / F.sqrt(variance))
-        best = totals.where(evidence >= MIN_EVIDENCE).orderBy(F.round(evidence, 6).desc(), "bucket").limit(per_grade)
-        chosen.update(row.bucket for row in best.collect())
-    return np.array(sorted(chosen), np.int64)
+        telling |= evidence >= MIN_EVIDENCE
+    chosen = totals.where(telling).select("bucket", "holders", "squares").toArrow().sort_by("bucket")
+    buckets, holders, squares = (column.to_numpy() for column in chosen.columns)
+    scales = np.log1p(size / holders)
+    return buckets, scales / np.sqrt(np.average(scales**2, weights=squares)) if len(buckets) else scales
+
 
+def _design_matrix(
+    examples: DataFrame, buckets: np.ndarray, scales: np.ndarray, file: BinaryIO
+) -> tuple[SparseRows, np.ndarray]:
+    """The scaled features of the examples, which are fetched piecemeal into `file`, and their grades."""
 
-def _design_matrix(examples: DataFrame, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = _column_numbers(buckets)
         for batch in batches:
             features, _ = _features(batch["text"], columns)
-            yield batch.drop_columns("text").append_column("features", pa.array(map(np.ndarray.tobytes, features)))
+            features.cells["value"] *= scales[features.cells["column"]]
+            yield batch.drop_columns("text").append_column("cells", to_blobs(features.cells, features.offsets))
 
-    table = examples.mapInArrow(vectors, "doc_id long, grade long, features binary").toArrow().sort_by("doc_id")
-    features = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32)
-    return features.reshape(len(table), len(buckets)), table["grade"].to_numpy()
+    rows = materialize(examples.mapInArrow(vectors, "doc_id long, grade long, cells binary"))
+    lengths, observed = [], []
+    for row in rows.orderBy("doc_id").toLocalIterator(prefetchPartitions=True):
+        lengths.append(file.write(row.cells) // CELL.itemsize)
+        observed.append(row.grade)
+    file.flush()
+    cells = np.asarray(np.memmap(file, CELL, "r")) if any(lengths) else np.empty(0, CELL)
+    return SparseRows(cells, offsets_of(lengths), len(buckets)), np.array(observed)
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -192,15 +212,18 @@ def _column_numbers(buckets: np.ndarray) -> np.ndarray:
     return columns
 
 
-def _features(texts: pa.Array, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _features(texts: pa.Array, columns: np.ndarray) -> tuple[SparseRows, np.ndarray]:
     """One row of feature values per text, and each text's number of words."""
-    width = int(columns.max()) + 1
-    values, lengths = [], []
+    cells, filled, lengths = [], [], []
     for part in text_slices([pa.record_batch({"text": texts})]):
         rows, buckets, words = _occurrences(part["text"])
         column = columns[buckets]
         used = np.flatnonzero(column >= 0)
-        counts = np.bincount(rows[used] * width + column[used], minlength=len(part) * width)
-        values.append(_value(counts.reshape(len(part), width), words[:, None]).astype(np.float32))
+        places, counts = np.unique(rows[used] * BUCKETS + column[used], return_counts=True)
+        rows, found = places // BUCKETS, np.empty(len(places), CELL)
+        found["column"], found["value"] = places % BUCKETS, _value(counts, words[rows])
+        cells.append(found)
+        filled.append(np.bincount(rows, minlength=len(part)))
         lengths.append(words)
-    return np.concatenate(values), np.concatenate(lengths)
+    features = SparseRows(np.concatenate(cells), offsets_of(np.concatenate(filled)), int(columns.max()) + 1)
+    return features, np.concatenate(lengths)

@@ -1,3 +1,5 @@
+from itertools import batched, product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +26,17 @@ def test_held_out_documents_are_told_apart(spark, data_root):
     assert [found[grade][1] for grade in (TOXIC, JUNK, CLEAN)] == pytest.approx([0, 1, 2], abs=0.2)
 
 
+def test_every_word_of_a_wide_bad_vocabulary_counts(spark):
+    # Made-up words with no beginning in common. The first 200 are bad, and half of those are rarer than the rest.
+    words = ["".join(letters) + "o" for letters in product("abcdefghij", repeat=4)]
+    texts = [" ".join(some) for some in batched(words, 10)]
+    bad, good = (texts[:10] + texts[:20]) * 6, texts[20:]
+    table = documents(spark, list(enumerate(bad + good)))
+    rated = [(doc_id, int(doc_id >= len(bad))) for doc_id in range(len(bad + good))]
+    model = train_quality_model(table, ratings(spark, rated), grades=2)
+    assert bag(drop_low_quality(table, model).select("text")) == bag([(text,) for text in good])
+
+
 def test_the_fit_recovers_known_weights_and_thresholds():
     random = np.random.default_rng(0)
     features = random.normal(size=(20_000, 3))
