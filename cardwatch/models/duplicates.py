@@ -19,7 +19,7 @@ from cardwatch.sources.scratch import materialize
 NAME_PARTS = ["last_name", "first_name", "patronymic"]
 # Matches of at least this confidence make two clients one person.
 STRONG = 0.8
-# A phone of more clients than this, or with one digit seven times in a row, is an office's or a filler.
+# A phone under more different names than this, or with one digit seven times in a row, is an office's or a filler.
 MAX_PHONE_HOLDERS, FILLER_PHONE = 10, r"(\d)\1{6}|^.{0,6}$"
 # A full name is rare if, by the frequencies of its parts, chance gives it fewer namesakes than this.
 RARE_NAMESAKES = 0.001
@@ -124,11 +124,13 @@ def _records(clients: DataFrame) -> DataFrame:
 def _with_rarity(records: DataFrame) -> DataFrame:
     """Keep only the phones that point to a person, and add `rare_name` where the full name does so."""
     counted, total = records, max(records.count(), 1)
-    for name in [*NAME_PARTS, "phone"]:
+    for name in NAME_PARTS:
         counted = skew_join(counted, records.groupBy(name).agg(F.count("*").alias(f"same_{name}")), [name], "left")
+    holders = F.count_distinct(F.struct(F.coalesce("sorted_name", "last_name", "first_name"), "patronymic"))
+    counted = skew_join(counted, records.groupBy("phone").agg(holders.alias("phone_holders")), ["phone"], "left")
     last, first, patronymic = (F.col(f"same_{name}") / total for name in NAME_PARTS)
     is_rare = total * last * first * patronymic < RARE_NAMESAKES
-    is_private = (F.col("same_phone") <= MAX_PHONE_HOLDERS) & ~F.col("phone").rlike(FILLER_PHONE)
+    is_private = (F.col("phone_holders") <= MAX_PHONE_HOLDERS) & ~F.col("phone").rlike(FILLER_PHONE)
     return counted.withColumn("phone", F.when(is_private, F.col("phone"))).select(
         *records.columns, F.when(is_rare, F.concat("short_name", F.lit(" "), "patronymic")).alias("rare_name")
     )

@@ -299,3 +299,16 @@ def test_common_names_join_no_strangers_and_planted_duplicates_are_found(spark):
     joined = {(row.client_id, row.person_id) for row in found if row.client_id != row.person_id}
     assert joined == {(f"{key} again", key) for key, *_ in returning}
     assert {row.client_id for row in found if row.evades_blacklist} == {key for key, *_ in again}
+
+
+def test_a_phone_is_judged_by_its_names_and_not_by_its_registrations(spark):
+    # Made-up people: one who registers 30 times, and an office of eleven names, two of its staff being namesakes.
+    returning = [(f"a{n:02d}", "Иванов", "Иван", "Петрович", f"own {n}", None, "+0 123 4501") for n in range(30)]
+    surnames = [letter * 5 for letter in "аабвгдежзикл"]
+    office = [(f"b{n}", name, "Иван", "Петрович", f"staff {n}", None, "+0 123 4502") for n, name in enumerate(surnames)]
+    blacklist = table(spark, "passport_blacklist", [("own 0", DAY), ("staff 0", DAY)])
+
+    found = duplicate_clients(table(spark, "bank_clients", returning + office), blacklist).collect()
+    joined = {(row.client_id, row.person_id, row.match_rule) for row in found if row.registrations > 1}
+    assert joined == {(key, "a00", "phone_and_full_name") for key, *_ in returning}
+    assert {row.client_id for row in found if row.evades_blacklist} == {key for key, *_ in returning[1:]}
