@@ -41,6 +41,7 @@ from cardwatch.llm.count_filter import COUNT_OF_LEVEL, build_filter, probe_filte
 from cardwatch.llm.documents import KEY, in_small_batches, keyed
 from cardwatch.llm.steps import run_step
 from cardwatch.llm.words import word_hashes
+from cardwatch.operators.joins import skew_join
 
 END_MARK = np.uint64(1)
 PSEUDO_COUNT = 0.1
@@ -225,7 +226,10 @@ def _whole_model(model: LanguageModel) -> dict[str, tuple[np.ndarray, np.ndarray
 
 
 def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each chunk of texts sends its distinct keys to their shards, and gets the answers back in the same order."""
+    """Each chunk of texts sends its distinct keys to their shards, and gets the answers back in the same order.
+
+    A task holds a whole chunk, so a repeated row enters it only once, and its copies get their scores by a join.
+    """
     shards, smoothing = model.shards, model.smoothing
 
     def ask(key: tuple[pa.Scalar, ...], chunk: pa.Table) -> pa.Table:
@@ -248,11 +252,14 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
             own = replies.filter(replies["single"].to_numpy() == single)
             return from_blobs(own.sort_by("shard")["answers"], np.int64)[0]
 
-        return pa.table(_scores(chunk.combine_chunks().to_batches()[0], smoothing, look_up))
+        scores = pa.table(_scores(chunk.combine_chunks().to_batches()[0], smoothing, look_up))
+        return scores.append_column("text_hash", chunk["text_hash"])
 
-    chunk_count = _text_bytes(texts) // (16 * SLICE_BYTES) + 1
-    chunks = texts.withColumn("chunk", F.pmod(F.xxhash64(*KEY), F.lit(chunk_count))).groupBy("chunk")
+    distinct = run_step(texts.sparkSession, lambda: texts.dropDuplicates(KEY))
+    chunk_count = _text_bytes(distinct) // (16 * SLICE_BYTES) + 1
+    chunks = distinct.withColumn("chunk", F.pmod(F.xxhash64(*KEY), F.lit(chunk_count))).groupBy("chunk")
     asked = chunks.applyInArrow(ask, "shard long, single boolean, keys binary, chunk long")
     at_shards = asked.groupBy("shard").cogroup(model.table.groupBy("shard"))
     replies = at_shards.applyInArrow(reply, "shard long, single boolean, chunk long, answers binary")
-    return chunks.cogroup(replies.groupBy("chunk")).applyInArrow(score, SCORES)
+    scored = chunks.cogroup(replies.groupBy("chunk")).applyInArrow(score, f"{SCORES}, text_hash long")
+    return skew_join(texts.select(*KEY), scored, KEY, "left", nulls_match=True).drop("text_hash")

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from cardwatch.llm import language_model
 from cardwatch.llm.count_filter import COUNT_OF_LEVEL, build_filter, probe_filters
 from cardwatch.llm.language_model import score_documents, train_language_model
 from cardwatch.llm.queries import language_model_scores
@@ -79,6 +80,22 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark):
     assert_close([(row[0] or 0, *row[1:]) for row in broadcast], [(doc_id or 0, *score(text)) for doc_id, text in rows])
 
 
+def test_a_repeated_row_is_scored_once_and_answered_for_every_copy(spark, monkeypatch):
+    distinct = [(1, prose(1, 30)), (1, prose(2, 30)), (None, prose(1, 30)), (None, None)]
+    table, most = documents(spark, distinct * 100), len(distinct)
+    model = train_language_model(table)
+    expected, ngrams = bag(score_documents(table, model)), language_model._ngrams
+
+    def ngrams_of_few(texts, order):
+        if len(texts) > most:
+            raise MemoryError(f"one task holds {len(texts)} texts")
+        return ngrams(texts, order)
+
+    monkeypatch.setattr(language_model, "_ngrams", ngrams_of_few)
+    assert bag(score_documents(table, model, max_broadcast_bytes=0)) == expected
+    assert list(expected.values()) == [100] * most
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [0, -1])
 def test_a_model_of_no_documents_knows_nothing(spark, max_broadcast_bytes):
     model = train_language_model(documents(spark, []))
