@@ -10,7 +10,7 @@ from cardwatch.functions.measures import amount_where, has_several
 from cardwatch.functions.text import trimmed
 from cardwatch.functions.times import day_of
 from cardwatch.operators.joins import look_up, skew_join
-from cardwatch.rules.places import is_live, with_cities
+from cardwatch.rules.places import is_live, with_city_count
 
 
 def _with_link(rows: DataFrame, key: str, targets: DataFrame) -> DataFrame:
@@ -90,24 +90,22 @@ def history_issues(history: DataFrame) -> DataFrame:
 
 
 def unscreened_operations(operations: DataFrame, history: DataFrame, holders: DataFrame) -> DataFrame:
-    """Per day, the operations whose holder or city is unknown or ambiguous."""
+    """Per day, the operations whose holder or city is unknown or ambiguous.
+
+    Cities are counted in the history, so the operations are grouped by nothing finer than their day.
+    """
     dated = operations.withColumn("day", day_of("trans_date"))
-    terminal_days = dated.groupBy("day", "terminal").agg(F.count("*").alias("ops"))
-    located = (
-        with_cities(terminal_days, history, time="day", how="left")
-        .groupBy(*terminal_days.columns)
-        .agg(F.count("city").alias("cities"))
-    )
+    located = with_city_count(dated, history).select("day", "cities")
     known_cards = holders.select("card_num").distinct()
     strangers = look_up(dated, known_cards, ["card_num"], "left_anti", salt_by="trans_date")
     return (
         located.unionByName(strangers.select("day", "amt", F.lit(True).alias("no_holder")), allowMissingColumns=True)
         .groupBy("day")
         .agg(
-            F.sum("ops").alias("ops"),
+            F.count("cities").alias("ops"),
             F.count_if("no_holder").alias("no_holder_ops"),
-            F.sum(F.when(F.col("cities") == 0, F.col("ops")).otherwise(0)).alias("no_city_ops"),
-            F.sum(F.when(F.col("cities") > 1, F.col("ops")).otherwise(0)).alias("many_city_ops"),
+            F.count_if(F.col("cities") == 0).alias("no_city_ops"),
+            F.count_if(F.col("cities") > 1).alias("many_city_ops"),
             amount_where(F.col("no_holder")).alias("no_holder_amt"),
         )
     )

@@ -28,6 +28,25 @@ def unbroken_spans(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def count_overlaps(spans: DataFrame, key: str, counted_as: str) -> DataFrame:
+    """Cut each key's covered days into disjoint stretches, each with the number of spans that cover it."""
+    opens = F.struct(F.col("effective_from").alias("day"), F.lit(1).alias("step"))
+    closes = F.struct(F.date_add("effective_to", 1).alias("day"), F.lit(-1).alias("step"))
+    by_day = Window.partitionBy(key).orderBy("day")
+    return (
+        spans.select(key, F.inline(F.array(opens, closes)))
+        .groupBy(key, "day")
+        .agg(F.sum("step").alias("step"))
+        .select(
+            key,
+            F.col("day").alias("effective_from"),
+            F.date_sub(F.lead("day").over(by_day), 1).alias("effective_to"),
+            F.sum("step").over(by_day).alias(counted_as),
+        )
+        .where(F.col(counted_as) > 0)
+    )
+
+
 def flatten_versions(versions: DataFrame, key: str, state: Sequence[str]) -> DataFrame:
     """Disjoint versions per key, with equal neighbours merged and uncovered days left uncovered.
 

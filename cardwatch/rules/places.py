@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.times import day_of
 from cardwatch.operators.joins import look_up, skew_join
-from cardwatch.operators.timelines import covers, flatten_versions, unbroken_spans
+from cardwatch.operators.timelines import count_overlaps, covers, flatten_versions, unbroken_spans
 from cardwatch.schemas import TERMINAL_FILE
 
 VALIDITY = ["effective_from", "effective_to"]
@@ -38,6 +38,12 @@ def with_city(operations: DataFrame, history: DataFrame) -> DataFrame:
     return _look_up_versions(operations, stays, "left").drop(*VALIDITY)
 
 
+def with_city_count(operations: DataFrame, history: DataFrame) -> DataFrame:
+    """Give each operation the number of different non-null `cities` of its terminal, 0 without any."""
+    stretches = count_overlaps(_stays(history), "terminal", "cities")
+    return _look_up_versions(operations, stretches, "left").drop(*VALIDITY).fillna({"cities": 0})
+
+
 def sightings(operations: DataFrame, history: DataFrame) -> DataFrame:
     """Pair each operation once with each non-null `city` of its terminal."""
     return _look_up_versions(operations, _stays(history), "inner").drop(*VALIDITY)
