@@ -44,5 +44,6 @@ def probe_filter(rows: DataFrame, column: str, bloom: DataFrame, answer: str) ->
     any_block = bloom.select("blocks").first()
     blocks = any_block.blocks if any_block else 1
     all_set = reduce(and_, [F.col(word).bitwiseAND(_bit(column, word)) != 0 for word in WORDS])
-    located = skew_join(rows.withColumn("block", _block(column, blocks)), bloom, ["block"], "left")
+    words = bloom.select(F.col("block").alias("_filter_block"), *WORDS)
+    located = skew_join(rows.withColumn("_filter_block", _block(column, blocks)), words, ["_filter_block"], "left")
     return located.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(answer))

@@ -60,11 +60,27 @@ def look_up(
     found in an extra scan of the rows and spread by the column `salt_by`. Leave that out if the rows
     are costly to compute or the keys include a time already.
     """
-    if not fits_broadcast(rows) and not fits_broadcast(details):
-        details = materialize(details)
-        if salt_by and not fits_broadcast(details):
-            rows, details = _salted(rows, details, keys, salt_by)
-            return skew_join(rows, details, [*keys, "_salt"], how, where, nulls_match).drop("_salt")
+    return salted_join(rows, with_true_size(details, rows), keys, how, where, nulls_match, salt_by)
+
+
+def with_true_size(details: DataFrame, rows: DataFrame) -> DataFrame:
+    """The `details`, written out unless the planner knows them or the `rows` that they meet to be small."""
+    return details if fits_broadcast(rows) or fits_broadcast(details) else materialize(details)
+
+
+def salted_join(
+    rows: DataFrame,
+    details: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    where: Column | None,
+    nulls_match: bool,
+    salt_by: str | None,
+) -> DataFrame:
+    """A `skew_join` that spreads hot keys by the column `salt_by`, if there is one and neither side is small."""
+    if salt_by and not fits_broadcast(rows) and not fits_broadcast(details):
+        rows, details = _salted(rows, details, keys, salt_by)
+        return skew_join(rows, details, [*keys, "_salt"], how, where, nulls_match).drop("_salt")
     return skew_join(rows, details, keys, how, where, nulls_match)
 
 

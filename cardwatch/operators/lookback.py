@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import ticks, ticks_in, time_block
-from cardwatch.operators.joins import look_up
+from cardwatch.operators.sieve import sifted
 
 SLICE, OWN, TICK = "_slice", "_own", "_tick"
 
@@ -91,13 +91,14 @@ def rows_near(
     kept or left in whole blocks of that width, so two kept rows within reach of each other still
     have all the rows between them.
     """
-    block = time_block(time, reach)
+    block, placed_by = time_block(time, reach), [*keys, time]
+    before, own, after = [F.xxhash64(*keys, block + shift) for shift in (-1, 0, 1)]
     marked_blocks = (
-        marks.select(*keys, block.alias("_block"))
-        .withColumn("_block", F.explode(F.sequence(F.col("_block") - 1, F.col("_block") + 1)))
-        .groupBy(*keys, "_block")
+        marks.dropna(subset=placed_by)
+        .select(F.explode(F.array(before, own, after)).alias("_block"))
+        .groupBy("_block")
         .count()
         .where(F.col("count") >= at_least)
         .drop("count")
     )
-    return look_up(rows.withColumn("_block", block), marked_blocks, [*keys, "_block"], "left_semi").drop("_block")
+    return sifted(rows.dropna(subset=placed_by).withColumn("_block", own), marked_blocks).drop("_block")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.measures import has_several
 from cardwatch.functions.times import midnight, time_block, seconds_between, within
-from cardwatch.operators.joins import found_in, look_up, skew_join
-from cardwatch.operators.lookback import Lookback, rows_near
+from cardwatch.operators.joins import fits_broadcast, found_in, look_up, skew_join
+from cardwatch.operators.lookback import OWN, SLICE, TICK, Lookback, rows_near
+from cardwatch.operators.sieve import sifted
 from cardwatch.rules.places import sightings, with_cities
 from cardwatch.schemas import OPERATION
 from cardwatch.sources.scratch import materialize
@@ -21,6 +22,19 @@ def _taking_part(operations: DataFrame, day: date, window: timedelta) -> DataFra
     return operations.where(F.col("card_num").isNotNull() & (F.col("trans_date") > midnight(day, minus=window)))
 
 
+def _sightings_on_the_move(operations: DataFrame, history: DataFrame, recent: Lookback) -> DataFrame:
+    """The distinct sightings, spread over the slices of `recent`, less slices that can hold no conflict.
+
+    A card mostly stays in one city for a whole slice. One short row per slice tells so, and only the
+    sightings of the other slices are shuffled and ordered. Few operations aren't worth the second scan.
+    """
+    sliced = recent.spread(operations.select(*MOMENT, "terminal"))
+    if not fits_broadcast(operations):
+        slices = sightings(sliced, history).groupBy(SLICE).agg(has_several("city").alias("moves"))
+        sliced = sifted(sliced, slices.where("moves").select(SLICE))
+    return sightings(sliced, history).select(SLICE, OWN, TICK, *MOMENT, "city").distinct()
+
+
 def conflict_moments(
     operations: DataFrame, history: DataFrame, day: date, window: timedelta = CITY_WINDOW
 ) -> DataFrame:
@@ -30,12 +44,11 @@ def conflict_moments(
     ordered pass replaces comparing all pairs. `conflict_since` is where the shortest such stretch
     begins. Only operations later than one window before `day` take part.
     """
-    seen = sightings(_taking_part(operations, day, window), history).select(*MOMENT, "city").distinct()
     recent = Lookback(["card_num"], "trans_date", window)
     in_order = recent.ordered()
     moved = F.lag("city").over(in_order) != F.col("city")
     tracked = (
-        recent.spread(seen)
+        _sightings_on_the_move(_taking_part(operations, day, window), history, recent)
         .withColumns(
             {
                 "left_at": F.when(moved, F.lag("trans_date").over(in_order)),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.times import day_of, midnight
 from cardwatch.operators.joins import look_up, skew_join
+from cardwatch.operators.sieve import sieve_join
 from cardwatch.rules import labels
 
 
@@ -36,7 +37,7 @@ def document_hits(
     if last_day is None:
         (last_day,) = recent.select(F.max("trans_date").cast("date")).first()
     at_risk = (
-        skew_join(holders, listings, ["passport_num"], "left")
+        look_up(holders, listings, ["passport_num"], "left")
         .where(F.col("listed_days").isNotNull() | (F.least("passport_valid_to", "valid_to") < last_day))
         .withColumnRenamed("passport_num", "passport")
         .select("card_num", "passport", "fio", "phone", "listed_days", "passport_valid_to", "valid_to")
@@ -49,7 +50,7 @@ def document_hits(
     event_type = (
         F.when(blocked, labels.BLOCKED_PASSPORT).when(expired, labels.EXPIRED_PASSPORT).otherwise(labels.ENDED_CONTRACT)
     )
-    return look_up(recent, at_risk, ["card_num"], where=blocked | expired | ended, salt_by="trans_date").select(
+    return sieve_join(recent, at_risk, ["card_num"], where=blocked | expired | ended, salt_by="trans_date").select(
         *operations.columns, "passport", "fio", "phone", event_type.alias("event_type")
     )
 

@@ -106,19 +106,29 @@ class Table:
         """Replace the content, unless earlier commits already carry all the labels."""
         self._write(rows, labels, replace=True)
 
-    def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
-        """Drop all rows of some partitions and add `rows`, of any days, in one commit. Other files stay in use."""
-        with self.draft(rows) as draft:
+    def replace_days(self, rows: DataFrame, days: Collection[str], kept: DataFrame | None = None) -> None:
+        """Drop all rows of some partitions but the `kept`, and add `rows`, of any days, in one commit.
+
+        Other files stay in use.
+        """
+        with self.draft(rows, kept) as draft:
             draft.publish(replaced_days=days)
 
     @contextmanager
-    def draft(self, rows: DataFrame) -> Iterator["Draft"]:
-        """Write rows that readers don't see yet. They are discarded unless the block publishes them."""
+    def draft(self, rows: DataFrame, kept: DataFrame | None = None) -> Iterator["Draft"]:
+        """Write rows that readers don't see yet. They are discarded unless the block publishes them.
+
+        `kept` are further rows from the table's own files. They are written where they are read, without a shuffle.
+        """
         version = self.version()
         with self.folder.staging() as staging:
             rows = self._with_day(rows.select(*self.schema.names))
-            # Without rebalancing, every task would write a tiny file for each day that it has a late row of.
-            writer = rows.hint("rebalance", "day").write.partitionBy("day") if self.dated_by else rows.write
+            if self.dated_by:
+                # Without rebalancing, every task would write a tiny file for each day that it has a late row of.
+                rows = rows.hint("rebalance", "day")
+            if kept is not None:
+                rows = self._with_day(kept.select(*self.schema.names)).union(rows)
+            writer = rows.write.partitionBy("day") if self.dated_by else rows.write
             writer.parquet((staging / "rows").path)
             yield Draft(self, staging, version)
 

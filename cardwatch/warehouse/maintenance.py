@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import found_in, look_up
+from cardwatch.operators.sieve import sieve_join, sifted
 from cardwatch.schemas import LONG, OPERATION, TEXT, declare
 from cardwatch.sources.feeds import TRANSACTIONS, Delivery
 from cardwatch.sources.scratch import materialize
@@ -78,7 +79,7 @@ def merge_corrections(warehouse: Warehouse, files: Delivery) -> DataFrame:
         .select("trans_id", "latest.*")
     )
     row = F.struct(*OPERATION.names)
-    concerned = materialize(found_in(stored, judged.good(), ["trans_id"]))
+    concerned = materialize(sifted(stored, judged.good().select("trans_id").distinct()))
     held = concerned.groupBy("trans_id").agg(F.count("*").alias("held_rows"), F.max(row).alias("held"))
     action = (
         F.when(F.col("held_rows").isNull(), "inserted")
@@ -91,8 +92,8 @@ def merge_corrections(warehouse: Warehouse, files: Delivery) -> DataFrame:
     outdated = winners.where(F.col("action") == "updated").select("trans_id")
     incoming = winners.where(F.col("action") != "unchanged").drop("action")
     if days := table.days_of(found_in(concerned, outdated, ["trans_id"])):
-        remaining = look_up(table.read(on_days(days)), outdated, ["trans_id"], "left_anti")
-        table.replace_days(remaining.unionByName(incoming), days)
+        remaining = sieve_join(table.read(on_days(days)), outdated, ["trans_id"], "left_anti")
+        table.replace_days(incoming, days, kept=remaining)
     elif not incoming.isEmpty():
         table.append(incoming)
     return winners

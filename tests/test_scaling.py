@@ -5,7 +5,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cardwatch.analytics.data_audits import unscreened_operations
-from tests.support import DAY, bag, march, table, version
+from cardwatch.operators.joins import skew_join
+from cardwatch.operators.sieve import sieve_join
+from cardwatch.rules.cities import conflict_moments
+from cardwatch.rules.guessing import guessing_hits
+from cardwatch.sources.feeds import Delivery
+from cardwatch.warehouse.maintenance import merge_corrections
+from cardwatch.warehouse.store import Warehouse
+from tests.support import DAY, at, bag, march, operation, raw_operation, settings, table, version
 
 ROWS = 12_000
 
@@ -76,3 +83,39 @@ def test_coverage_holds_no_group_per_terminal_and_day(spark, meter):
     found = meter.run(unscreened_operations(operations, table(spark, "terminal_history", versions), holders))
     assert bag(found) == bag([(march(day), ROWS // 3, 0, ROWS // 3 - 1, int(day == 2), 0) for day in (1, 2, 3)])
     assert meter.groups < 100
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sieve_changes_no_result_of_a_join(spark, no_broadcast, how):
+    rows = spark.range(5000).selectExpr("id", "nullif(id % 2500, 7) AS key")
+    details = spark.range(200).selectExpr("id AS detail", "nullif(id % 150, 7) AS key")
+    options = {"where": F.expr("(id + detail) % 3 > 0"), "nulls_match": how != "inner"}
+    expected = bag(skew_join(rows, details, ["key"], how, **options))
+    assert bag(sieve_join(rows, details, ["key"], how, salt_by="id", **options)) == expected
+
+
+def test_operations_far_from_any_rejection_are_not_shuffled(spark, meter, no_broadcast):
+    chain = [operation("10:00", 300, 0), operation("10:10", 200, 0), operation("10:20", 100)]
+    without_card = [(*row[:2], None, *row[3:]) for row in chain]
+    operations = payments(spark).union(table(spark, "fact_transactions", chain + without_card))
+    assert bag(meter.run(guessing_hits(operations, DAY))) == bag(chain[-1:])
+    assert meter.shuffled < ROWS / 10
+
+
+def test_the_sightings_of_cards_that_stay_in_one_city_are_not_shuffled(spark, meter):
+    history = table(spark, "terminal_history", [version("north", "A"), version("south", "B")])
+    trip = table(spark, "fact_transactions", [operation("11:30"), operation("12:30", terminal="south")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        found = meter.run(conflict_moments(payments(spark).union(trip), history, DAY))
+    assert bag(found) == bag([("card", at("12:30"), at("11:30"))])
+    assert meter.shuffled < ROWS / 10
+
+
+def test_a_correction_does_not_shuffle_the_rows_that_stay(spark, folder, meter, no_broadcast):
+    warehouse = Warehouse(folder).create()
+    warehouse.transactions.append(payments(spark).withColumn("feed_date", F.lit(DAY)))
+    meter.shuffled = 0
+    merge_corrections(warehouse, Delivery(table(spark, "transaction_feed", [raw_operation("5", amt="99,00")])))
+    amounts = warehouse.transactions.read().select("trans_id", "amt")
+    assert bag(amounts) == bag([(str(n), 99 if n == 5 else 1 + n % 7) for n in range(ROWS)])
+    assert meter.shuffled < ROWS / 10
