@@ -2,6 +2,8 @@
 
 import calendar
 from datetime import date, timedelta
+from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,27 +19,41 @@ from cardwatch.sources.scratch import materialize
 
 
 def turnover(operations: DataFrame, history: DataFrame) -> DataFrame:
-    """Operations, rejections, cards and turnover by day, city and type; `depth` counts the levels grouped by."""
+    """Operations, rejections, cards and turnover by day, city and type; `depth` counts the levels grouped by.
+
+    A card's totals are put in order once, and its first in each group is marked. Distinct cards are then
+    sums of marks, so the subtotals are made from the finest totals and not from the cards.
+    """
     levels = ["day", "terminal_city", "oper_type"]
     totals = [
         F.count("*").alias("ops"),
         F.count_if(rejected()).alias("rejected_ops"),
-        amount_where(succeeded()).alias("amt"),
+        amount_where(succeeded()).alias("success_amt"),
     ]
     located = with_city(operations, history).withColumn("day", day_of("trans_date"))
-    per_card = located.groupBy(*levels, "card_num").agg(*totals)
+    # The hash only speeds up the sort.
+    in_order = Window.partitionBy(F.xxhash64("card_num"), "card_num").orderBy(*levels)
+    changes = [F.col("previous").isNull(), *[~F.col(name).eqNullSafe(F.col("previous")[name]) for name in levels]]
+    marks = {
+        f"cards_{depth}": (F.col("card_num").isNotNull() & is_first).cast("long")
+        for depth, is_first in enumerate(accumulate(changes, or_))
+    }
+    sums = [F.sum(name).alias(name) for name in ("ops", "rejected_ops", "success_amt", *marks)]
+    finest = (
+        located.groupBy(*levels, "card_num")
+        .agg(*totals)
+        .withColumn("previous", F.lag(F.struct(*levels)).over(in_order))
+        .withColumns(marks)
+        .groupBy(*levels)
+        .agg(*sums)
+    )
     # A row of no weight, so that there is a grand total even without operations.
-    nothing = operations.where("false").agg(*totals)
+    nothing = operations.where("false").agg(*totals).withColumns(dict.fromkeys(marks, F.lit(0)))
     return (
-        per_card.unionByName(nothing, allowMissingColumns=True)
+        finest.unionByName(nothing, allowMissingColumns=True)
         .rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.sum("ops").alias("ops"),
-            F.sum("rejected_ops").alias("rejected_ops"),
-            F.count_distinct("card_num").alias("cards"),
-            F.sum("amt").alias("success_amt"),
-        )
+        .agg((len(levels) - F.bit_count(F.grouping_id())).alias("depth"), *sums)
+        .withColumn("cards", F.get(F.array(*marks), "depth"))
         .where("ops > 0 OR depth = 0")
         .select("depth", *levels, "ops", "rejected_ops", "cards", "success_amt")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cardwatch.analytics.data_audits import unscreened_operations
+from cardwatch.analytics.geography import turnover
 from cardwatch.operators.joins import skew_join
 from cardwatch.operators.sieve import sieve_join
 from cardwatch.rules.cities import conflict_moments
@@ -119,3 +120,12 @@ def test_a_correction_does_not_shuffle_the_rows_that_stay(spark, folder, meter,
     amounts = warehouse.transactions.read().select("trans_id", "amt")
     assert bag(amounts) == bag([(str(n), 99 if n == 5 else 1 + n % 7) for n in range(ROWS)])
     assert meter.shuffled < ROWS / 10
+
+
+def test_subtotals_do_not_multiply_the_cards(spark, meter):
+    operations = payments(spark, card="nullif(id DIV 2, 0)", seconds="id % 2 * 86400")
+    found = meter.run(turnover(operations, table(spark, "terminal_history", [version("north", "A")])))
+    assert {(row.depth, row.ops, row.cards) for row in found} == {
+        (depth, ROWS // 2 if depth else ROWS, ROWS // 2 - 1) for depth in range(4)
+    }
+    assert meter.groups <= ROWS
