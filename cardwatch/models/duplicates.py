@@ -7,13 +7,15 @@ filler phone therefore costs as much as its rows, not as much as its pairs.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.analytics.networks import groups_sharing
 from cardwatch.functions.measures import has_several
 from cardwatch.functions.text import full_name, null_if_empty, trimmed
-from cardwatch.operators.joins import found_in, skew_join
+from cardwatch.operators.joins import look_up, skew_join
+from cardwatch.operators.sieve import sifted
+from cardwatch.operators.tasks import in_bounded_tasks
 from cardwatch.sources.scratch import materialize
 
 NAME_PARTS = ["last_name", "first_name", "patronymic"]
@@ -64,9 +66,7 @@ def duplicate_clients(clients: DataFrame, blacklist: DataFrame, min_confidence:
     marks a client whose own passports are clean although one of the person's other passports is listed.
     """
     rules = [rule for rule in MATCH_RULES if rule.confidence >= min_confidence]
-    signatures = _signatures(_records(clients), rules)
-    ends = signatures.groupBy("identifier").agg(F.min("client_id").alias("first"), F.max("client_id").alias("last"))
-    matches = materialize(skew_join(signatures, ends.where(F.col("first") != F.col("last")), ["identifier"]))
+    matches = materialize(_matches(_records(clients), rules))
     other = F.when(F.col("client_id") == F.col("first"), F.col("last")).otherwise(F.col("first"))
     best = F.max(F.struct("confidence", "match_rule", other.alias("matched_client")))
     best_match = matches.groupBy("client_id").agg(best.alias("best"))
@@ -80,7 +80,7 @@ def duplicate_clients(clients: DataFrame, blacklist: DataFrame, min_confidence:
         .groupBy("client_id", "best")
         .agg(F.max(F.struct(F.col("listed").isNotNull().alias("blacklisted"), "passport_num", "fio")).alias("record"))
     )
-    same_person = groups_sharing(matches.where(F.col("confidence") >= STRONG))
+    same_person = groups_sharing(matches.where(F.col("confidence") >= STRONG).withColumnRenamed("first", "identifier"))
     members = materialize(
         skew_join(matched, same_person, ["client_id"], "left").select(
             "client_id",
@@ -113,31 +113,33 @@ def _records(clients: DataFrame) -> DataFrame:
         .withColumn("short_name", F.concat(last, F.lit(" "), first))
         .withColumn("sorted_name", F.least("short_name", F.concat(first, F.lit(" "), last)))
     )
-    records = materialize(_with_rarity(records))
     # A record without a patronymic is attributed only if its name occurs with no more than one.
     ambiguity = records.groupBy("short_name").agg(has_several("patronymic").alias("ambiguous"))
-    return skew_join(records, ambiguity.where("ambiguous"), ["short_name"], "left").withColumn(
-        "unambiguous_name", F.when(F.col("ambiguous").isNull(), F.col("short_name"))
-    )
+    judged = materialize(look_up(_with_rarity(records), ambiguity.where("ambiguous"), ["short_name"], "left"))
+    return judged.withColumn("unambiguous_name", F.when(F.col("ambiguous").isNull(), F.col("short_name")))
 
 
 def _with_rarity(records: DataFrame) -> DataFrame:
     """Keep only the phones that point to a person, and add `rare_name` where the full name does so."""
     counted, total = records, max(records.count(), 1)
     for name in NAME_PARTS:
-        counted = skew_join(counted, records.groupBy(name).agg(F.count("*").alias(f"same_{name}")), [name], "left")
+        counted = look_up(counted, records.groupBy(name).agg(F.count("*").alias(f"same_{name}")), [name], "left")
     holders = F.count_distinct(F.struct(F.coalesce("sorted_name", "last_name", "first_name"), "patronymic"))
-    counted = skew_join(counted, records.groupBy("phone").agg(holders.alias("phone_holders")), ["phone"], "left")
+    phones = records.groupBy("phone").agg((holders > MAX_PHONE_HOLDERS).alias("crowded"))
+    counted = look_up(counted, phones.where("crowded"), ["phone"], "left")
     last, first, patronymic = (F.col(f"same_{name}") / total for name in NAME_PARTS)
     is_rare = total * last * first * patronymic < RARE_NAMESAKES
-    is_private = (F.col("phone_holders") <= MAX_PHONE_HOLDERS) & ~F.col("phone").rlike(FILLER_PHONE)
+    is_private = F.col("crowded").isNull() & ~F.col("phone").rlike(FILLER_PHONE)
     return counted.withColumn("phone", F.when(is_private, F.col("phone"))).select(
         *records.columns, F.when(is_rare, F.concat("short_name", F.lit(" "), "patronymic")).alias("rare_name")
     )
 
 
-def _signatures(records: DataFrame, rules: list[MatchRule]) -> DataFrame:
-    """Spelling variants are made only in blocks that hold several clients, which are few."""
+def _matches(records: DataFrame, rules: list[MatchRule]) -> DataFrame:
+    """Per client and rule, the `first` and `last` holder of each signature that they share with someone.
+
+    Records that are alone in their block drop out first, which the blocks' hashes are enough to tell.
+    """
     blocks = [
         F.struct(
             F.lit(rule.name).alias("match_rule"),
@@ -147,14 +149,50 @@ def _signatures(records: DataFrame, rules: list[MatchRule]) -> DataFrame:
         )
         for rule in rules
     ]
-    contested = _shared(records.select("client_id", F.inline(F.array(*blocks))).dropna(), "block")
-    identifier = F.concat_ws("|", "block", "variant").alias("identifier")
-    variants = with_variants(contested.repartition("client_id"), "spelling")
-    return variants.select("client_id", "match_rule", "confidence", identifier)
+    entries = records.select("client_id", F.inline(F.array(*blocks))).dropna().withColumn("hash", F.xxhash64("block"))
+    shared = entries.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    contested = materialize(sifted(entries, shared).drop("hash"))
+    ends = _signature_ends(contested).where(F.col("first") != F.col("last")).distinct()
+    return skew_join(contested, ends, ["block", "spelling"]).drop("block", "spelling")
+
+
+def _signature_ends(entries: DataFrame) -> DataFrame:
+    """Per block and spelling, the `first` and `last` client who hold each of its variants. Rows may repeat.
+
+    The dozens of variants of a word are never shuffled. Each has one of the word's four anchors, so the
+    distinct spellings meet by anchor, and variants are made there if a spelling has company.
+    """
+    spellings = entries.groupBy("block", "spelling").agg(
+        F.min("client_id").alias("first"), F.max("client_id").alias("last")
+    )
+    anchors = [anchor for added in (0, 1) for anchor in _anchors("spelling", F.length("spelling") + added)]
+    anchored = spellings.withColumn("anchor", F.explode(F.array(*anchors))).dropna()
+    # The hashes only speed up the sorts.
+    same_anchor, same_variant = [
+        Window.partitionBy(F.xxhash64(*keys), *keys) for keys in (["block", "anchor"], ["block", "anchor", "variant"])
+    ]
+    met = (
+        in_bounded_tasks(anchored, ["block", "anchor"], len(anchors) * entries.count())
+        .withColumn("alone", F.count("*").over(same_anchor) == 1)
+        .withColumn("word", F.when(F.col("alone"), "").otherwise(F.col("spelling")))
+    )
+    head, tail = _anchors("variant", F.length("variant"))
+    own_anchor = F.when(head.rlike("[?~]"), tail).otherwise(head)
+    return (
+        with_variants(met, "word")
+        .where(F.col("alone") | (F.col("anchor") == own_anchor))
+        .withColumns({"first": F.min("first").over(same_variant), "last": F.max("last").over(same_variant)})
+        .select(*spellings.columns)
+    )
 
 
-def _shared(rows: DataFrame, key: str) -> DataFrame:
-    return found_in(rows, rows.groupBy(key).agg(has_several("client_id").alias("shared")).where("shared"), [key])
+def _anchors(text: str, length: Column) -> tuple[Column, Column]:
+    """The head and the tail of a text, for variants of `length`. No typing error reaches into both."""
+    letters = F.greatest(F.floor(length / 2) - 1, F.lit(0)).cast("int")
+    return (
+        F.when(length > 0, F.concat(length.cast("string"), F.lit("<"), F.left(text, letters))),
+        F.when(letters > 0, F.concat(length.cast("string"), F.lit(">"), F.right(text, letters))),
+    )
 
 
 def with_variants(rows: DataFrame, word: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.analytics.data_audits import unscreened_operations
 from cardwatch.analytics.geography import turnover
+from cardwatch.models.duplicates import duplicate_clients, with_variants
 from cardwatch.operators.joins import skew_join
 from cardwatch.operators.sieve import sieve_join
 from cardwatch.rules.cities import conflict_moments
@@ -129,3 +130,28 @@ def test_subtotals_do_not_multiply_the_cards(spark, meter):
         (depth, ROWS // 2 if depth else ROWS, ROWS // 2 - 1) for depth in range(4)
     }
     assert meter.groups <= ROWS
+
+
+def namesakes(spark, last_names):
+    """Made-up clients who differ in nothing but their last names."""
+    rows = [(f"{number:04}", name, "ivan", "petrovich", None, None, None) for number, name in enumerate(last_names)]
+    return table(spark, "bank_clients", rows)
+
+
+def test_the_variants_of_a_spelling_are_not_shuffled_and_no_match_is_lost(spark, meter):
+    stem = "abcdefghijklmnopqrstuvwxyz" * 2
+    short = [f"{number:b}"[1:].replace("0", "a").replace("1", "b") for number in range(2, 512, 7)]
+    swapped = [stem[:n] + stem[n + 1] + stem[n] + stem[n + 2 :] for n in range(len(stem) - 1)]
+    mistyped = [stem[:n] + letter + stem[n + 1 :] for n in range(len(stem)) for letter in ("", "я")]
+    names = [*short, *swapped, stem, *mistyped]
+    clients = namesakes(spark, names)
+    found = meter.run(duplicate_clients(clients, table(spark, "passport_blacklist", [])))
+
+    variants = with_variants(clients, "last_name").groupBy("variant").agg(F.collect_set("client_id"))
+    expected = {}
+    for _, holders in variants.collect():
+        for client in holders if len(holders) > 1 else []:
+            other = max(holders) if client == min(holders) else min(holders)
+            expected[client] = max(other, expected.get(client, other))
+    assert {row.client_id: row.matched_client for row in found} == expected
+    assert meter.shuffled < 50 * len(names)
