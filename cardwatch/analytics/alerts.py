@@ -9,6 +9,7 @@ from cardwatch.functions.times import day_of
 from cardwatch.operators.joins import MIN_SALTS, skew_join
 from cardwatch.operators.sessions import merge_sessions
 from cardwatch.rules import labels
+from cardwatch.sources.scratch import materialize
 
 CASE_GAP = timedelta(hours=24)
 COUNT_COLUMNS = {
@@ -65,7 +66,8 @@ def cases(alerts: DataFrame, gap: timedelta = CASE_GAP) -> DataFrame:
     )
     # These sets are drawn from the five alert types, so they stay tiny.
     types = F.array_distinct(F.flatten(F.collect_set("types")))
-    return merge_sessions(events, "passport", gap, [F.sum("alerts").alias("alerts"), types.alias("types")]).select(
+    measures = [F.sum("alerts").alias("alerts"), types.alias("types")]
+    return merge_sessions(materialize(events), "passport", gap, measures).select(
         "passport",
         F.col("session_no").alias("case_no"),
         F.col("first_dt").alias("opened_dt"),

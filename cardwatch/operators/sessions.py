@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import time_block
+from cardwatch.operators.tasks import in_bounded_tasks
 
 
-def merge_sessions(spans: DataFrame, key: str, gap: timedelta, measures: Sequence[Column]) -> DataFrame:
+def merge_sessions(
+    spans: DataFrame, key: str, gap: timedelta, measures: Sequence[Column], span_count: int | None = None
+) -> DataFrame:
     """Merge each key's spans (`first_dt` to `last_dt`) that are at most `gap` apart.
 
     A span is a single event or an earlier session, so sessions can be extended incrementally.
@@ -17,14 +20,15 @@ def merge_sessions(spans: DataFrame, key: str, gap: timedelta, measures: Sequenc
     Sessions are numbered from 1 per key in `session_no`.
 
     Spans that start in the same block of width `gap` always share a session. They are added up
-    first, which leaves a key at most one row per block for the window.
+    first, which leaves a key at most one row per block for the window. Its tasks are sized by the
+    number of spans; a caller who knows that `span_count` saves the scan that would find it.
     """
     totals = [F.min("first_dt").alias("first_dt"), F.max("last_dt").alias("last_dt"), *measures]
     in_order = Window.partitionBy(key).orderBy("first_dt")
     pause = F.col("first_dt") - F.max("last_dt").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    blocks = spans.groupBy(key, time_block("first_dt", gap).alias("_block")).agg(*totals)
     return (
-        spans.groupBy(key, time_block("first_dt", gap).alias("_block"))
-        .agg(*totals)
+        in_bounded_tasks(blocks, [key], spans.count() if span_count is None else span_count)
         .withColumn("_opens", F.coalesce(pause > F.lit(gap), F.lit(True)))
         .withColumn("session_no", F.count_if("_opens").over(in_order))
         .groupBy(key, "session_no")

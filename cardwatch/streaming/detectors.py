@@ -149,18 +149,20 @@ class SessionTracker:
             rejected().cast("int").alias("rejected_ops"),
             F.coalesce(F.when(succeeded(), F.col("amt")), F.lit(0)).alias("success_amt"),
         )
-        within_reach = self._within_reach(events)
+        since = F.min("first_dt") - F.lit(self.gap)
+        first_day, arrived = events.select(F.unix_date(since.cast("date")), F.count("*")).first()
+        within_reach = self._within_reach(events, first_day)
+        spans = within_reach.unionByName(events)
         totals = [F.sum(name).alias(name) for name in ("ops", "rejected_ops", "success_amt")]
-        merged = merge_sessions(within_reach.unionByName(events), "card_num", self.gap, totals)
+        merged = merge_sessions(spans, "card_num", self.gap, totals, arrived + within_reach.count())
         self.sessions.revise(within_reach, merged.select(*SESSION.names), batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
-    def _within_reach(self, events: DataFrame) -> DataFrame:
-        """The stored sessions that the events could extend or fuse."""
+    def _within_reach(self, events: DataFrame, first_day: int | None) -> DataFrame:
+        """The stored sessions that the events could extend or fuse. None of them ends before `first_day`."""
         since, until = F.min("first_dt") - F.lit(self.gap), F.max("last_dt") + F.lit(self.gap)
-        (first_day,) = events.select(F.unix_date(since.cast("date"))).first()
         stretches = events.groupBy("card_num").agg(since.alias("since"), until.alias("until"))
         touches = (F.col("last_dt") >= F.col("since")) & (F.col("first_dt") <= F.col("until"))
         recent = self.sessions.read(F.unix_date("day") >= first_day)

@@ -12,6 +12,7 @@ from cardwatch.operators.sieve import sieve_join
 from cardwatch.rules.cities import conflict_moments
 from cardwatch.rules.guessing import guessing_hits
 from cardwatch.sources.feeds import Delivery
+from cardwatch.streaming.detectors import SessionTracker
 from cardwatch.warehouse.maintenance import merge_corrections
 from cardwatch.warehouse.store import Warehouse
 from tests.support import DAY, at, bag, march, operation, raw_operation, settings, table, version
@@ -155,3 +156,17 @@ def test_the_variants_of_a_spelling_are_not_shuffled_and_no_match_is_lost(spark,
             expected[client] = max(other, expected.get(client, other))
     assert {row.client_id: row.matched_client for row in found} == expected
     assert meter.shuffled < 50 * len(names)
+
+
+def rows_per_task(rows):
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_more_sessions_make_more_tasks_and_not_larger_ones(spark, folder, monkeypatch):
+    monkeypatch.setattr("cardwatch.operators.tasks.ROWS_PER_TASK", 500)
+    written = []
+    before_each_write(monkeypatch, lambda rows: written.append(rows_per_task(rows)))
+    tracker = SessionTracker(folder)
+    tracker.take_batch(payments(spark, card="id"), 0)
+    assert tracker.result().count() == sum(written[0]) == ROWS
+    assert max(written[0]) < 750
