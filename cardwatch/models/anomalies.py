@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.measures import log_amount
 from cardwatch.functions.times import day_of, seconds_between
-from cardwatch.operators.joins import skew_join
+from cardwatch.operators.frequent import frequent_values
+from cardwatch.operators.joins import look_up
 from cardwatch.operators.neighbours import with_neighbours
+from cardwatch.operators.tasks import in_bounded_tasks
 from cardwatch.rules.guessing import OPERATION_ORDER, minute
 from cardwatch.rules.places import with_city
 from cardwatch.schemas import OPERATION
@@ -18,6 +20,8 @@ PRIOR_OPS = 5.0
 MIN_VARIANCE = 0.05
 DAY_PARTS = 6
 OCCASION = ["card_num", "day", "terminal_city"]
+# A card with this share of the operations, and at least this many, is spread over several tasks.
+BUSY_SHARE, BUSY_OPS = 0.001, 1000
 
 
 def anomaly_scores(operations: DataFrame, history: DataFrame) -> DataFrame:
@@ -30,8 +34,8 @@ def anomaly_scores(operations: DataFrame, history: DataFrame) -> DataFrame:
     An operation is compared with its card's other days only, so a burst of fraud can't pass itself
     off as a habit.
     """
-    observed = materialize(_observations(operations, history))
-    overall = observed.agg(*_sums()).first().asDict()
+    compared = _with_features(materialize(_with_habits(operations, history)))
+    overall = compared.agg(*_named(_sums())).fillna(0).first().asDict()
     surprises = {
         "amount": _tail_surprise("size", overall, direction=1),
         "hour": _hour_surprise(overall),
@@ -44,45 +48,79 @@ def anomaly_scores(operations: DataFrame, history: DataFrame) -> DataFrame:
     largest = F.greatest(
         *[F.struct(F.col(f"{reason}_score").alias("score"), F.lit(reason).alias("reason")) for reason in surprises]
     )
-    return (
-        skew_join(observed, _habits_on_other_days(observed), OCCASION, nulls_match=True)
-        .withColumns(scores)
-        .select(
-            *OPERATION.names,
-            "terminal_city",
-            *scores,
-            sum(map(F.col, scores)).alias("anomaly_score"),
-            F.when(largest["score"] > 0, largest["reason"]).alias("main_reason"),
-        )
+    return compared.withColumns(scores).select(
+        *OPERATION.names,
+        "terminal_city",
+        *scores,
+        sum(map(F.col, scores)).alias("anomaly_score"),
+        F.when(largest["score"] > 0, largest["reason"]).alias("main_reason"),
     )
 
 
-def _observations(operations: DataFrame, history: DataFrame) -> DataFrame:
+def _with_habits(operations: DataFrame, history: DataFrame) -> DataFrame:
+    """The distinct operations with their city, the `gap` since the previous one, and the sums of other days."""
     timed = operations.select(*OPERATION.names).dropna(subset=["card_num", "trans_date"])
-    located = with_city(timed, history).distinct()
-    return with_neighbours(located, ["card_num"], OPERATION_ORDER, minute(), ["trans_date"], {"previous": -1}).select(
-        *located.columns,
-        day_of("trans_date").alias("day"),
-        log_amount().alias("size"),
-        F.log1p(seconds_between("previous.trans_date", "trans_date")).alias("pause"),
-        F.floor(F.hour("trans_date") * DAY_PARTS / 24).cast("int").alias("day_part"),
+    busy_cards = frequent_values(timed, "card_num", BUSY_SHARE).where(F.col("count") >= BUSY_OPS).collect()
+    is_busy = F.col("card_num").isin([found.item for found in busy_cards])
+    located = with_city(timed, history)
+    columns = [*located.columns, "gap", "city_ops", *_sums()]
+    ordinary = _card_by_card(located.where(~is_busy), timed.count()).select(*columns)
+    return ordinary.union(_minute_by_minute(located.where(is_busy)).select(*columns)) if busy_cards else ordinary
+
+
+def _card_by_card(located: DataFrame, row_count: int) -> DataFrame:
+    """For cards that fit a task: one shuffle by card serves the deduplication and all windows."""
+    # The hash only speeds up the sorts.
+    card, on_day, in_city, on_occasion = [
+        Window.partitionBy("card_hash", "card_num", *more)
+        for more in ([], ["day"], ["terminal_city"], ["terminal_city", "day"])
+    ]
+    ordered = (
+        in_bounded_tasks(located, ["card_num"], row_count)
+        .distinct()
+        .withColumns({"card_hash": F.xxhash64("card_num"), "day": day_of("trans_date")})
+        .withColumn("occasion_ops", F.count("*").over(on_occasion))
+        .withColumn("city_ops", F.count("*").over(in_city) - F.col("occasion_ops"))
+        .withColumn("previous_dt", F.lag("trans_date").over(card.orderBy("day", *OPERATION_ORDER)))
+        .withColumn("gap", seconds_between("previous_dt", "trans_date"))
+    )
+    habits = {name: total.over(card) - total.over(on_day) for name, total in _sums().items()}
+    return _with_features(ordered).withColumns(habits)
+
+
+def _minute_by_minute(located: DataFrame) -> DataFrame:
+    """For cards of any size: they are ordered in minutes, and their habits are summed apart and joined back."""
+    ordered = with_neighbours(
+        located.distinct(), ["card_num"], OPERATION_ORDER, minute(), ["trans_date"], {"previous": -1}
     )
+    gap = seconds_between("previous.trans_date", "trans_date")
+    observed = materialize(ordered.select(*located.columns, day_of("trans_date").alias("day"), gap.alias("gap")))
+    return look_up(observed, _habits_on_other_days(_with_features(observed)), OCCASION, nulls_match=True)
 
 
-def _sums() -> list[Column]:
+def _with_features(rows: DataFrame) -> DataFrame:
+    day_part = F.floor(F.hour("trans_date") * DAY_PARTS / 24).cast("int")
+    return rows.withColumns({"size": log_amount(), "pause": F.log1p("gap"), "day_part": day_part})
+
+
+def _sums() -> dict[str, Column]:
     """Habits as plain sums, so that one day's can be taken out. Powers 0 to 2 give mean and variance."""
-    moments = [
-        F.coalesce(F.sum(F.pow(value, power)), F.lit(0.0)).alias(f"{value}_power_{power}")
+    moments = {
+        f"{value}_power_{power}": F.sum(F.coalesce(F.pow(value, power), F.lit(0.0)))
         for value in ("size", "pause")
         for power in range(3)
-    ]
-    day_parts = [F.count_if(F.col("day_part") == part).alias(f"ops_in_part_{part}") for part in range(DAY_PARTS)]
-    return [F.count("*").alias("ops"), F.count("terminal_city").alias("located_ops"), *moments, *day_parts]
+    }
+    day_parts = {f"ops_in_part_{part}": F.count_if(F.col("day_part") == part) for part in range(DAY_PARTS)}
+    return {"ops": F.count("*"), "located_ops": F.count("terminal_city"), **moments, **day_parts}
+
+
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
 
 
 def _habits_on_other_days(observed: DataFrame) -> DataFrame:
     """A card has one row per day and city here, however busy it is."""
-    occasions = observed.groupBy(*OCCASION).agg(*_sums())
+    occasions = observed.groupBy(*OCCASION).agg(*_named(_sums()))
     names = occasions.drop(*OCCASION).columns
     card, in_city, on_day = [Window.partitionBy("card_num", *more) for more in ([], ["terminal_city"], ["day"])]
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.analytics.data_audits import unscreened_operations
 from cardwatch.analytics.geography import turnover
+from cardwatch.models import anomalies
 from cardwatch.models.duplicates import duplicate_clients, with_variants
 from cardwatch.operators.joins import skew_join
 from cardwatch.operators.sieve import sieve_join
@@ -170,3 +171,20 @@ def test_more_sessions_make_more_tasks_and_not_larger_ones(spark, folder, monkey
     tracker.take_batch(payments(spark, card="id"), 0)
     assert tracker.result().count() == sum(written[0]) == ROWS
     assert max(written[0]) < 750
+
+
+def test_ordinary_cards_are_scored_in_one_shuffle_and_just_as_busy_ones(spark, meter, monkeypatch):
+    history = table(spark, "terminal_history", [version("0", "A"), version("1", "B")])
+    operations = payments(spark, seconds="id * 40 + pmod(hash(id), 900)", terminal="id % 3")
+    operations = operations.union(table(spark, "fact_transactions", [operation("10:00", None, card="1")] * 2))
+
+    def scores():
+        rows = sorted(meter.run(anomalies.anomaly_scores(operations, history)))
+        return [row[f"{reason}_score"] for row in rows for reason in ("amount", "hour", "city", "pace")]
+
+    as_ordinary = scores()
+    assert len(as_ordinary) == 4 * (ROWS + 1)
+    assert meter.shuffled < 1.1 * ROWS
+    for busy_ops in (1, ROWS // 100 + 1):
+        monkeypatch.setattr(anomalies, "BUSY_OPS", busy_ops)
+        assert scores() == pytest.approx(as_ordinary, abs=1e-9)
