@@ -9,6 +9,7 @@ from cardwatch.functions.measures import amount_where, succeeded
 from cardwatch.functions.times import day_of
 from cardwatch.operators.joins import found_in, look_up, skew_join
 from cardwatch.operators.neighbours import with_neighbours
+from cardwatch.operators.sieve import sieve_join, sifted
 from cardwatch.rules.guessing import OPERATION_ORDER, minute
 from cardwatch.schemas import OPERATION
 from cardwatch.sources.scratch import materialize
@@ -23,17 +24,17 @@ def hits_in_context(operations: DataFrame, hits: DataFrame) -> DataFrame:
 
     An absent predecessor shows as a success of amount 0, and an absent successor as result 2.
     """
-    flagged = materialize(hits.select(*OPERATION.names))
+    flagged = materialize(hits.select(*OPERATION.names).distinct())
     timed = operations.select(*OPERATION.names).where(F.col("trans_date").isNotNull())
     ordered = with_neighbours(
-        found_in(timed, flagged, ["card_num"], salt_by="trans_date").distinct(),
+        sifted(timed, flagged.select("card_num").dropna().distinct()).distinct(),
         ["card_num"],
         OPERATION_ORDER,
         minute(),
         ["amt", "oper_result"],
         {"prev1": -1, "prev2": -2, "next": 1},
     )
-    return found_in(ordered, flagged, OPERATION.names, nulls_match=True).select(
+    return sieve_join(ordered, flagged, OPERATION.names, "left_semi", nulls_match=True).select(
         *OPERATION.names,
         _of_neighbour("prev1", "amt", 0).alias("prev1_amt"),
         _of_neighbour("prev1", "oper_result", 1).alias("prev1_result"),

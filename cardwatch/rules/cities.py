@@ -9,7 +9,7 @@ from cardwatch.functions.measures import has_several
 from cardwatch.functions.times import midnight, time_block, seconds_between, within
 from cardwatch.operators.joins import fits_broadcast, found_in, look_up, skew_join
 from cardwatch.operators.lookback import OWN, SLICE, TICK, Lookback, rows_near
-from cardwatch.operators.sieve import sifted
+from cardwatch.operators.sieve import sieve_join, sifted
 from cardwatch.rules.places import sightings, with_cities
 from cardwatch.schemas import OPERATION
 from cardwatch.sources.scratch import materialize
@@ -66,7 +66,7 @@ def conflicting_operations(
 ) -> DataFrame:
     """The distinct operations that have a city at one of the `conflict_moments`, with `conflict_since`."""
     moments = conflict_moments(operations, history, day, window)
-    at_those_moments = look_up(_taking_part(operations, day, window), moments, MOMENT)
+    at_those_moments = sieve_join(_taking_part(operations, day, window), moments, MOMENT)
     return with_cities(at_those_moments, history, how="left_semi").select(*OPERATION.names, "conflict_since").distinct()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.analytics.data_audits import unscreened_operations
 from cardwatch.analytics.geography import turnover
+from cardwatch.analytics.investigations import hits_in_context
 from cardwatch.models import anomalies
 from cardwatch.models.duplicates import duplicate_clients, with_variants
 from cardwatch.operators.joins import skew_join
@@ -188,3 +189,11 @@ def test_ordinary_cards_are_scored_in_one_shuffle_and_just_as_busy_ones(spark, m
     for busy_ops in (1, ROWS // 100 + 1):
         monkeypatch.setattr(anomalies, "BUSY_OPS", busy_ops)
         assert scores() == pytest.approx(as_ordinary, abs=1e-9)
+
+
+def test_the_operations_of_cards_without_a_hit_are_not_shuffled(spark, meter, no_broadcast):
+    own = [operation("10:00", 300, 0), operation("10:10", 200), operation("15:00", 100, 0)]
+    operations = payments(spark).union(table(spark, "fact_transactions", own))
+    found = meter.run(hits_in_context(operations, table(spark, "fact_transactions", [own[1]] * 2)))
+    assert bag(found) == bag([(*own[1], 300, 0, 0, 1, 0)])
+    assert meter.shuffled < ROWS / 10
