@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,7 @@ from cardwatch.functions.times import block_start, day_of, time_block
 from cardwatch.operators.joins import look_up
 from cardwatch.operators.lookback import rows_near
 from cardwatch.operators.sessions import merge_sessions
+from cardwatch.operators.sieve import sifted
 from cardwatch.rules.cities import CITY_WINDOW, city_hits
 from cardwatch.rules.documents import document_hits
 from cardwatch.rules.guessing import GUESSING_WINDOW, SERIES, guessing_hits
@@ -119,11 +120,20 @@ def step_totals(operations: DataFrame, step: timedelta) -> DataFrame:
 
 
 def rejection_bursts(totals: DataFrame, step: timedelta, min_rejections: int) -> DataFrame:
-    """From `step_totals`, the periods with at least `min_rejections`. One starts every `step` and lasts two."""
-    block = time_block("trans_date", step)
+    """From `step_totals`, the periods with at least `min_rejections`. One starts every `step` and lasts two.
+
+    The steps with a rejection alone tell which periods those are, and only they are added up in full.
+    """
+    block, keys = time_block("trans_date", step), ["terminal", "period"]
+    halves = totals.withColumn("period", F.explode(F.array(block - 1, block)))
+    bursts = (
+        halves.where(F.col("rejected_ops") >= min(min_rejections, 1))
+        .withColumn("rejections", F.sum("rejected_ops").over(Window.partitionBy(*keys)))
+        .where(F.col("rejections") >= min_rejections)
+    )
     return (
-        totals.withColumn("period", F.explode(F.array(block - 1, block)))
-        .groupBy("terminal", "period")
+        sifted(halves, bursts.select(*keys).distinct())
+        .groupBy(*keys)
         .agg(*[F.sum(name).alias(name) for name in ("ops", "rejected_ops", "rejected_amt")])
         .where(F.col("rejected_ops") >= min_rejections)
         .withColumn("period_start", block_start(F.col("period"), step))

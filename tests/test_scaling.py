@@ -14,7 +14,7 @@ from cardwatch.operators.sieve import sieve_join
 from cardwatch.rules.cities import conflict_moments
 from cardwatch.rules.guessing import guessing_hits
 from cardwatch.sources.feeds import Delivery
-from cardwatch.streaming.detectors import SessionTracker
+from cardwatch.streaming.detectors import BURST_STEP, SessionTracker, rejection_bursts
 from cardwatch.warehouse.maintenance import merge_corrections
 from cardwatch.warehouse.store import Warehouse
 from tests.support import DAY, at, bag, march, operation, raw_operation, settings, table, version
@@ -197,3 +197,17 @@ def test_the_operations_of_cards_without_a_hit_are_not_shuffled(spark, meter, no
     found = meter.run(hits_in_context(operations, table(spark, "fact_transactions", [own[1]] * 2)))
     assert bag(found) == bag([(*own[1], 300, 0, 0, 1, 0)])
     assert meter.shuffled < ROWS / 10
+
+
+def test_only_periods_with_a_burst_are_added_up(spark, meter):
+    totals = payments(spark, seconds="id % 4 * 600", terminal="id DIV 4").selectExpr(
+        "terminal",
+        "trans_date",
+        "5 AS ops",
+        "CASE trans_id WHEN '1' THEN 3 WHEN '4' THEN 1 WHEN '5' THEN 2 ELSE 0 END AS rejected_ops",
+        "rejected_ops * 10 AS rejected_amt",
+    )
+    bursts = [("0", "00:00"), ("0", "00:10"), ("1", "00:00")]
+    expected = [(terminal, at(start), 10, 3, 30) for terminal, start in bursts]
+    assert bag(meter.run(rejection_bursts(totals, BURST_STEP, 3))) == bag(expected)
+    assert meter.groups < 100
