@@ -1,4 +1,4 @@
-"""Sizing tasks by their rows, for steps that stack several sorts or aggregations on one shuffle."""
+"""Sizing tasks where the bytes of a shuffle or a file say too little about the work."""
 
 import math
 from collections.abc import Sequence
@@ -15,3 +15,11 @@ def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], row_count: int) -> Da
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(cores, math.ceil(row_count / ROWS_PER_TASK)), *keys)
+
+
+def dealt_out(rows: DataFrame) -> DataFrame:
+    """Spread rows evenly over the cores, unless they are few.
+
+    One day's rows lie together in a file or two. A plain copy would leave each later scan to a task or two.
+    """
+    return rows.hint("rebalance", *rows.columns)

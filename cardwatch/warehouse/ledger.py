@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
+from cardwatch.operators.tasks import dealt_out
 from cardwatch.schemas import DAY, INT, LONG, TEXT, declare
 from cardwatch.session import side_by_side
 from cardwatch.sources.feeds import FEEDS, TRANSACTIONS, Delivery, Feed, FeedSource
@@ -102,7 +103,7 @@ class Ledger:
         archive = self.warehouse.archive(feed)
         labels = archive.labels()
         unarchived = [day for day in days if str(day) not in labels]
-        with archive.draft(source.read(feed, unarchived)) as draft:
+        with archive.draft(dealt_out(source.read(feed, unarchived))) as draft:
             rows = draft.read()
             if archived := [day for day in days if day not in unarchived]:
                 rows = rows.union(archive.read().where(F.col("feed_date").isin(archived)))
@@ -116,7 +117,7 @@ class Ledger:
     def _resending(self, source: FeedSource, day: date, archived: Delivery) -> Iterator[list[Delivery]]:
         """The date's transaction file as a further part, if its content is not what has been taken already."""
         archive = self.warehouse.archive(TRANSACTIONS)
-        with archive.draft(source.read(TRANSACTIONS, [day])) as draft:
+        with archive.draft(dealt_out(source.read(TRANSACTIONS, [day]))) as draft:
             present = Delivery(draft.read(), part=Delivery(draft.read()).digest)
             is_new = present.days and present.part != archived.digest and present.label(day) not in archive.labels()
             yield [present] if is_new else []

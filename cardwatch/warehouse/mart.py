@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import absent_from
+from cardwatch.operators.tasks import dealt_out
 from cardwatch.rules.report import ALERT_KEY, DEFAULT_SETTINGS, RuleSettings, Screening
 from cardwatch.schemas import MART
 from cardwatch.sources.scratch import materialize
@@ -87,6 +88,6 @@ def _report(
 ) -> DataFrame:
     operations = warehouse.transactions.read(days=F.col("day") >= settings.first_day_needed(day)).drop("feed_date")
     if copy_recent:
-        operations = materialize(operations)
+        operations = materialize(dealt_out(operations))
     screening = Screening(operations, warehouse.terminals.read(), warehouse.blacklist.read(), holders, day, settings)
     return screening.alerts()

@@ -11,13 +11,15 @@ from cardwatch.models import anomalies
 from cardwatch.models.duplicates import duplicate_clients, with_variants
 from cardwatch.operators.joins import skew_join
 from cardwatch.operators.sieve import sieve_join
+from cardwatch.plans.daily import late_alert_recovery
 from cardwatch.rules.cities import conflict_moments
 from cardwatch.rules.guessing import guessing_hits
+from cardwatch.sources.extract import Extract
 from cardwatch.sources.feeds import Delivery
 from cardwatch.streaming.detectors import BURST_STEP, SessionTracker, rejection_bursts
 from cardwatch.warehouse.maintenance import merge_corrections
 from cardwatch.warehouse.store import Warehouse
-from tests.support import DAY, at, bag, march, operation, raw_operation, settings, table, version
+from tests.support import DAY, at, bag, march, operation, raw_operation, settings, table, version, write_extract
 
 ROWS = 12_000
 
@@ -191,6 +193,23 @@ def test_ordinary_cards_are_scored_in_one_shuffle_and_just_as_busy_ones(spark, m
         assert scores() == pytest.approx(as_ordinary, abs=1e-9)
 
 
+def test_the_copies_of_a_days_rows_are_shared_by_the_cores(spark, tmp_path, monkeypatch):
+    feed = [raw_operation(str(number)) for number in range(ROWS)]
+    data_dir = write_extract(tmp_path, {"transaction_feed": feed, "load_plan": [(1, DAY)]})
+    extract, tasks = Extract(spark, data_dir), []
+
+    def inspect(rows):
+        if rows.dtypes in (extract["transaction_feed"].dtypes, extract["fact_transactions"].dtypes):
+            tasks.append(rows_per_task(rows))
+
+    before_each_write(monkeypatch, inspect)
+    sizes = ["advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"]
+    with settings(spark, {f"spark.sql.adaptive.{size}": "20k" for size in sizes}):
+        assert late_alert_recovery(spark, data_dir, str(tmp_path / "warehouse")).isEmpty()
+    assert [sum(counts) for counts in tasks] == [ROWS] * 3, "the archive, the report and the recovery copy the day"
+    assert all(max(counts) < 0.7 * ROWS for counts in tasks)
+
+
 def test_the_operations_of_cards_without_a_hit_are_not_shuffled(spark, meter, no_broadcast):
     own = [operation("10:00", 300, 0), operation("10:10", 200), operation("15:00", 100, 0)]
     operations = payments(spark).union(table(spark, "fact_transactions", own))
