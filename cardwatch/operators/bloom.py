mart_restatement: scan the fact table less often

Symptom: A restatement of 3.3 million operations read 111 million rows.
Evidence: Each report scanned the operations 9 times, 3 of them only to find hot keys, built the terminals' stays twice and counted each sieve's keys twice. The second report also read and dropped all replaced opening rows in every scan.
Fix: Reuse what an earlier pass found. Both city passes share their stays and hot terminals (sightings now takes the result of stays_for), a salted sieve keeps the few rows that it lets through, keys are counted once, and corrections that rewrite 90% of the table anyway replace all of it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2521 -> 2021 s, shuffle 6.17 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 11.23 -> 9.11 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 13431 -> 9231 s, shuffle 53.25 -> 52.88 GB, spill 0.00 -> 0.00 GB, read 94.01 -> 62.65 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 776 -> 776 MB; with hot keys, at 1 GB of input CPU 2665 -> 2604 s, shuffle 8.82 -> 8.51 GB, spill 0.00 -> 0.00 GB, read 10.88 -> 8.85 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -16,6 +16,7 @@ from cardwatch.schemas import LONG, declare
 
 WORDS = [f"word_{number}" for number in range(8)]
 BLOCK_BITS = 64 * len(WORDS)
+BITS_PER_VALUE = 12
 BLOOM_FILTER = declare(block=LONG, blocks=LONG, **dict.fromkeys(WORDS, LONG))
 
 
@@ -28,10 +29,17 @@ def _bit(column: str, word: str) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position)
 
 
-def build_filter(rows: DataFrame, column: str, bits_per_value: int = 12) -> DataFrame:
-    """The filter of a column's non-null values. Twelve bits per value give about 0.4% false alarms."""
+def blocks_for(values: int, bits_per_value: int = BITS_PER_VALUE) -> int:
+    """The size of a filter for so many values. Twelve bits per value give about 0.4% false alarms."""
+    return max(1, math.ceil(values * bits_per_value / BLOCK_BITS))
+
+
+def build_filter(
+    rows: DataFrame, column: str, bits_per_value: int = BITS_PER_VALUE, blocks: int | None = None
+) -> DataFrame:
+    """The filter of a column's non-null values. They are counted first, unless its size is given in `blocks`."""
     values = rows.select(column).dropna()
-    blocks = max(1, math.ceil(values.count() * bits_per_value / BLOCK_BITS))
+    blocks = blocks or blocks_for(values.count(), bits_per_value)
     return (
         values.groupBy(_block(column, blocks).alias("block"))
         .agg(*[F.bit_or(_bit(column, word)).alias(word) for word in WORDS])
@@ -39,10 +47,14 @@ def build_filter(rows: DataFrame, column: str, bits_per_value: int = 12) -> Data
     )
 
 
-def probe_filter(rows: DataFrame, column: str, bloom: DataFrame, answer: str) -> DataFrame:
-    """Add `answer`, which is false only where `column` is certainly not among the filter's values."""
-    any_block = bloom.select("blocks").first()
-    blocks = any_block.blocks if any_block else 1
+def probe_filter(rows: DataFrame, column: str, bloom: DataFrame, answer: str, blocks: int | None = None) -> DataFrame:
+    """Add `answer`, which is false only where `column` is certainly not among the filter's values.
+
+    `blocks` is the size that the filter was built with. If it is left out, it is read from the filter.
+    """
+    if blocks is None:
+        any_block = bloom.select("blocks").first()
+        blocks = any_block.blocks if any_block else 1
     all_set = reduce(and_, [F.col(word).bitwiseAND(_bit(column, word)) != 0 for word in WORDS])
     words = bloom.select(F.col("block").alias("_filter_block"), *WORDS)
     located = skew_join(rows.withColumn("_filter_block", _block(column, blocks)), words, ["_filter_block"], "left")

@@ -52,20 +52,30 @@ def look_up(
     where: Column | None = None,
     nulls_match: bool = False,
     salt_by: str | None = None,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """A `skew_join` of very many rows with fewer, computed `details`, shuffling the rows only if it must.
 
     Spark overestimates computed data and starts to shuffle both sides before it learns better, so
     the details are written out first. If they then prove too large to broadcast, the hot keys are
     found in an extra scan of the rows and spread by the column `salt_by`. Leave that out if the rows
-    are costly to compute or the keys include a time already.
+    are costly to compute or the keys include a time already. A caller who has the `hot_keys` of these
+    rows, or of a table that they are part of, passes them as `hot` and saves the scan.
     """
-    return salted_join(rows, with_true_size(details, rows), keys, how, where, nulls_match, salt_by)
+    return salted_join(rows, with_true_size(details, rows), keys, how, where, nulls_match, salt_by, hot)
 
 
 def with_true_size(details: DataFrame, rows: DataFrame) -> DataFrame:
-    """The `details`, written out unless the planner knows them or the `rows` that they meet to be small."""
-    return details if fits_broadcast(rows) or fits_broadcast(details) else materialize(details)
+    """The `details`, written out unless they are already, or they or the `rows` that they meet are small."""
+    return materialize(details) if _both_large(rows, details) and not _is_written(details) else details
+
+
+def hot_keys(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys to salt when `rows` meet `details`. If either side is small, nothing is scanned."""
+    if not _both_large(rows, details):
+        return []
+    hashes = rows.select(F.xxhash64(*keys).alias("key"))
+    return [found.item for found in frequent_values(hashes, "key", HOT_SHARE).collect()]
 
 
 def salted_join(
@@ -76,10 +86,11 @@ def salted_join(
     where: Column | None,
     nulls_match: bool,
     salt_by: str | None,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """A `skew_join` that spreads hot keys by the column `salt_by`, if there is one and neither side is small."""
-    if salt_by and not fits_broadcast(rows) and not fits_broadcast(details):
-        rows, details = _salted(rows, details, keys, salt_by)
+    if salt_by and _both_large(rows, details):
+        rows, details = _salted(rows, details, keys, salt_by, hot_keys(rows, details, keys) if hot is None else hot)
         return skew_join(rows, details, [*keys, "_salt"], how, where, nulls_match).drop("_salt")
     return skew_join(rows, details, keys, how, where, nulls_match)
 
@@ -102,12 +113,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), 0)
 
 
-def _salted(rows: DataFrame, details: DataFrame, keys: Sequence[str], salt_by: str) -> tuple[DataFrame, DataFrame]:
+def _both_large(rows: DataFrame, details: DataFrame) -> bool:
+    return not fits_broadcast(rows) and not fits_broadcast(details)
+
+
+def _is_written(rows: DataFrame) -> bool:
+    """Whether the rows are a plain read of files, whose size the planner knows."""
+    return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation" and bool(rows.inputFiles())
+
+
+def _salted(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], salt_by: str, hot: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
     """Deal each hot key's rows out over many salts, and copy its details to all of them."""
-    key_hash = F.xxhash64(*keys)
-    hot = [found.item for found in frequent_values(rows.select(key_hash.alias("key")), "key", HOT_SHARE).collect()]
     salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    choices = F.when(key_hash.isin(hot), salts).otherwise(1)
+    choices = F.when(F.xxhash64(*keys).isin(list(hot)), salts).otherwise(1)
     return (
         rows.withColumn("_salt", F.pmod(F.hash(salt_by), choices)),
         details.withColumn("_salt", F.explode(F.sequence(F.lit(0), choices - 1))),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.bloom import build_filter, probe_filter
+from cardwatch.operators.bloom import blocks_for, build_filter, probe_filter
 from cardwatch.operators.joins import fits_broadcast, salted_join, skew_join, with_true_size
 from cardwatch.sources.scratch import materialize
 
@@ -28,9 +28,12 @@ def sieve_join(
 ) -> DataFrame:
     """A `look_up`, with the same result, for `details` that few of the rows have."""
     details = with_true_size(details, rows)
-    if not _needs_sieve(rows, details):
+    if not _needs_sieve(rows, details) or (count := details.count()) > MAX_SIEVE_KEYS:
         return salted_join(rows, details, keys, how, where, nulls_match, salt_by)
-    possible, unmatched = _split(rows, details, keys)
+    possible, unmatched = _split(rows, details, keys, count)
+    if salt_by:
+        # Otherwise the search for hot keys and the join would each scan and probe all the rows.
+        possible = materialize(possible)
     joined = salted_join(possible, details, keys, how, where, nulls_match, salt_by)
     return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
@@ -41,18 +44,18 @@ def sifted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     Rows with equal keys stay or go together, and those with a null key go.
     """
     wanted = with_true_size(wanted, rows)
-    if not _needs_sieve(rows, wanted):
+    if not _needs_sieve(rows, wanted) or (count := wanted.count()) > MAX_SIEVE_KEYS:
         return skew_join(rows, wanted, wanted.columns, "left_semi")
-    return _split(rows.dropna(subset=wanted.columns), wanted, wanted.columns)[0]
+    return _split(rows.dropna(subset=wanted.columns), wanted, wanted.columns, count)[0]
 
 
 def _needs_sieve(rows: DataFrame, details: DataFrame) -> bool:
-    return not fits_broadcast(rows) and not fits_broadcast(details) and details.count() <= MAX_SIEVE_KEYS
+    return not fits_broadcast(rows) and not fits_broadcast(details)
 
 
-def _split(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have details, and those that certainly have none."""
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    bloom = F.broadcast(materialize(build_filter(details.select(key_hash), "_key_hash")))
-    probed = probe_filter(rows.select("*", key_hash), "_key_hash", bloom, "_possible")
+def _split(rows: DataFrame, details: DataFrame, keys: Sequence[str], count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the `count` details, and those that certainly have none."""
+    key_hash, blocks = F.xxhash64(*keys).alias("_key_hash"), blocks_for(count)
+    bloom = F.broadcast(materialize(build_filter(details.select(key_hash), "_key_hash", blocks=blocks)))
+    probed = probe_filter(rows.select("*", key_hash), "_key_hash", bloom, "_possible", blocks)
     return probed.where("_possible").select(*rows.columns), probed.where("NOT _possible").select(*rows.columns)

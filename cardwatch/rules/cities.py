@@ -10,7 +10,7 @@ from cardwatch.functions.times import midnight, time_block, seconds_between, wit
 from cardwatch.operators.joins import fits_broadcast, found_in, look_up, skew_join
 from cardwatch.operators.lookback import OWN, SLICE, TICK, Lookback, rows_near
 from cardwatch.operators.sieve import sieve_join, sifted
-from cardwatch.rules.places import sightings, with_cities
+from cardwatch.rules.places import sightings, stays_for, with_cities
 from cardwatch.schemas import OPERATION
 from cardwatch.sources.scratch import materialize
 
@@ -29,10 +29,11 @@ def _sightings_on_the_move(operations: DataFrame, history: DataFrame, recent: Lo
     sightings of the other slices are shuffled and ordered. Few operations aren't worth the second scan.
     """
     sliced = recent.spread(operations.select(*MOMENT, "terminal"))
+    stays = stays_for(sliced, history)
     if not fits_broadcast(operations):
-        slices = sightings(sliced, history).groupBy(SLICE).agg(has_several("city").alias("moves"))
+        slices = sightings(sliced, stays).groupBy(SLICE).agg(has_several("city").alias("moves"))
         sliced = sifted(sliced, slices.where("moves").select(SLICE))
-    return sightings(sliced, history).select(SLICE, OWN, TICK, *MOMENT, "city").distinct()
+    return sightings(sliced, stays).select(SLICE, OWN, TICK, *MOMENT, "city").distinct()
 
 
 def conflict_moments(

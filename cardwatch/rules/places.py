@@ -4,13 +4,15 @@ A damaged history can give a terminal several live versions on one day. `sightin
 every city, as the fraud rule needs, while `with_city` settles on one, as the statistics need.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import day_of
-from cardwatch.operators.joins import look_up, skew_join
+from cardwatch.operators.joins import hot_keys, look_up, skew_join, with_true_size
 from cardwatch.operators.timelines import count_overlaps, covers, flatten_versions, unbroken_spans
 from cardwatch.schemas import TERMINAL_FILE
 
@@ -44,9 +46,23 @@ def with_city_count(operations: DataFrame, history: DataFrame) -> DataFrame:
     return _look_up_versions(operations, stretches, "left").drop(*VALIDITY).fillna({"cities": 0})
 
 
-def sightings(operations: DataFrame, history: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Stays:
+    """The `spans` of days that each terminal spent in a city, and the terminals that are too busy for one task."""
+
+    spans: DataFrame
+    hot_terminals: Sequence[int]
+
+
+def stays_for(operations: DataFrame, history: DataFrame) -> Stays:
+    """What the `sightings` of these operations, or of any part of them, need to know."""
+    spans = with_true_size(_stays(history), operations)
+    return Stays(spans, hot_keys(operations, spans, ["terminal"]))
+
+
+def sightings(operations: DataFrame, stays: Stays) -> DataFrame:
     """Pair each operation once with each non-null `city` of its terminal."""
-    return _look_up_versions(operations, _stays(history), "inner").drop(*VALIDITY)
+    return _look_up_versions(operations, stays.spans, "inner", stays.hot_terminals).drop(*VALIDITY)
 
 
 def with_cities(rows: DataFrame, history: DataFrame, time: str = "trans_date", how: str = "inner") -> DataFrame:
@@ -63,5 +79,8 @@ def _stays(history: DataFrame) -> DataFrame:
     return unbroken_spans(located, ["terminal", "city"])
 
 
-def _look_up_versions(operations: DataFrame, versions: DataFrame, how: str) -> DataFrame:
-    return look_up(operations, versions, ["terminal"], how, where=covers(day_of("trans_date")), salt_by="trans_date")
+def _look_up_versions(
+    operations: DataFrame, versions: DataFrame, how: str, hot: Sequence[int] | None = None
+) -> DataFrame:
+    on_its_day = covers(day_of("trans_date"))
+    return look_up(operations, versions, ["terminal"], how, where=on_its_day, salt_by="trans_date", hot=hot)

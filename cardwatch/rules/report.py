@@ -1,6 +1,6 @@
 """The fraud report: all rules together, with one winning stage per person and moment."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -71,27 +71,29 @@ class Screening:
 
     def hits(self) -> DataFrame:
         """The operations that each rule flags, with its `rule_name`. Rows may repeat."""
-        return labelled_union(self._run_rules(city_hits), "rule_name", OPERATION.names)
+        return labelled_union(self._run_rules(city_hits, OPERATION.names), "rule_name", OPERATION.names)
 
     def flagged_moments(self) -> DataFrame:
         """The `card_num` and `trans_date` of all `hits`, which are cheaper to find than their rows."""
-        return labelled_union(self._run_rules(conflict_moments), "rule_name", MOMENT)
+        return labelled_union(self._run_rules(conflict_moments, MOMENT), "rule_name", MOMENT)
 
-    def _run_rules(self, city_rule: Callable[..., DataFrame]) -> dict[str, DataFrame]:
+    def _run_rules(self, city_rule: Callable[..., DataFrame], columns: Sequence[str]) -> dict[str, DataFrame]:
+        """Each rule's hits, with at least these `columns` of the operations."""
         operations, day, settings = self.operations, self.day, self.settings
         last_day = day if settings.one_day_only else None
         if last_day:
             operations = operations.where(F.col("trans_date") < midnight(last_day + timedelta(days=1)))
+        narrow = operations.select(*columns)
         found = side_by_side(
             operations.sparkSession,
             lambda: guessing_hits(operations, day, settings.guessing_window, settings.guessing_rejections),
             lambda: city_rule(operations, self.terminals, day, settings.city_window),
-            lambda: document_hits(operations, self.holders, self.blacklist, day, settings.stay_blocked, last_day),
+            lambda: document_hits(narrow, self.holders, self.blacklist, day, settings.stay_blocked, last_day),
         )
         return dict(zip(RULE_NAMES, found, strict=True))
 
     def _candidates(self) -> DataFrame:
-        guessing, cities, documents = self._run_rules(conflict_moments).values()
+        guessing, cities, documents = self._run_rules(conflict_moments, MOMENT).values()
         by_card = {labels.AMOUNT_GUESSING: guessing, labels.DIFFERENT_CITIES: cities}
         contacts = self.holders.select("card_num", F.col("passport_num").alias("passport"), "fio", "phone")
         addressed = skew_join(labelled_union(by_card, "event_type", MOMENT), contacts, ["card_num"])

@@ -94,6 +94,12 @@ class Table:
         """The names of the partitions that the rows belong in."""
         return [name for (name,) in self._with_day(rows).select(_day_name()).distinct().collect()]
 
+    def share_within(self, rows: DataFrame, days: Collection[str]) -> float:
+        """The share of the rows that belong in the partitions with these names."""
+        per_day = self._with_day(rows).groupBy("day").count()
+        (share,) = per_day.select(F.sum(F.when(on_days(days), F.col("count"))) / F.sum("count")).first()
+        return share or 0.0
+
     def within(self, rows: DataFrame, days: Collection[str]) -> DataFrame:
         """Those of the rows that belong in the partitions with these names."""
         return self._with_day(rows).where(on_days(days)).select(*rows.columns)
@@ -106,13 +112,13 @@ class Table:
         """Replace the content, unless earlier commits already carry all the labels."""
         self._write(rows, labels, replace=True)
 
-    def replace_days(self, rows: DataFrame, days: Collection[str], kept: DataFrame | None = None) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[str] | None, kept: DataFrame | None = None) -> None:
         """Drop all rows of some partitions but the `kept`, and add `rows`, of any days, in one commit.
 
-        Other files stay in use.
+        Other files stay in use. A `days` of None stands for all partitions, so that no earlier file is read again.
         """
         with self.draft(rows, kept) as draft:
-            draft.publish(replaced_days=days)
+            draft.publish(replace=days is None, replaced_days=days or ())
 
     @contextmanager
     def draft(self, rows: DataFrame, kept: DataFrame | None = None) -> Iterator["Draft"]:

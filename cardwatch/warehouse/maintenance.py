@@ -16,6 +16,10 @@ from cardwatch.warehouse.loads import append_files
 from cardwatch.warehouse.store import Warehouse
 from cardwatch.warehouse.terminals import repaired
 
+# Opening rows aren't partitioned, so readers go on scanning those of replaced days. When this share of
+# a table is rewritten anyway, taking the rest along costs less than skipping them in every later scan.
+WHOLE_REWRITE_SHARE = 0.9
+
 
 def removed_transactions(warehouse: Warehouse) -> Table:
     """The rows that deduplication took out of the fact table, each with its number of removed `copies`."""
@@ -68,7 +72,8 @@ def merge_corrections(warehouse: Warehouse, files: Delivery) -> DataFrame:
     """Let the latest delivery of each operation replace all its stored rows.
 
     Returns those deliveries with their `action`: 'inserted', 'updated' or 'unchanged'. Rows that are
-    unreadable or have no id go to a quarantine table of their own. Only days that lose a row are rewritten.
+    unreadable or have no id go to a quarantine table of their own. Only days that lose a row are rewritten,
+    unless they hold nearly the whole table.
     """
     table = warehouse.transactions
     stored, judged = table.read(), judge_corrections(files.rows)
@@ -92,8 +97,9 @@ def merge_corrections(warehouse: Warehouse, files: Delivery) -> DataFrame:
     outdated = winners.where(F.col("action") == "updated").select("trans_id")
     incoming = winners.where(F.col("action") != "unchanged").drop("action")
     if days := table.days_of(found_in(concerned, outdated, ["trans_id"])):
-        remaining = sieve_join(table.read(on_days(days)), outdated, ["trans_id"], "left_anti")
-        table.replace_days(incoming, days, kept=remaining)
+        whole = table.share_within(stored, days) >= WHOLE_REWRITE_SHARE
+        remaining = sieve_join(stored if whole else table.read(on_days(days)), outdated, ["trans_id"], "left_anti")
+        table.replace_days(incoming, None if whole else days, kept=remaining)
     elif not incoming.isEmpty():
         table.append(incoming)
     return winners
