daily_run_replay: search the opening rows once per catch-up

Symptom: Every date of a catch-up read the whole taken-over fact table to find a day or two of operations.
Evidence: Seven reports each scanned all 3.3 million opening rows. The time bound reaches the scan, but those rows aren't partitioned and Parquet row groups are not skipped by a time without a zone.
Fix: A catch-up of several dates sets the stored operations of its span aside once. Each report reads that copy and the commits made since.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2288 -> 2179 s, shuffle 4.89 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 10.57 -> 5.78 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6941 -> 7243 s, shuffle 32.65 -> 23.33 GB, spill 0.00 -> 0.00 GB, read 69.99 -> 35.48 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2710 -> 2596 s, shuffle 5.71 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 11.17 -> 6.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -86,9 +86,10 @@ class Table:
             rows = rows.where((F.col("commit") >= number) | ~on_days(replaced))
         return (rows if days is None else rows.where(days)).select(*self.schema.names)
 
-    def written_between(self, earlier: int, later: int) -> DataFrame:
-        """The rows of the commits that led from one version to another."""
-        return self._scan(self.folder, self._commits()[earlier:later]).select(*self.schema.names)
+    def written_between(self, earlier: int, later: int, days: Column | None = None) -> DataFrame:
+        """The rows of the commits that led from one version to another. `days` is as in `read`."""
+        rows = self._scan(self.folder, self._commits()[earlier:later])
+        return (rows if days is None else rows.where(days)).select(*self.schema.names)
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that the rows belong in."""

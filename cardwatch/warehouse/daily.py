@@ -16,6 +16,7 @@ from cardwatch.sources.scratch import materialize, scratch_scope
 from cardwatch.warehouse.ledger import Ledger
 from cardwatch.warehouse.loads import OutdatedCut, store_blacklist, store_terminals, store_transactions
 from cardwatch.warehouse.mart import add_report
+from cardwatch.warehouse.recent import RecentRows, set_aside
 from cardwatch.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,17 +55,28 @@ class DailyJob:
     def catch_up(self, days: Iterable[date]) -> list[date]:
         """Run the unfinished ones of `days` in order, and return them.
 
-        The runs share one copy of the cardholders.
+        The runs share one copy of the cardholders, and one search for the stored operations that they screen.
         """
         unfinished = sorted(set(days) - Ledger(self.warehouse).finished_days())
         if unfinished:
             with scratch_scope(self.warehouse.spark):
                 holders = materialize(self.holders)
+                recent = self.recent_operations(unfinished[0]) if len(unfinished) > 1 else None
                 for day in unfinished:
-                    self._run(day, lambda: holders)
+                    self._run(day, lambda: holders, recent=recent)
         return unfinished
 
-    def _run(self, day: date, prepare_holders: Callable[[], DataFrame], stop_after: StopPoint | None = None) -> None:
+    def recent_operations(self, since: date) -> RecentRows:
+        """Set aside the stored operations that the reports for `since` and later dates need."""
+        return set_aside(self.warehouse.create().transactions, self.settings.first_day_needed(since))
+
+    def _run(
+        self,
+        day: date,
+        prepare_holders: Callable[[], DataFrame],
+        stop_after: StopPoint | None = None,
+        recent: RecentRows | None = None,
+    ) -> None:
         def reached(point: StopPoint) -> None:
             if point == stop_after:
                 raise RunStopped(f"{day}: stopped after the {point}")
@@ -91,6 +103,6 @@ class DailyJob:
                 lambda: store_blacklist(warehouse, intake.files[BLACKLIST]),
                 load_terminals,
             )
-            add_report(warehouse, holders, day, self.settings, copy_recent=True)
+            add_report(warehouse, holders, day, self.settings, copy_recent=True, recent=recent)
             reached("mart")
             export_alerts(warehouse.mart.read(), warehouse.exports)

@@ -14,6 +14,7 @@ from cardwatch.rules.report import ALERT_KEY, DEFAULT_SETTINGS, RuleSettings, Sc
 from cardwatch.schemas import MART
 from cardwatch.sources.scratch import materialize
 from cardwatch.sources.table import Table
+from cardwatch.warehouse.recent import RecentRows
 from cardwatch.warehouse.store import Warehouse
 
 
@@ -23,6 +24,7 @@ def add_report(
     day: date,
     settings: RuleSettings = DEFAULT_SETTINGS,
     copy_recent: bool = False,
+    recent: RecentRows | None = None,
 ) -> None:
     """Screen the warehouse from `day` onwards and append the alerts that the mart lacks.
 
@@ -30,12 +32,13 @@ def add_report(
     twice, the commit is labelled with the date and the versions of the tables that were screened.
 
     `copy_recent` sets the screened operations aside first, so that the rules don't each search the
-    whole fact table. That pays when they are a small part of it, as in a daily run.
+    whole fact table. That pays when they are a small part of it, as in a daily run. A series of
+    reports shares even that one search by passing the table's `recent` rows.
     """
     screened = warehouse.transactions, warehouse.terminals, warehouse.blacklist
     label = "_".join([str(day), *[f"v{table.version()}" for table in screened]])
     if label not in warehouse.mart.labels():
-        warehouse.mart.append(_unreported(warehouse, holders, day, settings, copy_recent), label)
+        warehouse.mart.append(_unreported(warehouse, holders, day, settings, copy_recent, recent), label)
 
 
 def recover_alerts(
@@ -77,16 +80,28 @@ def restate_report(
 
 
 def _unreported(
-    warehouse: Warehouse, holders: DataFrame, day: date, settings: RuleSettings, copy_recent: bool
+    warehouse: Warehouse,
+    holders: DataFrame,
+    day: date,
+    settings: RuleSettings,
+    copy_recent: bool,
+    recent: RecentRows | None = None,
 ) -> DataFrame:
     stored = warehouse.mart.read(days=F.col("day") >= settings.first_day_needed(day))
-    return absent_from(_report(warehouse, holders, day, settings, copy_recent), stored, ALERT_KEY)
+    return absent_from(_report(warehouse, holders, day, settings, copy_recent, recent), stored, ALERT_KEY)
 
 
 def _report(
-    warehouse: Warehouse, holders: DataFrame, day: date, settings: RuleSettings, copy_recent: bool
+    warehouse: Warehouse,
+    holders: DataFrame,
+    day: date,
+    settings: RuleSettings,
+    copy_recent: bool,
+    recent: RecentRows | None = None,
 ) -> DataFrame:
-    operations = warehouse.transactions.read(days=F.col("day") >= settings.first_day_needed(day)).drop("feed_date")
+    first_day = settings.first_day_needed(day)
+    stored = recent.since(first_day) if recent else warehouse.transactions.read(days=F.col("day") >= first_day)
+    operations = stored.drop("feed_date")
     if copy_recent:
         operations = materialize(dealt_out(operations))
     screening = Screening(operations, warehouse.terminals.read(), warehouse.blacklist.read(), holders, day, settings)

@@ -1,6 +1,7 @@
 """How often the reports and the jobs around them read a table or compute a result. All rows are made up."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -16,12 +17,14 @@ from cardwatch.sources.extract import Extract
 from cardwatch.sources.feeds import Delivery
 from cardwatch.sources.scratch import materialize
 from cardwatch.warehouse import maintenance
+from cardwatch.warehouse.recent import set_aside
 from cardwatch.warehouse.store import Warehouse
 from tests.support import (
     DAY,
     assert_matches_sql,
     at,
     bag,
+    march,
     operation,
     raw_operation,
     settings,
@@ -30,6 +33,26 @@ from tests.support import (
     write_extract,
 )
 
+# Two made-up clients whose contracts have ended, so that each of their operations raises an alert.
+BANK = {
+    "bank_cards": [("card", "A"), ("card", "A"), ("anonymous", "B")],
+    "bank_accounts": [("A", date(2020, 1, 1), "1"), ("B", date(2020, 1, 1), "2")],
+    "bank_clients": [("1", "Last", "First", None, "0000 000001", None, "+0"), ("2", *[None] * 6)],
+    "fact_transactions": [
+        operation("2021-02-01 08:00", trans_id="old"),
+        operation(None),
+        operation("08:00", card=None),
+        *[operation("2021-03-03 08:00")] * 2,
+        operation("2021-03-02 08:00", card="anonymous"),
+    ],
+    "transaction_feed": [
+        raw_operation("old", march(2), "2021-03-02 09:00:00"),
+        raw_operation(None, march(2), "2021-03-02 10:00:00"),
+        raw_operation("late", march(2), "2021-03-01 12:00:00"),
+    ],
+    "load_plan": [(number, march(number)) for number in (1, 2, 3)],
+}
+
 
 @pytest.fixture
 def scans(monkeypatch):
@@ -115,3 +138,24 @@ def test_opening_rows_are_not_read_again_once_corrections_have_replaced_nearly_a
 def test_a_restatement_does_not_depend_on_how_much_is_rewritten(spark, awkward_dir, no_broadcast, monkeypatch, share):
     monkeypatch.setattr(maintenance, "WHOLE_REWRITE_SHARE", share)
     assert assert_matches_sql(daily.mart_restatement(spark, awkward_dir), awkward_dir, daily_sql.RESTATED_MART)
+
+
+def test_a_catch_up_searches_the_opening_rows_once_for_all_its_reports(spark, extract_with, scans):
+    mart = daily.daily_run_replay(spark, extract_with(**BANK).data_dir)
+    # The alert without a passport is added by each run that finds it.
+    expected = [("03 08:00", 1), ("02 08:00", 1), ("02 08:00", 2), ("02 10:00", 2)]
+    assert bag(mart.select("event_dt", "report_dt")) == bag((at(f"2021-03-{time}"), march(n)) for time, n in expected)
+    assert scans["fact_transactions.parquet"] == 2, "once for the reports, and once for the ids of the only file"
+
+
+@pytest.mark.parametrize("opening", [[], BANK["fact_transactions"]], ids=["empty", "odd"])
+def test_recent_rows_keep_up_with_their_table(spark, extract_with, folder, opening):
+    facts = Warehouse(folder / "warehouse").create(extract_with(fact_transactions=opening)).transactions
+    loaded = table(spark, "fact_transactions", BANK["fact_transactions"]).withColumn("feed_date", F.lit(DAY))
+    facts.replace_days(loaded.limit(len(opening)), [str(march(2))])
+    recent = set_aside(facts, DAY)
+    facts.append(loaded)
+    for day in (DAY, march(3), march(4)):
+        assert bag(recent.since(day)) == bag(facts.read(F.col("day") >= day))
+    with pytest.raises(ValueError, match="begins on"):
+        recent.since(date(2021, 2, 28))
