daily_run_replay: shrink the passes that every date repeats

Symptom: Each date copied, rescanned and shuffled rows that could not change its result.
Evidence: A report copied the whole day before (216,000 rows for a file of 110,000) although the rules reach back an hour, and shuffled all 159,000 cardholders to address a few thousand hits. A load counted its ids twice.
Fix: The copy starts at the rules' look-back, the hits are written out so that they can be broadcast when few, and the ids are counted once. Large terminal stays are always written out, so that a day with few operations doesn't join them in the task that builds them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2288 -> 2179 s, shuffle 4.89 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 10.57 -> 5.78 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6941 -> 7243 s, shuffle 32.65 -> 23.33 GB, spill 0.00 -> 0.00 GB, read 69.99 -> 35.48 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2710 -> 2596 s, shuffle 5.71 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 11.17 -> 6.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import day_of
-from cardwatch.operators.joins import hot_keys, look_up, skew_join, with_true_size
+from cardwatch.operators.joins import fits_broadcast, hot_keys, look_up, skew_join
 from cardwatch.operators.timelines import count_overlaps, covers, flatten_versions, unbroken_spans
 from cardwatch.schemas import TERMINAL_FILE
+from cardwatch.sources.scratch import materialize
 
 VALIDITY = ["effective_from", "effective_to"]
 
@@ -56,7 +57,10 @@ class Stays:
 
 def stays_for(operations: DataFrame, history: DataFrame) -> Stays:
     """What the `sightings` of these operations, or of any part of them, need to know."""
-    spans = with_true_size(_stays(history), operations)
+    spans = _stays(history)
+    if not fits_broadcast(spans):
+        # Also for few operations: their join would share a task, and its memory, with the windows over the history.
+        spans = materialize(spans)
     return Stays(spans, hot_keys(operations, spans, ["terminal"]))
 
 

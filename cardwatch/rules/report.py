@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import midnight
-from cardwatch.operators.joins import skew_join
+from cardwatch.operators.joins import skew_join, with_true_size
 from cardwatch.operators.unions import labelled_union
 from cardwatch.rules import labels
 from cardwatch.rules.cities import CITY_WINDOW, MOMENT, city_hits, conflict_moments
@@ -38,10 +38,14 @@ class RuleSettings:
     stay_blocked: bool = False
     one_day_only: bool = False
 
+    @property
+    def look_back(self) -> timedelta:
+        """Operations this long before a report's midnight, or longer, can't affect it."""
+        return max(2 * self.guessing_window, self.city_window)
+
     def first_day_needed(self, day: date) -> date:
         """The earliest day whose operations can affect the report for `day`."""
-        look_back = max(2 * self.guessing_window, self.city_window)
-        return day + timedelta(days=(-look_back).days)
+        return day + timedelta(days=(-self.look_back).days)
 
 
 DEFAULT_SETTINGS = RuleSettings()
@@ -96,7 +100,8 @@ class Screening:
         guessing, cities, documents = self._run_rules(conflict_moments, MOMENT).values()
         by_card = {labels.AMOUNT_GUESSING: guessing, labels.DIFFERENT_CITIES: cities}
         contacts = self.holders.select("card_num", F.col("passport_num").alias("passport"), "fio", "phone")
-        addressed = skew_join(labelled_union(by_card, "event_type", MOMENT), contacts, ["card_num"])
+        flagged = with_true_size(labelled_union(by_card, "event_type", MOMENT), contacts)
+        addressed = skew_join(flagged, contacts, ["card_num"])
         alert = [F.col("trans_date").alias("event_dt"), *ALERT.names[1:]]
         place = F.array_position(F.lit(STAGE_LABELS), F.col("event_type"))
         return (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.bloom import build_filter, probe_filter
+from cardwatch.operators.bloom import blocks_for, build_filter, probe_filter
 from cardwatch.operators.joins import fits_broadcast, look_up, skew_join
 from cardwatch.sources.scratch import materialize
 from cardwatch.warehouse.key_index import KeyIndex
@@ -54,9 +54,10 @@ def _possibly_claimed(stored_keys: DataFrame, claims: DataFrame, key: str, index
     """
     if fits_broadcast(claims):
         return skew_join(stored_keys, claims, [key], "left_semi")
-    if claims.count() <= MAX_FILTERED_KEYS:
-        summary = F.broadcast(materialize(build_filter(claims, key)))
-        stored_keys = probe_filter(stored_keys, key, summary, "claimed").where("claimed").select(key)
+    if (count := claims.count()) <= MAX_FILTERED_KEYS:
+        blocks = blocks_for(count)
+        summary = F.broadcast(materialize(build_filter(claims, key, blocks=blocks)))
+        stored_keys = probe_filter(stored_keys, key, summary, "claimed", blocks).where("claimed").select(key)
     elif index:
         stored_keys = index.stored_among(claims)
     return stored_keys.dropna()

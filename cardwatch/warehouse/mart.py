@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.functions.times import midnight
 from cardwatch.operators.joins import absent_from
 from cardwatch.operators.tasks import dealt_out
 from cardwatch.rules.report import ALERT_KEY, DEFAULT_SETTINGS, RuleSettings, Screening
@@ -103,6 +104,7 @@ def _report(
     stored = recent.since(first_day) if recent else warehouse.transactions.read(days=F.col("day") >= first_day)
     operations = stored.drop("feed_date")
     if copy_recent:
-        operations = materialize(dealt_out(operations))
+        within_reach = operations.where(F.col("trans_date") > midnight(day, minus=settings.look_back))
+        operations = materialize(dealt_out(within_reach))
     screening = Screening(operations, warehouse.terminals.read(), warehouse.blacklist.read(), holders, day, settings)
     return screening.alerts()

@@ -1,7 +1,7 @@
 """How often the reports and the jobs around them read a table or compute a result. All rows are made up."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,13 +10,18 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from cardwatch.operators.joins import with_true_size
 from cardwatch.operators.sieve import sieve_join, sifted
+from cardwatch.operators.tasks import dealt_out
 from cardwatch.plans import daily, daily_sql
 from cardwatch.rules.cities import conflict_moments
+from cardwatch.rules.holders import read_holders
 from cardwatch.rules.places import sightings, stays_for
+from cardwatch.rules.report import RuleSettings
 from cardwatch.sources.extract import Extract
 from cardwatch.sources.feeds import Delivery
 from cardwatch.sources.scratch import materialize
 from cardwatch.warehouse import maintenance
+from cardwatch.warehouse.inserts import _possibly_claimed
+from cardwatch.warehouse.mart import add_report
 from cardwatch.warehouse.recent import set_aside
 from cardwatch.warehouse.store import Warehouse
 from tests.support import (
@@ -159,3 +164,29 @@ def test_recent_rows_keep_up_with_their_table(spark, extract_with, folder, openi
         assert bag(recent.since(day)) == bag(facts.read(F.col("day") >= day))
     with pytest.raises(ValueError, match="begins on"):
         recent.since(date(2021, 2, 28))
+
+
+@pytest.mark.parametrize(("city_minutes", "needed", "alerts"), [(60, 5, ["23:40:01", "23:59"]), (5, 4, ["23:40:01"])])
+def test_a_report_copies_only_what_its_rules_can_reach(extract_with, folder, monkeypatch, city_minutes, needed, alerts):
+    def on_eve(time, *values, **options):
+        return operation(f"2021-02-28 {time}", *values, **options)
+
+    beyond = [operation(None), on_eve("12:00"), on_eve("23:00")]
+    trip = [on_eve("23:00:01", card="anonymous"), on_eve("23:59", card="anonymous", terminal="south")]
+    chain = [on_eve("23:20:01", 300, 0), on_eve("23:30", 200, 0), on_eve("23:40:01")]
+    history = [version("north", "A"), version("south", "B")]
+    extract = extract_with(**BANK | {"fact_transactions": beyond + trip + chain, "terminal_history": history})
+    warehouse, copied = Warehouse(folder / "warehouse").create(extract), []
+    monkeypatch.setattr("cardwatch.warehouse.mart.dealt_out", lambda rows: copied.append(rows) or dealt_out(rows))
+
+    rules = RuleSettings(city_window=timedelta(minutes=city_minutes))
+    add_report(warehouse, read_holders(extract), DAY, rules, copy_recent=True)
+    assert bag(warehouse.mart.read().select("event_dt")) == bag([at(f"2021-02-28 {time}")] for time in alerts)
+    assert [rows.count() for rows in copied] == [needed]
+
+
+def test_delivered_ids_are_counted_once(spark, folder, scans, no_broadcast):
+    stored = spark.range(1000).selectExpr("nullif(id % 500, 7) AS id")
+    found = bag(_possibly_claimed(stored, materialize(spark.range(10), folder / "claims"), "id"))
+    assert found >= bag([number] for number in [*range(10)] * 2 if number != 7) and (None,) not in found
+    assert (scans["claims"], scans.total()) == (2, 3), "one count, one pass to build the filter, one read of that"

@@ -14,6 +14,7 @@ from cardwatch.operators.sieve import sieve_join
 from cardwatch.plans.daily import late_alert_recovery
 from cardwatch.rules.cities import conflict_moments
 from cardwatch.rules.guessing import guessing_hits
+from cardwatch.rules.report import Screening
 from cardwatch.sources.extract import Extract
 from cardwatch.sources.feeds import Delivery
 from cardwatch.streaming.detectors import BURST_STEP, SessionTracker, rejection_bursts
@@ -118,6 +119,21 @@ def test_the_sightings_of_cards_that_stay_in_one_city_are_not_shuffled(spark, me
     assert meter.shuffled < ROWS / 10
 
 
+def test_the_cardholders_are_not_shuffled_to_address_a_few_alerts(spark, meter):
+    holders = spark.range(ROWS).selectExpr(
+        *[f"string(id) AS {name}" for name in ("card_num", "passport_num", "fio", "phone")],
+        *[f"DATE '2999-12-31' AS {name}" for name in ("valid_to", "passport_valid_to")],
+    )
+    history = table(spark, "terminal_history", [version("north", "A"), version("south", "B")])
+    stops = [("11:30", "north"), ("12:30", "south")] * 2
+    trips = [operation(time, card=card, terminal=terminal) for time, terminal in stops for card in ("7", None)]
+    stored = table(spark, "fact_transactions", trips), history, table(spark, "passport_blacklist", [])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        found = meter.run(Screening(*stored, holders, DAY).alerts())
+    assert [(alert.event_dt, alert.passport) for alert in found] == [(at("12:30"), "7")]
+    assert meter.shuffled < ROWS / 10
+
+
 def test_a_correction_does_not_shuffle_the_rows_that_stay(spark, folder, meter, no_broadcast):
     warehouse = Warehouse(folder).create()
     warehouse.transactions.append(payments(spark).withColumn("feed_date", F.lit(DAY)))
