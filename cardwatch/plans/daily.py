late_alert_recovery: reuse the inputs of the runs before it

Symptom: After catching up, the recovery computed the cardholders and searched the stored operations all over again.
Evidence: Each master table was read and joined 3 times, and the opening rows were scanned once more than in a plain replay.
Fix: The cardholders and the stored operations of the span are set aside once, and both the catch-up and the recovery read them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2815 -> 2312 s, shuffle 6.83 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 12.82 -> 7.34 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 10015 -> 7145 s, shuffle 46.27 -> 32.00 GB, spill 0.00 -> 0.00 GB, read 87.48 -> 46.20 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 1 GB of input CPU 4021 -> 3553 s, shuffle 8.50 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 13.82 -> 7.89 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -76,8 +76,11 @@ def late_alert_recovery(spark: SparkSession, data_dir: str, out_dir: str | None
     """Run the load plan, then screen its whole span again; add and return the alerts that the runs missed."""
     extract = Extract(spark, data_dir)
     job, days = _job(extract, opened_warehouse(extract, out_dir)), planned_days(extract["load_plan"])
-    job.catch_up(days)
-    return recover_alerts(job.warehouse, job.holders, days[0]) if days else job.warehouse.mart.read().where("false")
+    if not days:
+        return job.warehouse.mart.read().where("false")
+    shared = job.shared_inputs(days[0])
+    job.catch_up(days, shared)
+    return recover_alerts(job.warehouse, shared.holders, days[0], recent=shared.recent)
 
 
 def fraud_report(spark: SparkSession, data_dir: str, day: date = REPORT_DAY, out_dir: str | None = None) -> DataFrame:

@@ -32,6 +32,14 @@ def yesterday() -> date:
     return date.today() - timedelta(days=1)
 
 
+@dataclass(frozen=True)
+class SharedInputs:
+    """What a series of reports computes only once: the cardholders, and the stored operations of its span."""
+
+    holders: DataFrame
+    recent: RecentRows
+
+
 @dataclass(frozen=True)
 class DailyJob:
     """The daily job for one warehouse, one source of feeds and the current cardholders.
@@ -52,23 +60,26 @@ class DailyJob:
         """Run one business date, yesterday by default. `stop_after` breaks off early, for restart drills."""
         self._run(day or yesterday(), lambda: materialize(self.holders), stop_after)
 
-    def catch_up(self, days: Iterable[date]) -> list[date]:
+    def catch_up(self, days: Iterable[date], shared: SharedInputs | None = None) -> list[date]:
         """Run the unfinished ones of `days` in order, and return them.
 
         The runs share one copy of the cardholders, and one search for the stored operations that they screen.
+        A caller who goes on to report on the same span makes these itself and passes them as `shared`.
         """
         unfinished = sorted(set(days) - Ledger(self.warehouse).finished_days())
         if unfinished:
             with scratch_scope(self.warehouse.spark):
-                holders = materialize(self.holders)
-                recent = self.recent_operations(unfinished[0]) if len(unfinished) > 1 else None
+                if shared is None and len(unfinished) > 1:
+                    shared = self.shared_inputs(unfinished[0])
+                holders, recent = (shared.holders, shared.recent) if shared else (materialize(self.holders), None)
                 for day in unfinished:
                     self._run(day, lambda: holders, recent=recent)
         return unfinished
 
-    def recent_operations(self, since: date) -> RecentRows:
-        """Set aside the stored operations that the reports for `since` and later dates need."""
-        return set_aside(self.warehouse.create().transactions, self.settings.first_day_needed(since))
+    def shared_inputs(self, since: date) -> SharedInputs:
+        """Set aside what the reports for `since` and later dates need."""
+        recent = set_aside(self.warehouse.create().transactions, self.settings.first_day_needed(since))
+        return SharedInputs(materialize(self.holders), recent)
 
     def _run(
         self,

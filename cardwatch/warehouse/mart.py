@@ -43,15 +43,19 @@ def add_report(
 
 
 def recover_alerts(
-    warehouse: Warehouse, holders: DataFrame, since: date, settings: RuleSettings = DEFAULT_SETTINGS
+    warehouse: Warehouse,
+    holders: DataFrame,
+    since: date,
+    settings: RuleSettings = DEFAULT_SETTINGS,
+    recent: RecentRows | None = None,
 ) -> DataFrame:
     """Append and return the alerts that the runs `since` a date missed through late rows or missing files.
 
     Alerts without a passport are left out, as there is no telling whether they were missed.
+    `recent` is as in `add_report`.
     """
-    recovered = materialize(
-        _unreported(warehouse, holders, since, settings, copy_recent=True).where(F.col("passport").isNotNull())
-    )
+    missed = _unreported(warehouse, holders, since, settings, copy_recent=True, recent=recent)
+    recovered = materialize(missed.where(F.col("passport").isNotNull()))
     warehouse.mart.append(recovered)
     return recovered
 

@@ -13,7 +13,7 @@ from cardwatch.operators.sieve import sieve_join, sifted
 from cardwatch.operators.tasks import dealt_out
 from cardwatch.plans import daily, daily_sql
 from cardwatch.rules.cities import conflict_moments
-from cardwatch.rules.holders import read_holders
+from cardwatch.rules.holders import MASTER_TABLES, read_holders
 from cardwatch.rules.places import sightings, stays_for
 from cardwatch.rules.report import RuleSettings
 from cardwatch.sources.extract import Extract
@@ -190,3 +190,12 @@ def test_delivered_ids_are_counted_once(spark, folder, scans, no_broadcast):
     found = bag(_possibly_claimed(stored, materialize(spark.range(10), folder / "claims"), "id"))
     assert found >= bag([number] for number in [*range(10)] * 2 if number != 7) and (None,) not in found
     assert (scans["claims"], scans.total()) == (2, 3), "one count, one pass to build the filter, one read of that"
+
+
+def test_a_recovery_shares_its_inputs_with_the_runs_before_it(spark, extract_with, folder, scans):
+    folders = extract_with(**BANK).data_dir, (folder / "warehouse").path
+    recovered = daily.late_alert_recovery(spark, *folders)
+    assert bag(recovered.select("event_dt", "passport", "report_dt")) == bag([(at("12:00"), "0000 000001", DAY)])
+    assert [scans[f"{name}.parquet"] for name in MASTER_TABLES] == [1, 1, 1]
+    assert scans["fact_transactions.parquet"] == 2, "once for the reports, and once for the ids of the only file"
+    assert daily.late_alert_recovery(spark, *folders).isEmpty()
