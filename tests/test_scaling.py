@@ -127,7 +127,8 @@ def test_the_cardholders_are_not_shuffled_to_address_a_few_alerts(spark, meter):
     history = table(spark, "terminal_history", [version("north", "A"), version("south", "B")])
     stops = [("11:30", "north"), ("12:30", "south")] * 2
     trips = [operation(time, card=card, terminal=terminal) for time, terminal in stops for card in ("7", None)]
-    stored = table(spark, "fact_transactions", trips), history, table(spark, "passport_blacklist", [])
+    operations = payments(spark).union(table(spark, "fact_transactions", trips))
+    stored = operations, history, table(spark, "passport_blacklist", [])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         found = meter.run(Screening(*stored, holders, DAY).alerts())
     assert [(alert.event_dt, alert.passport) for alert in found] == [(at("12:30"), "7")]
